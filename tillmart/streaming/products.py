@@ -1,0 +1,174 @@
+"""Live product measures: return risk, returns matched to sales, and pairs bought together."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from tillmart.functions.dates import hours
+from tillmart.functions.lines import is_return, is_valid_sale, units
+from tillmart.operators import baskets
+from tillmart.operators.cleaning import clean_transactions
+from tillmart.operators.products import return_share
+from tillmart.operators.returns import (
+    CUSTOMER_PRODUCT,
+    MOMENT,
+    RETURN_WINDOW_HOURS,
+    with_latest_sale,
+)
+from tillmart.scale.pairs import Baskets
+from tillmart.scale.staging import materialize
+from tillmart.sources.stored_table import StoredTable
+from tillmart.streaming.job import StreamingJob
+from tillmart.streaming.state import drop_repeats
+
+MIN_WINDOW_QUANTITY = 50
+
+
+class ReturnRiskWindows(StreamingJob):
+    """Keeps each product's sold and returned units over four-week windows from every Monday."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.windows = StoredTable(
+            spark,
+            f"{folder}/windows",
+            "window_start date, stock_code string, sales_quantity bigint, returned_quantity bigint",
+            key=["window_start", "stock_code"],
+        )
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        moves = (
+            clean_transactions(source)
+            .where(F.col("stock_code").isNotNull() & (is_valid_sale() | is_return()))
+            .select(
+                "line_id",
+                "invoice_datetime",
+                "stock_code",
+                F.when(is_valid_sale(), units()).otherwise(0).alias("sold"),
+                F.when(is_return(), F.zeroifnull(units())).otherwise(0).alias("returned"),
+            )
+        )
+        # Spark counts windows from 1970-01-01, a Thursday.
+        four_weeks = F.window("invoice_datetime", "28 days", "7 days", startTime="4 days")
+        totals = (
+            drop_repeats(moves)
+            .groupBy(four_weeks, "stock_code")
+            .agg(F.sum("sold").alias("sales_quantity"), F.sum("returned").alias("returned_quantity"))
+            .withColumn("window_start", F.col("window.start").cast("date"))
+        )
+        return {"windows": self.each_batch(totals.drop("window"), self.windows.upsert)}
+
+    def result(self) -> DataFrame:
+        """The return share of each window in which a product sold well and some of it came back."""
+        at_risk = (F.col("sales_quantity") >= MIN_WINDOW_QUANTITY) & (F.col("returned_quantity") > 0)
+        return self.windows.read().where(at_risk).withColumn("return_share_pct", return_share())
+
+
+class ReturnMatching(StreamingJob):
+    """Links each return to the customer's latest purchase of the product in the 30 days before.
+
+    A return is matched when it comes and again whenever another sale of that customer and product
+    does. A stream-to-stream join would emit every candidate pair instead of the best one. Matching
+    a redelivered line again gives the same answer, so line ids need not be remembered.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        owner = "customer_id string, stock_code string"
+        self.sales = StoredTable(
+            spark,
+            f"{folder}/sales",
+            f"{owner}, invoice_datetime timestamp_ntz, line_id bigint, invoice string",
+        )
+        self.matches = StoredTable(
+            spark,
+            f"{folder}/matches",
+            f"return_line_id bigint, {owner}, return_time timestamp_ntz, "
+            "sale_line_id bigint, sale_invoice string, sale_time timestamp_ntz",
+            key=["return_line_id"],
+        )
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        lines = (
+            clean_transactions(source)
+            .where(is_valid_sale() | is_return())
+            .select(*self.sales.schema.names, is_return().alias("is_return"))
+        )
+        return {"matches": self.each_batch(lines, self._store)}
+
+    def result(self) -> DataFrame:
+        """One row per return, with nulls where no sale matches so far."""
+        return self.matches.read()
+
+    def _store(self, lines: DataFrame, label: str) -> None:
+        new_sales = lines.where(~F.col("is_return")).dropna(subset=MOMENT)
+        self.sales.append(new_sales, label)
+        reopened = (
+            self.matches.read()
+            .join(new_sales.select(*CUSTOMER_PRODUCT).distinct(), CUSTOMER_PRODUCT, "left_semi")
+            .select("return_line_id", *CUSTOMER_PRODUCT, "return_time")
+        )
+        new_returns = lines.where(F.col("is_return")).select("line_id", *MOMENT)
+        returns = materialize(new_returns.union(reopened).distinct())
+        return_time, sale = F.col("invoice_datetime"), F.col("sale")
+        in_time = return_time <= sale.invoice_datetime + hours(RETURN_WINDOW_HOURS)
+        matches = (
+            with_latest_sale(returns, self.sales.read(), ["line_id", "invoice"])
+            .withColumn("sale", F.when(in_time, sale))
+            .select(*returns.columns, sale.line_id, sale.invoice, sale.invoice_datetime)
+        )
+        self.matches.upsert(matches.toDF(*self.matches.schema.names), label)
+
+
+class ProductPairs(StreamingJob):
+    """Keeps the count of every product pair while each invoice's lines trickle in.
+
+    A batch adds the pairs that its new basket items form with each other and with their invoice's
+    earlier items. A redelivered line brings no new item, so line ids need not be remembered.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.items = StoredTable(spark, f"{folder}/items", "stock_code string, description string")
+        self.members = StoredTable(spark, f"{folder}/members", "basket string, item bigint")
+        self.counts = StoredTable(
+            spark,
+            f"{folder}/counts",
+            "first bigint, second bigint, together bigint",
+            key=["first", "second"],
+        )
+
+    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        lines = baskets.basket_lines(clean_transactions(source))
+        return {"counts": self.each_batch(lines, self._store)}
+
+    def result(self) -> DataFrame:
+        """The top pairs, ties kept."""
+        items = materialize(baskets.described_items(self.items.read()))
+        return baskets.top_pairs(baskets.describe_pairs(self.counts.read(), items))
+
+    def _store(self, lines: DataFrame, label: str) -> None:
+        items = lines.select(*self.items.schema.names).distinct()
+        self.items.append(items.subtract(self.items.read()), label)
+
+        arrived = materialize(baskets.described_members(lines))
+        earlier = self.members.read().join(arrived.select("basket").distinct(), "basket", "left_semi")
+        members = materialize(
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(earlier.withColumn("is_new", F.lit(False)))
+            .groupBy("basket", "item")
+            .agg(F.every("is_new").alias("is_new"))
+        )
+        added = materialize(
+            Baskets(members.select("basket", F.struct("item", "is_new").alias("item")))
+            .pairs()
+            .where(F.col("first.is_new") | F.col("second.is_new"))
+            .groupBy(F.col("first.item").alias("first"), F.col("second.item").alias("second"))
+            .agg(F.count("*").alias("added"))
+        )
+        totals = added.join(self.counts.read(), self.counts.key, "left").withColumn(
+            "together", F.zeroifnull("together") + F.col("added")
+        )
+        # The counts go first: after a stop in between, the same items must still look new.
+        self.counts.upsert(totals, label)
+        self.members.append(members.where(F.col("is_new")), label)
