@@ -29,13 +29,15 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, types and rows as the query gives."""
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """The same column names, types and rows as the query gives. Returns the number of rows."""
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types))
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(actual, rows)
+    return len(rows)
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import column
+from tillmart.functions.columns import column
 
 # The ways in which a till writes the year, commonest first, and the century each leaves out.
 YEAR_FORMS = (
@@ -24,7 +24,7 @@ def invoice_time(text: Column | str) -> Column:
     for year, century in YEAR_FORMS:
         pattern = rf"\A *(\d\d?)/(\d\d?)/({year}) (\d\d?:\d\d?) *\z"
         iso_text = F.regexp_replace(text, pattern, f"{century}$3-$1-$2 $4")
-        rewrites.append(F.when(text.rlike(pattern), iso_text))
+        rewrites.append(F.nullif(iso_text, text))
     return F.coalesce(*rewrites).try_cast("timestamp_ntz")
 
 

@@ -5,14 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillmart.functions.columns import column
 from tillmart.schema import MONEY, PERCENT, ROUNDED_MONEY
 
 
-def column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def money(amount: Column | str) -> Column:
     """An amount in the type that every unrounded total is published in."""
     return column(amount).cast(MONEY)

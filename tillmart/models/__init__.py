@@ -1,5 +1,6 @@
 """Learned segments, forecasts and recommendations, trained with Spark MLlib.
 
 Each predictive job holds back the last stretch of the data, learns only from what lies before it,
-and returns its predictions beside what really happened. Holding back nothing predicts the future.
+and returns its predictions beside what really happened. For a forecast of the real future, set its
+``holdout_days`` or ``holdout_months`` to 0.
 """

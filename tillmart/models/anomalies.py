@@ -22,41 +22,42 @@ def unusual_invoice_detection(clean: DataFrame, threshold: float = 5.0) -> DataF
 
     Each line's quantity and price are compared with its product's, and each order's value and size
     with its customer's. An invoice scores as its largest deviation, in robust standard deviations,
-    and ``is_unusual`` from ``threshold`` on. ``subject`` is the product or customer concerned.
+    and ``is_unusual`` from ``threshold`` on. ``subject`` is the product or customer concerned, and
+    ``revenue_at_stake`` what the typical value in place of the observed one would change. Unusual
+    invoices head the queue in order of that amount; the others follow by score.
     """
     sales = valid_sales(clean)
-    lines = sales.select("invoice", F.col("stock_code").alias("subject"), "quantity", "price")
+    lines = sales.withColumnRenamed("stock_code", "subject")
     orders = materialize(
         sales.groupBy("invoice", F.col("customer_id").alias("subject")).agg(
             money(F.sum("line_revenue")).alias("order_value"), F.count("*").alias("basket_size")
         )
     )
-    findings = _deviations(lines, ("quantity", "price")).unionByName(
-        _deviations(orders, ("order_value", "basket_size")), allowMissingColumns=True
+    findings = _deviations(lines, ("quantity", "price"), "line_revenue").unionByName(
+        _deviations(orders, ("order_value", "basket_size"), "order_value"), allowMissingColumns=True
     )
     invoices = materialize(
         findings.groupBy("invoice")
         .agg(F.max("finding").alias("finding"), money(F.sum("order_value")).alias("sales_revenue"))
-        .select("invoice", "finding.*", "sales_revenue")
-    )
-    score = F.col("anomaly_score")
-    return with_position(invoices, [-score, "invoice"], "review_rank").select(
-        "review_rank", *invoices.columns, (score >= threshold).alias("is_unusual")
+        .select("invoice", "sales_revenue", "finding.*")
+        .withColumn("is_unusual", F.col("anomaly_score") >= threshold)
     )
+    is_unusual = F.col("is_unusual")
+    urgency = F.when(is_unusual, F.col("revenue_at_stake")).otherwise(F.col("anomaly_score"))
+    queue = with_position(invoices, [~is_unusual, -urgency, "invoice"], "review_rank")
+    return queue.select("review_rank", *invoices.columns)
 
 
-def _deviations(rows: DataFrame, signals: tuple[str, ...]) -> DataFrame:
+def _deviations(rows: DataFrame, signals: tuple[str, ...], revenue: str) -> DataFrame:
     """Add each row's ``finding``: the signal furthest from the norm of the row's ``subject``.
 
     Norms are medians and quartiles of logs, which the slips themselves hardly move.
     """
-    norms = rows.groupBy("subject").agg(
-        F.count("*").alias("observations"),
-        *[
-            F.percentile_approx(F.log(name), [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias(f"{name}_norm")
-            for name in signals
-        ],
-    )
+    quartiles = [
+        F.percentile_approx(F.log(name), [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias(f"{name}_norm")
+        for name in signals
+    ]
+    norms = rows.groupBy("subject").agg(F.count("*").alias("observations"), *quartiles)
     doubt = F.sqrt(1 + PRIOR_OBSERVATIONS / F.col("observations"))
     findings = []
     for name in signals:
@@ -68,7 +69,8 @@ def _deviations(rows: DataFrame, signals: tuple[str, ...]) -> DataFrame:
                 F.lit(name).alias("reason"),
                 "subject",
                 F.col(name).cast("double").alias("observed"),
-                F.round(F.exp(median), 4).alias("typical"),
+                F.exp(median).alias("typical"),
+                (F.col(revenue) * F.abs(F.expm1(median - F.log(name)))).alias("revenue_at_stake"),
             )
         )
     return rows.join(materialize(norms), "subject").withColumn("finding", F.greatest(*findings))

@@ -1,12 +1,16 @@
 """Product categories learned from descriptions and shared baskets; the source has none."""
 
-from pyspark.ml.functions import array_to_vector
+from fractions import Fraction
+
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import money, pct
 from tillmart.models.training import fit_kmeans
-from tillmart.operators.baskets import basket_members, top_companions
+from tillmart.operators.baskets import attach_rules, basket_members
 from tillmart.operators.cleaning import coded_sales
 from tillmart.operators.products import product_totals, return_share
 from tillmart.scale.ordering import top_rows_per_group
@@ -14,7 +18,8 @@ from tillmart.scale.staging import materialize
 
 WORD = r"\p{L}{3,}"
 DIMENSIONS = 64
-COMPANIONS = 10
+MIN_BASKETS = 3
+MIN_ATTACH_RATE = Fraction(1, 10)
 NAME_WORDS = 3
 UNCATEGORISED = 0
 
@@ -43,15 +48,15 @@ def product_categories(words: DataFrame, members: DataFrame, k: int) -> DataFram
     # A word that only one product uses links it to nothing.
     rarity = F.when(users > 1, F.log1p(described / users)).otherwise(1e-3)
     weights = materialize(words.groupBy("word").agg(rarity.alias("weight")))
-    signs = F.array(*[F.bit_get("bits", F.lit(axis)) * 2.0 - 1 for axis in range(DIMENSIONS)])
+    axes = F.sequence(F.lit(0), F.lit(DIMENSIONS - 1))
+    signs = F.transform(axes, lambda axis: F.bit_get(F.xxhash64("word"), axis) * 2.0 - 1)
     names = materialize(
         words.join(weights, "word")
-        .withColumn("bits", F.xxhash64("word"))
-        .withColumn("direction", signs)
+        .withColumn("features", array_to_vector(signs))
         .transform(_mean_direction)
     )
     company = (
-        top_companions(members, COMPANIONS)
+        attach_rules(members, MIN_BASKETS, MIN_ATTACH_RATE)
         .join(names.withColumnRenamed("item", "companion"), "companion")
         .withColumnRenamed("together", "weight")
         .transform(_mean_direction)
@@ -59,9 +64,8 @@ def product_categories(words: DataFrame, members: DataFrame, k: int) -> DataFram
     positions = materialize(_mean_direction(names.union(company).withColumn("weight", F.lit(1))))
     if positions.isEmpty():
         return positions.select("item", F.lit(UNCATEGORISED).alias("category_id"))
-    vectors = positions.withColumn("features", array_to_vector("direction"))
-    model = fit_kmeans(vectors, "item", k=k, seed=0, distanceMeasure="cosine", tol=1e-3)
-    return model.transform(vectors).select("item", (F.col("prediction") + 1).alias("category_id"))
+    model = fit_kmeans(positions, "item", k=k, seed=0, distanceMeasure="cosine", tol=1e-3)
+    return model.transform(positions).select("item", (F.col("prediction") + 1).alias("category_id"))
 
 
 def product_category_discovery(clean: DataFrame, k: int = 20) -> DataFrame:
@@ -104,16 +108,11 @@ def _words(text: str) -> Column:
 
 
 def _mean_direction(rows: DataFrame) -> DataFrame:
-    """Per ``item``, the sum of its rows' ``direction`` by ``weight``, scaled to length 1."""
-    sums = [F.sum(F.col("direction")[axis] * F.col("weight")) for axis in range(DIMENSIONS)]
-    length = F.sqrt(F.aggregate("total", F.lit(0.0), lambda squares, x: squares + x * x))
-    return (
-        rows.groupBy("item")
-        .agg(F.array(*sums).alias("total"))
-        .withColumn("length", length)
-        .where(F.col("length") > 0)
-        .select("item", F.transform("total", lambda x: x / F.col("length")).alias("direction"))
-    )
+    """Per ``item``, the sum of its rows' ``features`` by ``weight``, scaled to length 1."""
+    total = Summarizer.sum(F.col("features"), F.col("weight").cast("double")).alias("total")
+    totals = rows.groupBy("item").agg(total)
+    pointing = totals.where(F.exists(vector_to_array("total"), lambda part: part != 0))
+    return Normalizer(inputCol="total", outputCol="features").transform(pointing).drop("total")
 
 
 def _category_names(words: DataFrame, categories: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """Products that a customer has not bought yet, from the basket companions of those they have."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.models.training import with_age
-from tillmart.operators.baskets import item_support, top_companions
+from tillmart.operators.baskets import attach_rules, item_support
 from tillmart.operators.cleaning import valid_sales
 from tillmart.scale.ordering import top_rows_per_group, with_position
 from tillmart.scale.staging import materialize
 
-# The model: how many companions stand for a product, the baskets added to damp the rates of rare
-# products, and the days after which a purchase counts half.
-COMPANIONS = 30
+# The model: the evidence that makes a product another's companion, the baskets added to damp the
+# rates of rare products, and the days after which a purchase counts half.
+MIN_BASKETS = 4
+MIN_ATTACH_RATE = Fraction(1, 10)
 RATE_DAMPING = 10
 HALF_LIFE_DAYS = 365
 
@@ -49,15 +52,11 @@ def product_recommendations(clean: DataFrame, k: int = 10, holdout_days: int = 9
 
 def _votes(bought: DataFrame, members: DataFrame) -> DataFrame:
     attach_rate = F.col("together") / (F.col("support") + RATE_DAMPING)
-    companions = materialize(
-        top_companions(members, COMPANIONS)
-        .join(item_support(members), "item")
-        .select("item", "companion", attach_rate.alias("rate"))
-    )
-    return bought.join(companions, "item").select(
+    rules = materialize(attach_rules(members, MIN_BASKETS, MIN_ATTACH_RATE))
+    return bought.join(rules, "item").select(
         "customer_id",
         F.col("companion").alias("item"),
-        (F.col("interest") * F.col("rate")).alias("score"),
+        (F.col("interest") * attach_rate).alias("score"),
     )
 
 

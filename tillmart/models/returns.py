@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.dates import hours
-from tillmart.functions.lines import flag
 from tillmart.models.training import fit_logistic, with_age
 from tillmart.operators.cleaning import dated_sales, return_lines
 from tillmart.operators.returns import (
@@ -27,25 +26,21 @@ def return_propensity(clean: DataFrame, test_days: int = 90) -> DataFrame:
     """The chance that each purchase of the test period is returned, and whether it was.
 
     The test period is the last ``test_days`` days whose outcome is known. The model sees only
-    purchases whose 30 days had run out before that period. Its main inputs are the return rates of
-    the customer and the product; in training these come from other folds of invoices, so that no
-    purchase is explained by its own outcome.
+    purchases whose 30 days had run out before that period. It weighs the return rate of the
+    customer against that of the product; in training both come from other folds of invoices, so
+    that no purchase is explained by its own outcome.
     """
     purchases = materialize(_purchases(clean, test_days + RETURN_WINDOW_DAYS))
-    settled = purchases.where(F.col("age") >= RETURN_WINDOW_DAYS)
-    base_rate = settled.agg((F.zeroifnull(F.sum("returned")) + 1) / (F.count("*") + 2)).first()[0]
-    settled = settled.withColumn("fold", F.pmod(F.hash("invoice"), FOLDS))
+    fold = F.pmod(F.hash("invoice"), FOLDS)
+    settled = purchases.where(F.col("age") >= RETURN_WINDOW_DAYS).withColumn("fold", fold)
     examples, tests = settled, purchases.where(F.col("age").between(-test_days, -1))
     for key in CUSTOMER_PRODUCT:
-        lift, rates = f"{key}_lift", materialize(_rates(settled, key, base_rate))
-        out_of_fold = rates.select(key, "fold", F.col("other_folds").alias(lift))
+        lifts, name = materialize(_lifts(settled, key)), f"{key}_lift"
+        out_of_fold = lifts.select(key, "fold", F.col("other_folds").alias(name))
+        overall = lifts.where("is_first").select(key, F.col("all_folds").alias(name))
         examples = examples.join(out_of_fold, [key, "fold"])
-        tests = tests.join(rates.select(key, F.col("all_folds").alias(lift)).distinct(), key, "left")
-    features = [
-        *[F.zeroifnull(f"{key}_lift") for key in CUSTOMER_PRODUCT],
-        F.log("quantity"),
-        F.log1p("price"),
-    ]
+        tests = tests.join(overall, key, "left")
+    features = [F.zeroifnull(f"{key}_lift") for key in CUSTOMER_PRODUCT]
     return tests.select(
         "invoice",
         *CUSTOMER_PRODUCT,
@@ -56,48 +51,41 @@ def return_propensity(clean: DataFrame, test_days: int = 90) -> DataFrame:
 
 
 def _purchases(clean: DataFrame, holdout_days: int) -> DataFrame:
-    """One row per invoice, customer and code, with its age and whether it was ``returned``.
-
-    Quantity and price are those of the purchase's first minute, since a line added later may lie
-    beyond the cutoff.
-    """
-    minutes = materialize(
-        dated_sales(clean)
-        .groupBy("invoice", *MOMENT)
-        .agg(F.sum("quantity").alias("quantity"), F.max("price").alias("price"))
-        .withColumn("invoice_date", F.col("invoice_datetime").cast("date"))
-    )
+    """One row per invoice, customer and code, with its age and whether it was ``returned``."""
+    time = F.col("invoice_datetime")
     purchases = materialize(
-        with_age(minutes, holdout_days)
-        .where(F.col("stock_code").isNotNull())
+        dated_sales(clean)
         .groupBy("invoice", *CUSTOMER_PRODUCT)
-        .agg(
-            F.min("invoice_datetime").alias("invoice_datetime"),
-            *[F.min_by(name, "invoice_datetime").alias(name) for name in ("age", "quantity", "price")],
-        )
+        .agg(F.min(time).alias("invoice_datetime"), F.max("invoice_date").alias("invoice_date"))
     )
     returns = materialize(return_lines(clean).select(*MOMENT))
-    at_stake = of_returned_products(purchases, returns).select(*MOMENT).distinct()
-    deadline = F.col("invoice_datetime") + hours(RETURN_WINDOW_HOURS)
+    at_stake = materialize(of_returned_products(purchases, returns).select(*MOMENT).distinct())
     came_back = materialize(
         asof_join(at_stake, returns, CUSTOMER_PRODUCT, "invoice_datetime", "next", forward=True)
-        .where(F.col("next.invoice_datetime") <= deadline)
+        .where(F.col("next.invoice_datetime") <= time + hours(RETURN_WINDOW_HOURS))
+        .select(*MOMENT, F.lit(1).alias("returned"))
+    )
+    return (
+        with_age(purchases, holdout_days, of=time)
+        .where(F.col("stock_code").isNotNull())
+        .join(came_back, MOMENT, "left")
+        .fillna(0, "returned")
     )
-    labelled = purchases.join(came_back, MOMENT, "left")
-    return labelled.select(*purchases.columns, flag(F.col("next").isNotNull()).alias("returned"))
 
 
-def _rates(settled: DataFrame, key: str, base_rate: float) -> DataFrame:
+def _lifts(settled: DataFrame, key: str) -> DataFrame:
     """Per key and fold, the log of seen over expected returns in the other folds and in all."""
-    seen, expected = F.col("seen"), F.col("expected")
-    all_seen = F.sum(seen).over(Window.partitionBy(key)) + PRIOR_RETURNS
-    all_expected = F.sum(expected).over(Window.partitionBy(key)) + PRIOR_RETURNS
+    seen, expected, folds = F.col("seen"), F.col("expected"), Window.partitionBy(key)
+    all_seen = F.sum(seen).over(folds) + PRIOR_RETURNS
+    all_expected = F.sum(expected).over(folds) + PRIOR_RETURNS
     return (
         settled.groupBy(key, "fold")
-        .agg(F.sum("returned").alias("seen"), (F.count("*") * base_rate).alias("expected"))
+        .agg(F.sum("returned").alias("seen"), F.count("*").alias("purchases"))
+        .withColumn("expected", F.col("purchases") * settled.agg(F.avg("returned")).scalar())
         .select(
             key,
             "fold",
+            (F.col("fold") == F.min("fold").over(folds)).alias("is_first"),
             F.log((all_seen - seen) / (all_expected - expected)).alias("other_folds"),
             F.log(all_seen / all_expected).alias("all_folds"),
         )

@@ -8,19 +8,19 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.scale.ordering import shuffle_partitions
+from tillmart.scale.partitions import spread
 from tillmart.scale.staging import materialize
 
 RIDGE_PENALTY = 1e-3
 
 
-def with_age(rows: DataFrame, holdout_days: int, day: str = "invoice_date") -> DataFrame:
-    """Add ``age``: the days from each row to the cutoff, ``holdout_days`` before the latest row.
+def with_age(sales: DataFrame, holdout_days: int, of: Column | str = "invoice_date") -> DataFrame:
+    """Add ``age``: the days from each row to the cutoff, ``holdout_days`` before the latest sale.
 
     A model may learn from rows with an age of 0 or more; the others lie in its future.
     """
-    cutoff = rows.agg(F.date_sub(F.max(day), holdout_days)).scalar()
-    return rows.withColumn("age", F.datediff(cutoff, day))
+    cutoff = sales.agg(F.date_sub(F.max("invoice_date"), holdout_days)).scalar()
+    return sales.withColumn("age", F.datediff(cutoff, of))
 
 
 def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
@@ -38,8 +38,7 @@ def fit_kmeans(points: DataFrame, key: str, **params) -> KMeansModel:
 
     MLlib draws its first centres by position, so the rows are arranged by ``key`` first.
     """
-    arranged = points.repartition(shuffle_partitions(points), key).sortWithinPartitions(key)
-    return KMeans(**params).fit(arranged)
+    return KMeans(**params).fit(spread(points, key).sortWithinPartitions(key))
 
 
 def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:

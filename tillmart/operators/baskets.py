@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import pct, ratio
 from tillmart.operators.cleaning import coded_sales
-from tillmart.scale.ordering import top_rows_per_group
 from tillmart.scale.pairs import Baskets, both_ways
 from tillmart.scale.staging import Stage, materialize
 
@@ -102,27 +101,37 @@ def top_pairs(counts: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     return ranked.where(F.col("pair_rank") > 0)
 
 
+def attach_rules(members: DataFrame, min_count: int, min_confidence: Fraction) -> DataFrame:
+    """``(item, companion, together, support)`` where a companion is often in an item's baskets.
+
+    It must be in at least ``min_count`` of them and in ``min_confidence`` of all ``support``.
+    """
+    at_least, out_of = min_confidence.as_integer_ratio()
+    return (
+        both_ways(Baskets(members).frequent_pairs(min_count), "item", "companion")
+        .join(materialize(item_support(members)), "item")
+        .where(F.col("together") * out_of >= F.col("support") * at_least)
+    )
+
+
 def pair_association_rules(
     clean: DataFrame, min_count: int = 5, min_confidence: Fraction = Fraction(1, 10)
 ) -> DataFrame:
     """Directed "who buys this also buys that" rules with support, confidence and lift."""
     members = materialize(basket_members(clean))
-    support = materialize(item_support(members))
+    companions = materialize(item_support(members)).toDF("companion", "companion_support")
     baskets = F.lit(_basket_count(members))
-    together, antecedents = F.col("together"), F.col("antecedent_baskets")
-    confidence = ratio(together, antecedents)
+    confidence = ratio("together", "support")
     return (
-        both_ways(Baskets(members).frequent_pairs(min_count), "antecedent", "consequent")
-        .join(support.toDF("antecedent", "antecedent_baskets"), "antecedent")
-        .where(together * min_confidence.denominator >= antecedents * min_confidence.numerator)
-        .join(support.toDF("consequent", "consequent_baskets"), "consequent")
+        attach_rules(members, min_count, min_confidence)
+        .join(companions, "companion")
         .select(
-            "antecedent",
-            "consequent",
-            together.alias("times_bought_together"),
-            ratio(together, baskets).alias("support"),
+            F.col("item").alias("antecedent"),
+            F.col("companion").alias("consequent"),
+            F.col("together").alias("times_bought_together"),
+            ratio("together", baskets).alias("support"),
             confidence.alias("confidence"),
-            ratio(confidence, ratio("consequent_baskets", baskets)).alias("lift"),
+            ratio(confidence, ratio("companion_support", baskets)).alias("lift"),
         )
     )
 
@@ -131,7 +140,8 @@ def cross_sell_top5(clean: DataFrame, k: int = 5) -> DataFrame:
     """Each product's ``k`` most frequent basket companions, ties to the smallest code."""
     members = materialize(basket_members(clean))
     return (
-        top_companions(members, k)
+        Baskets(members)
+        .top_companions(k)
         .join(item_support(members), "item")
         .select(
             F.col("item").alias("stock_code"),
@@ -143,37 +153,6 @@ def cross_sell_top5(clean: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def top_companions(members: DataFrame, k: int) -> DataFrame:
-    """``(item, companion, together, companion_rank)`` for each item's first ``k`` companions.
-
-    The largest basket is not expanded. Companions met only there all count 1 and rank by code, so
-    only its ``k + 1`` smallest codes can make anyone's list that way.
-    """
-
-    def first_k(companions: DataFrame) -> DataFrame:
-        order = [F.desc("together"), "companion"]
-        return top_rows_per_group(companions, ["item"], order, k, "companion_rank")
-
-    baskets = Baskets(members)
-    set_aside = baskets.largest(1)
-    leaders = first_k(both_ways(baskets.pair_counts(set_aside), "item", "companion"))
-    if not set_aside:
-        return leaders
-    largest = members.where(F.col("basket").isin(set_aside))
-    smallest_codes = largest.orderBy("item").limit(k + 1).agg(F.collect_list("item")).scalar()
-    met_there = (
-        largest.withColumn("codes", smallest_codes)
-        .select("item", F.explode("codes").alias("companion"), F.lit(1).alias("together"))
-        .where(F.col("item") != F.col("companion"))
-    )
-    return first_k(
-        leaders.drop("companion_rank")
-        .unionByName(met_there)
-        .groupBy("item", "companion")
-        .agg(F.max("together").alias("together"))
-    )
-
-
 def approx_frequent_pairs(
     clean: DataFrame, min_count: int = 10, min_share: Fraction = Fraction(1, 500)
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.columns import computed_once
 from tillmart.functions.dates import invoice_time
 from tillmart.functions.lines import flag, is_cancelled, is_return, is_valid_sale, trimmed_or_null
 
@@ -47,8 +48,7 @@ def parse_invoice_time(lines: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         message = F.format_string("Unreadable invoice date: '%s'", text)
         timed = timed.where(F.assert_true(text.isNull() | time.isNotNull(), message).isNull())
-    day = time.cast("date")
-    return timed.withColumns({"invoice_date": day, "invoice_month": F.trunc(day, "month")})
+    return _with_day_and_month(timed)
 
 
 def line_revenue(lines: DataFrame) -> DataFrame:
@@ -101,9 +101,15 @@ def coded_sales(clean: DataFrame) -> DataFrame:
 
 def dated_sales(clean: DataFrame) -> DataFrame:
     """Valid sales with a readable date."""
-    return valid_sales(clean).where(F.col("invoice_datetime").isNotNull())
+    sales = valid_sales(clean).withColumn("invoice_datetime", computed_once("invoice_datetime"))
+    return _with_day_and_month(sales.where(F.col("invoice_datetime").isNotNull()))
 
 
 def return_lines(clean: DataFrame) -> DataFrame:
     """Returns, cancellations and write-offs. No line is both this and a valid sale."""
     return clean.where(is_return())
+
+
+def _with_day_and_month(timed: DataFrame) -> DataFrame:
+    day = F.col("invoice_datetime").cast("date")
+    return timed.withColumns({"invoice_date": day, "invoice_month": F.trunc(day, "month")})

@@ -15,6 +15,7 @@ from tillmart.operators.rfm import (
     with_recency,
 )
 from tillmart.scale.ordering import top_rows_per_group, with_position, with_running_sums
+from tillmart.scale.partitions import spread
 from tillmart.scale.staging import materialize
 
 
@@ -51,7 +52,7 @@ def rfm_monthly_backfill(clean: DataFrame) -> DataFrame:
     The lines are read once. Each customer's running metrics are carried forward through their idle
     months, and all snapshots are scored in one distributed sort.
     """
-    standings = materialize(_monthly_standings(clean))
+    standings = materialize(spread(_monthly_standings(clean), "customer_id", "invoice_month"))
     months = standings.agg(F.collect_set("invoice_month")).scalar()
     since, until = F.col("invoice_month"), F.col("next_active_month")
     covered = F.filter("months", lambda month: (month >= since) & (until.isNull() | (month < until)))

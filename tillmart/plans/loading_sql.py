@@ -1,6 +1,7 @@
 """The loading jobs in DuckDB SQL."""
 
 from tillmart.plans.cleaning_sql import RAW_COLUMNS
+from tillmart.plans.customers_sql import RFM_CUSTOMERS_SQL
 from tillmart.schema import CSV_HEADERS
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*),'
@@ -32,7 +33,9 @@ JUDGED_UPLOADS = rf"""(
            END AS reason
     FROM bound)"""
 
-RAW_LINES_SQL = f"SELECT {RAW_COLUMNS} FROM invoice_lines"
+RAW_FULL_REFRESH_SQL = f"SELECT {RAW_COLUMNS} FROM invoice_lines"
+LOAD_RAW_TO_DATABASE_SQL = RAW_FULL_REFRESH_SQL
+LOAD_SEGMENTS_TO_DATABASE_SQL = RFM_CUSTOMERS_SQL
 
 UPLOAD_QUARANTINE_SQL = f"""
 SELECT file_name, line_text, reason FROM {JUDGED_UPLOADS} WHERE reason IS NOT NULL"""

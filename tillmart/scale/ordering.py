@@ -10,17 +10,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import column
+from tillmart.functions.columns import column
+from tillmart.scale.partitions import shuffle_partitions
 
 RANGES_PER_TASK = 4
 MAX_RANGES = 4096
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_running_sums(
     rows: DataFrame,
     order_by: Sequence[Column | str],
@@ -42,11 +38,12 @@ def with_running_sums(
     # A struct, so that groups with a null key still meet in the join below.
     sliced = ranged.withColumn("_slice", F.struct(*partition_by, "_range"))
 
-    group = Window.partitionBy(*[F.col("_slice")[name] for name in partition_by])
-    earlier = group.orderBy("_slice._range").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*partition_by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("_slice")
         .agg(*[F.sum(value).alias(name) for name, value in {**running, **totals}.items()])
+        .select("*", "_slice.*")
         .select(
             "_slice",
             *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in running],

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.scale.ordering import shuffle_partitions
+from tillmart.scale.ordering import top_rows_per_group
+from tillmart.scale.partitions import spread
 from tillmart.scale.staging import Stage, materialize
 
 BLOCK_SIZE = 256
@@ -76,6 +77,35 @@ class Baskets:
         counts = self.pair_counts(set_aside=self.largest(min_count - 1))
         return counts.where(F.col("together") >= min_count)
 
+    def top_companions(self, k: int) -> DataFrame:
+        """``(item, companion, together, companion_rank)`` for each item's first ``k`` companions.
+
+        Ties go to the smallest companion. The largest basket is set aside: companions met only
+        there all count 1, so only its ``k + 1`` smallest items can make anyone's list that way.
+        """
+
+        def first_k(companions: DataFrame) -> DataFrame:
+            order = [F.desc("together"), "companion"]
+            return top_rows_per_group(companions, ["item"], order, k, "companion_rank")
+
+        set_aside = self.largest(1)
+        leaders = first_k(both_ways(self.pair_counts(set_aside), "item", "companion"))
+        if not set_aside:
+            return leaders
+        largest = self.members.where(F.col("basket").isin(set_aside))
+        smallest_items = largest.orderBy("item").limit(k + 1).agg(F.collect_list("item")).scalar()
+        met_there = (
+            largest.withColumn("smallest", smallest_items)
+            .select("item", F.explode("smallest").alias("companion"), F.lit(1).alias("together"))
+            .where(F.col("item") != F.col("companion"))
+        )
+        return first_k(
+            leaders.drop("companion_rank")
+            .unionByName(met_there)
+            .groupBy("item", "companion")
+            .agg(F.max("together").alias("together"))
+        )
+
     def _expand(self, members: DataFrame) -> DataFrame:
         blocks = F.coalesce("blocks", F.lit(1))
         own, other = F.col("own"), F.col("other")
@@ -91,8 +121,7 @@ class Baskets:
                 F.greatest(own, other).alias("high"),
                 (own <= other).alias("is_low"),
             )
-            # Tiles are small and their pairs are not, so Spark must not merge these partitions.
-            .repartition(shuffle_partitions(members), *tile)
+            .transform(spread, *tile)
             .groupBy(*tile)
             .agg(
                 F.collect_list(F.when(F.col("is_low"), F.col("item"))).alias("lows"),

@@ -9,6 +9,7 @@ header. A record is one physical line.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.functions.columns import computed_once
 from tillmart.scale.staging import materialize
 from tillmart.schema import CSV_HEADERS, RAW_SCHEMA
 
@@ -70,9 +71,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         lines.select("file_name", line)
         .where(line != "")
         .join(materialize(_layouts(lines)), "file_name")
-        .withColumn("fields", _split(line))
+        .withColumn("fields", computed_once(_split(line)))
         .withColumns(values)
-        .withColumn("reason", reason)
+        .withColumn("reason", computed_once(reason))
         .select(
             "file_name",
             *values,
