@@ -14,7 +14,7 @@ from tillmart.plans import refresh
 from tillmart.plans.loading_sql import UPLOAD_QUARANTINE_SQL
 from tillmart.schema import CSV_HEADERS, RAW_SCHEMA
 from tillmart.sources import uploads
-from tillmart.sources.exports import export_csv, export_single_csv
+from tillmart.sources.exports import export_csv, export_single_csv, read_export
 
 
 def test_columns_bind_by_name_and_text_is_left_alone(spark, tmp_path):
@@ -99,11 +99,22 @@ def test_an_empty_result_replaces_a_file_with_its_header(spark, tmp_path):
     assert (tmp_path / "top.csv").read_text() == "id\n"
 
 
-def test_an_export_replaces_nothing_but_an_earlier_export(spark, tmp_path):
-    (tmp_path / "mart").mkdir()
+def test_a_smaller_export_empties_surplus_parts_and_spares_other_files(spark, tmp_path):
+    export_csv(spark.range(2, numPartitions=2), str(tmp_path), "mart")
     (tmp_path / "mart" / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        export_csv(spark.range(1), str(tmp_path), "mart")
+    assert_rows(export_csv(spark.range(7, 8, numPartitions=1), str(tmp_path), "mart"), [(7,)])
+    contents = {path.name: path.read_text() for path in (tmp_path / "mart").glob("[!.]*")}
+    assert contents == {"part-00000.csv": "id\n7\n", "part-00001.csv": "id\n", "notes.txt": "keep"}
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    numbers = spark.range(3)
+    export_csv(numbers, str(tmp_path), "mart")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        export_csv(numbers.selectExpr("1 div id AS id"), str(tmp_path), "mart")
+    assert_rows(read_export(spark, f"{tmp_path}/mart", numbers.schema), numbers.collect())
+
+
+def test_an_export_name_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="export name"):
-        export_csv(spark.range(1), f"{tmp_path}/mart", "..")
-    assert (tmp_path / "mart" / "notes.txt").read_text() == "keep"
+        export_csv(spark.range(1), str(tmp_path), "../elsewhere")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators import rfm
 from tillmart.operators.cleaning import clean_transactions, valid_sales
+from tillmart.scale.joins import sharing_a_key
 from tillmart.scale.staging import materialize, scratch_scope
 from tillmart.sources.raw_table import RawTable
 from tillmart.sources.stored_table import COMPACT, REPLACE, StoredTable
@@ -35,12 +36,11 @@ class CustomerMart:
             return
         with scratch_scope():
             new_lines = self.raw.stored.written_by(changes)
-            invoices = materialize(new_lines.select("invoice").distinct())
-            old_owners = self._sales(seen).join(invoices, "invoice").select("customer_id")
+            old_owners = sharing_a_key(self._sales(seen), new_lines, ["invoice"], ["customer_id"])
             new_owners = valid_sales(clean_transactions(new_lines)).select("customer_id")
             affected = materialize(old_owners.union(new_owners).distinct())
-            totals = rfm.purchase_totals(sales.join(affected, "customer_id"))
-            self.totals.upsert(totals, label, stale_keys=affected)
+            their_sales = sharing_a_key(sales, affected, ["customer_id"], rfm.PURCHASE_COLUMNS)
+            self.totals.upsert(rfm.purchase_totals(their_sales), label, stale_keys=affected)
 
     def read(self) -> DataFrame:
         """Scores and segments from the stored metrics; one change can move anyone's quintile."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import money
 from tillmart.operators.cleaning import valid_sales
+from tillmart.scale.joins import lookup
 from tillmart.scale.ordering import with_position
 from tillmart.scale.staging import materialize
 
@@ -73,4 +74,4 @@ def _deviations(rows: DataFrame, signals: tuple[str, ...], revenue: str) -> Data
                 (F.col(revenue) * F.abs(F.expm1(median - F.log(name)))).alias("revenue_at_stake"),
             )
         )
-    return rows.join(materialize(norms), "subject").withColumn("finding", F.greatest(*findings))
+    return lookup(rows, norms, ["subject"]).withColumn("finding", F.greatest(*findings))

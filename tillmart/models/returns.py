@@ -6,13 +6,9 @@ from pyspark.sql import functions as F
 from tillmart.functions.dates import hours
 from tillmart.models.training import fit_logistic, with_age
 from tillmart.operators.cleaning import dated_sales, return_lines
-from tillmart.operators.returns import (
-    CUSTOMER_PRODUCT,
-    MOMENT,
-    RETURN_WINDOW_HOURS,
-    of_returned_products,
-)
+from tillmart.operators.returns import CUSTOMER_PRODUCT, MOMENT, RETURN_WINDOW_HOURS
 from tillmart.scale.asof import asof_join
+from tillmart.scale.joins import lookup, sharing_a_key
 from tillmart.scale.staging import materialize
 
 RETURN_WINDOW_DAYS = RETURN_WINDOW_HOURS // 24
@@ -59,8 +55,8 @@ def _purchases(clean: DataFrame, holdout_days: int) -> DataFrame:
         .agg(F.min(time).alias("invoice_datetime"), F.max("invoice_date").alias("invoice_date"))
     )
     returns = materialize(return_lines(clean).select(*MOMENT))
-    at_stake = materialize(of_returned_products(purchases, returns).select(*MOMENT).distinct())
-    came_back = materialize(
+    at_stake = sharing_a_key(purchases, returns, CUSTOMER_PRODUCT, MOMENT).distinct()
+    came_back = (
         asof_join(at_stake, returns, CUSTOMER_PRODUCT, "invoice_datetime", "next", forward=True)
         .where(F.col("next.invoice_datetime") <= time + hours(RETURN_WINDOW_HOURS))
         .select(*MOMENT, F.lit(1).alias("returned"))
@@ -68,7 +64,7 @@ def _purchases(clean: DataFrame, holdout_days: int) -> DataFrame:
     return (
         with_age(purchases, holdout_days, of=time)
         .where(F.col("stock_code").isNotNull())
-        .join(came_back, MOMENT, "left")
+        .transform(lookup, came_back, MOMENT, "left")
         .fillna(0, "returned")
     )
 

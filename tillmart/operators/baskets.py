@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import pct, ratio
 from tillmart.operators.cleaning import coded_sales
+from tillmart.scale.joins import lookup
 from tillmart.scale.pairs import Baskets, both_ways
 from tillmart.scale.staging import Stage, materialize
 
@@ -109,7 +110,7 @@ def attach_rules(members: DataFrame, min_count: int, min_confidence: Fraction) -
     at_least, out_of = min_confidence.as_integer_ratio()
     return (
         both_ways(Baskets(members).frequent_pairs(min_count), "item", "companion")
-        .join(materialize(item_support(members)), "item")
+        .transform(lookup, item_support(members), ["item"])
         .where(F.col("together") * out_of >= F.col("support") * at_least)
     )
 
@@ -119,12 +120,12 @@ def pair_association_rules(
 ) -> DataFrame:
     """Directed "who buys this also buys that" rules with support, confidence and lift."""
     members = materialize(basket_members(clean))
-    companions = materialize(item_support(members)).toDF("companion", "companion_support")
+    companions = item_support(members).toDF("companion", "companion_support")
     baskets = F.lit(_basket_count(members))
     confidence = ratio("together", "support")
     return (
         attach_rules(members, min_count, min_confidence)
-        .join(companions, "companion")
+        .transform(lookup, companions, ["companion"])
         .select(
             F.col("item").alias("antecedent"),
             F.col("companion").alias("consequent"),
@@ -218,8 +219,8 @@ def _common_members(
     members = materialize(basket_members(clean))
     baskets = _basket_count(members)
     threshold = max(min_count, math.ceil(baskets * min_share))
-    common = materialize(item_support(members).where(F.col("support") >= threshold))
-    return members.join(common, "item", "left_semi"), threshold, baskets
+    common = item_support(members).where(F.col("support") >= threshold)
+    return lookup(members, common, ["item"], "left_semi"), threshold, baskets
 
 
 def _pair_floor(members: DataFrame, items: DataFrame, k: int) -> DataFrame:

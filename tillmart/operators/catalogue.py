@@ -11,6 +11,7 @@ from tillmart.operators.baskets import basket_members, item_support
 from tillmart.operators.cleaning import coded_sales, dated_sales, valid_sales
 from tillmart.operators.products import CORE_SHARE_PCT, pareto_curve
 from tillmart.scale.graphs import connected_components, pagerank
+from tillmart.scale.joins import lookup
 from tillmart.scale.pairs import Baskets
 from tillmart.scale.staging import materialize
 
@@ -94,15 +95,13 @@ def product_identity_groups(clean: DataFrame) -> DataFrame:
         .dropna()
     )
     smallest = texts.groupBy("kind", "text").agg(F.min("stock_code").alias("second"))
-    links = texts.withColumnRenamed("stock_code", "first").join(
-        materialize(smallest), ["kind", "text"]
-    )
+    links = lookup(texts.withColumnRenamed("stock_code", "first"), smallest, ["kind", "text"])
     codes = names.groupBy("stock_code").agg(F.sum("revenue").alias("revenue"))
     codes = materialize(connected_components(codes, links, "stock_code", "product_code"))
     products = codes.groupBy("product_code").agg(
         F.count("*").alias("n_codes"), money(F.sum("revenue")).alias("product_revenue")
     )
-    return codes.join(materialize(products), "product_code").select(
+    return lookup(codes, products, ["product_code"]).select(
         "stock_code", "product_code", "n_codes", "product_revenue"
     )
 
@@ -131,7 +130,7 @@ def product_affinity_groups(
     codes = materialize(connected_components(support, links, "item", "group_code"))
     sizes = codes.groupBy("group_code").agg(F.count("*").alias("group_size"))
     return (
-        codes.join(materialize(sizes), "group_code")
+        lookup(codes, sizes, ["group_code"])
         .join(degrees.count(), "item", "left")
         .select(
             F.col("item").alias("stock_code"),

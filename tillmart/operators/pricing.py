@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import money
 from tillmart.operators.cleaning import coded_sales
+from tillmart.scale.joins import lookup
 from tillmart.scale.ordering import with_running_sums
 from tillmart.scale.staging import materialize
 
@@ -34,8 +35,7 @@ def price_outlier_lines(clean: DataFrame, factor: int = 3) -> DataFrame:
     """Valid sales priced over ``factor`` times above or below the median, and what that moved."""
     price, median = F.col("price"), F.col("median_price")
     return (
-        coded_sales(clean)
-        .join(materialize(median_prices(clean)), "stock_code")
+        lookup(coded_sales(clean), median_prices(clean), ["stock_code"])
         .where((price > median * factor) | (price * factor < median))
         .select(
             "invoice",

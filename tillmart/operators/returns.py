@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.lines import is_return, is_valid_sale, units
 from tillmart.functions.numbers import money, money_or_zero
-from tillmart.operators.cleaning import dated_sales, return_lines, valid_sales
+from tillmart.operators.cleaning import return_lines, valid_sales
 from tillmart.scale.asof import asof_join
+from tillmart.scale.joins import lookup, sharing_a_key
 from tillmart.scale.ordering import with_running_sums
 from tillmart.scale.staging import materialize
 
@@ -17,19 +18,13 @@ CUSTOMER_PRODUCT = ["customer_id", "stock_code"]
 MOMENT = [*CUSTOMER_PRODUCT, "invoice_datetime"]
 
 
-def of_returned_products(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """The few sales whose customer has, at any time, returned that product."""
-    returned = materialize(returns.select(*CUSTOMER_PRODUCT).dropna().distinct())
-    return sales.join(returned, CUSTOMER_PRODUCT, "left_semi")
-
-
 def with_latest_sale(returns: DataFrame, sales: DataFrame, details: Sequence[str]) -> DataFrame:
     """Add to each return the same customer's latest sale of its product at or before its time.
 
     The new struct ``sale`` holds that sale's ``invoice_datetime`` and ``details``. Ties go to the
     greatest ``details``.
     """
-    candidates = of_returned_products(sales, returns).select(*MOMENT, *details)
+    candidates = sharing_a_key(sales, returns, CUSTOMER_PRODUCT, [*MOMENT, *details])
     return asof_join(returns, candidates, CUSTOMER_PRODUCT, "invoice_datetime", "sale")
 
 
@@ -69,7 +64,7 @@ def return_fifo_netting(clean: DataFrame) -> DataFrame:
     sold = F.col("sold")
     lost = F.least(sold, F.col("taken") - (F.col("sold_so_far") - sold))
     return (
-        moves.join(materialize(taken), CUSTOMER_PRODUCT)
+        lookup(moves, taken, CUSTOMER_PRODUCT)
         .where(lost > 0)
         .select(
             *CUSTOMER_PRODUCT,
@@ -120,7 +115,8 @@ def _stock_moves(clean: DataFrame) -> DataFrame:
         .agg(F.sum(units()).alias("returned"))
     )
     purchases = (
-        of_returned_products(dated_sales(clean), returns)
+        sharing_a_key(valid_sales(clean), returns, CUSTOMER_PRODUCT, [*MOMENT, "invoice", "quantity"])
+        .dropna()
         .groupBy(*MOMENT, "invoice")
         .agg(F.sum(units()).alias("sold"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.scale.joins import lookup
 from tillmart.scale.staging import materialize
 from tillmart.schema import RAW_COLUMNS
 
@@ -24,4 +25,4 @@ def apply_revisions(raw: DataFrame, revisions: DataFrame) -> DataFrame:
 def with_arrival_week(revisions: DataFrame) -> DataFrame:
     """Add the Monday of the week in which each revision's last row came, so none is split."""
     week = F.trunc(F.max("received_at").cast("date"), "week").alias("arrival_week")
-    return revisions.join(materialize(revisions.groupBy(*REVISION).agg(week)), REVISION)
+    return lookup(revisions, revisions.groupBy(*REVISION).agg(week), REVISION)

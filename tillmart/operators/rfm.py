@@ -28,6 +28,7 @@ SEGMENT_RULES = (
 DEFAULT_SEGMENT = "Needs Attention"
 UNSEGMENTED = "Unsegmented"
 
+PURCHASE_COLUMNS = ("customer_id", "invoice", "invoice_date", "line_revenue")
 TOTALS_SCHEMA = (
     "customer_id string, last_purchase_date date, frequency bigint, monetary decimal(33,4)"
 )

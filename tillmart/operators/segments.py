@@ -83,9 +83,8 @@ def win_back_targets(clean: DataFrame) -> DataFrame:
         .where(F.col("recency_days").isNotNull())
         .select("customer_id", "customer_segment", "recency_days", "monetary")
     )
-    spending = _spending(clean.join(targets, "customer_id", "left_semi"))
     by_revenue = [F.desc("revenue"), "stock_code"]
-    favourites = top_rows_per_group(spending, ["customer_id"], by_revenue, 1, "choice")
+    favourites = top_rows_per_group(_spending(clean), ["customer_id"], by_revenue, 1, "choice")
     return (
         with_position(targets, [-F.col("monetary"), "customer_id"], "priority")
         .join(favourites, "customer_id", "left")

@@ -37,11 +37,14 @@ def full_refresh(
     """Load, publish, check and export; return the size and revenue of what was written."""
     with scratch_scope():
         raw = load_uploads(spark, input_folder, output_folder).lines()
-        publish_views(raw, strict)
         clean = clean_transactions(raw, strict)
-        export_checks(raw, clean, f"{output_folder}/checks")
-        exports = export_marts(build_marts(clean), f"{output_folder}/exports")
-    return describe_outputs({"raw": raw, **exports})
+        steps = {
+            "views": lambda: publish_views(raw, strict),
+            "checks": lambda: export_checks(raw, clean, f"{output_folder}/checks"),
+            "exports": lambda: export_marts(build_marts(clean), f"{output_folder}/exports"),
+        }
+        done = for_each(spark, steps, lambda name: steps[name]())
+    return describe_outputs({"raw": raw, **done["exports"]})
 
 
 def load_uploads(spark: SparkSession, input_folder: str, output_folder: str) -> RawTable:

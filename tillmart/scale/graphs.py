@@ -7,6 +7,7 @@ Each iteration is written to the shared folder, so a lost executor costs at most
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.scale.joins import lookup
 from tillmart.scale.pairs import both_ways
 from tillmart.scale.staging import materialize
 
@@ -94,7 +95,7 @@ def pagerank(
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node in its neighbourhood."""
     grandparents = edges.groupBy("child").agg(F.min("parent")).toDF("parent", "grandparent")
-    return edges.join(grandparents, "parent", "left").select(
+    return lookup(edges, grandparents, ["parent"], "left").select(
         "child", F.coalesce("grandparent", "parent").alias("parent")
     )
 
@@ -104,7 +105,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("child").agg(F.min("parent").alias("smallest"))
     is_smallest = F.col("parent") == F.col("smallest")
     moved = F.when(is_smallest, F.col("child")).otherwise(F.col("parent"))
-    return edges.join(smallest, "child").select(moved, "smallest").toDF(*edges.columns).distinct()
+    rehung = lookup(edges, smallest, ["child"]).select(moved, "smallest")
+    return rehung.toDF(*edges.columns).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -33,8 +33,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file its final name, as the new version of any file that has it."""
+    hadoop_fs = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
+    options[0] = hadoop_fs.Options.Rename.OVERWRITE
+    file_system, target_path = _open(spark, target)
+    context = hadoop_fs.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop_fs.Path(source), target_path, options)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Write the contents of one file to another."""
+    """Write the contents of one small file to another."""
     source_system, source_path = _open(spark, source)
     target_system, target_path = _open(spark, target)
     spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.columns import computed_once
-from tillmart.scale.staging import materialize
+from tillmart.scale.joins import lookup
 from tillmart.schema import CSV_HEADERS, RAW_SCHEMA
 
 UPLOAD_ENCODING = "ISO-8859-1"
@@ -70,7 +70,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.select("file_name", line)
         .where(line != "")
-        .join(materialize(_layouts(lines)), "file_name")
+        .transform(lookup, _layouts(lines), ["file_name"])
         .withColumn("fields", computed_once(_split(line)))
         .withColumns(values)
         .withColumn("reason", computed_once(reason))

@@ -1,7 +1,8 @@
 """The three layers as session views for SQL users: ``raw_*``, ``clean_*`` and ``mart_*``.
 
 Views store nothing and read the raw table whenever they are queried. After another application has
-changed its files, ``REFRESH TABLE raw_invoice_lines`` brings all of them up to date.
+changed its files, ``REFRESH TABLE raw_invoice_lines`` brings all of them up to date. The lines of
+a stored raw table are one version of it, so publish again after writing to that.
 """
 
 from pyspark.sql import DataFrame

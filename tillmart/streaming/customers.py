@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillmart.functions.numbers import money
 from tillmart.operators import cohorts, rfm
 from tillmart.operators.cleaning import clean_transactions, valid_sales
+from tillmart.scale.joins import sharing_a_key
 from tillmart.scale.staging import materialize
 from tillmart.sources.stored_table import StoredTable
 from tillmart.streaming.job import StreamingJob
@@ -97,8 +98,7 @@ class CohortRetention(StreamingJob):
         return self.grid.read()
 
     def _store(self, months: DataFrame, label: str) -> None:
-        customers = months.select("customer_id").distinct()
-        known = materialize(self.months.read().join(customers, "customer_id", "left_semi"))
+        known = sharing_a_key(self.months.read(), months, ["customer_id"])
         new = materialize(months.distinct().subtract(known))
         retained = F.col("retained_customers")
         taken_out = cohorts.retention_cells(known).withColumn("retained_customers", -retained)

@@ -15,6 +15,7 @@ from tillmart.operators.returns import (
     RETURN_WINDOW_HOURS,
     with_latest_sale,
 )
+from tillmart.scale.joins import sharing_a_key
 from tillmart.scale.pairs import Baskets
 from tillmart.scale.staging import materialize
 from tillmart.sources.stored_table import StoredTable
@@ -103,11 +104,8 @@ class ReturnMatching(StreamingJob):
     def _store(self, lines: DataFrame, label: str) -> None:
         new_sales = lines.where(~F.col("is_return")).dropna(subset=MOMENT)
         self.sales.append(new_sales, label)
-        reopened = (
-            self.matches.read()
-            .join(new_sales.select(*CUSTOMER_PRODUCT).distinct(), CUSTOMER_PRODUCT, "left_semi")
-            .select("return_line_id", *CUSTOMER_PRODUCT, "return_time")
-        )
+        stored_return = ["return_line_id", *CUSTOMER_PRODUCT, "return_time"]
+        reopened = sharing_a_key(self.matches.read(), new_sales, CUSTOMER_PRODUCT, stored_return)
         new_returns = lines.where(F.col("is_return")).select("line_id", *MOMENT)
         returns = materialize(new_returns.union(reopened).distinct())
         return_time, sale = F.col("invoice_datetime"), F.col("sale")
@@ -152,7 +150,7 @@ class ProductPairs(StreamingJob):
         self.items.append(items.subtract(self.items.read()), label)
 
         arrived = materialize(baskets.described_members(lines))
-        earlier = self.members.read().join(arrived.select("basket").distinct(), "basket", "left_semi")
+        earlier = sharing_a_key(self.members.read(), arrived, ["basket"])
         members = materialize(
             arrived.withColumn("is_new", F.lit(True))
             .unionByName(earlier.withColumn("is_new", F.lit(False)))
