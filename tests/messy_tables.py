@@ -1,4 +1,4 @@
-"""Small input tables full of trouble. All values, the corrupt ones too, are made up for the tests."""
+"""Small input tables full of trouble. All values, corrupt or not, are made up for the tests."""
 
 import csv
 import io
@@ -47,6 +47,7 @@ def invoice_lines() -> list[tuple]:
         line("901", "9", quantity=2**31 - 1, price="0.0001", customer=None),
         line("902", "UNDATED", time=None, customer="never dated"),
         line("C903", "UNSOLD", quantity=None, time="6/1/21 9:00", customer="only returns"),
+        line("905", time="1/5/0010 9:00", customer="ancient"),
         line("904", None, time="2/12/24 9:00", customer="no codes"),
     ]
 
@@ -59,7 +60,8 @@ def invoice_feed() -> list[tuple]:
         for row in _invoice(rng, moment):
             delay = timedelta(minutes=rng.choice([-90, 1, 1, 1, 1440, 1441, 90_000]))
             sent.append((len(sent) - 5, moment + delay, *row))
-    return sent + rng.choices(sent, k=120)
+    ancient = (len(sent), datetime(2024, 2, 1), *line("906", time="10/10/1582 9:00"))
+    return [*sent, ancient, *rng.choices(sent, k=120)]
 
 
 def invoice_revisions() -> list[tuple]:

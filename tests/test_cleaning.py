@@ -68,7 +68,8 @@ def test_only_spaces_are_trimmed_and_the_invoice_is_not(clean_of):
 
 def test_either_sign_of_a_return_is_enough(clean_of):
     lines = [line(None, quantity=-1), line("c2", quantity=None), line(None), line(quantity=None)]
-    assert_rows(return_lines(clean_of(lines)).select("invoice", "quantity"), [(None, -1), ("c2", None)])
+    returns = return_lines(clean_of(lines))
+    assert_rows(returns.select("invoice", "quantity"), [(None, -1), ("c2", None)])
 
 
 def test_revenue_is_exact_at_the_limits_of_both_types(clean_of):

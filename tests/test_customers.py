@@ -41,19 +41,19 @@ def test_tied_customers_fill_the_first_quintiles_in_text_order(clean_of, expecte
 
 
 def test_an_undated_customer_is_least_recent_and_has_no_cohort(clean_of):
-    clean = clean_of([line(customer="z", time=None), line(customer="a"), line(customer="a", time="")])
+    clean = clean_of([line(customer="z", time=None), line(), line(time="")])
     scores = rfm.rfm_customers(clean).select("customer_id", "recency_days", "recency_score")
-    assert_rows(scores, [("z", None, 1), ("a", 1, 2)])
+    assert_rows(scores, [("z", None, 1), ("c1", 1, 2)])
     cells = cohorts.cohort_retention(clean).select("cohort_month_number", "cohort_customers")
     assert_rows(cells, [(1, 1), (None, 1)])
 
 
 def test_idle_days_use_up_the_rolling_windows(clean_of):
     days = {"1/1/23": "a", "1/7/23": "b", "1/8/23": "b", "1/30/23": "c", "1/31/23": "c"}
-    clean = clean_of([line(time=f"{day} 9:00", price="1", customer=who) for day, who in days.items()])
-    expected = [(1, 1, 1, 1, 1), (7, 1, 2, 2, 2), (8, 1, 1, 2, 3), (30, 1, 1, 3, 4), (31, 1, 1, 2, 4)]
-    rows = [(date(2023, 1, day), *figures) for day, *figures in expected]
-    assert_rows(activity.rolling_active_customers(clean), rows)
+    lines = [line(time=f"{day} 9:00", price="1", customer=who) for day, who in days.items()]
+    expected = {1: (1, 1, 1), 7: (2, 2, 2), 8: (1, 2, 3), 30: (1, 3, 4), 31: (1, 2, 4)}
+    rows = [(date(2023, 1, day), 1, *figures) for day, figures in expected.items()]
+    assert_rows(activity.rolling_active_customers(clean_of(lines)), rows)
 
 
 def test_the_extract_holds_all_lines_of_a_tenth_of_each_segment(spark, messy, tmp_path):

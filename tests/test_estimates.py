@@ -29,7 +29,7 @@ def test_entity_counts_are_within_five_percent(spark, tables, sales):
     periods = defaultdict(list)
     for sale in sales:
         month = sale["invoice_month"]
-        for period in ["all", *([f"{month:%Y-%m}", f"{month:%Y}"] if month else ["undated"])]:
+        for period in ["all", *([str(month)[:7], str(month)[:4]] if month else ["undated"])]:
             periods[period].append(sale)
     rows = jobs.approx_entity_counts(spark, tables).collect()
     assert sorted(row.period for row in rows) == sorted(periods)

@@ -37,8 +37,8 @@ def test_a_batch_rewrites_only_its_months_and_counts_an_order_once(
 def test_only_the_customers_of_changed_invoices_are_rewritten(spark, tmp_path):
     raw = RawTable(spark, f"{tmp_path}/raw")
     mart = CustomerMart(spark, f"{tmp_path}/totals", raw)
-    owners = {"1": "giver", "2": "giver", "3": "leaver", "4": "bystander"}
-    lines = [line(no, time=f"1/{no}/23 9:00", price="1", customer=who) for no, who in owners.items()]
+    owners = [("1", "giver"), ("2", "giver"), ("3", "leaver"), ("4", "bystander")]
+    lines = [line(no, time=f"1/{no}/23 9:00", price="1", customer=who) for no, who in owners]
     raw.replace(raw_frame(spark, lines))
     mart.refresh()
     moved = (*line("2", time="1/2/23 9:00", price="5", customer="taker"), 1, NOW, False)

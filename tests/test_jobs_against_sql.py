@@ -36,7 +36,9 @@ def test_on_realistic_tables(spark, small_tables, name):
     assert_matches_sql(JOBS[name](spark, small_tables), sql_of(name), small_tables)
 
 
-@pytest.mark.parametrize("name", [*CORE, "raw_column_profile", "mart_reconciliation", "revenue_cube"])
+@pytest.mark.parametrize(
+    "name", [*CORE, "raw_column_profile", "mart_reconciliation", "revenue_cube"]
+)
 def test_on_an_empty_table(spark, tmp_path, name):
     write_parquet(tmp_path / "invoice_lines.parquet", [], RAW_SCHEMA)
     assert_matches_sql(JOBS[name](spark, str(tmp_path)), sql_of(name), str(tmp_path))

@@ -19,7 +19,7 @@ from tillmart.models.recommendations import product_recommendations
 from tillmart.models.returns import return_propensity
 from tillmart.operators.baskets import basket_members
 from tillmart.operators.cleaning import dated_sales, return_lines, valid_sales
-from tillmart.operators.products import product_totals
+from tillmart.operators.products import product_return_share
 from tillmart.operators.rfm import rfm_metrics
 from tillmart.plans.cleaning import clean_lines
 
@@ -41,7 +41,8 @@ def area_under_curve(scores, outcomes) -> float:
 
 
 def log_error(predicted, actual) -> float:
-    return np.sqrt(np.mean((np.log1p(predicted.astype(float)) - np.log1p(actual.astype(float))) ** 2))
+    errors = np.log1p(predicted.astype(float)) - np.log1p(actual.astype(float))
+    return np.sqrt(np.mean(errors**2))
 
 
 def cutoff_of(clean, days):
@@ -60,7 +61,8 @@ def test_churn_ranks_as_well_as_recency_and_is_calibrated(realistic):
 def test_value_forecast_beats_the_last_quarter_and_any_constant(realistic):
     rows = customer_value_forecast(realistic).toPandas()
     actual = rows.actual_revenue
-    naive = min(log_error(rows.previous_revenue, actual), np.log1p(actual.astype(float)).std(ddof=0))
+    best_constant = np.log1p(actual.astype(float)).std(ddof=0)
+    naive = min(log_error(rows.previous_revenue, actual), best_constant)
     assert log_error(rows.predicted_revenue, actual) <= 0.9 * naive
 
 
@@ -170,7 +172,7 @@ def test_predictions_ignore_what_happens_after_the_cutoff(odd, model, days, outc
 
 
 def test_return_propensity_ignores_returns_after_the_cutoff(odd):
-    known = odd.where((F.col("invoice_date") <= cutoff_of(odd, 120)) | (odd.is_valid_sales_row == 1))
+    known = odd.where((odd.invoice_date <= cutoff_of(odd, 120)) | (odd.is_valid_sales_row == 1))
     expected = return_propensity(odd).drop("returned").collect()
     assert_rows(return_propensity(known).drop("returned"), expected)
 
@@ -226,7 +228,8 @@ def test_categories_unite_products_that_share_only_baskets(clean_of):
 
 
 def test_categories_add_up_to_the_catalogue(odd):
-    report, catalogue = product_category_discovery(odd).toPandas(), product_totals(odd).toPandas()
+    report = product_category_discovery(odd).toPandas()
+    catalogue = product_return_share(odd).toPandas()
     assert report.n_products.sum() == len(catalogue)
     for measure in ("sales_revenue", "sales_quantity", "returned_quantity"):
         assert report[measure].sum() == catalogue[measure].sum()
@@ -246,6 +249,7 @@ def test_planted_slips_head_the_queue_and_habitual_bulk_does_not(clean_of):
     ]
     rows = sorted(unusual_invoice_detection(clean_of([*usual, *slips, line("C1")])).collect())
     assert [row.review_rank for row in rows] == list(range(1, 104))
-    flagged = [(row.review_rank, row.invoice, row.reason) for row in rows if row.is_unusual]
-    assert flagged == [(1, "too many", "quantity"), (2, "too dear", "price"), (3, "too cheap", "price")]
+    assert [row.review_rank for row in rows if row.is_unusual] == [1, 2, 3]
+    reasons = [(row.invoice, row.reason) for row in rows[:3]]
+    assert reasons == [("too many", "quantity"), ("too dear", "price"), ("too cheap", "price")]
     assert rows[1].revenue_at_stake == pytest.approx(792)

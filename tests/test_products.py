@@ -28,7 +28,8 @@ def test_return_risk_thresholds(clean_of):
     def product(code, orders=20, quantity=50, last_price="451.0001", returned=1):
         singles = [line(str(number), code, price="1") for number in range(orders)]
         bulk = line("0", code, quantity=quantity - orders - 1, price="1")
-        return [*singles, bulk, line("0", code, price=last_price), line("C1", code, quantity=returned)]
+        back = line("C1", code, quantity=returned)
+        return [*singles, bulk, line("0", code, price=last_price), back]
 
     lines = [
         *product("just enough"),
@@ -41,6 +42,18 @@ def test_return_risk_thresholds(clean_of):
     assert_rows(risky.select("stock_code", "sales_revenue"), [("just enough", Decimal("500.0001"))])
 
 
+def test_pruning_keeps_risky_products_whose_orders_must_be_counted(clean_of):
+    orders_and_returns = {"few": (19, 90), "barely": (20, 50), "sure": (90, 30), "safe": (90, 1)}
+    lines = []
+    for code, (orders, returned) in orders_and_returns.items():
+        lines += [line(str(number), code, quantity=3, price="10") for number in range(orders)]
+        lines.append(line("C1", code, quantity=returned))
+    clean = clean_of(lines)
+    for k in (1, 2):
+        risky = products.product_return_risk_top20(clean, k).collect()
+        assert [row.stock_code for row in risky] == ["barely", "sure"][:k]
+
+
 def test_returned_value_is_null_only_for_a_month_of_nothing_but_unpriced_returns(clean_of):
     unpriced = [line("C1", time=f"{month}/1/23 9:00", price=None) for month in (1, 2)]
     months = revenue.monthly_revenue_returns(clean_of([*unpriced, line(quantity=0)]))

@@ -48,9 +48,10 @@ def test_views_run_no_job_and_follow_the_raw_table(spark, tmp_path):
 
 def test_main_exports_hold_the_marts(spark, messy, marts, tmp_path):
     shapes = publishing.export_marts_csv(spark, messy, str(tmp_path))
-    assert_rows(shapes, [(name, marts[name].count(), len(marts[name].columns)) for name in MAIN_MARTS])
-    for name in MAIN_MARTS:
-        assert_rows(read_export(spark, f"{tmp_path}/{name}", marts[name].schema), marts[name].collect())
+    main = {name: marts[name] for name in MAIN_MARTS}
+    assert_rows(shapes, [(name, mart.count(), len(mart.columns)) for name, mart in main.items()])
+    for name, mart in main.items():
+        assert_rows(read_export(spark, f"{tmp_path}/{name}", mart.schema), mart.collect())
 
 
 def test_ranked_exports_are_single_files_in_rank_order(spark, messy, marts, tmp_path):

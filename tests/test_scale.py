@@ -28,7 +28,8 @@ def largest_task_share(rows) -> float:
 
 def test_running_sums_equal_plain_windows(spark):
     rng = random.Random(0)
-    values = [(i, rng.choice(["a", "a", "b", None]), rng.choice([1, 1, 7, None])) for i in range(503)]
+    teams, scores = ["a", "a", "b", None], [1, 1, 7, None]
+    values = [(number, rng.choice(teams), rng.choice(scores)) for number in range(503)]
     rows = frame(spark, values, "id int, team string, score int")
     result = with_running_sums(
         rows,
@@ -110,7 +111,8 @@ def test_asof_join_equals_a_search(spark, forward):
     def nearest(key, time):
         if None in (key, time):
             return None
-        found = [e[1:] for e in events if e[0] == key and e[1] is not None and sign * (e[1] - time) >= 0]
+        timed = [(when, tag) for owner, when, tag in events if owner == key and when is not None]
+        found = [(when, tag) for when, tag in timed if sign * (when - time) >= 0]
         return min(found, key=lambda event: (sign * event[0], -event[1]), default=None)
 
     joined = asof_join(

@@ -66,7 +66,8 @@ EXPECTED_MARTS = {
     "product_pairs": [("A", "MUG", "B", "BOWL", 2, 1)],
     "product_pareto_top20": [
         (1, "001. B - BOWL", "B", "BOWL", 40, 4, 2, 1, 1, 20, D("61.54"), D("61.54")),
-        (2, "002. A - MUG XL", "A", "MUG XL", D("25.001"), 11, 4, 4, 2, D("26.67"), D("38.46"), 100),
+        (2, "002. A - MUG XL", "A", "MUG XL", D("25.001"), 11, 4, 4, 2)
+        + (D("26.67"), D("38.46"), 100),
     ],
     "product_return_risk_top20": [],
     "kpi_summary": [(2, 65, 3, 25, 2, 100)],

@@ -22,7 +22,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function of :mod:`tillmart.plans` that runs on a folder of tables, by name."""
     found = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+        functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, job in functions:
             takes_tables = list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
             if takes_tables and job.__module__ == module.name and not name.startswith("_"):
                 found[name] = job

@@ -29,11 +29,16 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def bit(position: Column) -> Column:
+    """A bigint with only the bit at ``position``, from 0 to 63, set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+
+
 def pct(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole`` rounded half up to two places; null when ``whole`` is 0.
 
     Spark keeps six places when it divides two revenue totals, and rounding that again turns
-    12.344996 into 12.35. Counting whole hundredths rounds once. Neither operand may be negative.
+    12.344996 into 12.35. Counting whole hundredths avoids that. Neither operand may be negative.
     """
     part, whole = money(part), money(whole)
     hundredths = quotient(part * 20000 + whole, whole * 2)

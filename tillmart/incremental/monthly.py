@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.numbers import money
 from tillmart.operators.cleaning import clean_transactions
 from tillmart.operators.revenue import classified_lines, monthly_totals
+from tillmart.scale.partitions import dates_in
 from tillmart.sources.stored_table import StoredTable
 
 ORDER = ("invoice_month", "invoice", "kind")
@@ -56,9 +57,7 @@ class MonthlyMart:
         lines = classified_lines(clean_transactions(feed)).select(
             *ORDER, "line_id", money("line_revenue").alias("line_revenue")
         )
-        month = F.col("invoice_month")
-        months, has_undated = lines.agg(F.collect_set(month), F.some(month.isNull())).first()
-        is_touched = month.isin(months) | (month.isNull() & F.lit(bool(has_undated)))
+        is_touched = dates_in(lines, "invoice_month")
         known = self.ledger.read().where(is_touched & F.col("line_id").isNotNull())
         self.ledger.append(lines.distinct().join(known, "line_id", "left_anti"), label)
         self.months.upsert(monthly_totals(self.ledger.read().where(is_touched)), label)

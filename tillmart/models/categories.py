@@ -12,7 +12,7 @@ from tillmart.functions.numbers import money, pct
 from tillmart.models.training import fit_kmeans
 from tillmart.operators.baskets import attach_rules, basket_members
 from tillmart.operators.cleaning import coded_sales
-from tillmart.operators.products import product_totals, return_share
+from tillmart.operators.products import product_subtotals, product_totals, return_share
 from tillmart.scale.ordering import top_rows_per_group
 from tillmart.scale.staging import materialize
 
@@ -64,7 +64,7 @@ def product_categories(words: DataFrame, members: DataFrame, k: int) -> DataFram
     positions = materialize(_mean_direction(names.union(company).withColumn("weight", F.lit(1))))
     if positions.isEmpty():
         return positions.select("item", F.lit(UNCATEGORISED).alias("category_id"))
-    model = fit_kmeans(positions, "item", k=k, seed=0, distanceMeasure="cosine", tol=1e-3)
+    model = fit_kmeans(positions, "item", k, distanceMeasure="cosine", tol=1e-3)
     return model.transform(positions).select("item", (F.col("prediction") + 1).alias("category_id"))
 
 
@@ -77,7 +77,7 @@ def product_category_discovery(clean: DataFrame, k: int = 20) -> DataFrame:
     categories = materialize(product_categories(words, materialize(basket_members(clean)), k))
     everything = F.sum("sales_revenue").over(Window.partitionBy())
     return (
-        product_totals(clean)
+        product_totals(product_subtotals(clean))
         .join(categories.withColumnRenamed("item", "stock_code"), "stock_code", "left")
         .fillna(UNCATEGORISED, "category_id")
         .groupBy("category_id")

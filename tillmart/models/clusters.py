@@ -6,22 +6,20 @@ from pyspark.sql import functions as F
 
 from tillmart.models.training import fit_kmeans
 from tillmart.operators.rfm import rfm_customers
-from tillmart.scale.concurrency import for_each
 from tillmart.scale.staging import materialize
 
 METRICS = ("recency_days", "frequency", "monetary")
 
 
-def customer_clusters(clean: DataFrame, k: int = 5, restarts: int = 3) -> DataFrame:
+def customer_clusters(clean: DataFrame, k: int = 5) -> DataFrame:
     """Each dated customer's k-means cluster and distance from its mean.
 
     Metrics are logged and standardized, so that a few huge accounts do not each get a cluster.
-    k-means can settle in a poor local optimum, so the best of several starts is kept. Clusters
-    are numbered from 1 by mean spend, highest first.
+    Clusters are numbered from 1 by mean spend, highest first.
     """
     customers = materialize(rfm_customers(clean).where(F.col("recency_days").isNotNull()))
     points = customers.withColumn("point", _standardized(customers))
-    assigned = materialize(_assign(points, k, restarts))
+    assigned = materialize(_assign(points, k))
     axes = range(len(METRICS))
     by_spend = Window.orderBy(F.desc("mean_spend"), "centre")
     clusters = (
@@ -43,18 +41,14 @@ def _standardized(customers: DataFrame) -> Column:
     logs = [F.log1p(metric) for metric in METRICS]
     spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for log in logs]
     moments = customers.agg(*[F.struct(F.avg(log), sd) for log, sd in zip(logs, spreads)]).first()
-    return F.array(*[(log - mean) / sd if sd else F.lit(0.0) for log, (mean, sd) in zip(logs, moments)])
+    axes = [(log - mean) / sd if sd else F.lit(0.0) for log, (mean, sd) in zip(logs, moments)]
+    return F.array(*axes)
 
 
-def _assign(points: DataFrame, k: int, restarts: int) -> DataFrame:
+def _assign(points: DataFrame, k: int) -> DataFrame:
     """Add a ``cluster`` key. With no more than ``k`` distinct points, each is its own cluster."""
     if points.select("point").distinct().limit(k + 1).count() <= k:
         return points.withColumn("cluster", F.col("point"))
     vectors = points.withColumn("features", array_to_vector("point"))
-    models = for_each(
-        points.sparkSession,
-        range(restarts),
-        lambda seed: fit_kmeans(vectors, "customer_id", k=k, seed=seed, maxIter=50, tol=0.01),
-    )
-    best = min(models.values(), key=lambda model: model.summary.trainingCost)
-    return best.setPredictionCol("cluster").transform(vectors).drop("features")
+    model = fit_kmeans(vectors, "customer_id", k, maxIter=50, tol=0.01)
+    return model.setPredictionCol("cluster").transform(vectors).drop("features")

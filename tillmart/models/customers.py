@@ -54,7 +54,8 @@ def customer_value_forecast(clean: DataFrame, holdout_days: int = HORIZON_DAYS)
 def _examples_and_customers(clean: DataFrame, holdout_days: int) -> tuple[DataFrame, DataFrame]:
     """Standings on the replayed days, built without the held-back days, and at the cutoff."""
     days = with_age(materialize(purchase_days(clean)), holdout_days)
-    return materialize(_standings(days.where(F.col("age") >= 0), REPLAY_DAYS)), _standings(days, [0])
+    known = days.where(F.col("age") >= 0)
+    return materialize(_standings(known, REPLAY_DAYS)), _standings(days, [0])
 
 
 def _standings(days: DataFrame, days_back: Sequence[int]) -> DataFrame:

@@ -5,6 +5,7 @@ seasonality that the others show.
 """
 
 from collections.abc import Sequence
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,13 @@ def product_demand_forecast(clean: DataFrame, holdout_months: int = HORIZON_MONT
 
     The latest month is incomplete and is skipped; the forecast starts ``holdout_months`` before it.
     """
-    monthly = materialize(
-        valid_sales(clean).groupBy("stock_code", "invoice_month").agg(F.sum("quantity").alias("units"))
-    )
+    units = F.sum("quantity").alias("units")
+    monthly = materialize(valid_sales(clean).groupBy("stock_code", "invoice_month").agg(units))
     start = monthly.agg(F.add_months(F.max("invoice_month"), -holdout_months)).scalar()
     monthly = monthly.withColumn("lag", months_apart(start, "invoice_month")).dropna()
-    examples = _forecast_rows(monthly.where(F.col("lag") > 0), REPLAY_MONTHS)
-    log_units = fit_linear(examples, _features(), F.log1p("actual"))
+    known = monthly.where(F.col("lag") > 0)
+    features = _features(_season(known))
+    log_units = fit_linear(_forecast_rows(known, REPLAY_MONTHS), features, F.log1p("actual"))
     return _forecast_rows(monthly, [0]).select(
         "stock_code",
         F.add_months(start, F.col("step")).alias("forecast_month"),
@@ -42,7 +43,7 @@ def product_demand_forecast(clean: DataFrame, holdout_months: int = HORIZON_MONT
 
 
 def _forecast_rows(monthly: DataFrame, months_back: Sequence[int]) -> DataFrame:
-    """One row per product, start and ``step`` ahead: the year before the start, and the ``actual``."""
+    """One row per product, start and ``step`` ahead, with the ``past`` year and the ``actual``."""
     lag = F.col("lag") - F.col("months_back")
 
     def units_at(lags: range) -> Column:
@@ -56,7 +57,7 @@ def _forecast_rows(monthly: DataFrame, months_back: Sequence[int]) -> DataFrame:
             units_at(range(0, -HORIZON_MONTHS, -1)).alias("ahead"),
         )
         .where(F.array_max("past") > 0)
-        .select("stock_code", "past", F.posexplode("ahead").alias("step", "actual"))
+        .select("stock_code", "months_back", "past", F.posexplode("ahead").alias("step", "actual"))
     )
 
 
@@ -64,7 +65,27 @@ def _units(months_before_start: Column | int) -> Column:
     return F.element_at("past", months_before_start)
 
 
-def _features() -> list[Column]:
+def _season(known: DataFrame) -> Column:
+    """How much busier the whole catalogue got, a year earlier, from a row's start to its month.
+
+    It is the log of a ratio, and 0 where the history does not reach back that far.
+    """
+    trade = known.where(F.col("lag") <= 2 * HISTORY_MONTHS).groupBy("lag")
+    level = dict(trade.agg(F.log(F.sum(F.log1p("units")))).collect())
+
+    def rise(months_back: int, step: int) -> float:
+        start = months_back + HISTORY_MONTHS
+        before = [start + 1, start + 2, start + 3]
+        if not {start - step, *before} <= level.keys():
+            return 0.0
+        return level[start - step] - fmean(level[lag] for lag in before)
+
+    steps = range(HORIZON_MONTHS)
+    rises = [[rise(back, step) for step in steps] for back in range(REPLAY_MONTHS.stop)]
+    return F.lit(rises)[F.col("months_back")][F.col("step")]
+
+
+def _features(season: Column) -> list[Column]:
     def mean_log(months: int) -> Column:
         return sum(F.log1p(_units(lag)) for lag in range(1, months + 1)) / months
 
@@ -80,4 +101,5 @@ def _features() -> list[Column]:
         still_sells * mean_log(HISTORY_MONTHS),
         same_month_last_year,
         still_sells * same_month_last_year,
+        season * mean_log(6),
     ]

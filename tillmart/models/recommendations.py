@@ -9,6 +9,7 @@ from tillmart.models.training import with_age
 from tillmart.operators.baskets import attach_rules, item_support
 from tillmart.operators.cleaning import valid_sales
 from tillmart.scale.ordering import top_rows_per_group, with_position
+from tillmart.scale.partitions import spread
 from tillmart.scale.staging import materialize
 
 # The model: the evidence that makes a product another's companion, the baskets added to damp the
@@ -17,6 +18,8 @@ MIN_BASKETS = 4
 MIN_ATTACH_RATE = Fraction(1, 10)
 RATE_DAMPING = 10
 HALF_LIFE_DAYS = 365
+# A customer who has bought much of the catalogue gets its places in pieces of this size.
+PLACES_PER_ROW = 1000
 
 
 def product_recommendations(clean: DataFrame, k: int = 10, holdout_days: int = 90) -> DataFrame:
@@ -64,10 +67,14 @@ def _best_sellers(bought: DataFrame, k: int) -> DataFrame:
     """Token votes for enough of the most widely bought products to leave ``k`` unbought ones."""
     buyers = materialize(item_support(bought))
     chart = materialize(with_position(buyers, [-F.col("support"), "item"], "place"))
+    first, last = F.col("first_place"), F.col("count") + k
+    places = F.sequence(first, F.least(first + PLACES_PER_ROW - 1, last))
     return (
         bought.groupBy("customer_id")
         .count()
-        .select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place"))
+        .withColumn("first_place", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_ROW))))
+        .transform(spread, "customer_id", first)
+        .withColumn("place", F.explode(places))
         .join(chart, "place")
         .select("customer_id", "item", (1e-6 / F.col("place")).alias("score"))
     )

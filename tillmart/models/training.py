@@ -1,5 +1,6 @@
 """Steps shared by the models: splitting time at a cutoff, and fitting."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -8,10 +9,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.scale.partitions import spread
+from tillmart.scale.concurrency import for_each
 from tillmart.scale.staging import materialize
 
 RIDGE_PENALTY = 1e-3
+MIN_PARTITIONS = 4
+POINTS_PER_PARTITION = 250_000
+# With MLlib's two steps, a few far outliers can leave it with fewer than five centres.
+SEEDING_STEPS = 4
 
 
 def with_age(sales: DataFrame, holdout_days: int, of: Column | str = "invoice_date") -> DataFrame:
@@ -33,12 +38,17 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column)
     return _fit(examples, features, label, "binomial")
 
 
-def fit_kmeans(points: DataFrame, key: str, **params) -> KMeansModel:
-    """k-means on the ``features`` column, with the same outcome for any order of the rows.
+def fit_kmeans(points: DataFrame, key: str, k: int, restarts: int = 3, **params) -> KMeansModel:
+    """k-means on the ``features`` column: the best of ``restarts`` tries, and always the same.
 
-    MLlib draws its first centres by position, so the rows are arranged by ``key`` first.
+    MLlib draws its first centres by position, so the rows are arranged by ``key`` into a number of
+    partitions that depends on nothing but their count.
     """
-    return KMeans(**params).fit(spread(points, key).sortWithinPartitions(key))
+    partitions = max(MIN_PARTITIONS, math.ceil(points.count() / POINTS_PER_PARTITION))
+    arranged = points.repartition(partitions, key).sortWithinPartitions(key)
+    tries = [KMeans(k=k, seed=seed, initSteps=SEEDING_STEPS, **params) for seed in range(restarts)]
+    models = for_each(points.sparkSession, tries, lambda kmeans: kmeans.fit(arranged))
+    return min(models.values(), key=lambda model: model.summary.trainingCost)
 
 
 def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
@@ -48,7 +58,7 @@ def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family:
     label never varies the prediction is that label, and 0 where there are no examples.
     """
     inputs = F.array(*[feature.cast("double") for feature in features])
-    table = materialize(examples.select(inputs.alias("inputs"), label.cast("double").alias("label")))
+    table = materialize(examples.select(inputs, label.cast("double")).toDF("inputs", "label"))
     lowest, highest = table.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return F.lit(lowest or 0.0)

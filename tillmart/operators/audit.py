@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField
 
 from tillmart.functions.lines import is_return, is_valid_sale
 from tillmart.functions.numbers import money, money_or_zero, pct, rounded_money
-from tillmart.operators.products import product_totals
+from tillmart.operators.products import product_subtotals, product_totals
 from tillmart.schema import RAW_COLUMNS, RAW_SCHEMA
 
 # Each status of a line and the flag behind it. A line gets the first that applies.
@@ -120,7 +120,8 @@ def refresh_difference_report(old_clean: DataFrame, new_clean: DataFrame) -> Dat
     }
 
     def totals(clean: DataFrame, side: str) -> DataFrame:
-        return product_totals(clean).select("stock_code", F.struct(*measures.values()).alias(side))
+        products = product_totals(product_subtotals(clean))
+        return products.select("stock_code", F.struct(*measures.values()).alias(side))
 
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

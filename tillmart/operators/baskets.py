@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.numbers import pct, ratio
 from tillmart.operators.cleaning import coded_sales
 from tillmart.scale.joins import lookup
+from tillmart.scale.ordering import kth_highest
 from tillmart.scale.pairs import Baskets, both_ways
 from tillmart.scale.staging import Stage, materialize
 
@@ -232,7 +233,7 @@ def _pair_floor(members: DataFrame, items: DataFrame, k: int) -> DataFrame:
         .groupBy("stock_code")
         .agg(F.max(F.struct("support", "item"))["item"].alias("item"))
     )
-    return (
+    counts = (
         members.join(F.broadcast(best_sellers), "item")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
@@ -241,7 +242,5 @@ def _pair_floor(members: DataFrame, items: DataFrame, k: int) -> DataFrame:
         .where(F.col("first") < F.col("second"))
         .groupBy("first", "second")
         .count()
-        .orderBy(F.desc("count"))
-        .limit(k)
-        .agg(F.when(F.count("*") == k, F.min("count")).otherwise(1).alias("floor"))
     )
+    return kth_highest(counts, F.col("count"), k, default=1)

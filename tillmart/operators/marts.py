@@ -1,8 +1,9 @@
-"""The ten dashboard marts, built together so that they share their common steps."""
+"""The ten dashboard marts, built together so that they share their passes over the lines."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmart.operators import baskets, cohorts, products, revenue, rfm
 from tillmart.scale.concurrency import for_each
@@ -25,30 +26,55 @@ RANKED_MARTS = {
 }
 ALL_MARTS = (*MAIN_MARTS, *RANKED_MARTS)
 
-# Marts that summarise another mart: that mart, and the step from it.
-SUMMARIES = {
-    "rfm_segment_summary": ("rfm_customers", rfm.rfm_segment_summary),
-    "retention_curve": ("cohort_retention", cohorts.retention_curve),
-}
-
 
 def build_marts(
     clean: DataFrame, names: Sequence[str] = ALL_MARTS, stage: Stage = materialize
 ) -> dict[str, DataFrame]:
-    """The marts of those ``names``, in that order."""
-    builders = {
-        "rfm_customers": lambda: stage(rfm.rfm_customers(clean, stage)),
-        "cohort_retention": lambda: stage(cohorts.cohort_retention(clean)),
-        "product_performance": lambda: products.product_performance(clean),
-        "monthly_revenue_returns": lambda: revenue.monthly_revenue_returns(clean),
-        "product_pairs": lambda: baskets.product_pairs(clean, stage=stage),
-        "product_pareto_top20": lambda: products.product_pareto_top20(clean, stage=stage),
-        "product_return_risk_top20": lambda: products.product_return_risk_top20(clean),
-        "kpi_summary": lambda: products.kpi_summary(clean, stage),
+    """The marts of those ``names``, in that order. Families of marts are built side by side."""
+    families = {
+        **dict.fromkeys(MAIN_MARTS, _order_marts),
+        **dict.fromkeys(RANKED_MARTS, _ranked_marts),
+        "product_performance": _performance_mart,
+        "product_pairs": _pairs_mart,
+    }
+    needed = dict.fromkeys(families[name] for name in names)
+    built = for_each(clean.sparkSession, needed, lambda family: family(clean, stage))
+    return {name: built[families[name]][name] for name in names}
+
+
+def _order_marts(clean: DataFrame, stage: Stage) -> dict[str, DataFrame]:
+    """The marts that ignore products. They start from one subtotal per order and day."""
+    orders = stage(
+        revenue.classified_lines(clean)
+        .groupBy("customer_id", "invoice", "invoice_date", "kind")
+        .agg(F.sum("line_revenue").alias("line_revenue"))
+        .withColumn("invoice_month", F.trunc("invoice_date", "month"))
+    )
+    sales = orders.where(F.col("kind") == "sale")
+    customers = stage(rfm.segment_customers(rfm.with_recency(stage(rfm.purchase_totals(sales)))))
+    cells = cohorts.retention_cells(cohorts.customer_months(sales))
+    retention = stage(cohorts.retention_grid(cells))
+    return {
+        "rfm_customers": customers,
+        "rfm_segment_summary": rfm.rfm_segment_summary(customers),
+        "cohort_retention": retention,
+        "retention_curve": cohorts.retention_curve(retention),
+        "monthly_revenue_returns": revenue.monthly_totals(orders),
+    }
+
+
+def _ranked_marts(clean: DataFrame, stage: Stage) -> dict[str, DataFrame]:
+    dashboard = products.ProductDashboard(clean, stage)
+    return {
+        "product_pareto_top20": dashboard.revenue_leaders(),
+        "product_return_risk_top20": dashboard.return_risks(),
+        "kpi_summary": dashboard.kpis(),
     }
-    needed = dict.fromkeys(SUMMARIES[name][0] if name in SUMMARIES else name for name in names)
-    marts = for_each(clean.sparkSession, needed, lambda name: builders[name]())
-    for name, (source, summarise) in SUMMARIES.items():
-        if name in names:
-            marts[name] = summarise(marts[source])
-    return {name: marts[name] for name in names}
+
+
+def _performance_mart(clean: DataFrame, stage: Stage) -> dict[str, DataFrame]:
+    return {"product_performance": products.product_performance(clean, stage)}
+
+
+def _pairs_mart(clean: DataFrame, stage: Stage) -> dict[str, DataFrame]:
+    return {"product_pairs": baskets.product_pairs(clean, stage=stage)}

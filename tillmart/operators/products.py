@@ -2,17 +2,19 @@
 
 Sales and returns are different populations: a sale needs a customer and a positive price, a return
 needs neither. Revenue is always before returns.
-"""
 
-from collections.abc import Sequence
+Sums cost one pass over the lines and almost no shuffle, whereas counting a product's orders
+shuffles nearly every line. The top lists therefore choose their products from the sums and count
+orders for those few only.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.lines import is_return, is_valid_sale, units
-from tillmart.functions.numbers import money, money_or_zero, pct, reaches_share, rounded_money
-from tillmart.operators.cleaning import coded_sales, return_lines, valid_sales
-from tillmart.scale.ordering import top_rows, with_running_sums
+from tillmart.functions.numbers import bit, money, money_or_zero, pct, reaches_share, rounded_money
+from tillmart.operators.cleaning import coded_sales, return_lines
+from tillmart.scale.ordering import kth_highest, top_rows, with_running_sums
 from tillmart.scale.staging import Stage, materialize
 
 # The product dashboard's list length, its concentration threshold and the layout of its labels.
@@ -24,73 +26,107 @@ UNKNOWN_PRODUCT = "Unknown product"
 
 SALES_MEASURES = ("sales_quantity", "sales_revenue", "sales_orders")
 RETURN_MEASURES = ("returned_quantity", "returned_value", "return_orders")
+PRODUCT_COLUMNS = ("stock_code", "product_description", *SALES_MEASURES, *RETURN_MEASURES)
 
 
 def product_revenue(clean: DataFrame) -> DataFrame:
-    """Valid revenue per product. Each task sums its own lines, so little is shuffled."""
+    """Valid revenue per product."""
     revenue = money(F.sum("line_revenue")).alias("sales_revenue")
     return coded_sales(clean).groupBy("stock_code").agg(revenue)
 
 
-def product_totals(clean: DataFrame) -> DataFrame:
-    """Units sold, revenue and units returned per sold product, in one pass over the lines."""
+def product_subtotals(clean: DataFrame, *details: str) -> DataFrame:
+    """Sums of sales and of returns per code and any further ``details`` columns."""
     return (
-        clean.where(F.col("stock_code").isNotNull() & (is_valid_sale() | is_return()))
-        .groupBy("stock_code")
+        _movements(clean)
+        .groupBy("stock_code", "is_sale", *details)
         .agg(
-            F.sum(F.when(is_valid_sale(), units())).alias("sales_quantity"),
-            money(F.sum(F.when(is_valid_sale(), F.col("line_revenue")))).alias("sales_revenue"),
-            F.zeroifnull(F.sum(F.when(is_return(), units()))).alias("returned_quantity"),
+            F.sum(units()).alias("units"),
+            F.sum("line_revenue").alias("revenue"),
+            F.bit_or(bit(F.pmod(F.hash("invoice"), 64))).alias("invoice_bits"),
         )
-        .where(F.col("sales_quantity").isNotNull())
     )
 
 
-def product_descriptions(clean: DataFrame) -> DataFrame:
-    """The greatest description that each product was sold under.
+def product_totals(subtotals: DataFrame) -> DataFrame:
+    """One row of sums per sold product, from :func:`product_subtotals`.
 
-    Spark can take the maximum of text only by sorting, so the lines are first reduced by hashing.
+    ``orders_at_least`` is a sure lower bound, as each invoice sets one of 64 bits. Subtotals per
+    description also give the greatest description that the product was sold under.
     """
+
+    def of_sales(name: str) -> Column:
+        return F.when(F.col("is_sale"), F.col(name))
+
+    def of_returns(name: str) -> Column:
+        return F.when(~F.col("is_sale"), F.col(name))
+
+    measures = [
+        F.sum(of_sales("units")).alias("sales_quantity"),
+        money(F.sum(of_sales("revenue"))).alias("sales_revenue"),
+        F.zeroifnull(F.sum(of_returns("units"))).alias("returned_quantity"),
+        money_or_zero(F.abs(F.sum(of_returns("revenue")))).alias("returned_value"),
+        F.bit_count(F.bit_or(of_sales("invoice_bits"))).alias("orders_at_least"),
+    ]
+    if "description" in subtotals.columns:
+        measures.append(F.max(of_sales("description")).alias("product_description"))
     return (
-        coded_sales(clean)
-        .groupBy("stock_code", "description")
-        .agg(F.count("*").alias("lines"))
-        .groupBy("stock_code")
-        .agg(F.max(F.struct("description", "lines"))["description"].alias("product_description"))
+        subtotals.groupBy("stock_code")
+        .agg(*measures)
+        .dropna(subset=["stock_code", "sales_quantity"])
+        .withColumn("return_share_pct", return_share())
     )
 
 
-def product_sales(clean: DataFrame) -> DataFrame:
-    """Description, units, revenue and orders of every sold product.
-
-    Descriptions are by far the widest column and stay out of the shuffle that counts orders.
-    """
+def product_orders(clean: DataFrame) -> DataFrame:
+    """The distinct invoices that sold, and that returned, each code."""
+    orders, is_sale = F.col("orders"), F.col("is_sale")
     return (
-        _sales_by(coded_sales(clean), ["stock_code"])
-        .join(product_descriptions(clean), "stock_code", "left")
-        .select("stock_code", "product_description", *SALES_MEASURES)
+        _movements(clean)
+        .groupBy("stock_code", is_sale)
+        .agg(F.count_distinct("invoice").alias("orders"))
+        .groupBy("stock_code")
+        .agg(
+            F.sum(F.when(is_sale, orders).otherwise(0)).alias("sales_orders"),
+            F.sum(F.when(is_sale, 0).otherwise(orders)).alias("return_orders"),
+        )
     )
 
 
-def product_returns(clean: DataFrame) -> DataFrame:
-    """Returned units, value and orders per code, including null and never sold codes."""
-    return _returns_by(return_lines(clean), ["stock_code"])
-
-
 def product_return_share(clean: DataFrame) -> DataFrame:
     """One row of sales and returns per sold product. Its columns can be summed."""
-    return _with_returns(product_sales(clean), product_returns(clean))
+    totals = product_totals(product_subtotals(clean, "description"))
+    products = totals.join(product_orders(clean), "stock_code")
+    return products.select(*PRODUCT_COLUMNS, "return_share_pct")
+
+
+def product_sales(clean: DataFrame) -> DataFrame:
+    """Description, units, revenue and orders of every sold product."""
+    return product_return_share(coded_sales(clean)).drop(*RETURN_MEASURES, "return_share_pct")
+
+
+def product_returns(clean: DataFrame) -> DataFrame:
+    """Returned units, value and orders per code, including null and never sold codes."""
+    returns = return_lines(clean).groupBy("stock_code").agg(*_units_value_and_orders())
+    return returns.toDF("stock_code", *RETURN_MEASURES)
 
 
-def product_performance(clean: DataFrame) -> DataFrame:
+def product_performance(clean: DataFrame, stage: Stage = materialize) -> DataFrame:
     """Sales per code and description, beside each description that the code was returned under.
 
     A code sold under two names and returned under three has six rows, so summing this mart
     overcounts; :func:`product_return_share` is the additive one.
     """
-    sales = _sales_by(valid_sales(clean), ["stock_code", "description"])
-    returns = _returns_by(return_lines(clean), ["stock_code", "description"])
-    return _with_returns(sales, returns.drop("description"))
+    product = ("stock_code", "description")
+    groups = stage(_movements(clean).groupBy(*product, "is_sale").agg(*_units_value_and_orders()))
+    sales = groups.where(F.col("is_sale")).drop("is_sale").toDF(*product, *SALES_MEASURES)
+    returns = groups.where(~F.col("is_sale")).drop("is_sale").toDF(*product, *RETURN_MEASURES)
+    return (
+        sales.join(returns.drop("description"), "stock_code", "left")
+        .fillna(0, ["returned_quantity", "return_orders"])
+        .withColumn("returned_value", money_or_zero("returned_value"))
+        .withColumn("return_share_pct", return_share())
+    )
 
 
 def pareto_curve(products: DataFrame) -> DataFrame:
@@ -119,82 +155,108 @@ def top_n_revenue_share(curve: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
     return curve.agg(_leaders_share(n))
 
 
-def product_pareto_top20(
-    clean: DataFrame, k: int = TOP_PRODUCTS, stage: Stage = materialize
-) -> DataFrame:
-    """The ``k`` highest-revenue products, with their shares of all products' revenue.
+class ProductDashboard:
+    """The two top lists and the headline figures, which share one pass of sums over the lines."""
+
+    def __init__(self, clean: DataFrame, stage: Stage = materialize) -> None:
+        self._clean = clean
+        self._stage = stage
+        self._subtotals = stage(product_subtotals(clean, "description", "country"))
+        self._totals = stage(product_totals(self._subtotals))
+
+    def revenue_leaders(self, k: int = TOP_PRODUCTS) -> DataFrame:
+        """The ``k`` highest-revenue products, with their shares of all products' revenue."""
+        by_revenue = [F.desc("sales_revenue"), "stock_code"]
+        leaders = self._with_orders(F.broadcast(self._totals.orderBy(*by_revenue).limit(k)))
+        total = self._totals.agg(F.sum("sales_revenue")).scalar()
+        running_total = F.sum("sales_revenue").over(Window.orderBy("pareto_rank"))
+        return (
+            top_rows(leaders, by_revenue, k, "pareto_rank")
+            .withColumns({"total": total, "running_total": running_total})
+            .select(
+                "pareto_rank",
+                _label("pareto_rank"),
+                "stock_code",
+                "product_description",
+                "sales_revenue",
+                "sales_quantity",
+                "sales_orders",
+                "returned_quantity",
+                "return_orders",
+                "return_share_pct",
+                pct("sales_revenue", "total").alias("revenue_share_pct"),
+                pct("running_total", "total").alias("cumulative_revenue_pct"),
+            )
+            .orderBy("pareto_rank")
+        )
 
-    Revenue alone picks the leaders; orders and returns are then counted for those ``k`` only.
-    """
-    revenue = stage(product_revenue(clean))
-    by_revenue = [F.desc("sales_revenue"), "stock_code"]
-    leaders = revenue.orderBy(*by_revenue).limit(k).select("stock_code")
-    details = product_return_share(clean.join(F.broadcast(leaders), "stock_code", "left_semi"))
-    total = revenue.agg(F.sum("sales_revenue")).scalar()
-    running_total = F.sum("sales_revenue").over(Window.orderBy("pareto_rank"))
-    return (
-        top_rows(details, by_revenue, k, "pareto_rank")
-        .withColumns({"total": total, "running_total": running_total})
-        .select(
-            "pareto_rank",
-            _label("pareto_rank"),
-            "stock_code",
-            "product_description",
-            "sales_revenue",
-            "sales_quantity",
-            "sales_orders",
-            "returned_quantity",
-            "return_orders",
-            "return_share_pct",
-            pct("sales_revenue", "total").alias("revenue_share_pct"),
-            pct("running_total", "total").alias("cumulative_revenue_pct"),
+    def return_risks(
+        self,
+        k: int = TOP_PRODUCTS,
+        min_orders: int = 20,
+        min_quantity: int = 50,
+        min_revenue: int = 500,
+    ) -> DataFrame:
+        """The ``k`` well-selling products with the highest share of returned units.
+
+        A product must reach ``min_orders`` and ``min_quantity`` and exceed ``min_revenue``, so
+        that one returned order of a rare product does not top the list. Orders are not counted
+        for a product if ``k`` that surely have enough orders have a higher share.
+        """
+        share = F.col("return_share_pct")
+        candidates = self._totals.where(
+            (F.col("sales_quantity") >= min_quantity)
+            & (F.col("sales_revenue") > min_revenue)
+            & (F.col("returned_quantity") > 0)
+        )
+        sure = candidates.where(F.col("orders_at_least") >= min_orders)
+        floor = kth_highest(sure, share, k, default=0).scalar()
+        contenders = self._with_orders(self._stage(candidates.where(share >= floor)))
+        qualified = contenders.where(F.col("sales_orders") >= min_orders)
+        by_risk = [share.desc(), F.desc("returned_quantity"), F.desc("sales_revenue"), "stock_code"]
+        return (
+            top_rows(qualified, by_risk, k, "return_risk_rank")
+            .select("return_risk_rank", _label("return_risk_rank"), *PRODUCT_COLUMNS, share)
+            .orderBy("return_risk_rank")
         )
-        .orderBy("pareto_rank")
-    )
 
+    def kpis(self) -> DataFrame:
+        """The headline figures in one row; no row if no product was sold.
+
+        Sales without a code add no revenue here, but their countries count.
+        """
+        countries = self._subtotals.where("is_sale").agg(F.count_distinct("country")).scalar()
+        returned, sold = F.sum("returned_quantity"), F.sum("sales_quantity")
+        figures = pareto_curve(self._totals).agg(
+            F.count("*").alias("active_products"),
+            rounded_money(F.sum("sales_revenue")).alias("total_revenue"),
+            countries.alias("total_countries"),
+            pct(returned, sold + returned).alias("weighted_return_share_pct"),
+            _products_needed(CORE_SHARE_PCT),
+            _leaders_share(TOP_PRODUCTS),
+        )
+        return figures.where(F.col("active_products") > 0)
 
-def product_return_risk_top20(
-    clean: DataFrame,
-    k: int = TOP_PRODUCTS,
-    min_orders: int = 20,
-    min_quantity: int = 50,
-    min_revenue: int = 500,
-) -> DataFrame:
-    """The ``k`` well-selling products with the highest share of returned units.
+    def _with_orders(self, few: DataFrame) -> DataFrame:
+        their_lines = self._clean.join(few, "stock_code", "left_semi")
+        return product_orders(their_lines).join(few, "stock_code")
 
-    A product must reach ``min_orders`` and ``min_quantity`` and exceed ``min_revenue``, so that
-    one returned order of a rare product does not top the list.
-    """
-    candidates = product_return_share(clean).where(
-        (F.col("sales_orders") >= min_orders)
-        & (F.col("sales_quantity") >= min_quantity)
-        & (F.col("sales_revenue") > min_revenue)
-        & (F.col("returned_quantity") > 0)
-    )
-    by_risk = [F.desc(name) for name in ("return_share_pct", "returned_quantity", "sales_revenue")]
-    return (
-        top_rows(candidates, [*by_risk, "stock_code"], k, "return_risk_rank")
-        .select("return_risk_rank", _label("return_risk_rank"), *candidates.columns)
-        .orderBy("return_risk_rank")
-    )
 
+def product_pareto_top20(clean: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+    """:meth:`ProductDashboard.revenue_leaders` on its own."""
+    return ProductDashboard(clean).revenue_leaders(k)
 
-def kpi_summary(clean: DataFrame, stage: Stage = materialize) -> DataFrame:
-    """The product dashboard's headline figures in one row; no row if no product was sold.
 
-    Sales without a code add no revenue here, but their countries count.
-    """
-    countries = valid_sales(clean).agg(F.count_distinct("country")).scalar()
-    returned, sold = F.sum("returned_quantity"), F.sum("sales_quantity")
-    figures = pareto_curve(stage(product_totals(clean))).agg(
-        F.count("*").alias("active_products"),
-        rounded_money(F.sum("sales_revenue")).alias("total_revenue"),
-        countries.alias("total_countries"),
-        pct(returned, sold + returned).alias("weighted_return_share_pct"),
-        _products_needed(CORE_SHARE_PCT),
-        _leaders_share(TOP_PRODUCTS),
-    )
-    return figures.where(F.col("active_products") > 0)
+def product_return_risk_top20(
+    clean: DataFrame, k: int = TOP_PRODUCTS, **minimums: int
+) -> DataFrame:
+    """:meth:`ProductDashboard.return_risks` on its own, with any of its ``minimums``."""
+    return ProductDashboard(clean).return_risks(k, **minimums)
+
+
+def kpi_summary(clean: DataFrame) -> DataFrame:
+    """:meth:`ProductDashboard.kpis` on its own."""
+    return ProductDashboard(clean).kpis()
 
 
 def return_share() -> Column:
@@ -203,30 +265,19 @@ def return_share() -> Column:
     return pct(returned, F.col("sales_quantity") + returned)
 
 
-def _sales_by(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return sales.groupBy(*keys).agg(
-        F.sum("quantity").alias("sales_quantity"),
-        money(F.sum("line_revenue")).alias("sales_revenue"),
-        F.count_distinct("invoice").alias("sales_orders"),
-    )
-
-
-def _returns_by(returns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Units always add up, but values of opposite sign offset each other."""
-    return returns.groupBy(*keys).agg(
-        F.sum(units()).alias("returned_quantity"),
-        money(F.abs(F.sum("line_revenue"))).alias("returned_value"),
-        F.count_distinct("invoice").alias("return_orders"),
-    )
+def _movements(clean: DataFrame) -> DataFrame:
+    """Valid sales and returns, told apart by ``is_sale``."""
+    is_sale = ~is_return().eqNullSafe(True)
+    return clean.where(is_valid_sale() | is_return()).withColumn("is_sale", is_sale)
 
 
-def _with_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    return (
-        sales.join(returns, "stock_code", "left")
-        .fillna(0, ["returned_quantity", "return_orders"])
-        .withColumn("returned_value", money_or_zero("returned_value"))
-        .withColumn("return_share_pct", return_share())
-    )
+def _units_value_and_orders() -> list[Column]:
+    """Units always add up, but among returns, values of opposite sign offset each other."""
+    return [
+        F.sum(units()).alias("units"),
+        money(F.abs(F.sum("line_revenue"))).alias("value"),
+        F.count_distinct("invoice").alias("orders"),
+    ]
 
 
 def _label(rank: str) -> Column:

@@ -114,10 +114,11 @@ def _stock_moves(clean: DataFrame) -> DataFrame:
         .groupBy(*MOMENT)
         .agg(F.sum(units()).alias("returned"))
     )
+    purchase = [*MOMENT, "invoice"]
     purchases = (
-        sharing_a_key(valid_sales(clean), returns, CUSTOMER_PRODUCT, [*MOMENT, "invoice", "quantity"])
+        sharing_a_key(valid_sales(clean), returns, CUSTOMER_PRODUCT, [*purchase, "quantity"])
         .dropna()
-        .groupBy(*MOMENT, "invoice")
+        .groupBy(*purchase)
         .agg(F.sum(units()).alias("sold"))
     )
     return purchases.unionByName(returns, allowMissingColumns=True).fillna(0, ["sold", "returned"])

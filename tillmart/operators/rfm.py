@@ -89,19 +89,17 @@ def rfm_scores(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     one-time buyers spread over several tasks. All three orders share one distributed sort.
     ``within`` names columns whose groups are scored separately.
     """
-    measures = [
-        F.struct(F.lit(number).alias("measure"), money(value).alias("merit"))
-        for number, value in enumerate(merit().values())
-    ]
+    measure = F.col("measure")
+    merits = [F.when(measure == number, value) for number, value in enumerate(merit().values())]
     placed = with_running_sums(
-        metrics.select("*", F.inline(F.array(*measures))),
-        order_by=["merit", "customer_id"],
+        metrics.withColumn("measure", F.explode(F.lit(list(range(len(SCORES)))))),
+        order_by=[*merits, "customer_id"],
         running={"position": F.lit(1)},
         totals={"customers": F.lit(1)},
         partition_by=[*within, "measure"],
     ).withColumn("quintile", tile("position", "customers", QUINTILES))
     scores = [
-        F.max(F.when(F.col("measure") == number, F.col("quintile"))).alias(score)
+        F.max(F.when(measure == number, F.col("quintile"))).alias(score)
         for number, score in enumerate(SCORES)
     ]
     return placed.groupBy(*metrics.columns).agg(*scores)

@@ -55,7 +55,7 @@ def rfm_monthly_backfill(clean: DataFrame) -> DataFrame:
     standings = materialize(spread(_monthly_standings(clean), "customer_id", "invoice_month"))
     months = standings.agg(F.collect_set("invoice_month")).scalar()
     since, until = F.col("invoice_month"), F.col("next_active_month")
-    covered = F.filter("months", lambda month: (month >= since) & (until.isNull() | (month < until)))
+    covered = F.filter("months", lambda m: (m >= since) & (until.isNull() | (m < until)))
     snapshots = (
         standings.withColumn("months", months)
         .withColumn("snapshot_month", F.explode(covered))

@@ -35,7 +35,8 @@ def _timed(source: str) -> str:
             '%Y %m %d %H:%M') AS invoice_datetime
         FROM (
             SELECT *, regexp_extract(invoice_date_text,
-                '^ *(\d\d?)/(\d\d?)/(\d\d|\d\d\d\d) (\d\d?:\d\d?) *$', ['m', 'd', 'y', 't']) AS parts
+                '^ *(\d\d?)/(\d\d?)/(\d\d|\d\d\d\d) (\d\d?:\d\d?) *$',
+                ['m', 'd', 'y', 't']) AS parts
             FROM {source}))"""
 
 

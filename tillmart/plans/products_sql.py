@@ -114,7 +114,8 @@ texts AS (
     FROM (SELECT stock_code,
                  unnest(['1' || trim(stock_code, ' '), '2' || description]) AS text FROM sold)),
 links AS (
-    SELECT DISTINCT a.stock_code AS here, b.stock_code AS there FROM texts a JOIN texts b USING (text)),
+    SELECT DISTINCT a.stock_code AS here, b.stock_code AS there
+    FROM texts a JOIN texts b USING (text)),
 reach AS (
     SELECT here AS stock_code, there FROM links
     UNION SELECT stock_code, links.there FROM reach JOIN links ON reach.there = links.here)

@@ -67,7 +67,8 @@ SELECT * EXCLUDE (buyers),
 FROM {_EVERY_CELL}"""
 
 MONTHLY_CUSTOMER_FLOW_SQL = f"""
-WITH now AS (SELECT DISTINCT customer_id, invoice_month, cohort_month FROM {_numbered(DATED_SALES)}),
+WITH now AS (
+    SELECT DISTINCT customer_id, invoice_month, cohort_month FROM {_numbered(DATED_SALES)}),
 was AS (
     SELECT customer_id, (invoice_month + INTERVAL 1 MONTH)::DATE AS invoice_month, true AS before
     FROM now)

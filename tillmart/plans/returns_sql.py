@@ -32,7 +32,8 @@ WITH RECURSIVE lots AS (
     FROM {DATED_SALES} GROUP BY ALL),
 claims AS (
     SELECT customer_id, stock_code, {UNITS} AS wanted,
-           row_number() OVER (PARTITION BY customer_id, stock_code ORDER BY invoice_datetime) AS turn,
+           row_number() OVER (PARTITION BY customer_id, stock_code ORDER BY invoice_datetime)
+               AS turn,
            (SELECT ifnull(sum(sold_quantity), 0)::BIGINT FROM lots
             WHERE lots.customer_id = back.customer_id AND lots.stock_code = back.stock_code
               AND sale_time <= invoice_datetime) AS bought

@@ -37,7 +37,8 @@ def _revenue_before(months: int) -> str:
 
 LIKE_FOR_LIKE_MONTHLY_GROWTH_SQL = f"""
 WITH daily AS (
-    SELECT invoice_month, invoice_date, sum(line_revenue) AS revenue FROM {DATED_SALES} GROUP BY ALL),
+    SELECT invoice_month, invoice_date, sum(line_revenue) AS revenue
+    FROM {DATED_SALES} GROUP BY ALL),
 monthly AS (
     SELECT invoice_month, max(invoice_date) AS last_sale,
            invoice_month = max(invoice_month) OVER () AND last_sale < last_day(invoice_month)

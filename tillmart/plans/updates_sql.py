@@ -30,7 +30,8 @@ SELECT stock_code,
        now.sold AS new_quantity, was.returned AS old_returned, now.returned AS new_returned
 FROM {_product_totals("invoice_lines")} was
 FULL JOIN {_product_totals(_MERGED)} now USING (stock_code)
-WHERE (was.revenue, was.sold, was.returned) IS DISTINCT FROM (now.revenue, now.sold, now.returned)"""
+WHERE (was.revenue, was.sold, was.returned)
+      IS DISTINCT FROM (now.revenue, now.sold, now.returned)"""
 
 INCREMENTAL_MONTHLY_REFRESH_SQL = monthly_mart(clean(HISTORY_AND_FEED))
 INCREMENTAL_RFM_REFRESH_SQL = f"SELECT * EXCLUDE (grp) FROM {segmented(sales(_MERGED))}"

@@ -51,7 +51,8 @@ def with_running_sums(
         )
     )
 
-    so_far = Window.partitionBy("_slice").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy("_slice").orderBy(*order_by)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in running.items()})
     return local.join(offsets, "_slice").select(
         *rows.columns,
@@ -76,6 +77,12 @@ def top_rows(rows: DataFrame, order_by: Sequence[Column | str], k: int, name: st
     return rows.orderBy(*order_by).limit(k).withColumn(name, position.cast("bigint"))
 
 
+def kth_highest(rows: DataFrame, value: Column, k: int, default: int) -> DataFrame:
+    """One row with the ``k``-th highest value, or with ``default`` if there are fewer rows."""
+    lowest = F.when(F.count("*") == k, F.min(value)).otherwise(default)
+    return rows.orderBy(value.desc()).limit(k).agg(lowest.alias("kth_highest"))
+
+
 def top_rows_per_group(
     rows: DataFrame,
     partition_by: Sequence[str],

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.numbers import bit
 from tillmart.scale.ordering import top_rows_per_group
 from tillmart.scale.partitions import spread
 from tillmart.scale.staging import Stage, materialize
@@ -58,11 +59,9 @@ class Baskets:
         if not set_aside:
             return _count(self.pairs())
         is_aside = F.col("basket").isin(list(set_aside))
-        bit = F.array_position(F.lit(list(set_aside)), F.col("basket")).cast("int") - 1
+        position = F.array_position(F.lit(list(set_aside)), F.col("basket")) - 1
         memberships = self._stage(
-            self.members.where(is_aside)
-            .groupBy("item")
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
+            self.members.where(is_aside).groupBy("item").agg(F.bit_or(bit(position)).alias("bits"))
         )
         shared = F.bit_count(F.col("first_bits").bitwiseAND(F.col("second_bits")))
         return (

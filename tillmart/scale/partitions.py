@@ -1,6 +1,7 @@
-"""Keeping work spread out where Spark's size estimates would bunch it up."""
+"""Spreading work over partitions, and skipping stored partitions that it does not need."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -15,3 +16,14 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     many rows they then turn into.
     """
     return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def dates_in(rows: DataFrame, name: str) -> Column:
+    """Whether date column ``name`` has one of the values, null included, that it has in ``rows``.
+
+    The calendar bounds those values, so they are collected. As literals they let a scan skip
+    partitions, which a join that matches nulls would not.
+    """
+    day = F.unix_date(name)
+    days, has_null = rows.agg(F.collect_set(day), F.some(day.isNull())).first()
+    return day.isin(days) | (day.isNull() & bool(has_null))

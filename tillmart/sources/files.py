@@ -18,7 +18,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _open(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    # Joined in the JVM, as a call per entry would be slow for a table with many commits.
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

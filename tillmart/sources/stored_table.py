@@ -43,8 +43,8 @@ class StoredTable:
     """The table in folder ``path``. It is empty until first written.
 
     A write may carry a ``label``, such as a batch id, and is skipped if that label was committed
-    before, which makes it safe to repeat. Upserts match rows on ``key``, nulls included. They are
-    merged when the table is read, and folded into one commit after ``compact_after`` of them.
+    before, which makes it safe to repeat. Upserts match rows on ``key``, nulls included, and are
+    merged when the table is read. More than ``compact_after`` commits are folded into one.
     """
 
     def __init__(
@@ -114,8 +114,6 @@ class StoredTable:
             removals = stale_keys.select(*self.key, F.lit(True).alias("_deleted"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
         self._commit(rows, UPSERT, label)
-        if self.compact_after and len(_in_force(self.history())) > self.compact_after:
-            self.compact()
 
     def compact(self) -> None:
         """Write the current rows as one commit, so that reading has nothing left to merge."""
@@ -142,6 +140,8 @@ class StoredTable:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self.folder_of(commit))
         files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
+        if self.compact_after and len(_in_force([*history, commit])) > self.compact_after:
+            self.compact()
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         bookkeeping = [StructField("_deleted", BooleanType()), StructField("commit", StringType())]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.columns import computed_once
 from tillmart.scale.joins import lookup
+from tillmart.scale.staging import materialize
 from tillmart.schema import CSV_HEADERS, RAW_SCHEMA
 
 UPLOAD_ENCODING = "ISO-8859-1"
@@ -53,33 +54,32 @@ def as_on_disk(archived: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge ``(file_name, line_no, line_text)`` rows, of which each file's lowest is its header.
 
-    Gives one row per non-empty line, for :func:`accepted_lines` and :func:`rejected_lines`: the
-    eight known columns as text under their headers, and the ``reason`` if the line cannot load.
+    Gives one row per line, for :func:`accepted_lines` and :func:`rejected_lines`: the eight known
+    columns as text under their headers, and the ``reason`` if the line cannot load.
     """
     line, fields = F.col("line_text"), F.col("fields")
     values = {
         header: _unquoted(F.get(fields, F.col("positions")[i]))
         for i, header in enumerate(CSV_HEADERS.values())
     }
+    is_whole = F.array_join(fields, ",") == line
     reason = (
         F.when(F.col("positions").isNull(), "bad_header")
-        .when(~F.array_size(fields).eqNullSafe(F.col("width")), "bad_shape")
+        .when(~is_whole | (F.size(fields) != F.col("width")), "bad_shape")
         .when(_is_unreadable("quantity", WHOLE_NUMBER), "bad_quantity")
         .when(_is_unreadable("price", PLAIN_DECIMAL), "bad_price")
     )
     return (
-        lines.select("file_name", line)
-        .where(line != "")
-        .transform(lookup, _layouts(lines), ["file_name"])
+        lookup(lines, _layouts(lines), ["file_name"])
         .withColumn("fields", computed_once(_split(line)))
         .withColumns(values)
         .withColumn("reason", computed_once(reason))
         .select(
+            F.col("file_name").alias("source"),
             "file_name",
             *values,
             "reason",
-            F.when(F.col("reason").isNotNull(), line).alias("line_text"),
-            (line == F.col("header")).alias("equals_header"),
+            F.when(F.col("reason").isNotNull(), F.struct("line_no", line)).alias("line"),
         )
     )
 
@@ -90,13 +90,16 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that do not load, whole, each with the first reason that applies."""
-    rejected = parsed.where(F.col("reason").isNotNull())
-    # A header never parses as data. Its first copy is no rejection, but any further one is.
-    headers = rejected.where(F.col("equals_header"))
+    """The lines that do not load, whole, each with the first reason that applies.
+
+    Headers and empty lines do not load either, but are no rejections. A repeated header is one.
+    """
+    failed = parsed.where(F.col("reason").isNotNull())
+    failed = materialize(failed.select("source", "file_name", "line.*", "reason"))
+    headers = failed.groupBy("source").agg(F.min("line_no").alias("line_no"))
     return (
-        rejected.where(~F.col("equals_header"))
-        .unionByName(headers.exceptAll(headers.distinct()))
+        failed.where(F.col("line_text") != "")
+        .join(headers, ["source", "line_no"], "left_anti")
         .select("file_name", "line_text", "reason")
     )
 
@@ -110,35 +113,37 @@ def csv_ingest(spark: SparkSession, path: str, encoding: str = UPLOAD_ENCODING)
 def conform_schema(source: DataFrame, *extra_columns: str) -> DataFrame:
     """Give columns that bear the CSV headers their raw names, order and types; drop the others."""
     typed = [
-        F.col(CSV_HEADERS[field.name]).cast(field.dataType).alias(field.name) for field in RAW_SCHEMA
+        F.col(CSV_HEADERS[field.name]).cast(field.dataType).alias(field.name)
+        for field in RAW_SCHEMA
     ]
     return source.select(*typed, *extra_columns)
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Each file's header, its width and, if it is usable, the positions of the known columns."""
-    names, wanted = F.col("names"), F.lit(list(CSV_HEADERS.values()))
+    """Each file's width and, if its header is usable, the positions of the known columns."""
+    line, header = F.col("line_text"), F.col("header")
+    names, wanted = F.transform("fields", _unquoted), F.lit(list(CSV_HEADERS.values()))
     each_once = F.forall(wanted, lambda want: F.size(F.filter(names, lambda n: n == want)) == 1)
+    is_usable = each_once & (F.array_join("fields", ",") == header)
     positions = F.transform(wanted, lambda want: (F.array_position(names, want) - 1).cast("int"))
+    # Picking one text out of many makes Spark sort them, so lines that cannot be a usable header
+    # are first folded into one row per file.
+    possible_header = F.when(line.contains(CSV_HEADERS["stock_code"]), line).alias("header")
     return (
-        lines.where(F.col("line_no").isNotNull())
+        lines.groupBy("file_name", possible_header)
+        .agg(F.min("line_no").alias("line_no"))
         .groupBy("file_name")
-        .agg(F.min_by("line_text", "line_no").alias("header"))
-        .withColumn("names", F.transform(_split(F.col("header")), _unquoted))
-        .select(
-            "file_name",
-            "header",
-            F.array_size(names).alias("width"),
-            F.when(each_once, positions).alias("positions"),
-        )
+        .agg(F.min_by(header, "line_no").alias("header"))
+        .withColumn("fields", _split(header))
+        .select("file_name", F.size("fields"), F.when(is_usable, positions))
+        .toDF("file_name", "width", "positions")
     )
 
 
 def _split(line: Column) -> Column:
-    """A line's fields, still in their quotes; null if the quoting is broken."""
-    is_well_quoted = line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted_fields)
+    """A line's fields, still in their quotes, as far as its quoting is intact."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
 def _unquoted(field: Column) -> Column:

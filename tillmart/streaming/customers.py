@@ -83,7 +83,7 @@ class CohortRetention(StreamingJob):
 
     def seed(self, clean: DataFrame) -> None:
         """Take in the cleaned history, before the first start. Later calls change nothing."""
-        self.months.replace(cohorts.customer_months(clean), "seed")
+        self.months.replace(cohorts.customer_months(valid_sales(clean)), "seed")
         cells = cohorts.retention_cells(self.months.read())
         self.grid.replace(cohorts.retention_grid(cells), "seed")
 

@@ -54,15 +54,21 @@ class ReturnRiskWindows(StreamingJob):
         totals = (
             drop_repeats(moves)
             .groupBy(four_weeks, "stock_code")
-            .agg(F.sum("sold").alias("sales_quantity"), F.sum("returned").alias("returned_quantity"))
+            .agg(
+                F.sum("sold").alias("sales_quantity"), F.sum("returned").alias("returned_quantity")
+            )
             .withColumn("window_start", F.col("window.start").cast("date"))
         )
         return {"windows": self.each_batch(totals.drop("window"), self.windows.upsert)}
 
     def result(self) -> DataFrame:
         """The return share of each window in which a product sold well and some of it came back."""
-        at_risk = (F.col("sales_quantity") >= MIN_WINDOW_QUANTITY) & (F.col("returned_quantity") > 0)
-        return self.windows.read().where(at_risk).withColumn("return_share_pct", return_share())
+        return (
+            self.windows.read()
+            .where(F.col("sales_quantity") >= MIN_WINDOW_QUANTITY)
+            .where(F.col("returned_quantity") > 0)
+            .withColumn("return_share_pct", return_share())
+        )
 
 
 class ReturnMatching(StreamingJob):

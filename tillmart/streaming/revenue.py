@@ -8,6 +8,7 @@ from tillmart.functions.dates import start_of_hour
 from tillmart.functions.numbers import money
 from tillmart.operators.cleaning import clean_transactions, valid_sales
 from tillmart.operators.rfm import UNSEGMENTED
+from tillmart.scale.partitions import dates_in
 from tillmart.schema import FEED_SCHEMA
 from tillmart.sources.stored_table import StoredTable
 from tillmart.streaming.intake import is_late
@@ -60,7 +61,11 @@ class HourlyRevenue(StreamingJob):
 
 
 class SegmentRevenue(StreamingJob):
-    """Keeps daily revenue, orders and buyers per segment, as published before the stream began."""
+    """Keeps daily revenue, orders and buyers per segment, as published before the stream began.
+
+    Segments are joined inside each batch, since a stream-to-table join cannot split a hot
+    customer. The days that a batch touches are then recounted from the stored orders.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -71,7 +76,8 @@ class SegmentRevenue(StreamingJob):
         self.orders = StoredTable(
             spark,
             f"{folder}/orders",
-            f"{group}, customer_id string, invoice string, revenue decimal(33,4)",
+            f"{group}, customer_id string, invoice string, revenue decimal(33,4), month date",
+            partition_by=["month"],
         )
         self.days = StoredTable(
             spark,
@@ -95,17 +101,17 @@ class SegmentRevenue(StreamingJob):
         return self.days.read()
 
     def _store(self, sales: DataFrame, label: str) -> None:
+        sales = sales.withColumn("month", F.trunc("invoice_date", "month"))
         orders = (
-            sales.groupBy("invoice_date", "customer_id", "invoice")
+            sales.groupBy("month", "invoice_date", "customer_id", "invoice")
             .agg(money(F.sum("line_revenue")).alias("revenue"))
             .join(self.segments.read(), "customer_id", "left")
             .fillna(UNSEGMENTED, "customer_segment")
         )
         self.orders.append(orders, label)
-        touched_days = F.broadcast(sales.select(F.col("invoice_date").alias("day")).distinct())
         totals = (
             self.orders.read()
-            .join(touched_days, F.col("invoice_date").eqNullSafe(F.col("day")), "left_semi")
+            .where(dates_in(sales, "month") & dates_in(sales, "invoice_date"))
             .groupBy(*self.days.key)
             .agg(
                 money(F.sum("revenue")).alias("sales_revenue"),

@@ -1,4 +1,4 @@
-"""Stateful steps: dropping repeats across batches, and running totals with exact distinct counts."""
+"""Stateful steps: dropping repeats across batches, and totals with exact distinct counts."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
