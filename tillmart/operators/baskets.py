@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import pct, ratio
 from tillmart.operators.cleaning import coded_sales
+from tillmart.scale.concurrency import stage_all
 from tillmart.scale.joins import lookup
 from tillmart.scale.ordering import kth_highest
 from tillmart.scale.pairs import Baskets, both_ways
@@ -43,11 +44,11 @@ def described_members(lines: DataFrame) -> DataFrame:
 
 
 def described_items(lines: DataFrame) -> DataFrame:
-    """``(item, stock_code, description)``. Fails, rather than merge them, if two share an id."""
+    """``(item, stock_code, description, n_lines)``. Fails, not merges, if two share an id."""
     is_unique = F.count("*").over(Window.partitionBy("item")) == 1
     return (
-        lines.select("stock_code", "description")
-        .distinct()
+        lines.groupBy("stock_code", "description")
+        .agg(F.count("*").alias("n_lines"))
         .select(_item_id(), "*")
         .withColumn("is_unique", is_unique)
         .where(F.assert_true("is_unique", "Two products have the same 64-bit id.").isNull())
@@ -71,8 +72,8 @@ def describe_pairs(counts: DataFrame, items: DataFrame) -> DataFrame:
 def basket_pair_counts(clean: DataFrame) -> DataFrame:
     """The invoices shared by every two described products that were ever bought together."""
     lines = basket_lines(clean)
-    counts = Baskets(materialize(described_members(lines))).pair_counts()
-    return describe_pairs(counts, materialize(described_items(lines)))
+    members, items = stage_all([described_members(lines), described_items(lines)])
+    return describe_pairs(Baskets(members).pair_counts(), items)
 
 
 def product_pairs(clean: DataFrame, k: int = TOP_PAIRS, stage: Stage = materialize) -> DataFrame:
@@ -83,12 +84,11 @@ def product_pairs(clean: DataFrame, k: int = TOP_PAIRS, stage: Stage = materiali
     baskets are expanded. As the floor grows with the data, the products left do not.
     """
     lines = basket_lines(clean)
-    members = stage(described_members(lines))
-    items = stage(described_items(lines).join(item_support(members), "item"))
+    members, items = stage_all([described_members(lines), described_items(lines)], stage)
     floor = stage(_pair_floor(members, items, k)).scalar()
-    contenders = members.join(items.where(F.col("support") >= floor), "item", "left_semi")
+    contenders = members.join(items.where(F.col("n_lines") >= floor), "item", "left_semi")
     counts = Baskets(contenders, stage).pair_counts().where(F.col("together") >= floor)
-    return top_pairs(stage(describe_pairs(counts, items.drop("support"))), k)
+    return top_pairs(stage(describe_pairs(counts, items)), k)
 
 
 def top_pairs(counts: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
@@ -228,10 +228,10 @@ def _pair_floor(members: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """A count that ``k`` pairs are known to reach: the ``k``-th highest among the best sellers."""
     enough_for_many_pairs = 6 * math.isqrt(k)
     best_sellers = (
-        items.orderBy(F.desc("support"), "item")
+        items.orderBy(F.desc("n_lines"), "item")
         .limit(enough_for_many_pairs)
         .groupBy("stock_code")
-        .agg(F.max(F.struct("support", "item"))["item"].alias("item"))
+        .agg(F.max(F.struct("n_lines", "item"))["item"].alias("item"))
     )
     counts = (
         members.join(F.broadcast(best_sellers), "item")

@@ -1,12 +1,14 @@
 """Submit independent Spark jobs side by side, so that one job's last tasks do not idle the rest."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tillmart.scale.staging import Stage, materialize
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -24,3 +26,9 @@ def for_each(
             for key in keys
         }
     return {key: future.result() for key, future in running.items()}
+
+
+def stage_all(frames: Sequence[DataFrame], stage: Stage = materialize) -> list[DataFrame]:
+    """Stage results that do not depend on each other, side by side."""
+    staged = for_each(frames[0].sparkSession, range(len(frames)), lambda i: stage(frames[i]))
+    return list(staged.values())
