@@ -76,10 +76,12 @@ def stopped_before_commit(monkeypatch):
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Plan small data as Spark would plan large: nothing is broadcast unasked or merged."""
+    """Plan small data as Spark would plan large: no broadcast unasked, no tasks merged."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)

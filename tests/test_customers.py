@@ -107,3 +107,19 @@ def test_customers_with_the_same_range_pair_with_each_other_and_their_neighbours
     truth = true_look_alikes(clean)
     assert len(truth) == 10
     assert_rows(similar_customers(clean), [(*pair, *figures) for pair, figures in truth.items()])
+
+
+@pytest.mark.parametrize("shared", [3, 30])
+def test_pairs_right_at_the_threshold_are_rarely_missed(clean_of, shared):
+    union = shared * 10 // 3
+    halfway = (union + shared) // 2
+    places = {"a": range(halfway), "b": [*range(shared), *range(halfway, union)]}
+    lines = [
+        line(code=f"{pair}-{place}" if place else "BEST SELLER", customer=f"{pair}{side}")
+        for pair in range(200)
+        for side in places
+        for place in places[side]
+    ]
+    found = similar_customers(clean_of(lines)).collect()
+    assert {row[2:] for row in found} == {(shared, 0.3)}
+    assert len(found) >= 0.95 * 200

@@ -17,6 +17,7 @@ from tillmart.scale import staging
 from tillmart.scale.asof import asof_join
 from tillmart.scale.concurrency import for_each
 from tillmart.scale.graphs import connected_components, pagerank
+from tillmart.scale.joins import lookup
 from tillmart.scale.ordering import with_position, with_running_sums
 from tillmart.scale.pairs import Baskets
 
@@ -53,6 +54,14 @@ def test_one_group_with_one_value_is_still_ranked_by_many_tasks(spark, as_on_a_c
     assert largest_task_share(right) < 0.33
 
 
+def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, as_on_a_cluster):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(200_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).where("payload != count")
+    assert joined.count() == 200_000
+    assert largest_task_share(joined) < 0.33
+
+
 @pytest.fixture(scope="module")
 def contents():
     rng = random.Random(1)

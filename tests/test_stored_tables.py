@@ -52,6 +52,15 @@ def test_a_stopped_write_leaves_the_earlier_rows(table, rows, stopped_before_com
     assert_rows(table.read(), [("b", 2)])
 
 
+def test_a_write_fails_if_another_writer_got_in_first(table, rows, monkeypatch):
+    table.replace(rows(("a", 1)))
+    seen = iter([[], table.history()])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="Another writer"):
+        patch.setattr(table, "history", lambda: next(seen))
+        table.replace(rows(("b", 2)))
+    assert_rows(table.read(), [("a", 1)])
+
+
 def test_a_label_cannot_leave_the_tables_folder(table, rows):
     with pytest.raises(ValueError, match="label"):
         table.append(rows(), "../elsewhere")

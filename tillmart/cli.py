@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillmart {refresh,run,list}``."""
+"""The command line; see ``python -m tillmart --help``."""
 
 import argparse
 import importlib
@@ -8,9 +8,11 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillmart import plans
+from tillmart.plans.live import ingest_uploads
+from tillmart.plans.loading import export_database_table
 from tillmart.plans.refresh import full_refresh
 from tillmart.session import build_session
 from tillmart.sources.jdbc import Database
@@ -31,49 +33,77 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
+    """Run one command and show, or save, its result."""
     parser = _parser()
     args = parser.parse_args(arguments)
     if args.command == "list":
         for name, job in jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-    elif args.command == "refresh":
-        summary = full_refresh(build_session(args.master), args.uploads, args.output, args.strict)
-        summary.show(truncate=False)
-    else:
-        job = jobs()[args.job]
-        options = {name: value for name in JOB_OPTIONS if (value := getattr(args, name))}
-        for name in options.keys() - inspect.signature(job).parameters.keys():
+        return
+    if args.command == "run":
+        for name in _options(args).keys() - inspect.signature(jobs()[args.job]).parameters.keys():
             parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
-        result = job(build_session(args.master), args.data, **options)
-        if args.save:
-            result.write.parquet(args.save)
-        else:
-            result.show(truncate=False)
+    result = _execute(build_session(args.master), args)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=False)
+
+
+def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    match args.command:
+        case "refresh":
+            return full_refresh(spark, args.uploads, args.output, args.strict)
+        case "ingest":
+            return ingest_uploads(spark, args.uploads, args.output)
+        case "export-table":
+            return export_database_table(spark, args.database, args.table, args.output, args.split)
+        case _:
+            return jobs()[args.job](spark, args.data, **_options(args))
+
+
+def _options(args: argparse.Namespace) -> dict:
+    return {name: value for name in JOB_OPTIONS if (value := getattr(args, name))}
+
+
+def _database(path: str) -> Database:
+    try:
+        return Database(**json.loads(Path(path).read_text()))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
+    uploads_help = "folder of headed ISO-8859-1 CSV files"
+    database_help = "JSON file with the JDBC 'url' and 'properties', which may hold a password"
+
     parser = argparse.ArgumentParser("tillmart", description="Retail invoice analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.set_defaults(save=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    commands.add_parser("list", help="list the jobs")
-
     refresh = commands.add_parser("refresh", help="from CSV uploads to dashboard exports")
-    refresh.add_argument("uploads", help="folder of headed ISO-8859-1 CSV files")
+    refresh.add_argument("uploads", help=uploads_help)
     refresh.add_argument("output", help="folder for the raw table, quarantine, checks and exports")
     refresh.add_argument("--strict", action="store_true", help="stop at an unreadable date")
 
-    run = commands.add_parser("run", help="run one job and show the start of its result")
+    ingest = commands.add_parser("ingest", help="append new CSV uploads to a raw table, each once")
+    ingest.add_argument("uploads", help=uploads_help)
+    ingest.add_argument("output", help="folder for the raw table, quarantine and checkpoint")
+
+    export = commands.add_parser("export-table", help="export a database table or view as CSV")
+    export.add_argument("database", type=_database, help=database_help)
+    export.add_argument("table")
+    export.add_argument("output", help="folder for the export")
+    export.add_argument("--split", help="whole-number column by which to read in parallel")
+
+    commands.add_parser("list", help="list the jobs that 'run' can run")
+
+    run = commands.add_parser("run", help="run one job on a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from 'list'")
     run.add_argument("data", help="folder of the Parquet input tables")
     run.add_argument("--save", help="write the whole result as Parquet to this new folder")
     run.add_argument("--output-folder", help="where a loading or exporting job writes")
     run.add_argument("--state-folder", help="where an incremental or streaming job keeps its state")
-    run.add_argument(
-        "--database",
-        type=lambda path: Database(**json.loads(Path(path).read_text())),
-        metavar="FILE",
-        help="JSON file with the JDBC 'url' and 'properties', to keep passwords out of commands",
-    )
+    run.add_argument("--database", type=_database, metavar="FILE", help=database_help)
     return parser

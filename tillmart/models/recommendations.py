@@ -40,12 +40,14 @@ def product_recommendations(clean: DataFrame, k: int = 10, holdout_days: int = 9
     members = materialize(known.select("basket", "item").distinct())
     ballots = (
         _votes(bought, members)
-        .unionByName(_best_sellers(bought, k))
+        .unionByName(_best_sellers(bought, k), allowMissingColumns=True)
         .unionByName(bought, allowMissingColumns=True)
     )
+    # Rounding keeps the order of adding from splitting ties. Mere best sellers score below 0.
+    score = F.coalesce(F.round(F.sum("vote"), 9), 1 / (F.min("place") + 1) - 1)
     unbought = (
         ballots.groupBy("customer_id", F.col("item").alias("stock_code"))
-        .agg(F.sum("score").alias("score"), F.count("interest").alias("purchases"))
+        .agg(score.alias("score"), F.count("interest").alias("purchases"))
         .where(F.col("purchases") == 0)
     )
     best_first = [F.desc("score"), "stock_code"]
@@ -59,12 +61,12 @@ def _votes(bought: DataFrame, members: DataFrame) -> DataFrame:
     return bought.join(rules, "item").select(
         "customer_id",
         F.col("companion").alias("item"),
-        (F.col("interest") * attach_rate).alias("score"),
+        (F.col("interest") * attach_rate).alias("vote"),
     )
 
 
 def _best_sellers(bought: DataFrame, k: int) -> DataFrame:
-    """Token votes for enough of the most widely bought products to leave ``k`` unbought ones."""
+    """For each customer, enough of the most widely bought products to include ``k`` unbought."""
     buyers = materialize(item_support(bought))
     chart = materialize(with_position(buyers, [-F.col("support"), "item"], "place"))
     first, last = F.col("first_place"), F.col("count") + k
@@ -76,5 +78,5 @@ def _best_sellers(bought: DataFrame, k: int) -> DataFrame:
         .transform(spread, "customer_id", first)
         .withColumn("place", F.explode(places))
         .join(chart, "place")
-        .select("customer_id", "item", (1e-6 / F.col("place")).alias("score"))
+        .select("customer_id", "item", "place")
     )

@@ -228,10 +228,11 @@ def _pair_floor(members: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """A count that ``k`` pairs are known to reach: the ``k``-th highest among the best sellers."""
     enough_for_many_pairs = 6 * math.isqrt(k)
     best_sellers = (
-        items.orderBy(F.desc("n_lines"), "item")
+        items.groupBy("stock_code")
+        .agg(F.max(F.struct("n_lines", "item")).alias("best"))
+        .orderBy(F.desc("best"))
         .limit(enough_for_many_pairs)
-        .groupBy("stock_code")
-        .agg(F.max(F.struct("n_lines", "item"))["item"].alias("item"))
+        .select("best.item")
     )
     counts = (
         members.join(F.broadcast(best_sellers), "item")

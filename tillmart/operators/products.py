@@ -15,6 +15,7 @@ from tillmart.functions.lines import is_return, is_valid_sale, units
 from tillmart.functions.numbers import bit, money, money_or_zero, pct, reaches_share, rounded_money
 from tillmart.operators.cleaning import coded_sales, return_lines
 from tillmart.scale.ordering import kth_highest, top_rows, with_running_sums
+from tillmart.scale.partitions import spread
 from tillmart.scale.staging import Stage, materialize
 
 # The product dashboard's list length, its concentration threshold and the layout of its labels.
@@ -78,25 +79,10 @@ def product_totals(subtotals: DataFrame) -> DataFrame:
     )
 
 
-def product_orders(clean: DataFrame) -> DataFrame:
-    """The distinct invoices that sold, and that returned, each code."""
-    orders, is_sale = F.col("orders"), F.col("is_sale")
-    return (
-        _movements(clean)
-        .groupBy("stock_code", is_sale)
-        .agg(F.count_distinct("invoice").alias("orders"))
-        .groupBy("stock_code")
-        .agg(
-            F.sum(F.when(is_sale, orders).otherwise(0)).alias("sales_orders"),
-            F.sum(F.when(is_sale, 0).otherwise(orders)).alias("return_orders"),
-        )
-    )
-
-
 def product_return_share(clean: DataFrame) -> DataFrame:
     """One row of sales and returns per sold product. Its columns can be summed."""
     totals = product_totals(product_subtotals(clean, "description"))
-    products = totals.join(product_orders(clean), "stock_code")
+    products = totals.join(_orders(_movements(clean)), "stock_code")
     return products.select(*PRODUCT_COLUMNS, "return_share_pct")
 
 
@@ -122,7 +108,8 @@ def product_performance(clean: DataFrame, stage: Stage = materialize) -> DataFra
     sales = groups.where(F.col("is_sale")).drop("is_sale").toDF(*product, *SALES_MEASURES)
     returns = groups.where(~F.col("is_sale")).drop("is_sale").toDF(*product, *RETURN_MEASURES)
     return (
-        sales.join(returns.drop("description"), "stock_code", "left")
+        spread(sales, *product)
+        .join(returns.drop("description"), "stock_code", "left")
         .fillna(0, ["returned_quantity", "return_orders"])
         .withColumn("returned_value", money_or_zero("returned_value"))
         .withColumn("return_share_pct", return_share())
@@ -238,8 +225,10 @@ class ProductDashboard:
         return figures.where(F.col("active_products") > 0)
 
     def _with_orders(self, few: DataFrame) -> DataFrame:
-        their_lines = self._clean.join(few, "stock_code", "left_semi")
-        return product_orders(their_lines).join(few, "stock_code")
+        theirs = _movements(self._clean).join(few, "stock_code", "left_semi")
+        # Staged so that the count cannot inherit, from the join, one partition per product.
+        theirs = self._stage(theirs.select("stock_code", "is_sale", "invoice"))
+        return _orders(theirs).join(few, "stock_code")
 
 
 def product_pareto_top20(clean: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
@@ -271,6 +260,20 @@ def _movements(clean: DataFrame) -> DataFrame:
     return clean.where(is_valid_sale() | is_return()).withColumn("is_sale", is_sale)
 
 
+def _orders(movements: DataFrame) -> DataFrame:
+    """The distinct invoices that sold, and that returned, each code."""
+    orders, is_sale = F.col("orders"), F.col("is_sale")
+    return (
+        movements.groupBy("stock_code", is_sale)
+        .agg(F.count_distinct("invoice").alias("orders"))
+        .groupBy("stock_code")
+        .agg(
+            F.sum(F.when(is_sale, orders).otherwise(0)).alias("sales_orders"),
+            F.sum(F.when(is_sale, 0).otherwise(orders)).alias("return_orders"),
+        )
+    )
+
+
 def _units_value_and_orders() -> list[Column]:
     """Units always add up, but among returns, values of opposite sign offset each other."""
     return [

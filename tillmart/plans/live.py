@@ -11,15 +11,21 @@ from tillmart.plans.customers import rfm_customers
 from tillmart.scale.staging import scratch_folder
 from tillmart.sources.tables import table_path
 from tillmart.streaming.customers import CohortRetention, CustomerMetrics
-from tillmart.streaming.intake import CleanFeed, QualityMonitor
+from tillmart.streaming.intake import CleanFeed, CsvIngest, QualityMonitor, watch_uploads
 from tillmart.streaming.job import read_feed
 from tillmart.streaming.products import ProductPairs, ReturnMatching, ReturnRiskWindows
 from tillmart.streaming.revenue import HourlyRevenue, SegmentRevenue
 
-# A backlog is worked off in batches of about this much Parquet per core.
+# A backlog is worked off in batches of about this much input per core.
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
+def ingest_uploads(spark: SparkSession, upload_folder: str, state_folder: str) -> DataFrame:
+    """Append the CSV files that came since the last run to the raw table; report on all files."""
+    uploads = watch_uploads(spark, upload_folder, maxBytesPerTrigger=_batch_bytes(spark))
+    return CsvIngest(spark, state_folder).catch_up(uploads)
+
+
 def stream_clean_feed(
     spark: SparkSession, data_dir: str, state_folder: str | None = None
 ) -> DataFrame:
@@ -95,5 +101,9 @@ def _folder(spark: SparkSession, state_folder: str | None) -> str:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return read_feed(spark, table_path(data_dir, "invoice_feed"), maxBytesPerTrigger=batch_bytes)
+    path = table_path(data_dir, "invoice_feed")
+    return read_feed(spark, path, maxBytesPerTrigger=_batch_bytes(spark))
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -139,6 +139,8 @@ class StoredTable:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(self.folder_of(commit))
+        if self.history() != history:
+            raise RuntimeError(f"Another writer changed {self.path}; nothing was committed.")
         files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
         if self.compact_after and len(_in_force([*history, commit])) > self.compact_after:
             self.compact()
