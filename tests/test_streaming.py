@@ -9,13 +9,15 @@ import pytest
 from tests import messy_tables
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.lines import line, write_parquet
+from tillmart.operators.baskets import product_pairs
 from tillmart.plans import live, live_sql
 from tillmart.schema import FEED_SCHEMA, RAW_SCHEMA
 from tillmart.sources import uploads
+from tillmart.streaming.baskets import ProductPairs
 from tillmart.streaming.customers import CohortRetention
 from tillmart.streaming.intake import CsvIngest, watch_uploads
 from tillmart.streaming.job import read_feed
-from tillmart.streaming.products import ReturnMatching
+from tillmart.streaming.returns import ReturnMatching
 from tillmart.streaming.revenue import HourlyRevenue
 
 # Each job and the table that its batches write last, where a stop leaves a batch half stored.
@@ -98,6 +100,23 @@ def test_a_stored_return_is_matched_when_its_sale_arrives_within_720_hours(spark
     assert_rows(deliver(spark, tmp_path, job, sale).select(*links), [(0, 2), (1, None)])
 
 
+def test_deferring_large_baskets_does_not_change_the_ranking(spark, clean_of, tmp_path):
+    job, feed = ProductPairs(spark, f"{tmp_path}/state", huge_basket=3), messy_tables.invoice_feed()
+    for wave in range(2):
+        deliver(spark, tmp_path, job, *feed[wave::2])
+    job.counts.compact()
+    assert job.members.read().where("is_deferred").count() > 100
+    for k in (5, 1000):
+        assert_rows(job.result(k), product_pairs(clean_of([row[2:] for row in feed]), k).collect())
+
+
+def test_an_invoice_with_billions_of_pairs_is_ranked_without_forming_them(spark, tmp_path):
+    job = ProductPairs(spark, f"{tmp_path}/state")
+    lines = [line(f"{size}", str(code)) for size in (100_000, 15) for code in range(size)]
+    ranking = deliver(spark, tmp_path, job, *[(n, SENT, *row) for n, row in enumerate(lines)])
+    assert_rows(ranking.groupBy("times_bought_together").count(), [(2, 15 * 14 // 2)])
+
+
 def test_each_upload_is_loaded_once(spark, tmp_path, stopped_before_commit):
     inbox, state, rows = tmp_path / "inbox", tmp_path / "state", messy_tables.upload_lines()
     job = CsvIngest(spark, str(state))

@@ -28,6 +28,11 @@ def invoice_time(text: Column | str) -> Column:
     return F.coalesce(*rewrites).try_cast("timestamp_ntz")
 
 
+def month_of(time: Column | str) -> Column:
+    """The first day of the month that a wall-clock time falls in."""
+    return F.trunc(column(time).cast("date"), "month")
+
+
 def month_label(day: Column | str) -> Column:
     """A date's month as ``yyyy-MM``."""
     return F.substring(column(day).cast("string"), 1, 7)

@@ -77,20 +77,27 @@ def basket_pair_counts(clean: DataFrame) -> DataFrame:
 
 
 def product_pairs(clean: DataFrame, k: int = TOP_PAIRS, stage: Stage = materialize) -> DataFrame:
-    """The ``k`` pairs most often bought together, with all that tie for the last place.
-
-    Pairs among the best sellers alone show how often a pair must occur to make the list. No pair
-    occurs more often than its rarer product, so products below that floor are left out before
-    baskets are expanded. As the floor grows with the data, the products left do not.
-    """
+    """The ``k`` pairs most often bought together, with all that tie for the last place."""
     lines = basket_lines(clean)
     members, items = stage_all([described_members(lines), described_items(lines)], stage)
-    floor = stage(_pair_floor(members, items, k)).scalar()
-    contenders = members.join(items.where(F.col("n_lines") >= floor), "item", "left_semi")
+    contenders, floor = top_pair_contenders(members, items, k, stage)
     counts = Baskets(contenders, stage).pair_counts().where(F.col("together") >= floor)
     return top_pairs(stage(describe_pairs(counts, items)), k)
 
 
+def top_pair_contenders(
+    members: DataFrame, items: DataFrame, k: int, stage: Stage = materialize
+) -> tuple[DataFrame, Column]:
+    """The members whose item could be in a top ``k`` pair, and the least count of such a pair.
+
+    Pairs among the best sellers alone show how often a pair must occur to make the list, and no
+    pair occurs more often than its rarer product. As that floor grows with the data, the number of
+    products above it does not.
+    """
+    floor = stage(_pair_floor(members, items, k)).scalar()
+    return members.join(items.where(F.col("n_lines") >= floor), "item", "left_semi"), floor
+
+
 def top_pairs(counts: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     """The rows whose ``times_bought_together`` ranks ``k`` or better; ties share a rank.
 

@@ -10,10 +10,11 @@ from tillmart.plans.cleaning import clean_lines
 from tillmart.plans.customers import rfm_customers
 from tillmart.scale.staging import scratch_folder
 from tillmart.sources.tables import table_path
+from tillmart.streaming.baskets import ProductPairs
 from tillmart.streaming.customers import CohortRetention, CustomerMetrics
 from tillmart.streaming.intake import CleanFeed, CsvIngest, QualityMonitor, watch_uploads
 from tillmart.streaming.job import read_feed
-from tillmart.streaming.products import ProductPairs, ReturnMatching, ReturnRiskWindows
+from tillmart.streaming.returns import ReturnMatching, ReturnRiskWindows
 from tillmart.streaming.revenue import HourlyRevenue, SegmentRevenue
 
 # A backlog is worked off in batches of about this much input per core.

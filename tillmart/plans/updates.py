@@ -5,11 +5,11 @@ one it works in a scratch folder that lasts as long as the application.
 """
 
 from collections.abc import Iterator
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.functions.dates import month_of
 from tillmart.incremental.customers import CustomerMart
 from tillmart.incremental.monthly import MonthlyMart
 from tillmart.operators import audit
@@ -44,8 +44,7 @@ def incremental_monthly_refresh(
     """Apply the feed to the stored monthly mart, a sending month at a time, and return the mart."""
     mart = MonthlyMart(spark, state_folder or scratch_folder(spark, "monthly"))
     mart.seed(clean_lines(spark, data_dir))
-    sent_month = F.trunc(F.col("sent_at").cast("date"), "month")
-    feed = invoice_feed(spark, data_dir).withColumn("sent_month", sent_month)
+    feed = invoice_feed(spark, data_dir).withColumn("sent_month", month_of("sent_at"))
     for label, batch in _batches(feed, "sent_month"):
         mart.apply(batch, label)
     return mart.read()
@@ -73,6 +72,5 @@ def _stored_raw(spark: SparkSession, data_dir: str, folder: str) -> RawTable:
 
 def _batches(rows: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
     """Each calendar period's rows, in order, with a label that changes if the period has grown."""
-    sizes: list[tuple[date, int]] = sorted(rows.groupBy(period).count().collect())
-    for start, size in sizes:
+    for start, size in sorted(rows.groupBy(period).count().collect()):
         yield f"{start}-{size}-rows", rows.where(F.col(period) == start).drop(period)

@@ -1,12 +1,11 @@
-"""Live product measures: return risk, returns matched to sales, and pairs bought together."""
+"""Live returns: each product's recent return share, and each return matched to its sale."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillmart.functions.dates import hours
+from tillmart.functions.dates import hours, month_of
 from tillmart.functions.lines import is_return, is_valid_sale, units
-from tillmart.operators import baskets
 from tillmart.operators.cleaning import clean_transactions
 from tillmart.operators.products import return_share
 from tillmart.operators.returns import (
@@ -16,7 +15,7 @@ from tillmart.operators.returns import (
     with_latest_sale,
 )
 from tillmart.scale.joins import sharing_a_key
-from tillmart.scale.pairs import Baskets
+from tillmart.scale.partitions import dates_in
 from tillmart.scale.staging import materialize
 from tillmart.sources.stored_table import StoredTable
 from tillmart.streaming.job import StreamingJob
@@ -85,7 +84,9 @@ class ReturnMatching(StreamingJob):
         self.sales = StoredTable(
             spark,
             f"{folder}/sales",
-            f"{owner}, invoice_datetime timestamp_ntz, line_id bigint, invoice string",
+            f"{owner}, invoice_datetime timestamp_ntz, line_id bigint, invoice string, "
+            "invoice_month date",
+            partition_by=["invoice_month"],
         )
         self.matches = StoredTable(
             spark,
@@ -115,64 +116,12 @@ class ReturnMatching(StreamingJob):
         new_returns = lines.where(F.col("is_return")).select("line_id", *MOMENT)
         returns = materialize(new_returns.union(reopened).distinct())
         return_time, sale = F.col("invoice_datetime"), F.col("sale")
-        in_time = return_time <= sale.invoice_datetime + hours(RETURN_WINDOW_HOURS)
+        earliest = return_time - hours(RETURN_WINDOW_HOURS)
+        months = F.transform(F.sequence(earliest.cast("date"), return_time.cast("date")), month_of)
+        in_reach = dates_in(returns.withColumn("invoice_month", F.explode(months)), "invoice_month")
         matches = (
-            with_latest_sale(returns, self.sales.read(), ["line_id", "invoice"])
-            .withColumn("sale", F.when(in_time, sale))
+            with_latest_sale(returns, self.sales.read().where(in_reach), ["line_id", "invoice"])
+            .withColumn("sale", F.when(sale.invoice_datetime >= earliest, sale))
             .select(*returns.columns, sale.line_id, sale.invoice, sale.invoice_datetime)
         )
         self.matches.upsert(matches.toDF(*self.matches.schema.names), label)
-
-
-class ProductPairs(StreamingJob):
-    """Keeps the count of every product pair while each invoice's lines trickle in.
-
-    A batch adds the pairs that its new basket items form with each other and with their invoice's
-    earlier items. A redelivered line brings no new item, so line ids need not be remembered.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.items = StoredTable(spark, f"{folder}/items", "stock_code string, description string")
-        self.members = StoredTable(spark, f"{folder}/members", "basket string, item bigint")
-        self.counts = StoredTable(
-            spark,
-            f"{folder}/counts",
-            "first bigint, second bigint, together bigint",
-            key=["first", "second"],
-        )
-
-    def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = baskets.basket_lines(clean_transactions(source))
-        return {"counts": self.each_batch(lines, self._store)}
-
-    def result(self) -> DataFrame:
-        """The top pairs, ties kept."""
-        items = materialize(baskets.described_items(self.items.read()))
-        return baskets.top_pairs(baskets.describe_pairs(self.counts.read(), items))
-
-    def _store(self, lines: DataFrame, label: str) -> None:
-        items = lines.select(*self.items.schema.names).distinct()
-        self.items.append(items.subtract(self.items.read()), label)
-
-        arrived = materialize(baskets.described_members(lines))
-        earlier = sharing_a_key(self.members.read(), arrived, ["basket"])
-        members = materialize(
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(earlier.withColumn("is_new", F.lit(False)))
-            .groupBy("basket", "item")
-            .agg(F.every("is_new").alias("is_new"))
-        )
-        added = materialize(
-            Baskets(members.select("basket", F.struct("item", "is_new").alias("item")))
-            .pairs()
-            .where(F.col("first.is_new") | F.col("second.is_new"))
-            .groupBy(F.col("first.item").alias("first"), F.col("second.item").alias("second"))
-            .agg(F.count("*").alias("added"))
-        )
-        totals = added.join(self.counts.read(), self.counts.key, "left").withColumn(
-            "together", F.zeroifnull("together") + F.col("added")
-        )
-        # The counts go first: after a stop in between, the same items must still look new.
-        self.counts.upsert(totals, label)
-        self.members.append(members.where(F.col("is_new")), label)
