@@ -100,13 +100,22 @@ def test_an_empty_result_replaces_a_file_with_its_header(spark, tmp_path):
 
 
 def test_a_smaller_export_empties_surplus_parts_and_spares_other_files(spark, tmp_path):
-    export_csv(spark.range(2, numPartitions=2), str(tmp_path), "mart")
+    export_csv(spark.range(2), str(tmp_path), "mart")
+    (tmp_path / "mart" / "part-00001.csv").write_text("id\n2\n")
     (tmp_path / "mart" / "notes.txt").write_text("keep")
-    assert_rows(export_csv(spark.range(7, 8, numPartitions=1), str(tmp_path), "mart"), [(7,)])
+    assert_rows(export_csv(spark.range(7, 8), str(tmp_path), "mart"), [(7,)])
     contents = {path.name: path.read_text() for path in (tmp_path / "mart").glob("[!.]*")}
     assert contents == {"part-00000.csv": "id\n7\n", "part-00001.csv": "id\n", "notes.txt": "keep"}
 
 
+def test_sorted_rows_keep_their_order_across_parts(spark, tmp_path, as_on_a_cluster):
+    descending = spark.range(99).orderBy("id", ascending=False)
+    export_csv(descending, str(tmp_path), "top", keep_order=True)
+    parts = sorted((tmp_path / "top").glob("part-*.csv"))
+    numbers = [int(text) for part in parts for text in part.read_text().split()[1:]]
+    assert len(parts) > 1 and numbers == list(range(98, -1, -1))
+
+
 def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
     numbers = spark.range(3)
     export_csv(numbers, str(tmp_path), "mart")

@@ -44,7 +44,7 @@ def test_cut_point_scores_follow_the_share_of_worse_customers(spark, tables):
     scored = jobs.approx_rfm_scores(spark, tables)
     exact = rfm.rfm_metrics(clean_lines(spark, tables)).drop("last_purchase_date")
     assert_rows(scored.select(*exact.columns), exact.collect())
-    for score, value in rfm.merit().items():
+    for score, value in zip(rfm.SCORES, (-scored.recency_days, "frequency", "monetary")):
         rows = [(-1e9 if v is None else v, s) for v, s in scored.select(value, score).collect()]
         ordered, slack = sorted(v for v, _ in rows), 0.001 + 1 / len(rows)
         assert len(set(rows)) == len(set(ordered))

@@ -37,8 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(arguments)
     if args.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+        print("".join(f"{name:32}{summary}\n" for name, summary in summaries.items()), end="")
         return
     if args.command == "run":
         for name in _options(args).keys() - inspect.signature(jobs()[args.job]).parameters.keys():

@@ -12,8 +12,9 @@ from tillmart.scale.staging import materialize
 # The least spread assumed for each signal, in natural logs. Without it, a product that always
 # sells at one price would make every discount look extreme.
 MIN_SPREAD = {"quantity": 0.7, "price": 0.25, "order_value": 0.7, "basket_size": 0.7}
-# A norm starts out as if this many ordinary observations had been seen.
-PRIOR_OBSERVATIONS = 3
+# A norm learned from only this many observations is given twice the variance.
+DOUBTFUL_OBSERVATIONS = 3
+# The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
 QUARTILE_ACCURACY = 200
 
@@ -59,7 +60,7 @@ def _deviations(rows: DataFrame, signals: tuple[str, ...], revenue: str) -> Data
         for name in signals
     ]
     norms = rows.groupBy("subject").agg(F.count("*").alias("observations"), *quartiles)
-    doubt = F.sqrt(1 + PRIOR_OBSERVATIONS / F.col("observations"))
+    doubt = F.sqrt(1 + DOUBTFUL_OBSERVATIONS / F.col("observations"))
     findings = []
     for name in signals:
         low, median, high = (F.col(f"{name}_norm")[i] for i in range(3))

@@ -13,13 +13,19 @@ from tillmart.models.training import fit_kmeans
 from tillmart.operators.baskets import attach_rules, basket_members
 from tillmart.operators.cleaning import coded_sales
 from tillmart.operators.products import product_subtotals, product_totals, return_share
+from tillmart.scale.concurrency import stage_all
+from tillmart.scale.joins import lookup
 from tillmart.scale.ordering import top_rows_per_group
 from tillmart.scale.staging import materialize
 
 WORD = r"\p{L}{3,}"
+# One dimension for each bit of a word's hash.
 DIMENSIONS = 64
+# The evidence that makes a product another's basket companion.
 MIN_BASKETS = 3
 MIN_ATTACH_RATE = Fraction(1, 10)
+# A word that only one product uses links it to nothing, so it hardly counts.
+LONE_WORD_WEIGHT = 1e-3
 NAME_WORDS = 3
 UNCATEGORISED = 0
 
@@ -45,13 +51,12 @@ def product_categories(words: DataFrame, members: DataFrame, k: int) -> DataFram
     """
     described = words.select("item").distinct().count()
     users = F.count("*")
-    # A word that only one product uses links it to nothing.
-    rarity = F.when(users > 1, F.log1p(described / users)).otherwise(1e-3)
-    weights = materialize(words.groupBy("word").agg(rarity.alias("weight")))
+    rarity = F.when(users > 1, F.log1p(described / users)).otherwise(LONE_WORD_WEIGHT)
+    weights = words.groupBy("word").agg(rarity.alias("weight"))
     axes = F.sequence(F.lit(0), F.lit(DIMENSIONS - 1))
     signs = F.transform(axes, lambda axis: F.bit_get(F.xxhash64("word"), axis) * 2.0 - 1)
     names = materialize(
-        words.join(weights, "word")
+        lookup(words, weights, ["word"])
         .withColumn("features", array_to_vector(signs))
         .transform(_mean_direction)
     )
@@ -73,8 +78,8 @@ def product_category_discovery(clean: DataFrame, k: int = 20) -> DataFrame:
 
     Products with nothing to learn from form category 0, so the rows add up to all coded sales.
     """
-    words = materialize(product_words(clean))
-    categories = materialize(product_categories(words, materialize(basket_members(clean)), k))
+    words, members = stage_all([product_words(clean), basket_members(clean)])
+    categories = materialize(product_categories(words, members, k))
     everything = F.sum("sales_revenue").over(Window.partitionBy())
     return (
         product_totals(product_subtotals(clean))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.models.training import with_age
 from tillmart.operators.baskets import attach_rules, item_support
 from tillmart.operators.cleaning import valid_sales
+from tillmart.scale.concurrency import stage_all
 from tillmart.scale.ordering import top_rows_per_group, with_position
 from tillmart.scale.partitions import spread
 from tillmart.scale.staging import materialize
@@ -36,8 +37,8 @@ def product_recommendations(clean: DataFrame, k: int = 10, holdout_days: int = 9
         .withColumnsRenamed({"invoice": "basket", "stock_code": "item"})
     )
     interest = F.sqrt(F.sum(F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))).alias("interest")
-    bought = materialize(known.groupBy("customer_id", "item").agg(interest))
-    members = materialize(known.select("basket", "item").distinct())
+    bought = known.groupBy("customer_id", "item").agg(interest)
+    bought, members = stage_all([bought, known.select("basket", "item").distinct()])
     ballots = (
         _votes(bought, members)
         .unionByName(_best_sellers(bought, k), allowMissingColumns=True)

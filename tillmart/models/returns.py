@@ -8,6 +8,7 @@ from tillmart.models.training import fit_logistic, with_age
 from tillmart.operators.cleaning import dated_sales, return_lines
 from tillmart.operators.returns import CUSTOMER_PRODUCT, MOMENT, RETURN_WINDOW_HOURS
 from tillmart.scale.asof import asof_join
+from tillmart.scale.concurrency import stage_all
 from tillmart.scale.joins import lookup, sharing_a_key
 from tillmart.scale.staging import materialize
 
@@ -30,8 +31,9 @@ def return_propensity(clean: DataFrame, test_days: int = 90) -> DataFrame:
     fold = F.pmod(F.hash("invoice"), FOLDS)
     settled = purchases.where(F.col("age") >= RETURN_WINDOW_DAYS).withColumn("fold", fold)
     examples, tests = settled, purchases.where(F.col("age").between(-test_days, -1))
-    for key in CUSTOMER_PRODUCT:
-        lifts, name = materialize(_lifts(settled, key)), f"{key}_lift"
+    all_lifts = stage_all([_lifts(settled, key) for key in CUSTOMER_PRODUCT])
+    for key, lifts in zip(CUSTOMER_PRODUCT, all_lifts):
+        name = f"{key}_lift"
         out_of_fold = lifts.select(key, "fold", F.col("other_folds").alias(name))
         overall = lifts.where("is_first").select(key, F.col("all_folds").alias(name))
         examples = examples.join(out_of_fold, [key, "fold"])
@@ -49,12 +51,12 @@ def return_propensity(clean: DataFrame, test_days: int = 90) -> DataFrame:
 def _purchases(clean: DataFrame, holdout_days: int) -> DataFrame:
     """One row per invoice, customer and code, with its age and whether it was ``returned``."""
     time = F.col("invoice_datetime")
-    purchases = materialize(
+    purchases = (
         dated_sales(clean)
         .groupBy("invoice", *CUSTOMER_PRODUCT)
         .agg(F.min(time).alias("invoice_datetime"), F.max("invoice_date").alias("invoice_date"))
     )
-    returns = materialize(return_lines(clean).select(*MOMENT))
+    purchases, returns = stage_all([purchases, return_lines(clean).select(*MOMENT)])
     at_stake = sharing_a_key(purchases, returns, CUSTOMER_PRODUCT, MOMENT).distinct()
     came_back = (
         asof_join(at_stake, returns, CUSTOMER_PRODUCT, "invoice_datetime", "next", forward=True)

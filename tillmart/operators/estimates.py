@@ -50,7 +50,7 @@ def approx_entity_counts(sketches: DataFrame) -> DataFrame:
 
 def approx_rfm_scores(clean: DataFrame) -> DataFrame:
     """Scores by approximate quintile cut points: no sort, and equal behaviour scores equally."""
-    metrics = rfm_metrics(clean).drop("last_purchase_date")
+    metrics = rfm_metrics(clean)
     values = {
         score: F.coalesce(value.cast("double"), F.lit(float("-inf")))
         for score, value in merit().items()
@@ -68,6 +68,7 @@ def approx_rfm_scores(clean: DataFrame) -> DataFrame:
         metrics.withColumn("cuts", metrics.agg(F.struct(*cut_points)).scalar())
         .select(*metrics.columns, *[score_of(score).alias(score) for score in values])
         .withColumn("customer_segment", segment())
+        .drop("last_purchase_date")
     )
 
 

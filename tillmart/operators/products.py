@@ -154,7 +154,8 @@ class ProductDashboard:
     def revenue_leaders(self, k: int = TOP_PRODUCTS) -> DataFrame:
         """The ``k`` highest-revenue products, with their shares of all products' revenue."""
         by_revenue = [F.desc("sales_revenue"), "stock_code"]
-        leaders = self._with_orders(F.broadcast(self._totals.orderBy(*by_revenue).limit(k)))
+        leaders = F.broadcast(self._totals.orderBy(*by_revenue).limit(k))
+        leaders = _orders(self._movements_of(leaders)).join(leaders, "stock_code")
         total = self._totals.agg(F.sum("sales_revenue")).scalar()
         running_total = F.sum("sales_revenue").over(Window.orderBy("pareto_rank"))
         return (
@@ -198,8 +199,10 @@ class ProductDashboard:
         )
         sure = candidates.where(F.col("orders_at_least") >= min_orders)
         floor = kth_highest(sure, share, k, default=0).scalar()
-        contenders = self._with_orders(self._stage(candidates.where(share >= floor)))
-        qualified = contenders.where(F.col("sales_orders") >= min_orders)
+        contenders = self._stage(candidates.where(share >= floor))
+        # Staged so that the count cannot inherit one partition per product from a shuffle join.
+        orders = _orders(self._stage(self._movements_of(contenders)))
+        qualified = orders.where(F.col("sales_orders") >= min_orders).join(contenders, "stock_code")
         by_risk = [share.desc(), F.desc("returned_quantity"), F.desc("sales_revenue"), "stock_code"]
         return (
             top_rows(qualified, by_risk, k, "return_risk_rank")
@@ -224,11 +227,9 @@ class ProductDashboard:
         )
         return figures.where(F.col("active_products") > 0)
 
-    def _with_orders(self, few: DataFrame) -> DataFrame:
-        theirs = _movements(self._clean).join(few, "stock_code", "left_semi")
-        # Staged so that the count cannot inherit, from the join, one partition per product.
-        theirs = self._stage(theirs.select("stock_code", "is_sale", "invoice"))
-        return _orders(theirs).join(few, "stock_code")
+    def _movements_of(self, products: DataFrame) -> DataFrame:
+        theirs = _movements(self._clean).join(products, "stock_code", "left_semi")
+        return theirs.select("stock_code", "is_sale", "invoice")
 
 
 def product_pareto_top20(clean: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:

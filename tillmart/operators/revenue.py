@@ -8,7 +8,7 @@ from tillmart.functions.lines import is_return, is_valid_sale
 from tillmart.functions.numbers import money, money_or_zero, pct, ratio, reaches_share
 from tillmart.operators.cleaning import coded_sales, dated_sales, valid_sales
 from tillmart.operators.products import CORE_SHARE_PCT, TOP_PRODUCTS
-from tillmart.operators.rfm import order_days, purchase_totals, segment_customers, with_recency
+from tillmart.operators.rfm import order_days, purchase_totals, segment_customers
 from tillmart.scale.ordering import with_running_sums
 from tillmart.scale.staging import materialize
 
@@ -159,7 +159,7 @@ def revenue_cube(clean: DataFrame) -> DataFrame:
     each from its own subtotals, since two distinct counts in one cube would copy each row 24 times.
     """
     orders = materialize(order_days(clean, "country"))
-    customers = segment_customers(with_recency(materialize(purchase_totals(orders))))
+    customers = segment_customers(materialize(purchase_totals(orders)))
     segments = materialize(customers.select("customer_id", "customer_segment"))
     orders = orders.withColumn("invoice_month", F.trunc("invoice_date", "month"))
 

@@ -79,7 +79,8 @@ def rfm_metrics(clean: DataFrame, stage: Stage = materialize) -> DataFrame:
 
 def merit() -> dict[str, Column]:
     """For each score, a value that rises as the customer does better. Null is worst."""
-    return dict(zip(SCORES, (-F.col("recency_days"), F.col("frequency"), F.col("monetary"))))
+    values = (F.unix_date("last_purchase_date"), F.col("frequency"), F.col("monetary"))
+    return dict(zip(SCORES, values))
 
 
 def rfm_scores(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -116,7 +117,7 @@ def segment() -> Column:
 
 
 def segment_customers(metrics: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the three scores, their three-digit code and the segment to customer metrics."""
+    """Add the three scores, their three-digit code and the segment to customer totals."""
     code = F.concat(*[F.col(score).cast("string") for score in SCORES])
     scored = rfm_scores(metrics, within)
     return scored.withColumns({"rfm_score": code, "customer_segment": segment()})

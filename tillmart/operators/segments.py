@@ -12,7 +12,6 @@ from tillmart.operators.rfm import (
     purchase_totals,
     rfm_customers,
     segment_customers,
-    with_recency,
 )
 from tillmart.scale.ordering import top_rows_per_group, with_position, with_running_sums
 from tillmart.scale.partitions import spread
@@ -23,15 +22,9 @@ def rfm_segment_migration(clean: DataFrame, days: int = 90) -> DataFrame:
     """How customers moved between segments over the last ``days`` days, and what they spent."""
     orders = materialize(order_days(clean))
     cutoff = orders.agg(F.date_sub(F.max("invoice_date"), days)).scalar()
-
-    def metrics(sales: DataFrame, is_current: bool) -> DataFrame:
-        return with_recency(materialize(purchase_totals(sales))).withColumn(
-            "is_current", F.lit(is_current)
-        )
-
-    both = metrics(orders, True).unionByName(
-        metrics(orders.where(F.col("invoice_date") <= cutoff), False)
-    )
+    current = purchase_totals(orders).withColumn("is_current", F.lit(True))
+    earlier = purchase_totals(orders.where(F.col("invoice_date") <= cutoff))
+    both = materialize(current.unionByName(earlier.withColumn("is_current", F.lit(False))))
     now, segment, monetary = F.col("is_current"), F.col("customer_segment"), F.col("monetary")
     return (
         segment_customers(both, within=["is_current"])
@@ -59,14 +52,7 @@ def rfm_monthly_backfill(clean: DataFrame) -> DataFrame:
     snapshots = (
         standings.withColumn("months", months)
         .withColumn("snapshot_month", F.explode(covered))
-        .select(
-            "snapshot_month",
-            "customer_id",
-            # Counting from the month's end instead of its last sale leaves the order as it is.
-            F.datediff(F.last_day("snapshot_month"), "last_purchase_date").alias("recency_days"),
-            "frequency",
-            "monetary",
-        )
+        .select("snapshot_month", "customer_id", "last_purchase_date", "frequency", "monetary")
     )
     return (
         segment_customers(snapshots, within=["snapshot_month"])

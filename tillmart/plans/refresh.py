@@ -71,7 +71,11 @@ def export_checks(raw: DataFrame, clean: DataFrame, folder: str) -> dict[str, Da
         "entity_counts": validation.entity_counts(clean),
         "revenue_by_country": validation.revenue_by_country(clean),
     }
-    return for_each(raw.sparkSession, checks, lambda name: export_csv(checks[name], folder, name))
+
+    def export(name: str) -> DataFrame:
+        return export_csv(checks[name], folder, name, keep_order=True)
+
+    return for_each(raw.sparkSession, checks, export)
 
 
 def export_marts(marts: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

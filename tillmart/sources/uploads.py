@@ -9,7 +9,7 @@ header. A record is one physical line.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.columns import computed_once
+from tillmart.functions.columns import column, computed_once
 from tillmart.scale.joins import lookup
 from tillmart.scale.staging import materialize
 from tillmart.schema import CSV_HEADERS, RAW_SCHEMA
@@ -36,9 +36,9 @@ def parse_files(lines: DataFrame) -> DataFrame:
     """:func:`parse_lines` for a batch of :func:`decoded_lines`."""
     # Only the header's place matters, and it is the first line read from the first split.
     line_no = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
-    parsed = parse_lines(lines.withColumns({"file_name": F.col("file_path"), "line_no": line_no}))
+    numbered = lines.withColumns({"file_name": F.col("file_path"), "line_no": line_no})
     escaped_name = F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B"))
-    return parsed.withColumn("file_name", F.url_decode(escaped_name))
+    return parse_lines(numbered, shown_name=F.url_decode(escaped_name))
 
 
 def read_uploads(spark: SparkSession, path: str, encoding: str = UPLOAD_ENCODING) -> DataFrame:
@@ -51,11 +51,12 @@ def as_on_disk(archived: DataFrame) -> DataFrame:
     return archived.withColumn("line_text", F.regexp_replace("line_text", r"[^\x00-\xFF]", "?"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, shown_name: Column | str = "file_name") -> DataFrame:
     """Judge ``(file_name, line_no, line_text)`` rows, of which each file's lowest is its header.
 
     Gives one row per line, for :func:`accepted_lines` and :func:`rejected_lines`: the eight known
     columns as text under their headers, and the ``reason`` if the line cannot load.
+    ``shown_name`` derives from ``file_name`` the name under which a file is reported.
     """
     line, fields = F.col("line_text"), F.col("fields")
     values = {
@@ -70,13 +71,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(_is_unreadable("price", PLAIN_DECIMAL), "bad_price")
     )
     return (
-        lookup(lines, _layouts(lines), ["file_name"])
+        lookup(lines, _layouts(lines).withColumn("shown_name", column(shown_name)), ["file_name"])
         .withColumn("fields", computed_once(_split(line)))
         .withColumns(values)
         .withColumn("reason", computed_once(reason))
         .select(
             F.col("file_name").alias("source"),
-            "file_name",
+            F.col("shown_name").alias("file_name"),
             *values,
             "reason",
             F.when(F.col("reason").isNotNull(), F.struct("line_no", line)).alias("line"),

@@ -35,7 +35,8 @@ def read_feed(spark: SparkSession, path: str, **options) -> DataFrame:
 class StreamingJob(ABC):
     """A job whose tables and checkpoints all lie in ``folder``.
 
-    To resume after a stop, create the job on the same folder and start it again.
+    To resume after a stop, create the job on the same folder and start it again. Keep or
+    discard the folder as a whole: the tables recognise a repeated batch by its checkpointed number.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
