@@ -15,6 +15,9 @@ from tillmart.sources import files
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Jobs this short end before the JVM's optimizing compiler pays for itself.
+QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,6 +25,7 @@ def spark() -> SparkSession:
     return build_session(
         "local[*]",
         {
+            "spark.driver.extraJavaOptions": QUICK_COMPILER_ONLY,
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.session.timeZone": "Europe/Berlin",
@@ -80,8 +84,6 @@ def as_on_a_cluster(spark) -> Iterator[None]:
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -31,6 +31,13 @@ def test_on_messy_tables(spark, messy, name):
     assert rows > 0, "the tables give this job nothing to get wrong"
 
 
+@pytest.mark.parametrize(
+    "name", ["upload_quarantine", "merge_invoice_revisions", "return_sale_matching", "revenue_cube"]
+)
+def test_when_no_lookup_table_fits_in_a_broadcast(spark, messy, as_on_a_cluster, name):
+    assert_matches_sql(JOBS[name](spark, messy), sql_of(name), messy)
+
+
 @pytest.mark.parametrize("name", CORE)
 def test_on_realistic_tables(spark, small_tables, name):
     assert_matches_sql(JOBS[name](spark, small_tables), sql_of(name), small_tables)

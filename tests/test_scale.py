@@ -54,14 +54,27 @@ def test_one_group_with_one_value_is_still_ranked_by_many_tasks(spark, as_on_a_c
     assert largest_task_share(right) < 0.33
 
 
-def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, as_on_a_cluster):
-    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
-    rows = spark.range(200_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).where("payload != count")
-    assert joined.count() == 200_000
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_lookup_too_large_to_broadcast_spreads_exact_copies(spark, as_on_a_cluster, hot_key):
+    key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")).alias("key")
+    rows = spark.range(20_000, numPartitions=8).select(key)
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert joined.count() == 20_000
     assert largest_task_share(joined) < 0.33
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_join(spark, as_on_a_cluster, how):
+    keys = [*[("a", 1)] * 40, *[("a", 2)] * 40, ("b", 1), (None, 1), ("c", None)]
+    rows = frame(spark, keys, "name string, number int")
+    entries = [("a", 1, "x"), ("b", 1, "y"), (None, 1, "z"), ("d", 1, "w")]
+    table = frame(spark, entries, "name string, number int, value string")
+    plain = rows.join(table, ["name", "number"], how)
+    salted = lookup(rows, table, ["name", "number"], how)
+    assert salted.columns == plain.columns
+    assert_rows(salted, plain.collect())
+
+
 @pytest.fixture(scope="module")
 def contents():
     rng = random.Random(1)

@@ -9,7 +9,7 @@ from tillmart.operators.cleaning import dated_sales, return_lines
 from tillmart.operators.returns import CUSTOMER_PRODUCT, MOMENT, RETURN_WINDOW_HOURS
 from tillmart.scale.asof import asof_join
 from tillmart.scale.concurrency import stage_all
-from tillmart.scale.joins import lookup, sharing_a_key
+from tillmart.scale.joins import join_staged, lookup, sharing_a_key
 from tillmart.scale.staging import materialize
 
 RETURN_WINDOW_DAYS = RETURN_WINDOW_HOURS // 24
@@ -36,8 +36,8 @@ def return_propensity(clean: DataFrame, test_days: int = 90) -> DataFrame:
         name = f"{key}_lift"
         out_of_fold = lifts.select(key, "fold", F.col("other_folds").alias(name))
         overall = lifts.where("is_first").select(key, F.col("all_folds").alias(name))
-        examples = examples.join(out_of_fold, [key, "fold"])
-        tests = tests.join(overall, key, "left")
+        examples = join_staged(examples, out_of_fold, [key, "fold"])
+        tests = join_staged(tests, overall, [key], "left")
     features = [F.zeroifnull(f"{key}_lift") for key in CUSTOMER_PRODUCT]
     return tests.select(
         "invoice",

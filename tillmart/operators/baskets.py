@@ -118,7 +118,7 @@ def attach_rules(members: DataFrame, min_count: int, min_confidence: Fraction) -
     at_least, out_of = min_confidence.as_integer_ratio()
     return (
         both_ways(Baskets(members).frequent_pairs(min_count), "item", "companion")
-        .transform(lookup, item_support(members), ["item"])
+        .join(materialize(item_support(members)), "item")
         .where(F.col("together") * out_of >= F.col("support") * at_least)
     )
 
@@ -133,7 +133,7 @@ def pair_association_rules(
     confidence = ratio("together", "support")
     return (
         attach_rules(members, min_count, min_confidence)
-        .transform(lookup, companions, ["companion"])
+        .join(materialize(companions), "companion")
         .select(
             F.col("item").alias("antecedent"),
             F.col("companion").alias("consequent"),

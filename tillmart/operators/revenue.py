@@ -9,6 +9,7 @@ from tillmart.functions.numbers import money, money_or_zero, pct, ratio, reaches
 from tillmart.operators.cleaning import coded_sales, dated_sales, valid_sales
 from tillmart.operators.products import CORE_SHARE_PCT, TOP_PRODUCTS
 from tillmart.operators.rfm import order_days, purchase_totals, segment_customers
+from tillmart.scale.joins import join_staged
 from tillmart.scale.ordering import with_running_sums
 from tillmart.scale.staging import materialize
 
@@ -165,7 +166,8 @@ def revenue_cube(clean: DataFrame) -> DataFrame:
 
     def cube(rows: DataFrame, *measures: Column) -> DataFrame:
         level = F.grouping_id().cast("int").alias("total_level")
-        return rows.join(segments, "customer_id").cube(*CUBE_DIMENSIONS).agg(level, *measures)
+        segmented = join_staged(rows, segments, ["customer_id"])
+        return segmented.cube(*CUBE_DIMENSIONS).agg(level, *measures)
 
     order_cube = cube(
         orders,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.scale.joins import lookup
+from tillmart.scale.joins import join_staged, lookup
 from tillmart.scale.staging import materialize
 from tillmart.schema import RAW_COLUMNS
 
@@ -18,8 +18,9 @@ def newest_numbers(revisions: DataFrame) -> DataFrame:
 def apply_revisions(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     """The raw lines as they stand after all the revisions, in whatever order those came."""
     newest = materialize(newest_numbers(revisions))
-    restated = revisions.join(newest, REVISION).where(~F.col("is_void")).select(*RAW_COLUMNS)
-    return raw.join(newest, "invoice", "left_anti").unionByName(restated)
+    restated = join_staged(revisions, newest, REVISION).where(~F.col("is_void"))
+    untouched = join_staged(raw, newest, ["invoice"], "left_anti")
+    return untouched.unionByName(restated.select(*RAW_COLUMNS))
 
 
 def with_arrival_week(revisions: DataFrame) -> DataFrame:

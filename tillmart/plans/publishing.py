@@ -14,6 +14,7 @@ from tillmart.operators.segments import sample_customers
 from tillmart.plans.cleaning import clean_lines
 from tillmart.plans.refresh import describe_outputs, export_marts
 from tillmart.scale.concurrency import for_each
+from tillmart.scale.joins import join_staged
 from tillmart.scale.staging import materialize, scratch_folder
 from tillmart.sources import views
 from tillmart.sources.exports import export_csv
@@ -81,7 +82,7 @@ def customer_sample_extract(
     customers = rfm_customers(clean).select("customer_id", "customer_segment", "monetary")
     drawn = materialize(sample_customers(materialize(customers)))
     extract = export_csv(
-        clean.join(drawn, "customer_id", "left_semi").select(*clean.columns),
+        join_staged(clean, drawn, ["customer_id"], "left_semi").select(*clean.columns),
         output_folder or scratch_folder(spark, "exports"),
         "customer_sample",
     )

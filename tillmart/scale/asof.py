@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.scale.joins import lookup
+
 
 def asof_join(
     rows: DataFrame,
@@ -35,4 +37,4 @@ def asof_join(
         .withColumn(name, F.last(name, ignorenulls=True).over(passed))
         .where(F.col("_asked"))
     )
-    return rows.join(answers, moment, "left").select(*rows.columns, name)
+    return lookup(rows, answers, moment, "left").select(*rows.columns, name)

@@ -1,30 +1,59 @@
 """Joins from many rows to a table with one row per key, safe when one key is hot.
 
-None of these tables has a proven size bound, so none is broadcast by hint. Each is staged instead,
-which lets Spark measure it and broadcast it only below ``spark.sql.autoBroadcastJoinThreshold``.
-Beyond that, both sides are shuffled afresh, which is the one shape of join in which adaptive
-execution can split a hot key over many tasks.
+None of these tables has a proven size bound, so each is staged and measured. Spark broadcasts one
+that is within ``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined by shuffle, with the
+hot keys salted. Adaptive execution alone would miss some: it goes by compressed bytes, which
+copies hardly add to, and it leaves a join whole if the next step can reuse its partitioning.
 """
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillmart.scale.partitions import shuffle_partitions
 from tillmart.scale.staging import materialize
+from tillmart.sources import files
+
+# A key is salted from this share of the rows on, so there are at most 200 such keys.
+HOT_SHARE = 0.005
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Add the columns of ``table``, which has one row per key, to ``rows``."""
-    return rows.join(materialize(table), list(on), how)
+    """Join ``rows`` to ``table``; ``how`` is ``inner`` or one of the left joins."""
+    return join_staged(rows, materialize(table), on, how)
 
 
 def sharing_a_key(
     rows: DataFrame, others: DataFrame, on: Sequence[str], columns: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``columns``, by default all, of those ``rows`` whose key also occurs in ``others``.
-
-    The result is staged too: Spark would leave a hot key unsplit rather than give up a
-    partitioning that a following aggregation could reuse.
-    """
+    """The ``columns``, by default all, of the ``rows`` whose key occurs in ``others``, staged."""
     keys = others.select(*on).dropna().distinct()
     return materialize(lookup(rows, keys, on, "left_semi").select(*(columns or rows.columns)))
+
+
+def join_staged(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup` for a table that is staged already, or is a selection from a staged one."""
+    if _can_be_broadcast(table):
+        return rows.join(table, list(on), how)
+    key = F.xxhash64(*on)
+    is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
+    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
+    # Unlike a hash of the row this parts exact copies, and unlike a random number it is the same
+    # when a task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _can_be_broadcast(staged: DataFrame) -> bool:
+    spark = staged.sparkSession
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    folders = {unquote(url).rpartition("/")[0] for url in staged.inputFiles()}
+    size = sum(files.total_size(spark, folder) for folder in folders)
+    return size <= int(number) * 1024 ** " kmgtp".index(unit)

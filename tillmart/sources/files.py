@@ -30,6 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, path = _open(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, hadoop_path = _open(spark, path)

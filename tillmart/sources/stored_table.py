@@ -9,12 +9,14 @@ costs only as much as its own rows. A table must have one writer at a time.
 import re
 import uuid
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from tillmart.scale.joins import join_staged
 from tillmart.sources import files
 
 REPLACE, COMPACT, APPEND, UPSERT = "replace", "compact", "append", "upsert"
@@ -45,6 +47,7 @@ class StoredTable:
     A write may carry a ``label``, such as a batch id, and is skipped if that label was committed
     before, which makes it safe to repeat. Upserts match rows on ``key``, nulls included, and are
     merged when the table is read. More than ``compact_after`` commits are folded into one.
+    Set ``key_can_be_hot`` where one key may have a large share of all rows.
     """
 
     def __init__(
@@ -55,6 +58,7 @@ class StoredTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         compact_after: int | None = 32,
+        key_can_be_hot: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -62,6 +66,7 @@ class StoredTable:
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.compact_after = compact_after
+        self.key_can_be_hot = key_can_be_hot
 
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
@@ -78,20 +83,20 @@ class StoredTable:
         rows = self._scan(commits)
         upserts = [commit for commit in commits if commit.kind == UPSERT]
         if upserts and len(commits) > 1:
-            key = F.struct(*self.key)
-            newest = (
-                self._scan(upserts)
-                .groupBy(*self.key)
-                .agg(F.max("_version").alias("_newest"))
-                .select(key.alias("_key"), "_newest")
-            )
-            rows = rows.join(newest, key == F.col("_key"), "left").where(
-                F.col("_version") >= F.zeroifnull("_newest")
-            )
+            key = F.struct(*self.key).alias("_key")
+            newest = self._scan(upserts).groupBy(key).agg(F.max("_version").alias("_newest"))
+            keyed = rows.select("*", key)
+            join = partial(join_staged, keyed) if self.key_can_be_hot else keyed.join
+            rows = join(newest, ["_key"], "left")
+            rows = rows.where(F.col("_version") >= F.zeroifnull("_newest"))
         return rows.where(F.col("_deleted").isNull()).select(*self.schema.names)
 
-    def written_by(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that these commits wrote. A key that they removed has nulls beside it."""
+    def written_by(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows that these commits, by default all in force, wrote, whether superseded or not.
+
+        A key that they removed has nulls beside it.
+        """
+        commits = _in_force(self.history()) if commits is None else commits
         return self._scan(commits).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:

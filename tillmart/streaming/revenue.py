@@ -8,6 +8,7 @@ from tillmart.functions.dates import start_of_hour
 from tillmart.functions.numbers import money
 from tillmart.operators.cleaning import clean_transactions, valid_sales
 from tillmart.operators.rfm import UNSEGMENTED
+from tillmart.scale.joins import join_staged
 from tillmart.scale.partitions import dates_in
 from tillmart.schema import FEED_SCHEMA
 from tillmart.sources.stored_table import StoredTable
@@ -105,7 +106,7 @@ class SegmentRevenue(StreamingJob):
         orders = (
             sales.groupBy("month", "invoice_date", "customer_id", "invoice")
             .agg(money(F.sum("line_revenue")).alias("revenue"))
-            .join(self.segments.read(), "customer_id", "left")
+            .transform(join_staged, self.segments.read(), ["customer_id"], "left")
             .fillna(UNSEGMENTED, "customer_segment")
         )
         self.orders.append(orders, label)
