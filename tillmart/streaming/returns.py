@@ -110,7 +110,7 @@ class ReturnMatching(StreamingJob):
 
     def _store(self, lines: DataFrame, label: str) -> None:
         new_sales = lines.where(~F.col("is_return")).dropna(subset=MOMENT)
-        self.sales.append(new_sales, label)
+        self.sales.append(new_sales.distinct(), label)
         stored_return = ["return_line_id", *CUSTOMER_PRODUCT, "return_time"]
         reopened = sharing_a_key(self.matches.read(), new_sales, CUSTOMER_PRODUCT, stored_return)
         new_returns = lines.where(F.col("is_return")).select("line_id", *MOMENT)
