@@ -7,7 +7,7 @@ Each iteration is written to the shared folder, so a lost executor costs at most
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.scale.joins import lookup
+from tillmart.scale.joins import key_rows, lookup
 from tillmart.scale.pairs import both_ways
 from tillmart.scale.staging import materialize
 
@@ -94,18 +94,19 @@ def pagerank(
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node in its neighbourhood."""
-    grandparents = edges.groupBy("child").agg(F.min("parent")).toDF("parent", "grandparent")
-    return lookup(edges, grandparents, ["parent"], "left").select(
-        "child", F.coalesce("grandparent", "parent").alias("parent")
+    ends = edges.select(F.explode(F.array("child", "parent")), "parent").toDF("parent", "above")
+    grandparents = ends.groupBy("parent").agg(F.min("above").alias("grandparent"), key_rows())
+    return lookup(edges, grandparents, ["parent"], spread_by=["child"]).select(
+        "child", F.col("grandparent").alias("parent")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
-    smallest = edges.groupBy("child").agg(F.min("parent").alias("smallest"))
+    smallest = edges.groupBy("child").agg(F.min("parent").alias("smallest"), key_rows())
     is_smallest = F.col("parent") == F.col("smallest")
     moved = F.when(is_smallest, F.col("child")).otherwise(F.col("parent"))
-    rehung = lookup(edges, smallest, ["child"]).select(moved, "smallest")
+    rehung = lookup(edges, smallest, ["child"], spread_by=["parent"]).select(moved, "smallest")
     return rehung.toDF(*edges.columns).distinct()
 
 

@@ -1,4 +1,4 @@
-"""Joins from many rows to a table with one row per key, safe when one key is hot.
+"""Joins from many rows to a table with few rows per key, safe when one key is hot.
 
 None of these tables has a proven size bound, so each is staged and measured. Spark broadcasts one
 that is within ``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined by shuffle, with the
@@ -10,20 +10,43 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.scale.partitions import shuffle_partitions
 from tillmart.scale.staging import materialize
 from tillmart.sources import files
 
-# A key is salted from this share of the rows on, so there are at most 200 such keys.
+KEY_ROWS = "_key_rows"
+"""A column of a lookup table that says how many rows of the other side have each key."""
+
+# A hot key is cut into parts of at most this share of an average task's rows.
+PART_OF_A_TASK = 0.25
+# Without counts, a key is hot from this share of the rows on, so there are at most 200 such keys.
 HOT_SHARE = 0.005
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table``; ``how`` is ``inner`` or one of the left joins."""
-    return join_staged(rows, materialize(table), on, how)
+def key_rows() -> Column:
+    """The aggregate that gives a lookup table its :data:`KEY_ROWS`."""
+    return F.count("*").alias(KEY_ROWS)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join ``rows`` to ``table``; ``how`` is ``inner`` or one of the left joins.
+
+    The hot keys are taken from the table's :data:`KEY_ROWS`, which the result lacks. A table that
+    was not aggregated from ``rows`` has no such column, and the keys of ``rows`` are then scanned
+    for them, so pass such a table only with rows that are cheap to read.
+
+    The rows of a hot key are parted by their input partition and their ``spread_by`` columns.
+    """
+    return join_staged(rows, materialize(table), on, how, spread_by)
 
 
 def sharing_a_key(
@@ -35,19 +58,43 @@ def sharing_a_key(
 
 
 def join_staged(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`lookup` for a table that is staged already, or is a selection from a staged one."""
     if _can_be_broadcast(table):
-        return rows.join(table, list(on), how)
+        return rows.join(table.drop(KEY_ROWS), list(on), how)
     key = F.xxhash64(*on)
-    is_hot = key.isin(rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
-    salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
-    # Unlike a hash of the row this parts exact copies, and unlike a random number it is the same
-    # when a task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    hot = _counted_hot_keys(table, key) if KEY_ROWS in table.columns else _seen_hot_keys(rows, key)
+    rows, table = (
+        side.join(F.broadcast(hot), key == F.col("_hot_key"), "left") for side in (rows, table)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    # The partition parts exact copies, and unlike a random number it is the same when a task is
+    # run again.
+    place = F.spark_partition_id() + (F.pmod(F.xxhash64(*spread_by), salts) if spread_by else 0)
+    salted = rows.withColumn("_salt", place % salts).drop(*hot.columns)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.drop(KEY_ROWS, *hot.columns), [*on, "_salt"], how).drop("_salt")
+
+
+def _counted_hot_keys(table: DataFrame, key: Column) -> DataFrame:
+    """The keys that need several parts. There are fewer of them than parts in all."""
+    parts = shuffle_partitions(table) / PART_OF_A_TASK
+    share = F.try_divide(KEY_ROWS, table.agg(F.sum(KEY_ROWS)).scalar())
+    hot = table.select(key.alias("_hot_key"), F.ceil(share * parts).alias("_salts"))
+    return hot.where(F.col("_salts") > 1).groupBy("_hot_key").agg(F.max("_salts").alias("_salts"))
+
+
+def _seen_hot_keys(rows: DataFrame, key: Column) -> DataFrame:
+    frequent = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    return rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(frequent).cast("array<bigint>")).alias("_hot_key"),
+        F.lit(shuffle_partitions(rows)).alias("_salts"),
+    )
 
 
 def _can_be_broadcast(staged: DataFrame) -> bool:

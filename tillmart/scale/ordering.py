@@ -14,7 +14,6 @@ from tillmart.functions.columns import column
 from tillmart.scale.partitions import shuffle_partitions
 
 RANGES_PER_TASK = 4
-MAX_RANGES = 4096
 
 
 def with_running_sums(
@@ -32,9 +31,8 @@ def with_running_sums(
     so stage it if it is costly.
     """
     totals = totals or {}
-    sort_columns = [*partition_by, *order_by]
-    sort_key = F.struct(*[column(part).alias(f"part_{i}") for i, part in enumerate(sort_columns)])
-    ranged = _with_range(rows.withColumn("_key", sort_key))
+    keyed = rows.withColumn("_key", _sort_key([*partition_by, *order_by]))
+    ranged = _with_range(keyed, _as_boundaries(_drawn_keys(keyed)))
     # A struct, so that groups with a null key still meet in the join below.
     sliced = ranged.withColumn("_slice", F.struct(*partition_by, "_range"))
 
@@ -71,6 +69,29 @@ def with_position(
     return with_running_sums(rows, order_by, {name: F.lit(1)}, partition_by=partition_by)
 
 
+def with_following(
+    rows: DataFrame, order_by: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add the ``value`` of the next row in ascending order; the first row follows the last.
+
+    The rows are shuffled once. Each range starts at one of its own rows, and a copy of that row
+    goes to the end of the range before it.
+    """
+    keyed = rows.withColumn("_key", _sort_key(order_by))
+    boundaries = _as_boundaries(_drawn_keys(keyed).union(keyed.agg(F.min("_key"))))
+    starts_range = F.get(boundaries, F.col("_range") - 1) == F.col("_key")
+    back = F.explode(F.sequence(F.lit(0), starts_range.cast("int")))
+    following = F.lead(value).over(Window.partitionBy("_range").orderBy("_back", "_key"))
+    return (
+        _with_range(keyed, boundaries)
+        .withColumn("_back", back)
+        .withColumn("_range", F.pmod(F.col("_range") - F.col("_back"), F.size(boundaries)))
+        .withColumn(name, following)
+        .where(F.col("_back") == 0)
+        .drop("_key", "_range", "_back")
+    )
+
+
 def top_rows(rows: DataFrame, order_by: Sequence[Column | str], k: int, name: str) -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each task passes on only its own first ``k``."""
     position = F.row_number().over(Window.orderBy(*order_by))
@@ -99,23 +120,33 @@ def top_rows_per_group(
     return rows.withColumn(name, position).where(F.col(name) <= k)
 
 
-def _with_range(keyed: DataFrame) -> DataFrame:
-    """Add the number of the ``_range`` that holds each row's ``_key``, by binary search.
+def _sort_key(parts: Sequence[Column | str]) -> Column:
+    return F.struct(*[column(part).alias(f"part_{i}") for i, part in enumerate(parts)])
+
+
+def _max_boundaries(keyed: DataFrame) -> int:
+    return RANGES_PER_TASK * shuffle_partitions(keyed) - 1
 
-    The boundaries are the keys with the smallest hashes. That is a uniform draw, as in
-    ``repartitionByRange``, but it depends on the data alone, so every pass over the rows and every
-    retried task sees the same ranges. The draw affects balance only, never the result.
+
+def _drawn_keys(keyed: DataFrame) -> DataFrame:
+    """The keys with the smallest hashes, leaving room for one more boundary.
+
+    That is a uniform draw, as in ``repartitionByRange``, but it depends on the data alone, so
+    every pass over the rows and every retried task sees the same ranges. The draw affects balance
+    only, never the result.
     """
-    ranges = min(RANGES_PER_TASK * shuffle_partitions(keyed), MAX_RANGES)
-    boundaries = (
-        keyed.select("_key")
-        .orderBy(F.xxhash64("_key"), "_key")
-        .limit(ranges - 1)
-        .agg(F.sort_array(F.collect_list("_key")))
-        .scalar()
-    )
+    keys = keyed.select("_key")
+    return keys.orderBy(F.xxhash64("_key"), "_key").limit(_max_boundaries(keyed) - 1)
+
+
+def _as_boundaries(keys: DataFrame) -> Column:
+    return keys.agg(F.sort_array(F.collect_set("_key"))).scalar()
+
+
+def _with_range(keyed: DataFrame, boundaries: Column) -> DataFrame:
+    """Add as ``_range`` how many boundaries each row's ``_key`` has reached, by binary search."""
     ranged, passed = keyed, F.lit(0)
-    for bit in reversed(range((ranges - 1).bit_length())):
+    for bit in reversed(range(_max_boundaries(keyed).bit_length())):
         reached = F.get(boundaries, passed + (2**bit - 1)) <= F.col("_key")
         ranged = ranged.withColumn("_range", passed + F.when(reached, 2**bit).otherwise(0))
         passed = F.col("_range")

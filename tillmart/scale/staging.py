@@ -52,15 +52,18 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, folder: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into Parquet in the shared folder, and return them from there.
 
     Unlike a cache, the copy outlives any executor, cuts the lineage and tells the planner its
     true size, so Spark broadcasts it only when it really is small. It is read back in ``spark``,
-    by default the session that ``rows`` belong to.
+    by default the session that ``rows`` belong to. To outlive the current :func:`scratch_scope`,
+    it needs a scratch ``folder`` from outside that.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    folder = folder or scratch_folder(spark, "stage")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

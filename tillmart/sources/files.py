@@ -36,10 +36,25 @@ def total_size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, for readers other than Spark's own."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it is already there."""
+    file_system, hadoop_path = _open(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
-    file_system, hadoop_path = _open(spark, path)
-    file_system.create(hadoop_path, False).close()
+    create_file(spark, path, b"")
 
 
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
