@@ -89,15 +89,19 @@ class TemplateIndex:
         spans = [slice(*ends) for ends in zip(words.bounds, words.bounds[1:])]
         self._shingles = [set(_shingles(words.codes[span])) for span in spans]
         self._strides = [_stride(int(size) - SHINGLE_WORDS + 1) for size in words.counts()]
-        needed = list(map(search.bands, map(len, self._shingles), self._strides))
+        # The bands that a stride's hardest template needs cost nothing more for its others.
+        needed: dict[int, int] = {}
+        for shingles, stride in zip(self._shingles, self._strides):
+            needed[stride] = max(needed.get(stride, 0), search.bands(len(shingles), stride))
 
-        self._bands: list[dict[int, dict[int, list[int]]]] = [{} for _ in range(max([0, *needed]))]
+        bands = max(needed.values(), default=0)
+        self._bands: list[dict[int, dict[int, list[int]]]] = [{} for _ in range(bands)]
         shape = len(self._bands), search.band_rows, 1
         self._permutations = [row.reshape(shape) for row in arrays.permutations(math.prod(shape))]
         hashes = words.hashes()
         for template, span in enumerate(spans):
             shingles = _shingle_hashes(hashes[span])
-            for band in range(needed[template]):
+            for band in range(needed[self._strides[template]]):
                 (key,) = _band_keys(self._permuted(shingles, band).min(axis=1, keepdims=True))
                 by_key = self._bands[band].setdefault(self._strides[template], {})
                 by_key.setdefault(int(key), []).append(template)

@@ -59,8 +59,10 @@ def planted_examples(texts: Sequence[str], seed: int = 0) -> list[Example]:
 
 
 def _example(background: str, words: list[str], rng: random.Random) -> Example:
-    def filler(least: int = 0) -> str:
-        return " ".join(rng.choices(words, k=rng.randint(least, 3)))
+    def filler() -> str:
+        """A few words, some of them new, so that an unknown neighbour comes to mean nothing."""
+        sizes = rng.choices((1, 3), k=rng.randrange(4))
+        return " ".join("".join(rng.choices(words, k=size)) for size in sizes)
 
     # Lines in capitals or title case show that a capital alone names nobody.
     cases = rng.choices((str, str.upper, str.title), (8, 1, 1), k=len(background.splitlines()))
