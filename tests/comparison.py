@@ -1,7 +1,9 @@
 """Comparing a DataFrame with a DuckDB query or with expected rows, in any order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,6 +53,13 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
         )
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain(mode)
+    return plan.getvalue()
+
+
 def _sort_key(row: tuple) -> list:
     steady = [round(value, 6) if isinstance(value, float) else value for value in row]
     return [(value is not None, value) for value in steady]

@@ -34,14 +34,20 @@ def spark() -> SparkSession:
     )
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the tables in {size}.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,20 +70,29 @@ def stopped_before_commit(monkeypatch):
 
     @contextmanager
     def block(table: str) -> Iterator[None]:
-        create_marker = files.create_marker
+        write_marker = files.write_marker
 
-        def fail_for_table(spark, path):
-            if f"/{table}/_commits/" in path:
+        def fail_for_table(spark, path, text, replace=False):
+            if f"/{table}/_versions/" in path:
                 raise OSError("stopped for the test")
-            create_marker(spark, path)
+            write_marker(spark, path, text, replace)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr(files, "create_marker", fail_for_table)
+            patch.setattr(files, "write_marker", fail_for_table)
             yield
 
     return block
 
 
+@pytest.fixture
+def written(spark, monkeypatch) -> list[DataFrame]:
+    """Every DataFrame that is staged or stored from here on."""
+    frames, kind = [], type(spark.range(0))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: frames.append(rows) or writer(rows)))
+    return frames
+
+
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
     """Plan small data as Spark would plan large: no broadcast unasked, no tasks merged."""

@@ -3,6 +3,7 @@
 import csv
 from datetime import date
 from decimal import Decimal
+from itertools import count
 
 import pytest
 
@@ -12,8 +13,8 @@ from tests.lines import frame, line
 from tests.messy_tables import HEADER
 from tillmart.plans import refresh
 from tillmart.plans.loading_sql import UPLOAD_QUARANTINE_SQL
-from tillmart.schema import CSV_HEADERS, RAW_SCHEMA
-from tillmart.sources import uploads
+from tillmart.schema import CSV_HEADERS, RAW_SCHEMA, UPLOAD_SCHEMA
+from tillmart.sources import files, uploads
 from tillmart.sources.exports import export_csv, export_single_csv, read_export
 
 
@@ -24,12 +25,50 @@ def test_columns_bind_by_name_and_text_is_left_alone(spark, tmp_path):
     )
     (tmp_path / "upload.csv").write_bytes(text.encode("latin-1"))
     source = uploads.csv_ingest(spark, str(tmp_path))
-    assert source.dtypes == [(header, "string") for header in CSV_HEADERS.values()]
-    raw = uploads.conform_schema(source)
+    assert [dict(source.dtypes)[header] for header in CSV_HEADERS.values()] == ["string"] * 8
+    assert source.first().other_columns == ["Till=4"]
+    raw = uploads.conform_schema(source).where("reason IS NULL").drop("reason")
     assert raw.schema == RAW_SCHEMA
     assert_rows(raw, [line(None, "0010", '7" café, x\\', 3, "soon", "0.8334", " 007 ", "NA")])
 
 
+def test_reading_as_text_loses_no_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, "1,A,MUG,many,,2,c1,UK", "", "1,A"]))
+    (tmp_path / "b.csv").write_text("Wrong\n1")
+    read = uploads.csv_ingest(spark, str(tmp_path)).select("Quantity", "reason", "line_text")
+    assert_rows(read, [("many", None, None), (None, "bad_shape", "1,A"), (None, "bad_header", "1")])
+
+
+def test_conforming_picks_columns_by_name_and_judges_the_numbers(spark):
+    names = ["Till", *reversed(CSV_HEADERS.values())]
+    rows = [("4", "UK", "c1", price, "1/2/23 9:00", "1", "MUG", "A", "1") for price in ("2.5", "2,5")]
+    source = frame(spark, rows, ", ".join(f"`{name}` string" for name in names))
+    assert_rows(uploads.conform_schema(source), [(*line(), None), (*line(price=None), "bad_price")])
+
+
+@pytest.mark.parametrize("ending", ["", "\r\n"])
+def test_files_and_their_archive_agree_on_a_byte_order_mark_and_a_lone_return(spark, tmp_path, ending):
+    record = '1,A,"M\rUG",1,,2,c1,UK'
+    texts = {"marked.csv": [f"\xef\xbb\xbf{HEADER}", record], "plain.csv": [HEADER, record]}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes(("\r\n".join(lines) + ending).encode("latin-1"))
+    rows = [(name, no, text) for name, lines in texts.items() for no, text in enumerate(lines)]
+    archive = uploads.parse_lines(frame(spark, rows, UPLOAD_SCHEMA))
+    for parsed in (uploads.read_uploads(spark, str(tmp_path)), archive):
+        loaded = uploads.accepted_lines(parsed).select("file_name", "description")
+        assert_rows(loaded, [("plain.csv", "M\rUG")])
+        assert_rows(uploads.rejected_lines(parsed), [("marked.csv", record, "bad_header")])
+
+
+def test_records_may_span_lines_on_request(spark, tmp_path):
+    records = [HEADER, '1,A,"TWO\r\n\n""LINES""",1,,2,c1,"UK"', '2,A,7" MUG,1,,2,c1,UK', "3,A,,1,,2,,"]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(records).encode("latin-1"))
+    parsed = uploads.read_uploads(spark, str(tmp_path), multi_line=True)
+    loaded = uploads.accepted_lines(parsed).select("invoice", "description")
+    assert_rows(loaded, [("1", 'TWO\r\n\n"LINES"'), ("3", None)])
+    assert_rows(uploads.rejected_lines(parsed), [("a.csv", records[2], "bad_shape")])
+
+
 def test_each_bad_line_gets_the_first_reason_that_applies(spark, tmp_path):
     reasons = {
         " ": "bad_shape",
@@ -99,13 +138,33 @@ def test_an_empty_result_replaces_a_file_with_its_header(spark, tmp_path):
     assert (tmp_path / "top.csv").read_text() == "id\n"
 
 
-def test_a_smaller_export_empties_surplus_parts_and_spares_other_files(spark, tmp_path):
-    export_csv(spark.range(2), str(tmp_path), "mart")
-    (tmp_path / "mart" / "part-00001.csv").write_text("id\n2\n")
+def test_a_smaller_export_leaves_no_surplus_parts_and_deletes_nothing(spark, tmp_path):
+    export_csv(spark.range(8, numPartitions=4), str(tmp_path), "mart", keep_order=True)
     (tmp_path / "mart" / "notes.txt").write_text("keep")
     assert_rows(export_csv(spark.range(7, 8), str(tmp_path), "mart"), [(7,)])
-    contents = {path.name: path.read_text() for path in (tmp_path / "mart").glob("[!.]*")}
-    assert contents == {"part-00000.csv": "id\n7\n", "part-00001.csv": "id\n", "notes.txt": "keep"}
+    assert [path.read_text() for path in (tmp_path / "mart").glob("[!._]*")] == ["id\n7\n"]
+    (earlier,) = tmp_path.glob("_superseded-mart-*")
+    assert (earlier / "notes.txt").read_text() == "keep" and len([*earlier.glob("part-*")]) == 4
+
+
+@pytest.mark.parametrize("renames_before_stop", [0, 1])
+def test_a_stop_during_the_swap_leaves_the_earlier_export_whole(
+    spark, tmp_path, monkeypatch, renames_before_stop
+):
+    old, new = (spark.range(start, start + 100, numPartitions=4) for start in (0, 100))
+    export_csv(old, str(tmp_path), "mart", keep_order=True)
+    rename, calls = files.rename, count()
+
+    def stop_once(*arguments):
+        if next(calls) == renames_before_stop:
+            raise OSError("stopped for the test")
+        rename(*arguments)
+
+    monkeypatch.setattr(files, "rename", stop_once)
+    with pytest.raises(OSError, match="stopped"):
+        export_csv(new, str(tmp_path), "mart", keep_order=True)
+    assert_rows(read_export(spark, f"{tmp_path}/mart", old.schema), old.collect())
+    assert_rows(export_csv(new, str(tmp_path), "mart", keep_order=True), new.collect())
 
 
 def test_sorted_rows_keep_their_order_across_parts(spark, tmp_path, as_on_a_cluster):

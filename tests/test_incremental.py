@@ -1,5 +1,7 @@
 from datetime import date, datetime
 
+import pytest
+
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.lines import frame, line, raw_frame
 from tillmart.incremental.customers import CustomerMart
@@ -12,7 +14,7 @@ NOW = datetime(2024, 1, 1)
 
 
 def last_written(table, column):
-    return table.written_by(table.history()[-1:]).select(column).distinct()
+    return table.written_by(table.commits()[-1:]).select(column).distinct()
 
 
 def test_a_batch_rewrites_only_its_months_and_counts_an_order_once(
@@ -34,7 +36,24 @@ def test_a_batch_rewrites_only_its_months_and_counts_an_order_once(
     assert_rows(figures, [("2023-01", 3, 1), ("2023-02", 1, 1), (None, 1, 1)])
 
 
-def test_only_the_customers_of_changed_invoices_are_rewritten(spark, tmp_path):
+def test_folding_many_batches_leaves_the_files_of_other_months_alone(spark, clean_of, tmp_path):
+    def february_files():
+        return [path for path in mart.ledger.read().inputFiles() if "2023-02-01" in path]
+
+    mart = MonthlyMart(spark, str(tmp_path))
+    mart.ledger.fold_after = mart.months.fold_after = 2
+    mart.seed(clean_of([line("1", price="1"), line("2", time="2/1/23 9:00", price="1")]))
+    before = february_files()
+    for number in range(4):
+        mart.apply(frame(spark, [(number, NOW, *line(price="1"))], FEED_SCHEMA), f"batch-{number}")
+    assert [commit.level for commit in mart.ledger.commits()] == [0, 2]
+    assert february_files() == before != []
+    assert_rows(last_written(mart.months, "invoice_month_label"), [("2023-01",)])
+    figures = mart.read().select("invoice_month_label", "sales_revenue")
+    assert_rows(figures, [("2023-01", 5), ("2023-02", 1)])
+
+
+def test_only_the_customers_of_changed_invoices_are_rewritten(spark, tmp_path, written):
     raw = RawTable(spark, f"{tmp_path}/raw")
     mart = CustomerMart(spark, f"{tmp_path}/totals", raw)
     owners = [("1", "giver"), ("2", "giver"), ("3", "leaver"), ("4", "bystander")]
@@ -44,11 +63,15 @@ def test_only_the_customers_of_changed_invoices_are_rewritten(spark, tmp_path):
     moved = (*line("2", time="1/2/23 9:00", price="5", customer="taker"), 1, NOW, False)
     raw.merge(frame(spark, [moved, ("3", *[None] * 7, 1, NOW, True)], REVISION_SCHEMA))
     raw.append(raw_frame(spark, [line("5", time="1/1/23 9:00", price="2", customer="taker")]))
+    written.clear()
     mart.refresh()
     mart.refresh()
 
-    assert len(mart.totals.history()) == 2
-    assert_rows(last_written(mart.totals, "customer_id"), [("giver",), ("leaver",), ("taker",)])
+    first_load = raw.stored.commits()[0].name
+    assert written and not any(first_load in path for rows in written for path in rows.inputFiles())
+    assert mart.totals.version() == 3
+    rewritten = mart.totals.written_by(mart.totals.commits()[1:]).select("customer_id").distinct()
+    assert_rows(rewritten, [("giver",), ("leaver",), ("taker",)])
     metrics = mart.read().select("customer_id", "recency_days", "frequency", "monetary")
     assert_rows(metrics, [("giver", 4, 1, 1), ("taker", 3, 2, 7), ("bystander", 1, 1, 1)])
 
@@ -57,6 +80,21 @@ def test_only_the_customers_of_changed_invoices_are_rewritten(spark, tmp_path):
     assert_rows(mart.totals.read().select("customer_id"), [("reloaded",)])
 
 
+@pytest.mark.parametrize("table", ["_ledger_by_customer_id", "_ledger_by_invoice", "totals"])
+def test_a_stop_between_the_writes_of_a_revision_posts_it_once(
+    spark, tmp_path, stopped_before_commit, table
+):
+    raw = RawTable(spark, f"{tmp_path}/raw")
+    mart = CustomerMart(spark, f"{tmp_path}/totals", raw)
+    raw.replace(raw_frame(spark, [line(customer="giver")]))
+    mart.refresh()
+    raw.merge(frame(spark, [(*line(price="5", customer="taker"), 1, NOW, False)], REVISION_SCHEMA))
+    with stopped_before_commit(table):
+        mart.refresh()
+    mart.refresh()
+    assert_rows(mart.totals.read().drop("last_purchase_date"), [("taker", 1, 5)])
+
+
 def test_a_stopped_customer_refresh_can_be_rerun(spark, messy, tmp_path, stopped_before_commit):
     with stopped_before_commit("customer_totals"):
         updates.incremental_rfm_refresh(spark, messy, str(tmp_path))

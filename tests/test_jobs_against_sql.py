@@ -23,6 +23,15 @@ def sql_of(name: str) -> str | None:
 
 WITH_SQL = [name for name in JOBS if sql_of(name)]
 CORE = ["clean_transactions", "validation_report", "revenue_by_country", *ALL_MARTS]
+WITH_LOOKUPS = [
+    "upload_quarantine",
+    "merge_invoice_revisions",
+    "return_sale_matching",
+    "revenue_cube",
+]
+BASKET_JOBS = [
+    name for name in WITH_SQL if JOBS[name].__module__.endswith("baskets") and name not in ALL_MARTS
+]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -31,9 +40,7 @@ def test_on_messy_tables(spark, messy, name):
     assert rows > 0, "the tables give this job nothing to get wrong"
 
 
-@pytest.mark.parametrize(
-    "name", ["upload_quarantine", "merge_invoice_revisions", "return_sale_matching", "revenue_cube"]
-)
+@pytest.mark.parametrize("name", [*WITH_LOOKUPS, *BASKET_JOBS, *ALL_MARTS])
 def test_when_no_lookup_table_fits_in_a_broadcast(spark, messy, as_on_a_cluster, name):
     assert_matches_sql(JOBS[name](spark, messy), sql_of(name), messy)
 

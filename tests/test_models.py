@@ -248,8 +248,43 @@ def test_planted_slips_head_the_queue_and_habitual_bulk_does_not(clean_of):
         line("too cheap", "MUG", quantity=2, price="0.04", time=None, customer="other"),
     ]
     rows = sorted(unusual_invoice_detection(clean_of([*usual, *slips, line("C1")])).collect())
-    assert [row.review_rank for row in rows] == list(range(1, 104))
+    assert [row.review_rank for row in rows] == list(range(1, 105))
     assert [row.review_rank for row in rows if row.is_unusual] == [1, 2, 3]
     reasons = [(row.invoice, row.reason) for row in rows[:3]]
     assert reasons == [("too many", "quantity"), ("too dear", "price"), ("too cheap", "price")]
     assert rows[1].revenue_at_stake == pytest.approx(792)
+
+
+def test_a_huge_return_a_codeless_slip_and_a_break_with_own_habit_are_flagged(clean_of):
+    usual = [
+        line(str(n), code, quantity=4 ** (n % 5), price="4", customer=str(n % 5))
+        for n in range(200)
+        for code in ("MUG", "CUP", None)
+    ]
+    slips = [
+        line("C1", "MUG", quantity=-40_000_000, price="4", customer=None),
+        line("codeless", None, quantity=4, price="400", customer="4"),
+        # One mug is nothing special, but this customer always takes 256 of everything.
+        *[line("habit", code, quantity=n, price="4", customer="4") for code, n in (("MUG", 1), ("CUP", 256))],
+    ]
+    flagged = unusual_invoice_detection(clean_of([*usual, *slips])).where("is_unusual")
+    expected = [("C1", "quantity", "MUG"), ("codeless", "price", None), ("habit", "quantity", "4")]
+    assert_rows(flagged.select("invoice", "reason", "subject"), expected)
+
+
+@pytest.mark.parametrize("model", [product_demand_forecast, churn_prediction])
+def test_the_sales_of_four_years_ago_still_teach_the_model(clean_of, model):
+    def history(oldest_year_seed):
+        """The oldest year has customers and products of its own, so only learning can carry it."""
+        for year, seed, group in ((20, oldest_year_seed, "old"), (21, 1, ""), (22, 2, ""), (23, 3, "")):
+            rng = random.Random(seed)
+            for n in range(300):
+                code, customer = (f"{group}{rng.randrange(size)}" for size in (20, 80))
+                time = f"{n % 12 + 1}/{rng.randint(1, 28)}/{year} 9:00"
+                yield line(f"{year}-{n}", code, "MUG", rng.randint(1, 50), time, customer=customer)
+
+    def predictions(seed):
+        rows = model(clean_of(list(history(seed)))).collect()
+        return [row[-1] for row in sorted(rows) if not row[0].startswith("old")]
+
+    assert predictions(10) != pytest.approx(predictions(11), rel=1e-3)

@@ -4,14 +4,14 @@ import pytest
 
 from tests import messy_tables
 from tests.comparison import assert_rows
-from tests.lines import line, write_parquet
+from tests.lines import frame, line, raw_frame, write_parquet
 from tillmart import cli
 from tillmart.operators.cleaning import clean_transactions
 from tillmart.operators.marts import MAIN_MARTS, RANKED_MARTS, build_marts
 from tillmart.plans import publishing, refresh
 from tillmart.plans.cleaning import clean_lines
 from tillmart.scale.staging import materialize
-from tillmart.schema import RAW_SCHEMA
+from tillmart.schema import RAW_SCHEMA, REVISION_SCHEMA
 from tillmart.sources import views
 from tillmart.sources.exports import read_export
 from tillmart.sources.raw_table import RawTable
@@ -30,8 +30,35 @@ def test_views_hold_the_marts(spark, messy, marts):
         "clean_transactions": ("clean", "clean_transactions", clean.count(), clean.columns),
         **{name: ("mart", name, mart.count(), mart.columns) for name, mart in marts.items()},
     }
+    assert_rows(spark.table("clean.transactions"), clean.collect())
     for name, mart in marts.items():
-        assert_rows(spark.sql(f"SELECT * FROM mart_{name}"), mart.collect())
+        assert spark.table(f"mart.{name}").dtypes == mart.dtypes
+        assert_rows(spark.sql(f"SELECT * FROM mart.{name}"), mart.collect())
+
+
+def test_catalog_views_follow_every_write_in_every_session(spark, tmp_path):
+    def assert_customers(*expected):
+        for session in sessions:
+            assert_rows(session.sql("SELECT customer_id FROM mart.rfm_customers"), zip(expected))
+
+    sessions, path = (spark, spark.newSession()), f"{tmp_path}/it's raw"
+    RawTable(spark, path).publish()
+    assert all(spark.table(f"mart.{name}").isEmpty() for name in RANKED_MARTS)
+    raw = RawTable(spark, path)
+    raw.replace(raw_frame(spark, [line("1", customer="a"), line("2", customer="b")]))
+    assert_customers("a", "b")
+    raw.append(raw_frame(spark, [line("3", customer="c")]))
+    assert_customers("a", "b", "c")
+    revisions = [(*line("1", customer="d"), 1, None, False), ("2", *[None] * 7, 1, None, True)]
+    raw.merge(frame(spark, revisions, REVISION_SCHEMA))
+    RawTable(spark, f"{tmp_path}/other").replace(raw_frame(spark, [line(customer="elsewhere")]))
+    assert_customers("c", "d")
+
+
+def test_strict_views_fail_at_an_unreadable_date(spark):
+    views.publish_views(raw_frame(spark, [line(time="soon")]), strict=True, marts=False)
+    with pytest.raises(Exception, match="Unreadable invoice date: 'soon'"):
+        spark.table("clean_transactions").collect()
 
 
 def test_views_run_no_job_and_follow_the_raw_table(spark, tmp_path):

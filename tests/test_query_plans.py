@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from tests.comparison import plan_of
+from tillmart.cli import jobs
 from tillmart.operators import cleaning, products
-from tillmart.operators.marts import ALL_MARTS, build_marts
+from tillmart.operators.marts import ALL_MARTS
 from tillmart.plans.cleaning import clean_lines
 from tillmart.scale.ordering import top_rows_per_group
-from tillmart.scale.staging import keep_lazy
+from tillmart.sources.tables import invoice_lines
+from tillmart.sources.views import publish_views
 
 
 @pytest.fixture(scope="module")
@@ -16,24 +19,34 @@ def clean(spark, small_tables):
     return clean_lines(spark, small_tables)
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows, mode="simple") -> str:
-        rows.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.mark.parametrize("name", ALL_MARTS)
-def test_no_python_cross_join_or_single_task_sort(clean, plan_of, name):
-    plan = plan_of(build_marts(clean, [name], keep_lazy)[name])
+def assert_scales(plan: str) -> None:
     assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
     sorted_by_one_task = re.findall(r"Sort \[(\w+).*\n.*Exchange SinglePartition", plan)
     assert set(sorted_by_one_task) <= {"_range"}, "only the bounded table of ranges may be"
 
 
-def test_sales_filters_and_column_pruning_reach_the_scan(clean, plan_of):
+@pytest.mark.parametrize("name", ALL_MARTS)
+def test_no_python_cross_join_or_single_task_sort(spark, small_tables, written, name):
+    for rows in [jobs()[name](spark, small_tables), *written]:
+        assert_scales(plan_of(rows))
+
+
+def test_the_views_have_none_either(spark, small_tables):
+    publish_views(invoice_lines(spark, small_tables))
+    for name in ALL_MARTS:
+        assert_scales(plan_of(spark.table(f"mart_{name}")))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("product_sales", 1), ("product_return_share", 1), ("product_pairs", 1), ("validation_report", 2)],
+)
+def test_the_lines_are_scanned_no_more_than_needed(spark, small_tables, written, name, scans):
+    plans = [plan_of(rows) for rows in [jobs()[name](spark, small_tables), *written]]
+    assert len(re.findall(r"FileScan parquet \[invoice#\S*,price#", "".join(plans))) == scans
+
+
+def test_sales_filters_and_column_pruning_reach_the_scan(clean):
     plan = plan_of(products.product_revenue(clean), "formatted")
     pushed = re.search("PushedFilters: .*", plan).group()
     assert "GreaterThan(quantity,0)" in pushed and "GreaterThan(price,0" in pushed
@@ -41,11 +54,11 @@ def test_sales_filters_and_column_pruning_reach_the_scan(clean, plan_of):
     assert read == ["invoice", "stock_code", "quantity", "price", "customer_id"]
 
 
-def test_filtering_on_the_date_does_not_parse_it_twice(clean, plan_of):
+def test_filtering_on_the_date_does_not_parse_it_twice(clean):
     dated, undated = cleaning.dated_sales(clean), cleaning.valid_sales(clean)
     assert plan_of(dated).count("regexp_replace") == plan_of(undated).count("regexp_replace")
 
 
-def test_a_group_is_cut_to_its_top_rows_before_the_shuffle(clean, plan_of):
+def test_a_group_is_cut_to_its_top_rows_before_the_shuffle(clean):
     plan = plan_of(top_rows_per_group(clean, ["country"], ["price"], 5, "rank"))
     assert re.search(r"Exchange hashpartitioning\(country.*\n.*WindowGroupLimit.*Partial", plan)

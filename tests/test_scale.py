@@ -17,8 +17,8 @@ from tillmart.scale import staging
 from tillmart.scale.asof import asof_join
 from tillmart.scale.concurrency import for_each
 from tillmart.scale.graphs import connected_components, pagerank
-from tillmart.scale.joins import lookup
-from tillmart.scale.ordering import with_position, with_running_sums
+from tillmart.scale.joins import KEY_ROWS, key_rows, lookup
+from tillmart.scale.ordering import with_following, with_position, with_running_sums
 from tillmart.scale.pairs import Baskets
 
 
@@ -70,9 +70,24 @@ def test_salting_does_not_change_a_join(spark, as_on_a_cluster, how):
     entries = [("a", 1, "x"), ("b", 1, "y"), (None, 1, "z"), ("d", 1, "w")]
     table = frame(spark, entries, "name string, number int, value string")
     plain = rows.join(table, ["name", "number"], how)
-    salted = lookup(rows, table, ["name", "number"], how)
-    assert salted.columns == plain.columns
-    assert_rows(salted, plain.collect())
+    counted = table.withColumn(KEY_ROWS, F.when(F.col("name") == "a", 40).otherwise(1))
+    for either in (table, counted):
+        salted = lookup(rows, either, ["name", "number"], how)
+        assert salted.columns == plain.columns
+        assert_rows(salted, plain.collect())
+
+
+def test_a_counted_lookup_parts_one_partition_without_reading_it_first(spark, as_on_a_cluster):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(20_000, numPartitions=1).withColumn("key", key)
+    table = rows.groupBy("key").agg(key_rows())
+    assert largest_task_share(lookup(rows, table, ["key"], spread_by=["id"])) < 0.33
+    lookup(rows.where(F.raise_error("read too early").isNull()), table, ["key"])
+
+
+def test_every_row_meets_the_next_and_the_last_the_first(spark, as_on_a_cluster):
+    followed = with_following(spark.range(500, numPartitions=3), [-F.col("id")], "id", "next")
+    assert_rows(followed, [(number, (number - 1) % 500) for number in range(500)])
 
 
 @pytest.fixture(scope="module")

@@ -3,9 +3,10 @@ from itertools import permutations
 
 import pytest
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.lines import frame, line, raw_frame
 from tillmart.schema import REVISION_SCHEMA
+from tillmart.sources import files
 from tillmart.sources.raw_table import RawTable, raw_full_refresh
 from tillmart.sources.stored_table import StoredTable
 
@@ -14,7 +15,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, f"{tmp_path}/table", SCHEMA, key=["key"], compact_after=3)
+    return StoredTable(spark, f"{tmp_path}/table", SCHEMA, key=["key"], fold_after=4)
 
 
 @pytest.fixture
@@ -35,14 +36,36 @@ def test_an_upsert_replaces_all_rows_of_its_keys_null_included(table, rows):
     assert table.read(version=1).count() == 5
 
 
-def test_a_label_is_applied_once_even_after_compaction(table, rows):
+def test_a_label_is_applied_once_even_after_folding(table, rows):
     for value in (1, 2, 3, 4, 1):
         table.upsert(rows(("a", value), (str(value), 0)), f"batch-{value}")
-    assert [commit.kind for commit in table.history()] == ["upsert"] * 4 + ["compact"]
+    assert [(commit.version, commit.level) for commit in table.commits()] == [(5, 1)]
     assert_rows(table.read(), [("a", 4), *[(key, 0) for key in "1234"]])
     assert len(table.unused_folders()) == 4
 
 
+def test_folded_upserts_still_replace_and_remove_older_rows(table, rows):
+    table.replace(rows(("a", 0), ("b", 0), ("c", 0)))
+    table.upsert(rows(), stale_keys=rows(("b", 0)))
+    for value in (1, 2, 3):
+        table.upsert(rows(("a", value)), stale_keys=rows(("a", 0)))
+    assert [commit.version for commit in table.commits()] == [1, 6]
+    assert_rows(table.read(), [("a", 3), ("c", 0)])
+
+
+def test_the_latest_of_many_versions_is_found_in_a_few_probes(table, monkeypatch):
+    probes = []
+    monkeypatch.setattr(files, "is_file", lambda _, path: probes.append(path) or path[-6:] <= "500000")
+    assert table.version() == 500_000 and len(probes) < 40
+
+
+def test_a_clustered_table_reads_only_the_buckets_asked_for(spark, tmp_path, rows, written):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, cluster_by=["key"])
+    table.replace(rows(*[(str(n), n) for n in range(100)], (None, 0)))
+    assert_rows(table.rows_sharing(rows(("7", 0), ("x", 0), (None, 0))), [("7", 7)])
+    assert "In(_bucket" in plan_of(written[-1])
+
+
 def test_a_stopped_write_leaves_the_earlier_rows(table, rows, stopped_before_commit):
     table.replace(rows(("a", 1)))
     with stopped_before_commit("table"):
@@ -54,9 +77,8 @@ def test_a_stopped_write_leaves_the_earlier_rows(table, rows, stopped_before_com
 
 def test_a_write_fails_if_another_writer_got_in_first(table, rows, monkeypatch):
     table.replace(rows(("a", 1)))
-    seen = iter([[], table.history()])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="Another writer"):
-        patch.setattr(table, "history", lambda: next(seen))
+        patch.setattr(table, "commits", lambda: [])
         table.replace(rows(("b", 2)))
     assert_rows(table.read(), [("a", 1)])
 
@@ -87,6 +109,6 @@ def test_revisions_merge_in_any_order_and_more_than_once(spark, tmp_path, order)
     raw.replace(raw_frame(spark, [line("1"), line("1", "B"), line("2"), *untouched]))
     for number in order:
         raw.merge(frame(spark, BATCHES[number], REVISION_SCHEMA))
-    raw.stored.compact()
+    raw.compact()
     raw.merge(frame(spark, BATCHES[0], REVISION_SCHEMA))
     assert_rows(raw.lines(), [*[line("1", quantity=12)] * 2, line("9"), *untouched])

@@ -5,11 +5,12 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import messy_tables
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, plan_of
 from tests.lines import line, write_parquet
-from tillmart.operators.baskets import product_pairs
+from tillmart.operators.baskets import basket_pair_counts, product_pairs
 from tillmart.plans import live, live_sql
 from tillmart.schema import FEED_SCHEMA, RAW_SCHEMA
 from tillmart.sources import uploads
@@ -19,6 +20,7 @@ from tillmart.streaming.intake import CsvIngest, watch_uploads
 from tillmart.streaming.job import read_feed
 from tillmart.streaming.returns import ReturnMatching
 from tillmart.streaming.revenue import HourlyRevenue
+from tillmart.streaming.state import drop_repeats, running_totals
 
 # Each job and the table that its batches write last, where a stop leaves a batch half stored.
 LAST_TABLES = {
@@ -100,21 +102,34 @@ def test_a_stored_return_is_matched_when_its_sale_arrives_within_720_hours(spark
     assert_rows(deliver(spark, tmp_path, job, sale).select(*links), [(0, 2), (1, None)])
 
 
-def test_deferring_large_baskets_does_not_change_the_ranking(spark, clean_of, tmp_path):
-    job, feed = ProductPairs(spark, f"{tmp_path}/state", huge_basket=3), messy_tables.invoice_feed()
+def test_compacting_the_pair_counts_does_not_change_the_ranking(spark, clean_of, tmp_path):
+    job, feed = ProductPairs(spark, f"{tmp_path}/state"), messy_tables.invoice_feed()
+    job.counts.fold_after = 2
     for wave in range(2):
         deliver(spark, tmp_path, job, *feed[wave::2])
     job.counts.compact()
-    assert job.members.read().where("is_deferred").count() > 100
     for k in (5, 1000):
         assert_rows(job.result(k), product_pairs(clean_of([row[2:] for row in feed]), k).collect())
 
 
-def test_an_invoice_with_billions_of_pairs_is_ranked_without_forming_them(spark, tmp_path):
+@pytest.mark.parametrize("batches", [1, 3])
+def test_every_pair_of_a_huge_invoice_is_stored_once(spark, clean_of, tmp_path, batches):
     job = ProductPairs(spark, f"{tmp_path}/state")
-    lines = [line(f"{size}", str(code)) for size in (100_000, 15) for code in range(size)]
-    ranking = deliver(spark, tmp_path, job, *[(n, SENT, *row) for n, row in enumerate(lines)])
-    assert_rows(ranking.groupBy("times_bought_together").count(), [(2, 15 * 14 // 2)])
+    lines = [line(f"{size}", str(code)) for size in (2001, 15) for code in range(size)]
+    for batch in range(batches):
+        deliver(spark, tmp_path, job, *[(n, SENT, *row) for n, row in enumerate(lines)][batch::batches])
+
+    def summary(counts):
+        return counts.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+
+    assert summary(job.pair_counts()) == summary(basket_pair_counts(clean_of(lines)))
+    assert job.counts.written_by().groupBy().sum("together").first()[0] == 2001 * 1000 + 15 * 7
+
+
+def test_no_stream_sends_its_rows_through_python(spark, messy):
+    feed = read_feed(spark, f"{messy}/invoice_feed.parquet")
+    for stream in (drop_repeats(feed), running_totals(feed, ["country"], {"price": F.sum}, "orders")):
+        assert "Arrow" not in plan_of(stream) and "Python" not in plan_of(stream)
 
 
 def test_each_upload_is_loaded_once(spark, tmp_path, stopped_before_commit):

@@ -96,7 +96,7 @@ def test_flags(clean):
 
 def test_checks(raw, clean):
     report = (14, 14, 8, 2, 3, 3, 1, DECEMBER, date(2011, 3, 1), 4, 5, 2, 3)
-    assert_rows(validation.validation_report(raw, clean), [report])
+    assert_rows(validation.validation_report(clean), [report])
     countries = [tuple(row) for row in validation.revenue_by_country(clean).collect()]
     assert countries == [("FR", 35, 1), ("UK", 30, 3), ("ES", 7, 1)]
 

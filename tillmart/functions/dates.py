@@ -11,6 +11,10 @@ YEAR_FORMS = (
     (r"(?!0000)\d{4}", ""),
     (r"[7-9]\d", "19"),
 )
+ISO_REWRITES = [
+    (rf"\A *(\d\d?)/(\d\d?)/({year}) (\d\d?:\d\d?) *\z", f"{century}$3-$1-$2 $4")
+    for year, century in YEAR_FORMS
+]
 
 
 def invoice_time(text: Column | str) -> Column:
@@ -20,11 +24,7 @@ def invoice_time(text: Column | str) -> Column:
     ISO order with its century and then cast, which is also faster than a formatter.
     """
     text = column(text)
-    rewrites = []
-    for year, century in YEAR_FORMS:
-        pattern = rf"\A *(\d\d?)/(\d\d?)/({year}) (\d\d?:\d\d?) *\z"
-        iso_text = F.regexp_replace(text, pattern, f"{century}$3-$1-$2 $4")
-        rewrites.append(F.nullif(iso_text, text))
+    rewrites = [F.nullif(F.regexp_replace(text, *rewrite), text) for rewrite in ISO_REWRITES]
     return F.coalesce(*rewrites).try_cast("timestamp_ntz")
 
 

@@ -1,20 +1,31 @@
 """Customer metrics that follow the raw table, recomputed only where its invoices change."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillmart.functions.numbers import money
 from tillmart.operators import rfm
 from tillmart.operators.cleaning import clean_transactions, valid_sales
-from tillmart.scale.joins import sharing_a_key
+from tillmart.scale.concurrency import for_each
 from tillmart.scale.staging import materialize, scratch_scope
-from tillmart.sources.raw_table import RawTable
-from tillmart.sources.stored_table import COMPACT, REPLACE, StoredTable
+from tillmart.sources.raw_table import IS_LINE, RawTable
+from tillmart.sources.stored_table import REPLACE, UPSERT, Commit, StoredTable
 
 LABEL_PREFIX = "raw-version-"
+ORDER_DAY = ("customer_id", "invoice", "invoice_date")
+LEDGER_SCHEMA = (
+    "customer_id string, invoice string, invoice_date date, line_revenue decimal(33,4), lines bigint"
+)
 
 
 class CustomerMart:
     """Each customer's last purchase, orders and spend, stored in folder ``path``.
 
+    After the first refresh, only the lines that a change to the raw table wrote are read. All else
+    comes from a ledger with a subtotal per order and day, to which a restated invoice adds the
+    reversal of its old subtotals and its new ones. The ledger is stored twice, clustered by invoice
+    and by customer, so that both can be looked up without a scan.
+
     Every write is labelled with the version of the raw table that it reflects, so a refresh that
     stops is simply run again.
     """
@@ -22,33 +33,61 @@ class CustomerMart:
     def __init__(self, spark: SparkSession, path: str, raw: RawTable) -> None:
         self.raw = raw
         self.totals = StoredTable(spark, path, rfm.TOTALS_SCHEMA, key=["customer_id"])
+        self.by_invoice, self.by_customer = (
+            StoredTable(spark, f"{path}/_ledger_by_{key}", LEDGER_SCHEMA, cluster_by=[key])
+            for key in ("invoice", "customer_id")
+        )
 
     def refresh(self) -> None:
         """Catch up with the raw table. Only a full reload of it recomputes everyone."""
-        commits = self.raw.stored.history()
-        seen, latest = self._version_seen(), len(commits)
-        changes = [commit for commit in commits[seen:] if commit.kind != COMPACT]
-        if not changes:
-            return
-        label, sales = f"{LABEL_PREFIX}{latest}", self._sales(latest)
-        if not seen or any(commit.kind == REPLACE for commit in changes):
-            self.totals.replace(rfm.purchase_totals(sales), label)
-            return
-        with scratch_scope():
-            new_lines = self.raw.stored.written_by(changes)
-            old_owners = sharing_a_key(self._sales(seen), new_lines, ["invoice"], ["customer_id"])
-            new_owners = valid_sales(clean_transactions(new_lines)).select("customer_id")
-            affected = materialize(old_owners.union(new_owners).distinct())
-            their_sales = sharing_a_key(sales, affected, ["customer_id"], rfm.PURCHASE_COLUMNS)
-            self.totals.upsert(rfm.purchase_totals(their_sales), label, stale_keys=affected)
+        stored, changes = self.raw.stored, []
+        for version in range(stored.version(), self._version_seen(), -1):
+            if not (commit := stored.commits(version)[-1]).level:
+                changes.insert(0, commit)
+                if commit.kind == REPLACE:
+                    break
+        for commit in changes:
+            with scratch_scope():
+                self._apply(commit)
 
     def read(self) -> DataFrame:
         """Scores and segments from the stored metrics; one change can move anyone's quintile."""
         return rfm.segment_customers(rfm.with_recency(materialize(self.totals.read())))
 
+    def _apply(self, change: Commit) -> None:
+        label, lines = f"{LABEL_PREFIX}{change.version}", self.raw.stored.written_by([change])
+        ledgers = self.by_customer, self.by_invoice
+        sales = valid_sales(clean_transactions(lines.where(IS_LINE)))
+        entries = sales.select(*ORDER_DAY, "line_revenue", F.lit(1).alias("lines"))
+        if change.kind == REPLACE:
+            orders = materialize(_balances(entries))
+            for_each(orders.sparkSession, ledgers, lambda ledger: ledger.replace(orders, label))
+            self.totals.replace(rfm.purchase_totals(orders), label)
+            return
+        if not self.by_invoice.has(label):
+            if change.kind == UPSERT:
+                old = self.by_invoice.rows_sharing(lines)
+                entries = entries.union(old.select(*ORDER_DAY, -old.line_revenue, -old.lines))
+            postings = materialize(_balances(entries))
+            # The ledger by invoice goes last: after a stop, it must still show the old subtotals.
+            for ledger in ledgers:
+                ledger.append(postings, label)
+        affected = self.by_customer.written_by([self.by_customer.commit_of(label)])
+        orders = _balances(self.by_customer.rows_sharing(affected))
+        stale = affected.select("customer_id").distinct()
+        self.totals.upsert(rfm.purchase_totals(orders), label, stale_keys=stale)
+
     def _version_seen(self) -> int:
-        labels = [commit.label for commit in self.totals.history() if commit.kind != COMPACT]
-        return int(labels[-1].removeprefix(LABEL_PREFIX)) if labels else 0
+        for version in range(self.totals.version(), 0, -1):
+            if (label := self.totals.commits(version)[-1].label).startswith(LABEL_PREFIX):
+                return int(label.removeprefix(LABEL_PREFIX))
+        return 0
+
 
-    def _sales(self, version: int) -> DataFrame:
-        return valid_sales(clean_transactions(self.raw.lines(version=version)))
+def _balances(entries: DataFrame) -> DataFrame:
+    """What ledger entries add up to for each order and day, unless they cancel out."""
+    return (
+        entries.groupBy(*ORDER_DAY)
+        .agg(money(F.sum("line_revenue")).alias("line_revenue"), F.sum("lines").alias("lines"))
+        .where((F.col("lines") != 0) | (F.col("line_revenue") != 0))
+    )

@@ -1,14 +1,16 @@
 """Invoices that look like slips of the hand, ranked for review before they distort the marts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import money
-from tillmart.operators.cleaning import valid_sales
-from tillmart.scale.joins import lookup
+from tillmart.functions.lines import is_return, is_valid_sale, units
+from tillmart.functions.numbers import money_or_zero
+from tillmart.scale.joins import key_rows, lookup
 from tillmart.scale.ordering import with_position
 from tillmart.scale.staging import materialize
 
+LINE_SIGNALS = ("quantity", "price")
+ORDER_SIGNALS = ("order_value", "basket_size")
 # The least spread assumed for each signal, in natural logs. Without it, a product that always
 # sells at one price would make every discount look extreme.
 MIN_SPREAD = {"quantity": 0.7, "price": 0.25, "order_value": 0.7, "basket_size": 0.7}
@@ -16,31 +18,52 @@ MIN_SPREAD = {"quantity": 0.7, "price": 0.25, "order_value": 0.7, "basket_size":
 DOUBTFUL_OBSERVATIONS = 3
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
+QUARTILES = [0.25, 0.5, 0.75]
 QUARTILE_ACCURACY = 200
 
 
 def unusual_invoice_detection(clean: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Every sales invoice with its anomaly score, the reason for it and its place in the queue.
+    """Every sales or return invoice with its anomaly score, the reason and its place in the queue.
 
-    Each line's quantity and price are compared with its product's, and each order's value and size
-    with its customer's. An invoice scores as its largest deviation, in robust standard deviations,
-    and ``is_unusual`` from ``threshold`` on. ``subject`` is the product or customer concerned, and
+    Each line's quantity and price are compared with its product's, and with what its customer
+    makes of a product's; each order's value and size are compared with its customer's. Lines
+    without a code share a norm, and so do those without a customer. Returns count by their size.
+
+    An invoice scores as its largest deviation, in robust standard deviations, and ``is_unusual``
+    from ``threshold`` on. ``subject`` is the product or customer concerned, and
     ``revenue_at_stake`` what the typical value in place of the observed one would change. Unusual
     invoices head the queue in order of that amount; the others follow by score.
     """
-    sales = valid_sales(clean)
-    lines = sales.withColumnRenamed("stock_code", "subject")
+    lines = materialize(
+        clean.where(is_valid_sale() | is_return()).select(
+            "invoice",
+            # Arrays, so that a missing code or customer still meets its norm in a join.
+            F.array("stock_code").alias("product"),
+            F.array("customer_id").alias("customer"),
+            units().alias("quantity"),
+            "price",
+            F.abs("line_revenue").alias("value"),
+            F.when(is_valid_sale(), F.col("line_revenue")).alias("sales_revenue"),
+        )
+    )
     orders = materialize(
-        sales.groupBy("invoice", F.col("customer_id").alias("subject")).agg(
-            money(F.sum("line_revenue")).alias("order_value"), F.count("*").alias("basket_size")
+        lines.groupBy("invoice", "customer").agg(
+            F.sum("value").alias("value"),
+            F.sum("value").alias("order_value"),
+            F.count("*").alias("basket_size"),
+            F.sum("sales_revenue").alias("sales_revenue"),
         )
     )
-    findings = _deviations(lines, ("quantity", "price"), "line_revenue").unionByName(
-        _deviations(orders, ("order_value", "basket_size"), "order_value"), allowMissingColumns=True
+    by_product = materialize(_deviations(_unjudged(lines, LINE_SIGNALS), LINE_SIGNALS, "product"))
+    findings = _deviations(by_product, LINE_SIGNALS, "customer").select("invoice", "finding")
+    findings = findings.unionByName(
+        _deviations(_unjudged(orders, ORDER_SIGNALS), ORDER_SIGNALS, "customer"),
+        allowMissingColumns=True,
     )
     invoices = materialize(
         findings.groupBy("invoice")
-        .agg(F.max("finding").alias("finding"), money(F.sum("order_value")).alias("sales_revenue"))
+        .agg(F.max("finding"), money_or_zero(F.sum("sales_revenue")))
+        .toDF("invoice", "finding", "sales_revenue")
         .select("invoice", "sales_revenue", "finding.*")
         .withColumn("is_unusual", F.col("anomaly_score") >= threshold)
     )
@@ -50,29 +73,43 @@ def unusual_invoice_detection(clean: DataFrame, threshold: float = 5.0) -> DataF
     return queue.select("review_rank", *invoices.columns)
 
 
-def _deviations(rows: DataFrame, signals: tuple[str, ...], revenue: str) -> DataFrame:
-    """Add each row's ``finding``: the signal furthest from the norm of the row's ``subject``.
+def _unjudged(rows: DataFrame, signals: tuple[str, ...]) -> DataFrame:
+    expected = {f"{name}_expected": F.lit(0.0) for name in signals}
+    return rows.withColumns({**expected, "finding": F.lit(None)})
+
 
-    Norms are medians and quartiles of logs, which the slips themselves hardly move.
+def _deviations(rows: DataFrame, signals: tuple[str, ...], subject: str) -> DataFrame:
+    """Raise each row's ``finding`` to the signal furthest from the norm of the row's ``subject``.
+
+    A norm is the median and quartiles of the logs, less what earlier norms already expected, so
+    the slips themselves hardly move it. A signal that is null or not positive scores 0.
     """
+
+    def unexplained(name: str) -> Column:
+        return F.log(name) - F.col(f"{name}_expected")
+
     quartiles = [
-        F.percentile_approx(F.log(name), [0.25, 0.5, 0.75], QUARTILE_ACCURACY).alias(f"{name}_norm")
+        F.percentile_approx(unexplained(name), QUARTILES, QUARTILE_ACCURACY).alias(f"{name}_norm")
         for name in signals
     ]
-    norms = rows.groupBy("subject").agg(F.count("*").alias("observations"), *quartiles)
+    norms = rows.groupBy(subject).agg(F.count("*").alias("observations"), key_rows(), *quartiles)
     doubt = F.sqrt(1 + DOUBTFUL_OBSERVATIONS / F.col("observations"))
-    findings = []
+    findings, expected = [], {}
     for name in signals:
         low, median, high = (F.col(f"{name}_norm")[i] for i in range(3))
         spread = F.greatest((high - low) / NORMAL_QUARTILE_RANGE, F.lit(MIN_SPREAD[name])) * doubt
+        excess, typical = unexplained(name) - median, F.col(f"{name}_expected") + median
+        expected[f"{name}_expected"] = typical
         findings.append(
             F.struct(
-                (F.abs(F.log(name) - median) / spread).alias("anomaly_score"),
+                F.zeroifnull(F.abs(excess) / spread).alias("anomaly_score"),
                 F.lit(name).alias("reason"),
-                "subject",
+                F.col(subject)[0].alias("subject"),
                 F.col(name).cast("double").alias("observed"),
-                F.exp(median).alias("typical"),
-                (F.col(revenue) * F.abs(F.expm1(median - F.log(name)))).alias("revenue_at_stake"),
+                F.exp(typical).alias("typical"),
+                F.zeroifnull(F.col("value") * F.abs(F.expm1(-excess))).alias("revenue_at_stake"),
             )
         )
-    return lookup(rows, norms, ["subject"]).withColumn("finding", F.greatest(*findings))
+    judged = lookup(rows, norms, [subject], spread_by=["invoice"])
+    updates = {**expected, "finding": F.greatest("finding", *findings)}
+    return judged.withColumns(updates).select(*rows.columns)

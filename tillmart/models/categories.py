@@ -14,8 +14,9 @@ from tillmart.operators.baskets import attach_rules, basket_members
 from tillmart.operators.cleaning import coded_sales
 from tillmart.operators.products import product_subtotals, product_totals, return_share
 from tillmart.scale.concurrency import stage_all
-from tillmart.scale.joins import lookup
+from tillmart.scale.joins import key_rows, lookup
 from tillmart.scale.ordering import top_rows_per_group
+from tillmart.scale.pairs import Baskets
 from tillmart.scale.staging import materialize
 
 WORD = r"\p{L}{3,}"
@@ -52,7 +53,7 @@ def product_categories(words: DataFrame, members: DataFrame, k: int) -> DataFram
     described = words.select("item").distinct().count()
     users = F.count("*")
     rarity = F.when(users > 1, F.log1p(described / users)).otherwise(LONE_WORD_WEIGHT)
-    weights = words.groupBy("word").agg(rarity.alias("weight"))
+    weights = words.groupBy("word").agg(rarity.alias("weight"), key_rows())
     axes = F.sequence(F.lit(0), F.lit(DIMENSIONS - 1))
     signs = F.transform(axes, lambda axis: F.bit_get(F.xxhash64("word"), axis) * 2.0 - 1)
     names = materialize(
@@ -61,7 +62,7 @@ def product_categories(words: DataFrame, members: DataFrame, k: int) -> DataFram
         .transform(_mean_direction)
     )
     company = (
-        attach_rules(members, MIN_BASKETS, MIN_ATTACH_RATE)
+        attach_rules(Baskets(members), MIN_BASKETS, MIN_ATTACH_RATE)
         .join(names.withColumnRenamed("item", "companion"), "companion")
         .withColumnRenamed("together", "weight")
         .transform(_mean_direction)

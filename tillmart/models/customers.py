@@ -1,10 +1,10 @@
 """Who will stop buying, and how much each customer will spend, in the next 90 days.
 
-Both models replay history: customers are described as they stood on several earlier days and
-labelled with what they did in the 90 days after each, all of which lies before the cutoff.
+Both models replay history: customers are described as they stood on several days of every earlier
+year, and labelled with what they did in the 90 days after each, all before the cutoff.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,10 @@ from tillmart.scale.staging import materialize
 
 HORIZON_DAYS = 90
 YEAR_DAYS = 365
-# How long before the cutoff the replayed days lie. The last one shows the coming season.
+# Where the replayed days lie in each year before the cutoff. The last one shows the coming season.
 REPLAY_DAYS = (90, 135, 180, 225, 270, YEAR_DAYS)
+# Beyond the first year, a day is replayed only if the shop had by then traded for this long.
+SETTLED_DAYS = 180
 LOOKBACK_DAYS = (30, 90, 180, YEAR_DAYS)
 
 
@@ -55,7 +57,22 @@ def _examples_and_customers(clean: DataFrame, holdout_days: int) -> tuple[DataFr
     """Standings on the replayed days, built without the held-back days, and at the cutoff."""
     days = with_age(materialize(purchase_days(clean)), holdout_days)
     known = days.where(F.col("age") >= 0)
-    return materialize(_standings(known, REPLAY_DAYS)), _standings(days, [0])
+    replays = _replays(known.agg(F.collect_set("age")).first()[0])
+    return materialize(_standings(known, replays)), _standings(days, [0])
+
+
+def _replays(traded: Collection[int]) -> list[int]:
+    """The replayed days of all years, given the ages of the days with any trade."""
+
+    def has_trade(first: int, days: int) -> bool:
+        return any(first <= age < first + days for age in traded)
+
+    years = range(YEAR_DAYS, max(traded, default=0), YEAR_DAYS)
+    return [*REPLAY_DAYS] + [
+        back
+        for back in (year + day for year in years for day in REPLAY_DAYS)
+        if has_trade(back - HORIZON_DAYS, HORIZON_DAYS) and has_trade(back + SETTLED_DAYS, YEAR_DAYS)
+    ]
 
 
 def _standings(days: DataFrame, days_back: Sequence[int]) -> DataFrame:
@@ -98,5 +115,5 @@ def _features() -> list[Column]:
         F.col("log_visit_value"),
         *[F.log1p(f"visits_{span}") for span in LOOKBACK_DAYS],
         *[F.log1p(f"revenue_{span}") for span in LOOKBACK_DAYS],
-        F.col("days_back").isin(0, YEAR_DAYS).cast("int"),
+        (F.col("days_back") % YEAR_DAYS == 0).cast("int"),
     ]

@@ -4,7 +4,7 @@ Most products sell too rarely for a model of their own. Pooling lets them borrow
 seasonality that the others show.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
@@ -17,22 +17,23 @@ from tillmart.scale.staging import materialize
 
 HORIZON_MONTHS = 3
 HISTORY_MONTHS = 12
-# How many months before the first test month each replayed forecast starts.
-REPLAY_MONTHS = range(HORIZON_MONTHS, 10)
 
 
 def product_demand_forecast(clean: DataFrame, holdout_months: int = HORIZON_MONTHS) -> DataFrame:
     """Forecast, actual and naive units in three months, for each product sold in the year before.
 
     The latest month is incomplete and is skipped; the forecast starts ``holdout_months`` before it.
+    The model learns from forecasts replayed over the whole history before that.
     """
     units = F.sum("quantity").alias("units")
     monthly = materialize(valid_sales(clean).groupBy("stock_code", "invoice_month").agg(units))
     start = monthly.agg(F.add_months(F.max("invoice_month"), -holdout_months)).scalar()
     monthly = monthly.withColumn("lag", months_apart(start, "invoice_month")).dropna()
     known = monthly.where(F.col("lag") > 0)
-    features = _features(_season(known))
-    log_units = fit_linear(_forecast_rows(known, REPLAY_MONTHS), features, F.log1p("actual"))
+    levels = dict(known.groupBy("lag").agg(F.log(F.sum(F.log1p("units")))).collect())
+    replays = _replays(levels.keys())
+    features = _features(_season(levels, [0, *replays]))
+    log_units = fit_linear(_forecast_rows(known, replays), features, F.log1p("actual"))
     return _forecast_rows(monthly, [0]).select(
         "stock_code",
         F.add_months(start, F.col("step")).alias("forecast_month"),
@@ -42,6 +43,16 @@ def product_demand_forecast(clean: DataFrame, holdout_months: int = HORIZON_MONT
     )
 
 
+def _replays(traded: Collection[int]) -> list[int]:
+    """How many months back each replayed forecast starts, given the months with any trade.
+
+    It starts in every month that has a year of trade behind it. Where there are none, as in a young
+    shop, the month before it must do. A stray date, decades off, thus starts none.
+    """
+    starts = sorted(lag for lag in traded if lag >= HORIZON_MONTHS and lag + 1 in traded)
+    return [lag for lag in starts if lag + HISTORY_MONTHS in traded] or starts or [HORIZON_MONTHS]
+
+
 def _forecast_rows(monthly: DataFrame, months_back: Sequence[int]) -> DataFrame:
     """One row per product, start and ``step`` ahead, with the ``past`` year and the ``actual``."""
     lag = F.col("lag") - F.col("months_back")
@@ -51,6 +62,7 @@ def _forecast_rows(monthly: DataFrame, months_back: Sequence[int]) -> DataFrame:
 
     return (
         monthly.withColumn("months_back", F.explode(F.lit(list(months_back))))
+        .where(lag.between(1 - HORIZON_MONTHS, HISTORY_MONTHS))
         .groupBy("stock_code", "months_back")
         .agg(
             units_at(range(1, HISTORY_MONTHS + 1)).alias("past"),
@@ -65,24 +77,22 @@ def _units(months_before_start: Column | int) -> Column:
     return F.element_at("past", months_before_start)
 
 
-def _season(known: DataFrame) -> Column:
-    """How much busier the whole catalogue got, a year earlier, from a row's start to its month.
+def _season(levels: Mapping[int, float], months_back: Sequence[int]) -> Column:
+    """How much busier the whole catalogue got, in all earlier years, from a row's start to its month.
 
-    It is the log of a ratio, and 0 where the history does not reach back that far.
+    It is the mean log of a ratio, and 0 where the history does not reach back a year.
     """
-    trade = known.where(F.col("lag") <= 2 * HISTORY_MONTHS).groupBy("lag")
-    level = dict(trade.agg(F.log(F.sum(F.log1p("units")))).collect())
-
-    def rise(months_back: int, step: int) -> float:
-        start = months_back + HISTORY_MONTHS
-        before = [start + 1, start + 2, start + 3]
-        if not {start - step, *before} <= level.keys():
-            return 0.0
-        return level[start - step] - fmean(level[lag] for lag in before)
-
-    steps = range(HORIZON_MONTHS)
-    rises = [[rise(back, step) for step in steps] for back in range(REPLAY_MONTHS.stop)]
-    return F.lit(rises)[F.col("months_back")][F.col("step")]
+
+    def rise(back: int, step: int) -> float:
+        rises = [
+            levels[start - step] - fmean(levels[start + n] for n in (1, 2, 3))
+            for start in range(back + HISTORY_MONTHS, max(levels, default=0), HISTORY_MONTHS)
+            if {start - step, start + 1, start + 2, start + 3} <= levels.keys()
+        ]
+        return fmean(rises) if rises else 0.0
+
+    table = F.lit([[rise(back, step) for step in range(HORIZON_MONTHS)] for back in months_back])
+    return F.map_from_arrays(F.lit(list(months_back)), table)[F.col("months_back")][F.col("step")]
 
 
 def _features(season: Column) -> list[Column]:

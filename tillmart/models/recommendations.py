@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.models.training import with_age
-from tillmart.operators.baskets import attach_rules, item_support
+from tillmart.operators.baskets import attach_rules
 from tillmart.operators.cleaning import valid_sales
 from tillmart.scale.concurrency import stage_all
+from tillmart.scale.joins import KEY_ROWS, join_staged, lookup
 from tillmart.scale.ordering import top_rows_per_group, with_position
+from tillmart.scale.pairs import Baskets, item_support
 from tillmart.scale.partitions import spread
 from tillmart.scale.staging import materialize
 
@@ -39,9 +41,10 @@ def product_recommendations(clean: DataFrame, k: int = 10, holdout_days: int = 9
     interest = F.sqrt(F.sum(F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))).alias("interest")
     bought = known.groupBy("customer_id", "item").agg(interest)
     bought, members = stage_all([bought, known.select("basket", "item").distinct()])
+    buyers = materialize(item_support(bought))
     ballots = (
-        _votes(bought, members)
-        .unionByName(_best_sellers(bought, k), allowMissingColumns=True)
+        _votes(bought, buyers, members)
+        .unionByName(_best_sellers(bought, buyers, k), allowMissingColumns=True)
         .unionByName(bought, allowMissingColumns=True)
     )
     # Rounding keeps the order of adding from splitting ties. Mere best sellers score below 0.
@@ -56,28 +59,30 @@ def product_recommendations(clean: DataFrame, k: int = 10, holdout_days: int = 9
     return ranked.select("customer_id", "recommendation_rank", "stock_code", "score")
 
 
-def _votes(bought: DataFrame, members: DataFrame) -> DataFrame:
+def _votes(bought: DataFrame, buyers: DataFrame, members: DataFrame) -> DataFrame:
     attach_rate = F.col("together") / (F.col("support") + RATE_DAMPING)
-    rules = materialize(attach_rules(members, MIN_BASKETS, MIN_ATTACH_RATE))
-    return bought.join(rules, "item").select(
+    rules = attach_rules(Baskets(members), MIN_BASKETS, MIN_ATTACH_RATE)
+    rules = rules.join(buyers.toDF("item", KEY_ROWS), "item")
+    return lookup(bought, rules, ["item"], spread_by=["customer_id"]).select(
         "customer_id",
         F.col("companion").alias("item"),
         (F.col("interest") * attach_rate).alias("vote"),
     )
 
 
-def _best_sellers(bought: DataFrame, k: int) -> DataFrame:
+def _best_sellers(bought: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
     """For each customer, enough of the most widely bought products to include ``k`` unbought."""
-    buyers = materialize(item_support(bought))
-    chart = materialize(with_position(buyers, [-F.col("support"), "item"], "place"))
+    # Everyone asks for the first k places, and the n-th after them needs n purchases, which at
+    # most one in n of all purchases leads to. Only these proportions matter for the salting.
+    demand = 1 / F.greatest(F.col("place") - k, F.lit(1))
+    chart = with_position(buyers, [-F.col("support"), "item"], "place").withColumn(KEY_ROWS, demand)
     first, last = F.col("first_place"), F.col("count") + k
-    places = F.sequence(first, F.least(first + PLACES_PER_ROW - 1, last))
     return (
         bought.groupBy("customer_id")
         .count()
         .withColumn("first_place", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_ROW))))
         .transform(spread, "customer_id", first)
-        .withColumn("place", F.explode(places))
-        .join(chart, "place")
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + PLACES_PER_ROW - 1, last))))
+        .transform(join_staged, materialize(chart), ["place"], spread_by=["customer_id"])
         .select("customer_id", "item", "place")
     )

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import pct, ratio
 from tillmart.operators.cleaning import coded_sales
-from tillmart.scale.concurrency import stage_all
-from tillmart.scale.joins import lookup
+from tillmart.scale.joins import KEY_ROWS, lookup
 from tillmart.scale.ordering import kth_highest
 from tillmart.scale.pairs import Baskets, both_ways
-from tillmart.scale.staging import Stage, materialize
+from tillmart.scale.staging import materialize
 
 TOP_PAIRS = 100
 PAIR_KEY = ("product_1_code", "product_1_description", "product_2_code", "product_2_description")
@@ -28,11 +27,6 @@ def basket_members(clean: DataFrame) -> DataFrame:
     return coded_sales(clean).select("invoice", "stock_code").toDF("basket", "item").distinct()
 
 
-def item_support(members: DataFrame) -> DataFrame:
-    """``(item, support)``: the number of baskets that hold each item."""
-    return members.groupBy("item").agg(F.count("*").alias("support"))
-
-
 def basket_lines(clean: DataFrame) -> DataFrame:
     """The invoice, code and description of each valid sale with a code."""
     return coded_sales(clean).select("invoice", "stock_code", "description")
@@ -44,11 +38,14 @@ def described_members(lines: DataFrame) -> DataFrame:
 
 
 def described_items(lines: DataFrame) -> DataFrame:
-    """``(item, stock_code, description, n_lines)``. Fails, not merges, if two share an id."""
+    """``(item, stock_code, description, support)``, the last being its number of ``lines``.
+
+    Fails, not merges, if two share an id.
+    """
     is_unique = F.count("*").over(Window.partitionBy("item")) == 1
     return (
         lines.groupBy("stock_code", "description")
-        .agg(F.count("*").alias("n_lines"))
+        .agg(F.count("*").alias("support"))
         .select(_item_id(), "*")
         .withColumn("is_unique", is_unique)
         .where(F.assert_true("is_unique", "Two products have the same 64-bit id.").isNull())
@@ -71,31 +68,20 @@ def describe_pairs(counts: DataFrame, items: DataFrame) -> DataFrame:
 
 def basket_pair_counts(clean: DataFrame) -> DataFrame:
     """The invoices shared by every two described products that were ever bought together."""
-    lines = basket_lines(clean)
-    members, items = stage_all([described_members(lines), described_items(lines)])
-    return describe_pairs(Baskets(members).pair_counts(), items)
-
-
-def product_pairs(clean: DataFrame, k: int = TOP_PAIRS, stage: Stage = materialize) -> DataFrame:
-    """The ``k`` pairs most often bought together, with all that tie for the last place."""
-    lines = basket_lines(clean)
-    members, items = stage_all([described_members(lines), described_items(lines)], stage)
-    contenders, floor = top_pair_contenders(members, items, k, stage)
-    counts = Baskets(contenders, stage).pair_counts().where(F.col("together") >= floor)
-    return top_pairs(stage(describe_pairs(counts, items)), k)
+    baskets, items = _described_baskets(clean)
+    return describe_pairs(baskets.pair_counts(), items)
 
 
-def top_pair_contenders(
-    members: DataFrame, items: DataFrame, k: int, stage: Stage = materialize
-) -> tuple[DataFrame, Column]:
-    """The members whose item could be in a top ``k`` pair, and the least count of such a pair.
+def product_pairs(clean: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
+    """The ``k`` pairs most often bought together, with all that tie for the last place.
 
     Pairs among the best sellers alone show how often a pair must occur to make the list, and no
-    pair occurs more often than its rarer product. As that floor grows with the data, the number of
-    products above it does not.
+    pair is in more baskets than its rarer product. As that floor grows with the data, the number
+    of products above it does not.
     """
-    floor = stage(_pair_floor(members, items, k)).scalar()
-    return members.join(items.where(F.col("n_lines") >= floor), "item", "left_semi"), floor
+    baskets, items = _described_baskets(clean)
+    counts = baskets.frequent_pairs(_pair_floor(baskets.members, items, k), support=items)
+    return top_pairs(materialize(describe_pairs(counts, items)), k)
 
 
 def top_pairs(counts: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
@@ -110,15 +96,15 @@ def top_pairs(counts: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     return ranked.where(F.col("pair_rank") > 0)
 
 
-def attach_rules(members: DataFrame, min_count: int, min_confidence: Fraction) -> DataFrame:
+def attach_rules(baskets: Baskets, min_count: int, min_confidence: Fraction) -> DataFrame:
     """``(item, companion, together, support)`` where a companion is often in an item's baskets.
 
     It must be in at least ``min_count`` of them and in ``min_confidence`` of all ``support``.
     """
     at_least, out_of = min_confidence.as_integer_ratio()
     return (
-        both_ways(Baskets(members).frequent_pairs(min_count), "item", "companion")
-        .join(materialize(item_support(members)), "item")
+        both_ways(baskets.frequent_pairs(min_count), "item", "companion")
+        .join(baskets.support, "item")
         .where(F.col("together") * out_of >= F.col("support") * at_least)
     )
 
@@ -127,31 +113,29 @@ def pair_association_rules(
     clean: DataFrame, min_count: int = 5, min_confidence: Fraction = Fraction(1, 10)
 ) -> DataFrame:
     """Directed "who buys this also buys that" rules with support, confidence and lift."""
-    members = materialize(basket_members(clean))
-    companions = item_support(members).toDF("companion", "companion_support")
-    baskets = F.lit(_basket_count(members))
+    baskets = Baskets(materialize(basket_members(clean)))
+    total = F.lit(_basket_count(baskets.members))
     confidence = ratio("together", "support")
     return (
-        attach_rules(members, min_count, min_confidence)
-        .join(materialize(companions), "companion")
+        attach_rules(baskets, min_count, min_confidence)
+        .join(baskets.support.toDF("companion", "companion_support"), "companion")
         .select(
             F.col("item").alias("antecedent"),
             F.col("companion").alias("consequent"),
             F.col("together").alias("times_bought_together"),
-            ratio("together", baskets).alias("support"),
+            ratio("together", total).alias("support"),
             confidence.alias("confidence"),
-            ratio(confidence, ratio("companion_support", baskets)).alias("lift"),
+            ratio(confidence, ratio("companion_support", total)).alias("lift"),
         )
     )
 
 
 def cross_sell_top5(clean: DataFrame, k: int = 5) -> DataFrame:
     """Each product's ``k`` most frequent basket companions, ties to the smallest code."""
-    members = materialize(basket_members(clean))
+    baskets = Baskets(materialize(basket_members(clean)))
     return (
-        Baskets(members)
-        .top_companions(k)
-        .join(item_support(members), "item")
+        baskets.top_companions(k)
+        .join(baskets.support, "item")
         .select(
             F.col("item").alias("stock_code"),
             "companion_rank",
@@ -171,7 +155,8 @@ def approx_frequent_pairs(
     data, and only their pairs are counted. That is the memory bound a sketch would give, without
     its error: ``estimated_count`` is exact.
     """
-    members, threshold, _ = _common_members(clean, min_count, min_share)
+    members = materialize(basket_members(clean))
+    threshold = max(min_count, math.ceil(_basket_count(members) * min_share))
     pairs = Baskets(members).frequent_pairs(threshold)
     return pairs.toDF("product_1_code", "product_2_code", "estimated_count")
 
@@ -181,36 +166,69 @@ def frequent_bundles(
 ) -> DataFrame:
     """All sets of two or more codes in at least ``min_count`` baskets and ``min_share`` of all.
 
-    Bundles grow one code at a time. Two frequent bundles that differ only in their last code are
-    joined wherever one basket holds both, which is again pairing within a basket. Unlike an
-    FP-tree, this never needs a whole basket in one task.
+    Bundles grow one code at a time from the frequent pairs. A longer one is a candidate only if all
+    its shorter parts are frequent, and it is looked for only in the baskets that hold its stem, its
+    codes but the last. So a basket costs no more than the candidates, however large it is, and
+    unlike an FP-tree this never needs a whole basket in one task.
     """
-    members, threshold, baskets = _common_members(clean, min_count, min_share)
-    stem = F.array().cast("array<string>").alias("stem")
-    members = members.select(F.struct(F.col("basket").alias("id"), stem).alias("basket"), "item")
-    bundle = ["stem", "first", "second"]
-    longer_stem = F.array_append("stem", F.col("first")).alias("stem")
-    levels = []
-    while True:
-        occurrences = Baskets(members).pairs().select("basket.*", "first", "second")
-        counts = occurrences.groupBy(*bundle).agg(F.count("*").alias("together"))
-        frequent = materialize(counts.where(F.col("together") >= threshold))
-        levels.append(frequent)
-        if frequent.isEmpty():
-            break
-        members = materialize(
-            occurrences.join(frequent, bundle, "left_semi").select(
-                F.struct("id", longer_stem).alias("basket"), F.col("second").alias("item")
-            )
-        )
+    baskets = Baskets(materialize(basket_members(clean)))
+    total = _basket_count(baskets.members)
+    threshold = max(min_count, math.ceil(total * min_share))
+    pairs = baskets.frequent_pairs(threshold).select(F.array("first", "second"), "together")
+    levels = [materialize(pairs.toDF("codes", "together"))]
+
+    candidates = _candidates(levels[0])
+    singles = baskets.members.select("basket", F.array("item").alias("codes"))
+    stems = candidates.select(F.col("codes")[0], F.col("codes")[1]).toDF("first", "item").distinct()
+    stems = stems.join(baskets.support.toDF("first", KEY_ROWS), "first")
+    held = _extended(singles, stems.withColumn("codes", F.array("first")), baskets.members)
+    while not candidates.isEmpty():
+        held = materialize(_extended(held, candidates, baskets.members))
+        counts = held.groupBy("codes").agg(F.count("*").alias("together"))
+        levels.append(materialize(counts.where(F.col("together") >= threshold)))
+        candidates = _candidates(levels[-1])
     return reduce(DataFrame.unionByName, levels).select(
-        F.concat("stem", F.array("first", "second")).alias("stock_codes"),
-        (F.size("stem") + 2).alias("bundle_size"),
+        F.col("codes").alias("stock_codes"),
+        F.size("codes").alias("bundle_size"),
         F.col("together").alias("times_bought_together"),
-        ratio("together", F.lit(baskets)).alias("support"),
+        ratio("together", F.lit(total)).alias("support"),
+    )
+
+
+def _candidates(frequent: DataFrame) -> DataFrame:
+    """``(codes, item)``, staged: each bundle with each later code that leaves every part frequent."""
+    stem, last = F.slice("codes", 1, F.size("codes") - 1).alias("stem"), F.element_at("codes", -1)
+    siblings = (
+        frequent.select(stem, "codes", F.col("together").alias(KEY_ROWS))
+        .join(frequent.select(stem, last.alias("item")), "stem")
+        .where(last < F.col("item"))
+    )
+    parts = F.transform("codes", lambda code: F.array_append(F.array_remove("codes", code), F.col("item")))
+    return materialize(
+        siblings.withColumn("part", F.explode(parts))
+        .join(frequent.select(F.col("codes").alias("part")), "part", "left_semi")
+        .groupBy("codes", "item", KEY_ROWS)
+        .count()
+        .where(F.col("count") == F.size("codes"))
+    )
+
+
+def _extended(held: DataFrame, candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """``(basket, codes)``: each ``held`` bundle with each candidate item that its basket has."""
+    return (
+        lookup(held, candidates, ["codes"], spread_by=["basket"])
+        .join(members, ["basket", "item"], "left_semi")
+        .select("basket", F.array_append("codes", F.col("item")).alias("codes"))
     )
 
 
+def _described_baskets(clean: DataFrame) -> tuple[Baskets, DataFrame]:
+    """Baskets of item ids, and their :func:`described_items`, from one scan of the lines."""
+    lines = materialize(basket_lines(clean).distinct())
+    members = lines.select(F.col("invoice").alias("basket"), _item_id())
+    return Baskets(members), materialize(described_items(lines))
+
+
 def _item_id() -> Column:
     """Eight bytes that stand for a code and its description in the shuffles of pairs."""
     return F.xxhash64("stock_code", "description").alias("item")
@@ -220,23 +238,12 @@ def _basket_count(members: DataFrame) -> int:
     return members.select("basket").distinct().count()
 
 
-def _common_members(
-    clean: DataFrame, min_count: int, min_share: Fraction
-) -> tuple[DataFrame, int, int]:
-    """Members whose item meets both minimums, the count that implies, and the number of baskets."""
-    members = materialize(basket_members(clean))
-    baskets = _basket_count(members)
-    threshold = max(min_count, math.ceil(baskets * min_share))
-    common = item_support(members).where(F.col("support") >= threshold)
-    return lookup(members, common, ["item"], "left_semi"), threshold, baskets
-
-
-def _pair_floor(members: DataFrame, items: DataFrame, k: int) -> DataFrame:
+def _pair_floor(members: DataFrame, items: DataFrame, k: int) -> int:
     """A count that ``k`` pairs are known to reach: the ``k``-th highest among the best sellers."""
     enough_for_many_pairs = 6 * math.isqrt(k)
     best_sellers = (
         items.groupBy("stock_code")
-        .agg(F.max(F.struct("n_lines", "item")).alias("best"))
+        .agg(F.max(F.struct("support", "item")).alias("best"))
         .orderBy(F.desc("best"))
         .limit(enough_for_many_pairs)
         .select("best.item")
@@ -251,4 +258,4 @@ def _pair_floor(members: DataFrame, items: DataFrame, k: int) -> DataFrame:
         .groupBy("first", "second")
         .count()
     )
-    return kth_highest(counts, F.col("count"), k, default=1)
+    return kth_highest(counts, F.col("count"), k, default=1).first()[0]

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import money, reaches_share
-from tillmart.operators.baskets import basket_members, item_support
+from tillmart.operators.baskets import basket_members
 from tillmart.operators.cleaning import coded_sales, dated_sales, valid_sales
 from tillmart.operators.products import CORE_SHARE_PCT, pareto_curve
 from tillmart.scale.graphs import connected_components, pagerank
-from tillmart.scale.joins import lookup
+from tillmart.scale.joins import key_rows, lookup
 from tillmart.scale.pairs import Baskets
 from tillmart.scale.staging import materialize
 
@@ -94,12 +94,12 @@ def product_identity_groups(clean: DataFrame) -> DataFrame:
         .unpivot("stock_code", ["code", "name"], "kind", "text")
         .dropna()
     )
-    smallest = texts.groupBy("kind", "text").agg(F.min("stock_code").alias("second"))
+    smallest = texts.groupBy("kind", "text").agg(F.min("stock_code").alias("second"), key_rows())
     links = lookup(texts.withColumnRenamed("stock_code", "first"), smallest, ["kind", "text"])
     codes = names.groupBy("stock_code").agg(F.sum("revenue").alias("revenue"))
     codes = materialize(connected_components(codes, links, "stock_code", "product_code"))
     products = codes.groupBy("product_code").agg(
-        F.count("*").alias("n_codes"), money(F.sum("revenue")).alias("product_revenue")
+        F.count("*").alias("n_codes"), money(F.sum("revenue")).alias("product_revenue"), key_rows()
     )
     return lookup(codes, products, ["product_code"]).select(
         "stock_code", "product_code", "n_codes", "product_revenue"
@@ -114,13 +114,12 @@ def product_affinity_groups(
     A link is strong when at least ``min_count`` baskets, and ``min_overlap`` of the baskets with
     either product, hold both.
     """
-    members = materialize(basket_members(clean))
-    support = materialize(item_support(members))
+    baskets = Baskets(materialize(basket_members(clean)))
+    support = baskets.support
     both = F.col("together")
     either = F.col("first_support") + F.col("second_support") - both
     links = materialize(
-        Baskets(members)
-        .frequent_pairs(min_count)
+        baskets.frequent_pairs(min_count)
         .join(support.toDF("first", "first_support"), "first")
         .join(support.toDF("second", "second_support"), "second")
         .where(both * min_overlap.denominator >= either * min_overlap.numerator)
@@ -128,7 +127,7 @@ def product_affinity_groups(
     )
     degrees = links.select(F.explode(F.array("first", "second")).alias("item")).groupBy("item")
     codes = materialize(connected_components(support, links, "item", "group_code"))
-    sizes = codes.groupBy("group_code").agg(F.count("*").alias("group_size"))
+    sizes = codes.groupBy("group_code").agg(F.count("*").alias("group_size"), key_rows())
     return (
         lookup(codes, sizes, ["group_code"])
         .join(degrees.count(), "item", "left")

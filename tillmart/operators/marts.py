@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.operators import baskets, cohorts, products, revenue, rfm
 from tillmart.scale.concurrency import for_each
-from tillmart.scale.staging import Stage, materialize
+from tillmart.scale.staging import materialize
 
 MAIN_MARTS = (
     "rfm_customers",
@@ -27,9 +27,7 @@ RANKED_MARTS = {
 ALL_MARTS = (*MAIN_MARTS, *RANKED_MARTS)
 
 
-def build_marts(
-    clean: DataFrame, names: Sequence[str] = ALL_MARTS, stage: Stage = materialize
-) -> dict[str, DataFrame]:
+def build_marts(clean: DataFrame, names: Sequence[str] = ALL_MARTS) -> dict[str, DataFrame]:
     """The marts of those ``names``, in that order. Families of marts are built side by side."""
     families = {
         **dict.fromkeys(MAIN_MARTS, _order_marts),
@@ -38,22 +36,23 @@ def build_marts(
         "product_pairs": _pairs_mart,
     }
     needed = dict.fromkeys(families[name] for name in names)
-    built = for_each(clean.sparkSession, needed, lambda family: family(clean, stage))
+    built = for_each(clean.sparkSession, needed, lambda family: family(clean))
     return {name: built[families[name]][name] for name in names}
 
 
-def _order_marts(clean: DataFrame, stage: Stage) -> dict[str, DataFrame]:
+def _order_marts(clean: DataFrame) -> dict[str, DataFrame]:
     """The marts that ignore products. They start from one subtotal per order and day."""
-    orders = stage(
+    orders = materialize(
         revenue.classified_lines(clean)
         .groupBy("customer_id", "invoice", "invoice_date", "kind")
         .agg(F.sum("line_revenue").alias("line_revenue"))
         .withColumn("invoice_month", F.trunc("invoice_date", "month"))
     )
     sales = orders.where(F.col("kind") == "sale")
-    customers = stage(rfm.segment_customers(rfm.with_recency(stage(rfm.purchase_totals(sales)))))
+    metrics = rfm.with_recency(materialize(rfm.purchase_totals(sales)))
+    customers = materialize(rfm.segment_customers(metrics))
     cells = cohorts.retention_cells(cohorts.customer_months(sales))
-    retention = stage(cohorts.retention_grid(cells))
+    retention = materialize(cohorts.retention_grid(cells))
     return {
         "rfm_customers": customers,
         "rfm_segment_summary": rfm.rfm_segment_summary(customers),
@@ -63,18 +62,13 @@ def _order_marts(clean: DataFrame, stage: Stage) -> dict[str, DataFrame]:
     }
 
 
-def _ranked_marts(clean: DataFrame, stage: Stage) -> dict[str, DataFrame]:
-    dashboard = products.ProductDashboard(clean, stage)
-    return {
-        "product_pareto_top20": dashboard.revenue_leaders(),
-        "product_return_risk_top20": dashboard.return_risks(),
-        "kpi_summary": dashboard.kpis(),
-    }
+def _ranked_marts(clean: DataFrame) -> dict[str, DataFrame]:
+    return dict(zip(RANKED_MARTS, products.product_dashboard(clean)))
 
 
-def _performance_mart(clean: DataFrame, stage: Stage) -> dict[str, DataFrame]:
-    return {"product_performance": products.product_performance(clean, stage)}
+def _performance_mart(clean: DataFrame) -> dict[str, DataFrame]:
+    return {"product_performance": products.product_performance(clean)}
 
 
-def _pairs_mart(clean: DataFrame, stage: Stage) -> dict[str, DataFrame]:
-    return {"product_pairs": baskets.product_pairs(clean, stage=stage)}
+def _pairs_mart(clean: DataFrame) -> dict[str, DataFrame]:
+    return {"product_pairs": baskets.product_pairs(clean)}

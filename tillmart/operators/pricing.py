@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import money
 from tillmart.operators.cleaning import coded_sales
-from tillmart.scale.joins import lookup
+from tillmart.scale.joins import KEY_ROWS, lookup
 from tillmart.scale.ordering import with_running_sums
 from tillmart.scale.staging import materialize
 
 
 def median_prices(clean: DataFrame) -> DataFrame:
-    """The exact lower median price of each product's valid lines.
+    """The exact lower median price of each product's valid lines, and their number.
 
     Lines are counted per price and the counts accumulated in price order. Spark's own exact
     percentile would gather all of a product's prices in one task.
@@ -27,15 +27,16 @@ def median_prices(clean: DataFrame) -> DataFrame:
     return (
         prices.where(F.col("lines_so_far") * 2 >= F.col("all_lines"))
         .groupBy("stock_code")
-        .agg(F.min("price").alias("median_price"))
+        .agg(F.min("price").alias("median_price"), F.max("all_lines").alias("n_lines"))
     )
 
 
 def price_outlier_lines(clean: DataFrame, factor: int = 3) -> DataFrame:
     """Valid sales priced over ``factor`` times above or below the median, and what that moved."""
     price, median = F.col("price"), F.col("median_price")
+    medians = median_prices(clean).withColumnRenamed("n_lines", KEY_ROWS)
     return (
-        lookup(coded_sales(clean), median_prices(clean), ["stock_code"])
+        lookup(coded_sales(clean), medians, ["stock_code"], spread_by=["invoice"])
         .where((price > median * factor) | (price * factor < median))
         .select(
             "invoice",

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tillmart.functions.lines import is_return, is_valid_sale, units
 from tillmart.functions.numbers import bit, money, money_or_zero, pct, reaches_share, rounded_money
 from tillmart.operators.cleaning import coded_sales, return_lines
+from tillmart.scale.joins import KEY_ROWS, join_staged, key_rows
 from tillmart.scale.ordering import kth_highest, top_rows, with_running_sums
 from tillmart.scale.partitions import spread
-from tillmart.scale.staging import Stage, materialize
+from tillmart.scale.staging import materialize
 
 # The product dashboard's list length, its concentration threshold and the layout of its labels.
 TOP_PRODUCTS = 20
@@ -24,6 +25,10 @@ CORE_SHARE_PCT = 80
 LABEL_FORMAT = "%03d. %s - %s"
 LABEL_NAME_LENGTH = 35
 UNKNOWN_PRODUCT = "Unknown product"
+# What a product must have sold for its return share to be ranked.
+MIN_ORDERS = 20
+MIN_QUANTITY = 50
+MIN_REVENUE = 500
 
 SALES_MEASURES = ("sales_quantity", "sales_revenue", "sales_orders")
 RETURN_MEASURES = ("returned_quantity", "returned_value", "return_orders")
@@ -45,6 +50,7 @@ def product_subtotals(clean: DataFrame, *details: str) -> DataFrame:
             F.sum(units()).alias("units"),
             F.sum("line_revenue").alias("revenue"),
             F.bit_or(bit(F.pmod(F.hash("invoice"), 64))).alias("invoice_bits"),
+            key_rows(),
         )
     )
 
@@ -55,34 +61,24 @@ def product_totals(subtotals: DataFrame) -> DataFrame:
     ``orders_at_least`` is a sure lower bound, as each invoice sets one of 64 bits. Subtotals per
     description also give the greatest description that the product was sold under.
     """
-
-    def of_sales(name: str) -> Column:
-        return F.when(F.col("is_sale"), F.col(name))
-
-    def of_returns(name: str) -> Column:
-        return F.when(~F.col("is_sale"), F.col(name))
-
-    measures = [
-        F.sum(of_sales("units")).alias("sales_quantity"),
-        money(F.sum(of_sales("revenue"))).alias("sales_revenue"),
-        F.zeroifnull(F.sum(of_returns("units"))).alias("returned_quantity"),
-        money_or_zero(F.abs(F.sum(of_returns("revenue")))).alias("returned_value"),
-        F.bit_count(F.bit_or(of_sales("invoice_bits"))).alias("orders_at_least"),
+    more = [
+        F.bit_count(F.bit_or(_of_sales("invoice_bits"))).alias("orders_at_least"),
+        F.sum(KEY_ROWS).alias(KEY_ROWS),
     ]
     if "description" in subtotals.columns:
-        measures.append(F.max(of_sales("description")).alias("product_description"))
-    return (
-        subtotals.groupBy("stock_code")
-        .agg(*measures)
-        .dropna(subset=["stock_code", "sales_quantity"])
-        .withColumn("return_share_pct", return_share())
-    )
+        more.append(F.max(_of_sales("description")).alias("product_description"))
+    return _per_product(subtotals, *more)
 
 
 def product_return_share(clean: DataFrame) -> DataFrame:
-    """One row of sales and returns per sold product. Its columns can be summed."""
-    totals = product_totals(product_subtotals(clean, "description"))
-    products = totals.join(_orders(_movements(clean)), "stock_code")
+    """One row of sales and returns per sold product, in one scan. Its columns can be summed."""
+    orders = _movements(clean).groupBy("stock_code", "is_sale", "invoice").agg(
+        F.sum(units()).alias("units"),
+        F.sum("line_revenue").alias("revenue"),
+        F.max("description").alias("description"),
+    )
+    description = F.max(_of_sales("description")).alias("product_description")
+    products = _per_product(orders, description, *_order_counts())
     return products.select(*PRODUCT_COLUMNS, "return_share_pct")
 
 
@@ -97,14 +93,15 @@ def product_returns(clean: DataFrame) -> DataFrame:
     return returns.toDF("stock_code", *RETURN_MEASURES)
 
 
-def product_performance(clean: DataFrame, stage: Stage = materialize) -> DataFrame:
+def product_performance(clean: DataFrame) -> DataFrame:
     """Sales per code and description, beside each description that the code was returned under.
 
     A code sold under two names and returned under three has six rows, so summing this mart
     overcounts; :func:`product_return_share` is the additive one.
     """
     product = ("stock_code", "description")
-    groups = stage(_movements(clean).groupBy(*product, "is_sale").agg(*_units_value_and_orders()))
+    groups = _movements(clean).groupBy(*product, "is_sale")
+    groups = materialize(groups.agg(*_units_value_and_orders()))
     sales = groups.where(F.col("is_sale")).drop("is_sale").toDF(*product, *SALES_MEASURES)
     returns = groups.where(~F.col("is_sale")).drop("is_sale").toDF(*product, *RETURN_MEASURES)
     return (
@@ -137,116 +134,55 @@ def products_to_revenue_share(curve: DataFrame, share_pct: int = CORE_SHARE_PCT)
     return curve.agg(_products_needed(share_pct))
 
 
-def top_n_revenue_share(curve: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
-    """The share of the revenue that the first ``n`` products bring."""
-    return curve.agg(_leaders_share(n))
-
-
-class ProductDashboard:
-    """The two top lists and the headline figures, which share one pass of sums over the lines."""
-
-    def __init__(self, clean: DataFrame, stage: Stage = materialize) -> None:
-        self._clean = clean
-        self._stage = stage
-        self._subtotals = stage(product_subtotals(clean, "description", "country"))
-        self._totals = stage(product_totals(self._subtotals))
-
-    def revenue_leaders(self, k: int = TOP_PRODUCTS) -> DataFrame:
-        """The ``k`` highest-revenue products, with their shares of all products' revenue."""
-        by_revenue = [F.desc("sales_revenue"), "stock_code"]
-        leaders = F.broadcast(self._totals.orderBy(*by_revenue).limit(k))
-        leaders = _orders(self._movements_of(leaders)).join(leaders, "stock_code")
-        total = self._totals.agg(F.sum("sales_revenue")).scalar()
-        running_total = F.sum("sales_revenue").over(Window.orderBy("pareto_rank"))
-        return (
-            top_rows(leaders, by_revenue, k, "pareto_rank")
-            .withColumns({"total": total, "running_total": running_total})
-            .select(
-                "pareto_rank",
-                _label("pareto_rank"),
-                "stock_code",
-                "product_description",
-                "sales_revenue",
-                "sales_quantity",
-                "sales_orders",
-                "returned_quantity",
-                "return_orders",
-                "return_share_pct",
-                pct("sales_revenue", "total").alias("revenue_share_pct"),
-                pct("running_total", "total").alias("cumulative_revenue_pct"),
-            )
-            .orderBy("pareto_rank")
-        )
-
-    def return_risks(
-        self,
-        k: int = TOP_PRODUCTS,
-        min_orders: int = 20,
-        min_quantity: int = 50,
-        min_revenue: int = 500,
-    ) -> DataFrame:
-        """The ``k`` well-selling products with the highest share of returned units.
-
-        A product must reach ``min_orders`` and ``min_quantity`` and exceed ``min_revenue``, so
-        that one returned order of a rare product does not top the list. Orders are not counted
-        for a product if ``k`` that surely have enough orders have a higher share.
-        """
-        share = F.col("return_share_pct")
-        candidates = self._totals.where(
-            (F.col("sales_quantity") >= min_quantity)
-            & (F.col("sales_revenue") > min_revenue)
-            & (F.col("returned_quantity") > 0)
-        )
-        sure = candidates.where(F.col("orders_at_least") >= min_orders)
-        floor = kth_highest(sure, share, k, default=0).scalar()
-        contenders = self._stage(candidates.where(share >= floor))
-        # Staged so that the count cannot inherit one partition per product from a shuffle join.
-        orders = _orders(self._stage(self._movements_of(contenders)))
-        qualified = orders.where(F.col("sales_orders") >= min_orders).join(contenders, "stock_code")
-        by_risk = [share.desc(), F.desc("returned_quantity"), F.desc("sales_revenue"), "stock_code"]
-        return (
-            top_rows(qualified, by_risk, k, "return_risk_rank")
-            .select("return_risk_rank", _label("return_risk_rank"), *PRODUCT_COLUMNS, share)
-            .orderBy("return_risk_rank")
-        )
-
-    def kpis(self) -> DataFrame:
-        """The headline figures in one row; no row if no product was sold.
-
-        Sales without a code add no revenue here, but their countries count.
-        """
-        countries = self._subtotals.where("is_sale").agg(F.count_distinct("country")).scalar()
-        returned, sold = F.sum("returned_quantity"), F.sum("sales_quantity")
-        figures = pareto_curve(self._totals).agg(
-            F.count("*").alias("active_products"),
-            rounded_money(F.sum("sales_revenue")).alias("total_revenue"),
-            countries.alias("total_countries"),
-            pct(returned, sold + returned).alias("weighted_return_share_pct"),
-            _products_needed(CORE_SHARE_PCT),
-            _leaders_share(TOP_PRODUCTS),
-        )
-        return figures.where(F.col("active_products") > 0)
-
-    def _movements_of(self, products: DataFrame) -> DataFrame:
-        theirs = _movements(self._clean).join(products, "stock_code", "left_semi")
-        return theirs.select("stock_code", "is_sale", "invoice")
+def top_n_revenue_share(products: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
+    """The share of all ``sales_revenue`` that the first ``n`` products bring. No rank is needed."""
+    revenue = F.col("sales_revenue")
+    share = pct(F.sum(revenue), products.agg(F.sum(revenue)).scalar())
+    return products.orderBy(revenue.desc()).limit(n).agg(share.alias(f"top{n}_revenue_share_pct"))
 
 
 def product_pareto_top20(clean: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
-    """:meth:`ProductDashboard.revenue_leaders` on its own."""
-    return ProductDashboard(clean).revenue_leaders(k)
+    """The ``k`` highest-revenue products, with their shares of all products' revenue."""
+    totals = materialize(product_totals(product_subtotals(clean, "description")))
+    return _revenue_leaders(_with_orders(_best_sellers(totals, k), clean), totals, k)
 
 
 def product_return_risk_top20(
-    clean: DataFrame, k: int = TOP_PRODUCTS, **minimums: int
+    clean: DataFrame,
+    k: int = TOP_PRODUCTS,
+    min_orders: int = MIN_ORDERS,
+    min_quantity: int = MIN_QUANTITY,
+    min_revenue: int = MIN_REVENUE,
 ) -> DataFrame:
-    """:meth:`ProductDashboard.return_risks` on its own, with any of its ``minimums``."""
-    return ProductDashboard(clean).return_risks(k, **minimums)
+    """The ``k`` well-selling products with the highest share of returned units.
+
+    A product must reach ``min_orders`` and ``min_quantity`` and exceed ``min_revenue``, so that one
+    returned order of a rare product does not top the list.
+    """
+    totals = materialize(product_totals(product_subtotals(clean, "description")))
+    sells_well = _sells_well(min_quantity, min_revenue)
+    contenders = _risk_contenders(totals.where(sells_well), k, min_orders)
+    return _return_risks(_with_orders(contenders, clean), k, min_orders)
 
 
 def kpi_summary(clean: DataFrame) -> DataFrame:
-    """:meth:`ProductDashboard.kpis` on its own."""
-    return ProductDashboard(clean).kpis()
+    """The headline figures in one row; no row if no product was sold.
+
+    Sales without a code add no revenue here, but their countries count.
+    """
+    subtotals = materialize(product_subtotals(clean, "country"))
+    return _kpis(materialize(product_totals(subtotals)), subtotals)
+
+
+def product_dashboard(clean: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both top lists and the headline figures, from one pass for sums and one for orders."""
+    subtotals = materialize(product_subtotals(clean, "description", "country"))
+    totals, k = materialize(product_totals(subtotals)), TOP_PRODUCTS
+    sells_well = _sells_well(MIN_QUANTITY, MIN_REVENUE)
+    at_risk = _risk_contenders(totals.where(sells_well), k, MIN_ORDERS)
+    listed = materialize(_with_orders(at_risk.union(_best_sellers(totals, k)).distinct(), clean))
+    risks = _return_risks(listed.where(sells_well), k, MIN_ORDERS)
+    return _revenue_leaders(listed, totals, k), risks, _kpis(totals, subtotals)
 
 
 def return_share() -> Column:
@@ -261,18 +197,112 @@ def _movements(clean: DataFrame) -> DataFrame:
     return clean.where(is_valid_sale() | is_return()).withColumn("is_sale", is_sale)
 
 
-def _orders(movements: DataFrame) -> DataFrame:
-    """The distinct invoices that sold, and that returned, each code."""
-    orders, is_sale = F.col("orders"), F.col("is_sale")
+def _of_sales(name: str) -> Column:
+    return F.when(F.col("is_sale"), F.col(name))
+
+
+def _of_returns(name: str) -> Column:
+    return F.when(~F.col("is_sale"), F.col(name))
+
+
+def _per_product(parts: DataFrame, *more: Column) -> DataFrame:
+    """Add up ``units`` and ``revenue`` by code and ``is_sale`` to one row per sold product."""
     return (
-        movements.groupBy("stock_code", is_sale)
-        .agg(F.count_distinct("invoice").alias("orders"))
-        .groupBy("stock_code")
+        parts.groupBy("stock_code")
         .agg(
-            F.sum(F.when(is_sale, orders).otherwise(0)).alias("sales_orders"),
-            F.sum(F.when(is_sale, 0).otherwise(orders)).alias("return_orders"),
+            F.sum(_of_sales("units")).alias("sales_quantity"),
+            money(F.sum(_of_sales("revenue"))).alias("sales_revenue"),
+            F.zeroifnull(F.sum(_of_returns("units"))).alias("returned_quantity"),
+            money_or_zero(F.abs(F.sum(_of_returns("revenue")))).alias("returned_value"),
+            *more,
         )
+        .dropna(subset=["stock_code", "sales_quantity"])
+        .withColumn("return_share_pct", return_share())
+    )
+
+
+def _order_counts() -> list[Column]:
+    """The aggregates for rows that are distinct in code, ``is_sale`` and invoice."""
+    return [
+        F.count(_of_sales("invoice")).alias("sales_orders"),
+        F.count(_of_returns("invoice")).alias("return_orders"),
+    ]
+
+
+def _with_orders(totals: DataFrame, clean: DataFrame) -> DataFrame:
+    """Add to some :func:`product_totals` the invoices that sold, and that returned, each."""
+    totals = materialize(totals)
+    lines = _movements(clean).select("stock_code", "is_sale", "invoice")
+    theirs = join_staged(lines, totals, ["stock_code"], "left_semi", spread_by=["invoice"])
+    return theirs.distinct().groupBy("stock_code").agg(*_order_counts()).join(totals, "stock_code")
+
+
+def _by_revenue() -> list[Column | str]:
+    return [F.desc("sales_revenue"), "stock_code"]
+
+
+def _best_sellers(totals: DataFrame, k: int) -> DataFrame:
+    return totals.orderBy(*_by_revenue()).limit(k)
+
+
+def _revenue_leaders(contenders: DataFrame, totals: DataFrame, k: int) -> DataFrame:
+    total = totals.agg(F.sum("sales_revenue")).scalar()
+    running_total = F.sum("sales_revenue").over(Window.orderBy("pareto_rank"))
+    return (
+        top_rows(contenders, _by_revenue(), k, "pareto_rank")
+        .withColumns({"total": total, "running_total": running_total})
+        .select(
+            "pareto_rank",
+            _label("pareto_rank"),
+            "stock_code",
+            "product_description",
+            "sales_revenue",
+            "sales_quantity",
+            "sales_orders",
+            "returned_quantity",
+            "return_orders",
+            "return_share_pct",
+            pct("sales_revenue", "total").alias("revenue_share_pct"),
+            pct("running_total", "total").alias("cumulative_revenue_pct"),
+        )
+        .orderBy("pareto_rank")
+    )
+
+
+def _sells_well(min_quantity: int, min_revenue: int) -> Column:
+    enough = (F.col("sales_quantity") >= min_quantity) & (F.col("sales_revenue") > min_revenue)
+    return enough & (F.col("returned_quantity") > 0)
+
+
+def _risk_contenders(candidates: DataFrame, k: int, min_orders: int) -> DataFrame:
+    """Leaves out a product if ``k`` others that surely have enough orders have a higher share."""
+    share = F.col("return_share_pct")
+    sure = candidates.where(F.col("orders_at_least") >= min_orders)
+    return candidates.where(share >= kth_highest(sure, share, k, default=0).scalar())
+
+
+def _return_risks(contenders: DataFrame, k: int, min_orders: int) -> DataFrame:
+    share, qualified = F.col("return_share_pct"), F.col("sales_orders") >= min_orders
+    by_risk = [share.desc(), F.desc("returned_quantity"), *_by_revenue()]
+    return (
+        top_rows(contenders.where(qualified), by_risk, k, "return_risk_rank")
+        .select("return_risk_rank", _label("return_risk_rank"), *PRODUCT_COLUMNS, share)
+        .orderBy("return_risk_rank")
+    )
+
+
+def _kpis(totals: DataFrame, by_country: DataFrame) -> DataFrame:
+    countries = by_country.where("is_sale").agg(F.count_distinct("country")).scalar()
+    returned, sold = F.sum("returned_quantity"), F.sum("sales_quantity")
+    figures = pareto_curve(totals).agg(
+        F.count("*").alias("active_products"),
+        rounded_money(F.sum("sales_revenue")).alias("total_revenue"),
+        countries.alias("total_countries"),
+        pct(returned, sold + returned).alias("weighted_return_share_pct"),
+        _products_needed(CORE_SHARE_PCT),
+        _leaders_share(TOP_PRODUCTS),
     )
+    return figures.where(F.col("active_products") > 0)
 
 
 def _units_value_and_orders() -> list[Column]:

@@ -9,7 +9,7 @@ from tillmart.functions.lines import is_return, is_valid_sale, units
 from tillmart.functions.numbers import money, money_or_zero
 from tillmart.operators.cleaning import return_lines, valid_sales
 from tillmart.scale.asof import asof_join
-from tillmart.scale.joins import lookup, sharing_a_key
+from tillmart.scale.joins import key_rows, lookup, sharing_a_key
 from tillmart.scale.ordering import with_running_sums
 from tillmart.scale.staging import materialize
 
@@ -60,7 +60,8 @@ def return_fifo_netting(clean: DataFrame) -> DataFrame:
         )
     )
     not_found = F.greatest(F.max(F.col("returned_so_far") - F.col("sold_so_far")), F.lit(0))
-    taken = moves.groupBy(*CUSTOMER_PRODUCT).agg((F.sum("returned") - not_found).alias("taken"))
+    found = (F.sum("returned") - not_found).alias("taken")
+    taken = moves.groupBy(*CUSTOMER_PRODUCT).agg(found, key_rows())
     sold = F.col("sold")
     lost = F.least(sold, F.col("taken") - (F.col("sold_so_far") - sold))
     return (

@@ -9,7 +9,7 @@ from tillmart.functions.numbers import money, money_or_zero, pct, ratio, reaches
 from tillmart.operators.cleaning import coded_sales, dated_sales, valid_sales
 from tillmart.operators.products import CORE_SHARE_PCT, TOP_PRODUCTS
 from tillmart.operators.rfm import order_days, purchase_totals, segment_customers
-from tillmart.scale.joins import join_staged
+from tillmart.scale.joins import KEY_ROWS, join_staged
 from tillmart.scale.ordering import with_running_sums
 from tillmart.scale.staging import materialize
 
@@ -161,7 +161,8 @@ def revenue_cube(clean: DataFrame) -> DataFrame:
     """
     orders = materialize(order_days(clean, "country"))
     customers = segment_customers(materialize(purchase_totals(orders)))
-    segments = materialize(customers.select("customer_id", "customer_segment"))
+    segments = customers.select("customer_id", "customer_segment", F.col("frequency").alias(KEY_ROWS))
+    segments = materialize(segments)
     orders = orders.withColumn("invoice_month", F.trunc("invoice_date", "month"))
 
     def cube(rows: DataFrame, *measures: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.scale.joins import join_staged, lookup
+from tillmart.scale.joins import join_staged, key_rows, lookup
 from tillmart.scale.staging import materialize
 from tillmart.schema import RAW_COLUMNS
 
@@ -11,19 +11,19 @@ REVISION = ["invoice", "revision_no"]
 
 
 def newest_numbers(revisions: DataFrame) -> DataFrame:
-    """The highest ``revision_no`` of each invoice."""
-    return revisions.groupBy("invoice").agg(F.max("revision_no").alias("revision_no"))
+    """A lookup table with the highest ``revision_no`` of each invoice."""
+    return revisions.groupBy("invoice").agg(F.max("revision_no").alias("revision_no"), key_rows())
 
 
 def apply_revisions(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     """The raw lines as they stand after all the revisions, in whatever order those came."""
     newest = materialize(newest_numbers(revisions))
     restated = join_staged(revisions, newest, REVISION).where(~F.col("is_void"))
-    untouched = join_staged(raw, newest, ["invoice"], "left_anti")
+    untouched = join_staged(raw, newest.select("invoice"), ["invoice"], "left_anti")
     return untouched.unionByName(restated.select(*RAW_COLUMNS))
 
 
 def with_arrival_week(revisions: DataFrame) -> DataFrame:
     """Add the Monday of the week in which each revision's last row came, so none is split."""
     week = F.trunc(F.max("received_at").cast("date"), "week").alias("arrival_week")
-    return lookup(revisions, revisions.groupBy(*REVISION).agg(week), REVISION)
+    return lookup(revisions, revisions.groupBy(*REVISION).agg(week, key_rows()), REVISION)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.numbers import money, pct, ratio, tile
 from tillmart.operators.cleaning import valid_sales
 from tillmart.scale.ordering import with_running_sums
-from tillmart.scale.staging import Stage, materialize
+from tillmart.scale.staging import materialize
 
 QUINTILES = 5
 SCORES = ("recency_score", "frequency_score", "monetary_score")
@@ -28,7 +28,6 @@ SEGMENT_RULES = (
 DEFAULT_SEGMENT = "Needs Attention"
 UNSEGMENTED = "Unsegmented"
 
-PURCHASE_COLUMNS = ("customer_id", "invoice", "invoice_date", "line_revenue")
 TOTALS_SCHEMA = (
     "customer_id string, last_purchase_date date, frequency bigint, monetary decimal(33,4)"
 )
@@ -72,9 +71,9 @@ def with_recency(totals: DataFrame) -> DataFrame:
     )
 
 
-def rfm_metrics(clean: DataFrame, stage: Stage = materialize) -> DataFrame:
+def rfm_metrics(clean: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value of every customer with a valid sale."""
-    return with_recency(stage(purchase_totals(valid_sales(clean))))
+    return with_recency(materialize(purchase_totals(valid_sales(clean))))
 
 
 def merit() -> dict[str, Column]:
@@ -123,9 +122,9 @@ def segment_customers(metrics: DataFrame, within: Sequence[str] = ()) -> DataFra
     return scored.withColumns({"rfm_score": code, "customer_segment": segment()})
 
 
-def rfm_customers(clean: DataFrame, stage: Stage = materialize) -> DataFrame:
+def rfm_customers(clean: DataFrame) -> DataFrame:
     """Every customer with a valid sale, scored and put in one of nine segments."""
-    return segment_customers(rfm_metrics(clean, stage))
+    return segment_customers(rfm_metrics(clean))
 
 
 def rfm_segment_summary(customers: DataFrame) -> DataFrame:

@@ -23,6 +23,14 @@ ENTITIES = {
     "unique_countries": "country",
 }
 
+# The columns of the validation report that make up each single check.
+REPORT_PARTS = {
+    "raw_row_count": ["total_raw_rows"],
+    "row_status_counts": ["total_rows", *STATUS_FLAGS],
+    "date_range": ["first_invoice_date", "last_invoice_date"],
+    "entity_counts": [*ENTITIES],
+}
+
 
 def raw_row_count(raw: DataFrame) -> DataFrame:
     """How many lines were loaded."""
@@ -61,12 +69,12 @@ def revenue_by_country(clean: DataFrame) -> DataFrame:
     )
 
 
-def validation_report(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """The four one-row checks side by side."""
+def validation_report(clean: DataFrame) -> DataFrame:
+    """The four one-row checks side by side, in two scans. Cleaning keeps every raw line."""
     entities = entity_counts(clean).select(F.struct(*ENTITIES)).scalar()
     return (
-        clean.agg(*_status_totals(), *_date_span())
-        .select(raw_row_count(raw).scalar().alias("total_raw_rows"), "*", entities.alias("counts"))
+        clean.agg(F.count("*").alias("total_raw_rows"), *_status_totals(), *_date_span())
+        .withColumn("counts", entities)
         .select("*", "counts.*")
         .drop("counts")
     )

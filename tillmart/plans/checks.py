@@ -35,8 +35,7 @@ def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, flag totals, date span and distinct counts in one row."""
-    raw = invoice_lines(spark, data_dir)
-    return validation.validation_report(raw, clean_lines(spark, data_dir))
+    return validation.validation_report(clean_lines(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

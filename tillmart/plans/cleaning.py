@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators import cleaning
 from tillmart.sources.tables import invoice_lines
-from tillmart.sources.views import publish_clean_layer
+from tillmart.sources.views import publish_views
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,8 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned invoice lines as the clean layer, and return them."""
-    return publish_clean_layer(invoice_lines(spark, data_dir))
+    publish_views(invoice_lines(spark, data_dir), marts=False)
+    return spark.table("clean_transactions")
 
 
 def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:

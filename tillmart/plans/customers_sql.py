@@ -14,17 +14,20 @@ def metrics(sales: str, group: str = "NULL") -> str:
 
 
 def segmented(sales: str, group: str = "NULL") -> str:
-    """Like :func:`metrics`, with the scores and the segment."""
+    """Like :func:`metrics`, with the scores and the nine segments' rules in their order."""
     return f"""(
     SELECT *, (100 * recency_score + 10 * frequency_score + monetary_score)::VARCHAR AS rfm_score,
-           CASE WHEN rfm_score GLOB '[45][45][45]' THEN 'Champions'
-                WHEN rfm_score GLOB '[345][45][345]' THEN 'Loyal Customers'
-                WHEN rfm_score GLOB '[45][23]?' THEN 'Potential Loyalists'
-                WHEN rfm_score GLOB '51?' THEN 'New Customers'
-                WHEN rfm_score GLOB '[12][45][45]' THEN 'Cannot Lose Them'
-                WHEN rfm_score GLOB '[12][345]?' THEN 'At Risk'
-                WHEN rfm_score GLOB '1[12]?' THEN 'Lost'
-                WHEN rfm_score GLOB '[12][12]?' THEN 'Hibernating'
+           CASE WHEN recency_score >= 4 AND frequency_score >= 4 AND monetary_score >= 4
+                    THEN 'Champions'
+                WHEN recency_score >= 3 AND frequency_score >= 4 AND monetary_score >= 3
+                    THEN 'Loyal Customers'
+                WHEN recency_score >= 4 AND frequency_score IN (2, 3) THEN 'Potential Loyalists'
+                WHEN recency_score = 5 AND frequency_score = 1 THEN 'New Customers'
+                WHEN recency_score <= 2 AND frequency_score >= 4 AND monetary_score >= 4
+                    THEN 'Cannot Lose Them'
+                WHEN recency_score <= 2 AND frequency_score >= 3 THEN 'At Risk'
+                WHEN recency_score = 1 AND frequency_score <= 2 THEN 'Lost'
+                WHEN recency_score <= 2 AND frequency_score <= 2 THEN 'Hibernating'
                 ELSE 'Needs Attention' END AS customer_segment
     FROM (
         SELECT *, {_quintile("recency_days DESC NULLS FIRST")} AS recency_score,

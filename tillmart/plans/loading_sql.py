@@ -23,6 +23,8 @@ JUDGED_UPLOADS = rf"""(
               WINDOW in_file AS (PARTITION BY file_name ORDER BY line_no)
               QUALIFY row_number() OVER in_file > 1 AND line_text <> ''))
     SELECT * EXCLUDE (line_no, fields, names),
+           [concat_ws('=', names[i], fields[i]) FOR i IN range(1, len(names) + 1)
+            IF ifnull(names[i], '') NOT IN {tuple(_HEADERS)}] AS other_columns,
            CASE WHEN list_sort([n FOR n IN names IF n IN {tuple(_HEADERS)}])
                      IS DISTINCT FROM list_sort({_HEADERS}) THEN 'bad_header'
                 WHEN len(fields) IS DISTINCT FROM len(names) THEN 'bad_shape'

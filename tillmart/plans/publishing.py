@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.operators.marts import MAIN_MARTS, RANKED_MARTS, build_marts
+from tillmart.operators.marts import ALL_MARTS, MAIN_MARTS, RANKED_MARTS, build_marts
 from tillmart.operators.rfm import rfm_customers
 from tillmart.operators.segments import sample_customers
 from tillmart.plans.cleaning import clean_lines
@@ -16,21 +16,24 @@ from tillmart.plans.refresh import describe_outputs, export_marts
 from tillmart.scale.concurrency import for_each
 from tillmart.scale.joins import join_staged
 from tillmart.scale.staging import materialize, scratch_folder
-from tillmart.sources import views
+from tillmart.schema import RAW_COLUMNS
+from tillmart.sources import files, views
 from tillmart.sources.exports import export_csv
-from tillmart.sources.tables import invoice_lines
+from tillmart.sources.tables import table_path
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean layer and the ten marts, and list each view's size and columns."""
-    views.publish_views(invoice_lines(spark, data_dir))
-    published = {views.CLEAN_VIEW: views.CLEAN_VIEW, **views.MART_VIEWS}
+    path = files.qualified(spark, table_path(data_dir, "invoice_lines"))
+    raw_query = f"SELECT {', '.join(RAW_COLUMNS)} FROM {views.parquet_table(path)}"
+    views.publish_catalog_views(spark, raw_query, source=path)
+    published = {"clean_transactions": views.CLEAN_VIEW, **{n: f"mart.{n}" for n in ALL_MARTS}}
 
     def describe(name: str) -> DataFrame:
         view = spark.table(published[name])
         return materialize(
             view.agg(
-                F.lit("mart" if name in views.MART_VIEWS else "clean").alias("layer"),
+                F.lit("mart" if name in ALL_MARTS else "clean").alias("layer"),
                 F.lit(name).alias("view_name"),
                 F.count("*").alias("n_rows"),
                 F.lit(view.columns).alias("column_names"),

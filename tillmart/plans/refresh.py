@@ -26,7 +26,6 @@ from tillmart.sources import uploads
 from tillmart.sources.exports import export_csv, export_single_csv
 from tillmart.sources.raw_table import RawTable, raw_full_refresh
 from tillmart.sources.stored_table import StoredTable
-from tillmart.sources.views import publish_views
 
 REVENUE_COLUMNS = ("monetary", "total_revenue", "sales_revenue")
 
@@ -36,11 +35,12 @@ def full_refresh(
 ) -> DataFrame:
     """Load, publish, check and export; return the size and revenue of what was written."""
     with scratch_scope():
-        raw = load_uploads(spark, input_folder, output_folder).lines()
+        table = load_uploads(spark, input_folder, output_folder)
+        raw = table.lines()
         clean = clean_transactions(raw, strict)
         steps = {
-            "views": lambda: publish_views(raw, strict),
-            "checks": lambda: export_checks(raw, clean, f"{output_folder}/checks"),
+            "views": lambda: table.publish(strict),
+            "checks": lambda: export_checks(clean, f"{output_folder}/checks"),
             "exports": lambda: export_marts(build_marts(clean), f"{output_folder}/exports"),
         }
         done = for_each(spark, steps, lambda name: steps[name]())
@@ -52,8 +52,12 @@ def load_uploads(spark: SparkSession, input_folder: str, output_folder: str) ->
     table = RawTable(spark, f"{output_folder}/raw")
     with scratch_scope():
         parsed = materialize(uploads.read_uploads(spark, input_folder))
-        quarantine(spark, output_folder).replace(uploads.rejected_lines(parsed))
-        raw_full_refresh(uploads.accepted_lines(parsed), table)
+        set_aside = quarantine(spark, output_folder)
+        writes = (
+            lambda: set_aside.replace(uploads.rejected_lines(parsed)),
+            lambda: raw_full_refresh(uploads.accepted_lines(parsed), table),
+        )
+        for_each(spark, writes, lambda write: write())
     return table
 
 
@@ -62,20 +66,16 @@ def quarantine(spark: SparkSession, output_folder: str) -> StoredTable:
     return StoredTable(spark, f"{output_folder}/quarantine", uploads.QUARANTINE_SCHEMA)
 
 
-def export_checks(raw: DataFrame, clean: DataFrame, folder: str) -> dict[str, DataFrame]:
+def export_checks(clean: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Run the five validation checks and keep each result as a CSV export."""
-    checks = {
-        "raw_row_count": validation.raw_row_count(raw),
-        "row_status_counts": validation.row_status_counts(clean),
-        "date_range": validation.date_range(clean),
-        "entity_counts": validation.entity_counts(clean),
-        "revenue_by_country": validation.revenue_by_country(clean),
-    }
+    report = materialize(validation.validation_report(clean))
+    checks = {name: report.select(*columns) for name, columns in validation.REPORT_PARTS.items()}
+    checks["revenue_by_country"] = validation.revenue_by_country(clean)
 
     def export(name: str) -> DataFrame:
         return export_csv(checks[name], folder, name, keep_order=True)
 
-    return for_each(raw.sparkSession, checks, export)
+    return for_each(clean.sparkSession, checks, export)
 
 
 def export_marts(marts: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

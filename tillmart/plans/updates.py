@@ -16,7 +16,7 @@ from tillmart.operators import audit
 from tillmart.operators.cleaning import clean_transactions
 from tillmart.operators.revisions import apply_revisions, with_arrival_week
 from tillmart.plans.cleaning import clean_lines
-from tillmart.scale.staging import scratch_folder
+from tillmart.scale.staging import materialize, scratch_folder
 from tillmart.sources.raw_table import RawTable
 from tillmart.sources.tables import invoice_feed, invoice_lines, invoice_revisions
 
@@ -26,8 +26,9 @@ def merge_invoice_revisions(
 ) -> DataFrame:
     """Merge the revisions into a stored raw table, a week's arrivals at a time, and return it."""
     raw = _stored_raw(spark, data_dir, state_folder or scratch_folder(spark, "merge"))
-    for _, batch in _batches(with_arrival_week(invoice_revisions(spark, data_dir)), "arrival_week"):
-        raw.merge(batch)
+    revisions = materialize(with_arrival_week(invoice_revisions(spark, data_dir)))
+    for (week,) in revisions.select("arrival_week").distinct().orderBy("arrival_week").collect():
+        raw.merge(revisions.where(F.col("arrival_week").eqNullSafe(week)).drop("arrival_week"))
     return raw.lines()
 
 
@@ -44,8 +45,7 @@ def incremental_monthly_refresh(
     """Apply the feed to the stored monthly mart, a sending month at a time, and return the mart."""
     mart = MonthlyMart(spark, state_folder or scratch_folder(spark, "monthly"))
     mart.seed(clean_lines(spark, data_dir))
-    feed = invoice_feed(spark, data_dir).withColumn("sent_month", month_of("sent_at"))
-    for label, batch in _batches(feed, "sent_month"):
+    for label, batch in _sending_months(invoice_feed(spark, data_dir)):
         mart.apply(batch, label)
     return mart.read()
 
@@ -65,12 +65,17 @@ def incremental_rfm_refresh(
 
 def _stored_raw(spark: SparkSession, data_dir: str, folder: str) -> RawTable:
     raw = RawTable(spark, f"{folder}/raw")
-    if not raw.stored.history():
+    if not raw.stored.version():
         raw.replace(invoice_lines(spark, data_dir))
     return raw
 
 
-def _batches(rows: DataFrame, period: str) -> Iterator[tuple[str, DataFrame]]:
-    """Each calendar period's rows, in order, with a label that changes if the period has grown."""
-    for start, size in sorted(rows.groupBy(period).count().collect()):
-        yield f"{start}-{size}-rows", rows.where(F.col(period) == start).drop(period)
+def _sending_months(feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """Each month's rows, in order, with a label that changes if the month has grown.
+
+    A month is chosen as a range of ``sent_at``, so that the scan can skip the rest of the feed.
+    """
+    sent_at = F.col("sent_at")
+    for month, size in sorted(feed.groupBy(month_of(sent_at)).count().collect()):
+        start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
+        yield f"{month}-{size}-rows", feed.where((sent_at >= start) & (sent_at < end))

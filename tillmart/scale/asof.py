@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.scale.joins import lookup
+from tillmart.scale.joins import KEY_ROWS, lookup
 
 
 def asof_join(
@@ -27,14 +27,14 @@ def asof_join(
     """
     moment = [*keys, time]
     event = F.when(F.col(time).isNotNull(), F.struct(time, *events.drop(*moment).columns))
-    questions = rows.select(*moment).dropna().withColumn("_asked", F.lit(True))
+    questions = rows.select(*moment).withColumn("_asked", F.lit(True))
     passed = Window.partitionBy(*keys).orderBy(F.desc(time) if forward else F.asc(time))
     answers = (
         events.select(*moment, event.alias(name))
         .unionByName(questions, allowMissingColumns=True)
         .groupBy(*moment)
-        .agg(F.max(name).alias(name), F.max("_asked").alias("_asked"))
+        .agg(F.max(name).alias(name), F.count("_asked").alias(KEY_ROWS))
         .withColumn(name, F.last(name, ignorenulls=True).over(passed))
-        .where(F.col("_asked"))
+        .where(F.col(KEY_ROWS) > 0)
     )
     return lookup(rows, answers, moment, "left").select(*rows.columns, name)

@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.scale.staging import Stage, materialize
+from tillmart.scale.staging import materialize
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -28,7 +28,7 @@ def for_each(
     return {key: future.result() for key, future in running.items()}
 
 
-def stage_all(frames: Sequence[DataFrame], stage: Stage = materialize) -> list[DataFrame]:
+def stage_all(frames: Sequence[DataFrame]) -> list[DataFrame]:
     """Stage results that do not depend on each other, side by side."""
-    staged = for_each(frames[0].sparkSession, range(len(frames)), lambda i: stage(frames[i]))
-    return list(staged.values())
+    spark, numbers = frames[0].sparkSession, range(len(frames))
+    return list(for_each(spark, numbers, lambda number: materialize(frames[number])).values())

@@ -1,24 +1,26 @@
 """Which items share a basket, and how often, however large a basket gets.
 
 A basket of ``n`` items has ``n * (n - 1) / 2`` pairs, so the largest few can outweigh all others.
-Two exact devices contain them:
+Three exact devices contain them:
 
 * **Tiles.** An oversized basket is hashed into blocks, and every two blocks form a tile that goes
   to a task of its own. No task holds more than two blocks of one basket.
-* **Setting aside.** A pair that must occur ``m`` times also occurs outside any ``m - 1`` baskets.
-  The largest ``m - 1`` are therefore never expanded; they are only asked whether they hold the
-  pairs found elsewhere.
+* **Pruning.** A pair that must occur ``m`` times has no item that is in fewer than ``m`` baskets.
+* **Setting aside.** Such a pair also occurs outside any ``m - 1`` baskets. The largest ``m - 1``
+  are therefore never expanded; they are only asked whether they hold the pairs found elsewhere.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import bit
+from tillmart.scale.joins import KEY_ROWS, join_staged, key_rows, lookup
 from tillmart.scale.ordering import top_rows_per_group
 from tillmart.scale.partitions import spread
-from tillmart.scale.staging import Stage, materialize
+from tillmart.scale.staging import materialize
 
 BLOCK_SIZE = 256
 # Baskets that are set aside are remembered as the bits of one positive bigint per item.
@@ -31,25 +33,30 @@ class Baskets:
     ``members`` is read several times, so stage it if it is costly.
     """
 
-    def __init__(
-        self, members: DataFrame, stage: Stage = materialize, block_size: int = BLOCK_SIZE
-    ) -> None:
+    def __init__(self, members: DataFrame, block_size: int = BLOCK_SIZE) -> None:
         self.members = members
-        self._stage = stage
-        self._oversized = stage(
-            members.groupBy("basket")
-            .agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
-            .where(F.col("blocks") > 1)
-        )
+        self._block_size = block_size
+
+    @cached_property
+    def support(self) -> DataFrame:
+        """``(item, support)``, staged: the number of baskets that hold each item."""
+        return materialize(item_support(self.members))
 
     def largest(self, k: int) -> list:
         """The ids of up to ``k`` oversized baskets, largest first."""
-        ranked = self._oversized.orderBy(F.desc("blocks"), "basket")
+        ranked = self._blocks.orderBy(F.desc(KEY_ROWS), "basket")
         return [row.basket for row in ranked.take(min(k, MAX_SET_ASIDE))]
 
+    def pruned(self, min_count: int, support: DataFrame | None = None) -> "Baskets":
+        """Without the items of fewer than ``min_count`` baskets, by a staged ``support`` if given."""
+        support = (self.support if support is None else support).select("item", "support")
+        common = support.where(F.col("support") >= min_count).withColumnRenamed("support", KEY_ROWS)
+        members = join_staged(self.members, common, ["item"], "left_semi", spread_by=["basket"])
+        return Baskets(members, self._block_size)
+
     def pairs(self) -> DataFrame:
         """A ``(basket, first, second)`` row, ``first < second``, for each pair in each basket."""
-        return self._expand(self.members)
+        return _expand(self.members, self._blocks, F.lit(True))
 
     def pair_counts(self, set_aside: Sequence = ()) -> DataFrame:
         """``(first, second, together)``: the exact number of baskets that hold each pair.
@@ -57,87 +64,79 @@ class Baskets:
         Baskets in ``set_aside`` are counted, but a pair found nowhere else has no row.
         """
         if not set_aside:
-            return _count(self.pairs())
+            return count_pairs(self.pairs())
         is_aside = F.col("basket").isin(list(set_aside))
         position = F.array_position(F.lit(list(set_aside)), F.col("basket")) - 1
-        memberships = self._stage(
+        memberships = materialize(
             self.members.where(is_aside).groupBy("item").agg(F.bit_or(bit(position)).alias("bits"))
         )
         shared = F.bit_count(F.col("first_bits").bitwiseAND(F.col("second_bits")))
         return (
-            _count(self._expand(self.members.where(~is_aside)))
+            count_pairs(_expand(self.members.where(~is_aside), self._blocks, F.lit(True)))
             .join(memberships.toDF("first", "first_bits"), "first", "left")
             .join(memberships.toDF("second", "second_bits"), "second", "left")
             .select("first", "second", (F.col("together") + F.zeroifnull(shared)).alias("together"))
         )
 
-    def frequent_pairs(self, min_count: int) -> DataFrame:
+    def frequent_pairs(self, min_count: int, support: DataFrame | None = None) -> DataFrame:
         """The :meth:`pair_counts` of all pairs that at least ``min_count`` baskets hold."""
-        counts = self.pair_counts(set_aside=self.largest(min_count - 1))
+        common = self.pruned(min_count, support)
+        counts = common.pair_counts(set_aside=common.largest(min_count - 1))
         return counts.where(F.col("together") >= min_count)
 
     def top_companions(self, k: int) -> DataFrame:
         """``(item, companion, together, companion_rank)`` for each item's first ``k`` companions.
 
-        Ties go to the smallest companion. The largest basket is set aside: companions met only
-        there all count 1, so only its ``k + 1`` smallest items can make anyone's list that way.
+        Ties go to the smallest companion. So a companion met only once can make a list only if it
+        is among the ``k + 1`` smallest items of that basket, and no other such pair is formed.
         """
 
         def first_k(companions: DataFrame) -> DataFrame:
             order = [F.desc("together"), "companion"]
             return top_rows_per_group(companions, ["item"], order, k, "companion_rank")
 
-        set_aside = self.largest(1)
-        leaders = first_k(both_ways(self.pair_counts(set_aside), "item", "companion"))
-        if not set_aside:
-            return leaders
-        largest = self.members.where(F.col("basket").isin(set_aside))
-        smallest_items = largest.orderBy("item").limit(k + 1).agg(F.collect_list("item")).scalar()
-        met_there = (
-            largest.withColumn("smallest", smallest_items)
+        leaders = materialize(first_k(both_ways(self.frequent_pairs(2), "item", "companion")))
+        full = leaders.where(F.col("companion_rank") == k)
+        short = self.support.join(full, "item", "left_anti").withColumnRenamed("support", KEY_ROWS)
+        seekers = materialize(lookup(self.members, short, ["item"], "left_semi", ["basket"]))
+        smallest = (
+            top_rows_per_group(self.members, ["basket"], ["item"], k + 1, "place")
+            .groupBy("basket")
+            .agg(F.collect_list("item").alias("smallest"))
+            .join(seekers.groupBy("basket").agg(key_rows()), "basket")
+        )
+        met_once = (
+            lookup(seekers, smallest, ["basket"], spread_by=["item"])
             .select("item", F.explode("smallest").alias("companion"), F.lit(1).alias("together"))
             .where(F.col("item") != F.col("companion"))
         )
         return first_k(
             leaders.drop("companion_rank")
-            .unionByName(met_there)
+            .unionByName(met_once)
             .groupBy("item", "companion")
             .agg(F.max("together").alias("together"))
         )
 
-    def _expand(self, members: DataFrame) -> DataFrame:
-        blocks = F.coalesce("blocks", F.lit(1))
-        own, other = F.col("own"), F.col("other")
-        tile = ["basket", "low", "high"]
-        tiles = (
-            members.join(self._oversized, "basket", "left")
-            .withColumn("own", F.pmod(F.hash("item"), blocks))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select(
-                "basket",
-                "item",
-                F.least(own, other).alias("low"),
-                F.greatest(own, other).alias("high"),
-                (own <= other).alias("is_low"),
-            )
-            .transform(spread, *tile)
-            .groupBy(*tile)
-            .agg(
-                F.collect_list(F.when(F.col("is_low"), F.col("item"))).alias("lows"),
-                F.collect_list(F.when(~F.col("is_low"), F.col("item"))).alias("highs"),
-            )
-        )
-        rest_of_block = F.slice("lows", F.col("index") + 2, F.size("lows"))
-        partners = F.when(F.col("low") == F.col("high"), rest_of_block).otherwise(F.col("highs"))
-        return (
-            tiles.select("*", F.posexplode("lows").alias("index", "item"))
-            .select("basket", "item", F.explode(partners).alias("partner"))
-            .select(
-                "basket",
-                F.least("item", "partner").alias("first"),
-                F.greatest("item", "partner").alias("second"),
-            )
-        )
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        return _block_counts(self.members, F.lit(True), self._block_size)
+
+
+def added_pairs(new: DataFrame, earlier: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The :meth:`Baskets.pairs` that ``new`` members form with each other and with ``earlier``."""
+    members = new.withColumn("is_new", F.lit(True))
+    members = members.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    return _expand(members, _block_counts(members, F.col("is_new"), block_size), F.col("is_new"))
+
+
+def item_support(members: DataFrame) -> DataFrame:
+    """``(item, support)``: the number of baskets that hold each item."""
+    return members.groupBy("item").agg(F.count("*").alias("support"))
+
+
+def count_pairs(pairs: DataFrame) -> DataFrame:
+    """``(first, second, together)``."""
+    return pairs.groupBy("first", "second").agg(F.count("*").alias("together"))
 
 
 def both_ways(pairs: DataFrame, source: str, target: str) -> DataFrame:
@@ -149,5 +148,47 @@ def both_ways(pairs: DataFrame, source: str, target: str) -> DataFrame:
     return pairs.select(F.inline(directions), *pairs.drop("first", "second").columns)
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("first", "second").agg(F.count("*").alias("together"))
+def _block_counts(members: DataFrame, is_new: Column, block_size: int) -> DataFrame:
+    """For each basket that is not one block of new members: its new blocks, and all its blocks."""
+    new, old = (F.ceil(F.count_if(which) / block_size).cast("int") for which in (is_new, ~is_new))
+    counts = members.groupBy("basket").agg(new.alias("new"), (new + old).alias("all"), key_rows())
+    return materialize(counts.where((F.col("new") != 1) | (F.col("all") != 1)))
+
+
+def _expand(members: DataFrame, blocks: DataFrame, is_new: Column) -> DataFrame:
+    """The pairs with a new member. New blocks are numbered first, and every tile has one."""
+    new, every = F.coalesce("new", F.lit(1)), F.coalesce("all", F.lit(1))
+    block = F.when(is_new, F.pmod(F.hash("item"), new))
+    block = block.otherwise(new + F.pmod(F.hash("item"), every - new))
+    own, other = F.col("own"), F.col("other")
+    tile = ["basket", "low", "high"]
+    tiles = (
+        join_staged(members, blocks, ["basket"], "left", spread_by=["item"])
+        .where(new > 0)
+        .withColumn("own", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_new, every).otherwise(new) - 1)))
+        .select(
+            "basket",
+            "item",
+            F.least(own, other).alias("low"),
+            F.greatest(own, other).alias("high"),
+            (own <= other).alias("is_low"),
+        )
+        .transform(spread, *tile)
+        .groupBy(*tile)
+        .agg(
+            F.collect_list(F.when(F.col("is_low"), F.col("item"))).alias("lows"),
+            F.collect_list(F.when(~F.col("is_low"), F.col("item"))).alias("highs"),
+        )
+    )
+    rest_of_block = F.slice("lows", F.col("index") + 2, F.size("lows"))
+    partners = F.when(F.col("low") == F.col("high"), rest_of_block).otherwise(F.col("highs"))
+    return (
+        tiles.select("*", F.posexplode("lows").alias("index", "item"))
+        .select("basket", "item", F.explode(partners).alias("partner"))
+        .select(
+            "basket",
+            F.least("item", "partner").alias("first"),
+            F.greatest("item", "partner").alias("second"),
+        )
+    )

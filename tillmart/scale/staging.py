@@ -1,17 +1,15 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.sources import files
 
-Stage = Callable[[DataFrame], DataFrame]
-"""What an operator does with a result that it reads more than once."""
-
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -26,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillmart-"))
+    parent = Path(tempfile.gettempdir()).as_uri()
+    context.setCheckpointDir(files.TemporaryFolder(spark, parent, "tillmart").path)
     return context.getCheckpointDir()
 
 
@@ -66,8 +65,3 @@ def materialize(
     folder = folder or scratch_folder(spark, "stage")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def keep_lazy(rows: DataFrame) -> DataFrame:
-    """The :data:`Stage` for views, which must follow their table and store nothing."""
-    return rows

@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs")
+
+
 def _open(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _hadoop(spark).Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -18,12 +22,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = _open(spark, folder)
     if not file_system.exists(path):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    paths = _hadoop(spark).FileUtil.stat2Paths(file_system.listStatus(path))
     # Joined in the JVM, as a call per entry would be slow for a table with many commits.
     joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
     return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file rather than a folder."""
     file_system, hadoop_path = _open(spark, path)
@@ -36,8 +46,14 @@ def total_size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same to any application."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its file system spelled out, for readers other than Spark's own."""
+    """The :func:`qualified` path as an escaped URI, for readers other than Spark's own."""
     file_system, hadoop_path = _open(spark, path)
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
@@ -52,30 +68,35 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
-    create_file(spark, path, b"")
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    file_system, hadoop_path = _open(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_marker(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Let a small file appear whole. Unless it may ``replace`` one, fail if it is already there."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    create_file(spark, draft, text.encode())
+    rename(spark, draft, path, replace)
 
 
-def replace_file(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished file its final name, as the new version of any file that has it."""
-    hadoop_fs = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
-    options[0] = hadoop_fs.Options.Rename.OVERWRITE
+def rename(spark: SparkSession, source: str, target: str, replace: bool = False) -> None:
+    """Rename a file or folder. With ``replace``, a file becomes the new version of ``target``."""
+    hadoop_fs = _hadoop(spark)
     file_system, target_path = _open(spark, target)
-    context = hadoop_fs.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(hadoop_fs.Path(source), target_path, options)
-
-
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Write the contents of one small file to another."""
-    source_system, source_path = _open(spark, source)
-    target_system, target_path = _open(spark, target)
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
-        source_system.open(source_path),
-        target_system.create(target_path, True),
-        spark._jsc.hadoopConfiguration(),
-    )
+    source_path, is_taken = hadoop_fs.Path(source), file_system.exists(target_path)
+    if replace and is_taken:
+        options = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
+        options[0] = hadoop_fs.Options.Rename.OVERWRITE
+        context = hadoop_fs.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(source_path, target_path, options)
+    elif is_taken or not file_system.rename(source_path, target_path):
+        raise OSError(f"Could not rename {source} to {target}.")
 
 
 class TemporaryFolder:

@@ -1,44 +1,48 @@
 """A Parquet table that can be replaced, appended to and upserted in all-or-nothing steps.
 
 Plain Parquet cannot do that: an overwrite that stops halfway has already lost the old rows, and a
-repeated append doubles the new ones. So every change goes to a new folder and counts only once an
-empty marker file names that folder. Nothing stored is ever rewritten or deleted, and a change
-costs only as much as its own rows. A table must have one writer at a time.
+repeated append doubles the new ones. So every change goes to a new folder, and counts only once the
+marker file of the next version lists that folder. Nothing stored is ever rewritten or deleted, and
+what a change costs does not grow with the table. A table must have one writer at a time.
 """
 
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillmart.scale.joins import join_staged
+from tillmart.scale.joins import join_staged, sharing_a_key
 from tillmart.sources import files
 
-REPLACE, COMPACT, APPEND, UPSERT = "replace", "compact", "append", "upsert"
+REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 UNLABELLED = "unlabelled"
+BUCKETS = 2**14
+BOOKKEEPING = "_deleted boolean, _bucket int, commit string"
 
 
 class Commit(NamedTuple):
-    """One finished change. Its name sorts by version."""
+    """One folder of rows. Its name sorts by version."""
 
     version: int
     kind: str
     label: str
+    level: int
+    """0 for a change; above that, how often its rows have been folded together."""
     attempt: str
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{self.label}.{self.attempt}"
+        return f"{self.version:010d}.{self.kind}.{self.label}.{self.level}.{self.attempt}"
 
     @classmethod
     def from_name(cls, name: str) -> "Commit":
-        version, kind, label, attempt = name.split(".")
-        return cls(int(version), kind, label, attempt)
+        version, kind, label, level, attempt = name.split(".")
+        return cls(int(version), kind, label, int(level), attempt)
 
 
 class StoredTable:
@@ -46,8 +50,11 @@ class StoredTable:
 
     A write may carry a ``label``, such as a batch id, and is skipped if that label was committed
     before, which makes it safe to repeat. Upserts match rows on ``key``, nulls included, and are
-    merged when the table is read. More than ``compact_after`` commits are folded into one.
-    Set ``key_can_be_hot`` where one key may have a large share of all rows.
+    merged when the table is read. Set ``key_can_be_hot`` where one key may have a large share of
+    all rows. Files are sorted by a hash of ``cluster_by``, for :meth:`rows_sharing`.
+
+    The last ``fold_after`` commits are folded into one when they are of one kind and level. That
+    keeps the folders few, and leaves all older files, and so all other partitions, as they are.
     """
 
     def __init__(
@@ -57,7 +64,8 @@ class StoredTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        compact_after: int | None = 32,
+        cluster_by: Sequence[str] = (),
+        fold_after: int = 32,
         key_can_be_hot: bool = False,
     ) -> None:
         self.spark = spark
@@ -65,47 +73,73 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self.compact_after = compact_after
+        self.cluster_by = list(cluster_by)
+        self.fold_after = fold_after
         self.key_can_be_hot = key_can_be_hot
 
-    def history(self) -> list[Commit]:
-        """All commits, oldest first."""
-        names = files.list_names(self.spark, f"{self.path}/_commits")
+    def version(self) -> int:
+        """How many commits there have been, found by probing for a few of their markers."""
+
+        def is_missing(version: int) -> bool:
+            return not files.is_file(self.spark, self._marker(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1 and files.list_names(self.spark, f"{self.path}/_commits"):
+            raise RuntimeError(f"{self.path} was written by tillmart 0.1; load it afresh.")
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def commits(self, version: int | None = None) -> list[Commit]:
+        """The commits that make up ``version``, by default the latest. The last one made it."""
+        version = self.version() if version is None else version
+        names = files.read_text(self.spark, self._marker(version)).split() if version else []
         return [Commit.from_name(name) for name in names]
 
+    def commit_of(self, label: str) -> Commit | None:
+        """The change that was committed under this label, if any."""
+        if not files.is_file(self.spark, self._claim(label)):
+            return None
+        claimed = Commit.from_name(files.read_text(self.spark, self._claim(label)))
+        is_marked = files.is_file(self.spark, self._marker(claimed.version))
+        return claimed if is_marked and claimed in self.commits(claimed.version) else None
+
     def has(self, label: str) -> bool:
         """Whether a change with this label was committed."""
-        return any(commit.label == label for commit in self.history())
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the latest. Later writes do not affect them."""
-        commits = _in_force(self.history()[:version])
-        rows = self._scan(commits)
-        upserts = [commit for commit in commits if commit.kind == UPSERT]
-        if upserts and len(commits) > 1:
-            key = F.struct(*self.key).alias("_key")
-            newest = self._scan(upserts).groupBy(key).agg(F.max("_version").alias("_newest"))
-            keyed = rows.select("*", key)
-            join = partial(join_staged, keyed) if self.key_can_be_hot else keyed.join
-            rows = join(newest, ["_key"], "left")
-            rows = rows.where(F.col("_version") >= F.zeroifnull("_newest"))
+        return self.commit_of(label) is not None
+
+    def read(self, version: int | None = None, where: Column | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the latest. Later writes do not affect them.
+
+        ``where`` is applied before upserts are merged, so that whole files can be skipped. It must
+        treat all stored rows of a key alike.
+        """
+        rows = self._merged(self.commits(version), where)
         return rows.where(F.col("_deleted").isNull()).select(*self.schema.names)
 
+    def rows_sharing(self, others: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows whose ``cluster_by`` values occur in ``others``, staged; ``where`` as in read.
+
+        Only the parts of the files that hold the buckets of those values are read.
+        """
+        in_reach = F.col("_bucket").isin(others.agg(F.collect_set(self._bucket())).first()[0])
+        rows = self.read(where=in_reach if where is None else in_reach & where)
+        return sharing_a_key(rows, others, self.cluster_by)
+
     def written_by(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows that these commits, by default all in force, wrote, whether superseded or not.
 
         A key that they removed has nulls beside it.
         """
-        commits = _in_force(self.history()) if commits is None else commits
-        return self._scan(commits).select(*self.schema.names)
+        return self._scan(self.commits() if commits is None else commits).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the table's whole contents."""
-        self._commit(rows.select(*self.schema.names), REPLACE, label)
+        self._change(rows.select(*self.schema.names), REPLACE, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``."""
-        self._commit(rows.select(*self.schema.names), APPEND, label)
+        self._change(rows.select(*self.schema.names), APPEND, label)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, stale_keys: DataFrame | None = None
@@ -118,11 +152,15 @@ class StoredTable:
         if stale_keys is not None:
             removals = stale_keys.select(*self.key, F.lit(True).alias("_deleted"))
             rows = rows.unionByName(removals, allowMissingColumns=True)
-        self._commit(rows, UPSERT, label)
+        self._change(rows, UPSERT, label)
 
     def compact(self) -> None:
-        """Write the current rows as one commit, so that reading has nothing left to merge."""
-        self._commit(self.read(), COMPACT, None)
+        """Write all current rows as one commit, so that reading has nothing left to merge."""
+        self._commit(self.fold(self.read()), self.commits(), REPLACE, UNLABELLED, level=1, kept=0)
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """What to store in place of the rows of several commits. A subclass may combine them."""
+        return rows
 
     def folder_of(self, commit: Commit) -> str:
         """Where a commit's Parquet files lie."""
@@ -130,36 +168,78 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for a retention job to clear while no write runs."""
-        in_use = {self.folder_of(commit) for commit in _in_force(self.history())}
+        in_use = {self.folder_of(commit) for commit in self.commits()}
         names = [name for name in files.list_names(self.spark, self.path) if "commit=" in name]
         return [folder for name in names if (folder := f"{self.path}/{name}") not in in_use]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if label is not None and not re.fullmatch(r"[\w-]+", label):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        history = self.history()
-        if any(commit.label == label for commit in history):
+    def _change(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        if label is not None and self.has(label):
             return
-        commit = Commit(len(history) + 1, kind, label or UNLABELLED, uuid.uuid4().hex)
+        commits = self.commits()
+        kept = 0 if kind == REPLACE else len(commits)
+        commits = self._commit(rows, commits, kind, label or UNLABELLED, level=0, kept=kept)
+        while len(last := commits[-self.fold_after :]) == self.fold_after > 1:
+            if any((commit.kind, commit.level) != (kind, last[-1].level) for commit in last):
+                break
+            rows = self.fold(self._merged(last).select(*self.schema.names, "_deleted"))
+            kept = len(commits) - len(last)
+            commits = self._commit(rows, commits, kind, last[-1].label, last[-1].level + 1, kept)
+
+    def _commit(
+        self, rows: DataFrame, base: list[Commit], kind: str, label: str, level: int, kept: int
+    ) -> list[Commit]:
+        """Make the version after ``base`` from its first ``kept`` commits and ``rows``."""
+        version = base[-1].version + 1 if base else 1
+        commit = Commit(version, kind, label, level, uuid.uuid4().hex)
+        self._laid_out(rows).write.partitionBy(*self.partition_by).parquet(self.folder_of(commit))
+        if files.is_file(self.spark, self._marker(version)):
+            raise RuntimeError(f"Another writer changed {self.path}; nothing was committed.")
+        if label != UNLABELLED and not level:
+            files.write_marker(self.spark, self._claim(label), commit.name, replace=True)
+        commits = [*base[:kept], commit]
+        files.write_marker(self.spark, self._marker(version), " ".join(c.name for c in commits))
+        return commits
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self.folder_of(commit))
-        if self.history() != history:
-            raise RuntimeError(f"Another writer changed {self.path}; nothing was committed.")
-        files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
-        if self.compact_after and len(_in_force([*history, commit])) > self.compact_after:
-            self.compact()
+        if self.cluster_by:
+            rows = rows.withColumn("_bucket", self._bucket())
+            rows = rows.sortWithinPartitions(*self.partition_by, "_bucket")
+        return rows
+
+    def _merged(self, commits: Sequence[Commit], where: Column | None = None) -> DataFrame:
+        """The rows of these commits, removals included, that no later one of them supersedes."""
+        where = F.lit(True) if where is None else where
+        rows = self._scan(commits).where(where)
+        upserts = [commit for commit in commits[1:] if commit.kind == UPSERT]
+        if not upserts:
+            return rows
+        key = F.struct(*self.key).alias("_key")
+        restated = self._scan(upserts).where(where)
+        newest = restated.groupBy(key).agg(F.max("_version").alias("_newest"))
+        keyed = rows.select("*", key)
+        if self.key_can_be_hot:
+            rows = join_staged(keyed, newest, ["_key"], "left")
+        else:
+            rows = keyed.join(newest, "_key", "left")
+        return rows.where(F.col("_version") >= F.zeroifnull("_newest"))
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        bookkeeping = [StructField("_deleted", BooleanType()), StructField("commit", StringType())]
-        reader = self.spark.read.schema(StructType([*self.schema, *bookkeeping]))
+        reader = self.spark.read.schema(f"{self.schema.toDDL()}, {BOOKKEEPING}")
         if commits:
             reader = reader.option("basePath", self.path)
         rows = reader.parquet(*[self.folder_of(commit) for commit in commits])
         return rows.withColumn("_version", F.substring_index("commit", ".", 1).cast("int"))
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.cluster_by), BUCKETS).cast("int")
 
-def _in_force(history: Sequence[Commit]) -> Sequence[Commit]:
-    """The last commit that holds the whole table, and those after it."""
-    whole = [i for i, commit in enumerate(history) if commit.kind in (REPLACE, COMPACT)]
-    return history[max(whole, default=0) :]
+    def _marker(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010d}"
+
+    def _claim(self, label: str) -> str:
+        """The file that names the last attempt to commit a label."""
+        if not re.fullmatch(r"[\w-]+", label):
+            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
+        return f"{self.path}/_labels/{label}"

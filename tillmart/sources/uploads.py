@@ -3,14 +3,17 @@
 Spark's CSV reader does not fit. It binds all files of a folder by the position of one header,
 repairs broken quoting silently and cannot say why a line failed. So the files are read as text,
 which Spark still splits however large one of them is, and each line is bound by its own file's
-header. A record is one physical line.
+header. A record is one physical line, unless ``multi_line`` is asked for.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from codecs import BOM_UTF8
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillmart.functions.columns import column, computed_once
-from tillmart.scale.joins import lookup
+from tillmart.functions.columns import computed_once
+from tillmart.scale.joins import KEY_ROWS, key_rows, lookup
 from tillmart.scale.staging import materialize
 from tillmart.schema import CSV_HEADERS, RAW_SCHEMA
 
@@ -18,32 +21,52 @@ UPLOAD_ENCODING = "ISO-8859-1"
 QUARANTINE_SCHEMA = "file_name string, line_text string, reason string"
 
 # A field is either quoted, with its inner quotes doubled, or free of quotes and commas.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-WHOLE_NUMBER = r"\A[+-]?\d+\z"
-PLAIN_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
-
-
-def decoded_lines(text: DataFrame, encoding: str = UPLOAD_ENCODING) -> DataFrame:
-    """The lines of a batch or streaming text source, decoded, with where each comes from."""
-    return text.select(
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf'(?:{QUOTED}|[^",\n]*+)'
+# Whole fields up to a line's end, or else, where the quoting is broken, just the physical line.
+RECORD = rf"\G(?!\z)({FIELD}(?:,{FIELD})*+\r?|[^\n]*+)(?:\n|\z)"
+NUMBER_FORMS = {"quantity": r"\A[+-]?\d+\z", "price": r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"}
+COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
+
+def file_lines(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    encoding: str = UPLOAD_ENCODING,
+    multi_line: bool = False,
+) -> DataFrame:
+    """The decoded lines of the files at ``path``, with where each comes from.
+
+    A line ends at a line feed, with or without a carriage return before it. With ``multi_line``,
+    it does not end inside a quoted field; each file must then fit in the memory of one task.
+    """
+    raw = F.col("value").cast("binary")
+    line = F.decode(raw, encoding)
+    if multi_line:
+        line = F.explode(F.regexp_extract_all(line, F.lit(RECORD), 1))
+    lines = reader.text(path, wholetext=multi_line, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_bytes"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("line_text"),
+        (F.octet_length(raw) + 1).alias("line_bytes"),
+        F.lit(BOM_UTF8.decode(encoding, "replace").lstrip("\ufeff")).alias("mark"),
+        line.alias("line_text"),
     )
+    text = F.col("line_text")
+    whole = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.withColumn("line_text", whole)
 
 
 def parse_files(lines: DataFrame) -> DataFrame:
-    """:func:`parse_lines` for a batch of :func:`decoded_lines`."""
-    # Only the header's place matters, and it is the first line read from the first split.
-    line_no = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
-    numbered = lines.withColumns({"file_name": F.col("file_path"), "line_no": line_no})
-    escaped_name = F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B"))
-    return parse_lines(numbered, shown_name=F.url_decode(escaped_name))
+    """:func:`parse_lines` for a batch of :func:`file_lines`."""
+    return _judged(_bound_files(lines))
 
 
-def read_uploads(spark: SparkSession, path: str, encoding: str = UPLOAD_ENCODING) -> DataFrame:
+def read_uploads(
+    spark: SparkSession, path: str, encoding: str = UPLOAD_ENCODING, multi_line: bool = False
+) -> DataFrame:
     """:func:`parse_lines` for a CSV file or a folder of them."""
-    return parse_files(decoded_lines(spark.read.text(path), encoding))
+    return parse_files(file_lines(spark.read, path, encoding, multi_line))
 
 
 def as_on_disk(archived: DataFrame) -> DataFrame:
@@ -51,43 +74,20 @@ def as_on_disk(archived: DataFrame) -> DataFrame:
     return archived.withColumn("line_text", F.regexp_replace("line_text", r"[^\x00-\xFF]", "?"))
 
 
-def parse_lines(lines: DataFrame, shown_name: Column | str = "file_name") -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Judge ``(file_name, line_no, line_text)`` rows, of which each file's lowest is its header.
 
     Gives one row per line, for :func:`accepted_lines` and :func:`rejected_lines`: the eight known
     columns as text under their headers, and the ``reason`` if the line cannot load.
-    ``shown_name`` derives from ``file_name`` the name under which a file is reported.
     """
-    line, fields = F.col("line_text"), F.col("fields")
-    values = {
-        header: _unquoted(F.get(fields, F.col("positions")[i]))
-        for i, header in enumerate(CSV_HEADERS.values())
-    }
-    is_whole = F.array_join(fields, ",") == line
-    reason = (
-        F.when(F.col("positions").isNull(), "bad_header")
-        .when(~is_whole | (F.size(fields) != F.col("width")), "bad_shape")
-        .when(_is_unreadable("quantity", WHOLE_NUMBER), "bad_quantity")
-        .when(_is_unreadable("price", PLAIN_DECIMAL), "bad_price")
-    )
-    return (
-        lookup(lines, _layouts(lines).withColumn("shown_name", column(shown_name)), ["file_name"])
-        .withColumn("fields", computed_once(_split(line)))
-        .withColumns(values)
-        .withColumn("reason", computed_once(reason))
-        .select(
-            F.col("file_name").alias("source"),
-            F.col("shown_name").alias("file_name"),
-            *values,
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.struct("line_no", line)).alias("line"),
-        )
-    )
+    headers = _headers(lines.withColumn("line_bytes", F.lit(0)), ["file_name"])
+    return _judged(_bound(lines, headers.withColumn("shown_name", F.col("file_name"))))
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The lines that load, as typed raw columns followed by ``file_name``."""
-    return conform_schema(parsed.where(F.col("reason").isNull()), "file_name")
+    typed = [F.col(CSV_HEADERS[f.name]).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA]
+    return parsed.where(F.col("reason").isNull()).select(*typed, "file_name")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -96,51 +96,126 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     Headers and empty lines do not load either, but are no rejections. A repeated header is one.
     """
     failed = parsed.where(F.col("reason").isNotNull())
-    failed = materialize(failed.select("source", "file_name", "line.*", "reason"))
-    headers = failed.groupBy("source").agg(F.min("line_no").alias("line_no"))
-    return (
-        failed.where(F.col("line_text") != "")
-        .join(headers, ["source", "line_no"], "left_anti")
-        .select("file_name", "line_text", "reason")
+    failed = _data_lines(failed.select("source", "file_name", "line.*", "reason"))
+    return failed.select("file_name", "line_text", "reason")
+
+
+def csv_ingest(
+    spark: SparkSession, path: str, encoding: str = UPLOAD_ENCODING, multi_line: bool = False
+) -> DataFrame:
+    """Every non-empty line after a header, with its values as text under their own headers.
+
+    Values under any other header are listed as ``header=value`` in ``other_columns``. A line that
+    cannot be split or bound has no values, but a ``reason`` and its whole ``line_text``.
+    """
+    lines = _bound_files(file_lines(spark.read, path, encoding, multi_line))
+    is_bound = F.col("reason").isNull()
+    return _data_lines(lines.select("*", "line.*").drop("line")).select(
+        "file_name",
+        *[F.when(is_bound, F.col(header)).alias(header) for header in CSV_HEADERS.values()],
+        F.when(is_bound, F.col("others")).alias("other_columns"),
+        "reason",
+        F.when(~is_bound, F.col("line_text")).alias("line_text"),
     )
 
 
-def csv_ingest(spark: SparkSession, path: str, encoding: str = UPLOAD_ENCODING) -> DataFrame:
-    """The loadable lines of headed CSV files under their own headers, every value as text."""
-    parsed = read_uploads(spark, path, encoding)
-    return parsed.where(F.col("reason").isNull()).select(*CSV_HEADERS.values())
+def conform_schema(source: DataFrame) -> DataFrame:
+    """Give the columns that bear the CSV headers their raw names, order and types; drop the others.
+
+    No row is dropped. The last column, ``reason``, says why one must not load, if so: what the
+    source's own ``reason`` says, or else that a number is unreadable, which is then null.
+    """
+    reasons = ["reason", _number_fault()] if "reason" in source.columns else [_number_fault()]
+    return source.select(*map(_typed, RAW_SCHEMA.names), F.coalesce(*reasons).alias("reason"))
 
 
-def conform_schema(source: DataFrame, *extra_columns: str) -> DataFrame:
-    """Give columns that bear the CSV headers their raw names, order and types; drop the others."""
-    typed = [
-        F.col(CSV_HEADERS[field.name]).cast(field.dataType).alias(field.name)
-        for field in RAW_SCHEMA
-    ]
-    return source.select(*typed, *extra_columns)
+def _bound_files(lines: DataFrame) -> DataFrame:
+    # Only the header's place matters, and it is the first line read from the first split.
+    line_no = F.when(F.col("in_first_split"), F.monotonically_increasing_id())
+    numbered = lines.withColumns({"file_name": F.col("file_path"), "line_no": line_no})
+    # Spark drops a byte order mark, though in Latin-1 it is three letters of the first name.
+    # They are missing from the sum of the lines, which may also count a last line feed too many.
+    had_mark = (F.col("file_bytes") - F.col("line_bytes")).isin(len(BOM_UTF8) - 1, len(BOM_UTF8))
+    had_mark &= ~F.col("file_name").rlike(COMPRESSED)
+    escaped_name = F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B"))
+    headers = _headers(numbered, ["file_name", "file_bytes", "mark"]).withColumns(
+        {
+            "header": F.concat(F.when(had_mark, F.col("mark")).otherwise(""), "header"),
+            "shown_name": F.url_decode(escaped_name),
+        }
+    )
+    return _bound(numbered, headers)
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Each file's width and, if its header is usable, the positions of the known columns."""
-    line, header = F.col("line_text"), F.col("header")
-    names, wanted = F.transform("fields", _unquoted), F.lit(list(CSV_HEADERS.values()))
-    each_once = F.forall(wanted, lambda want: F.size(F.filter(names, lambda n: n == want)) == 1)
-    is_usable = each_once & (F.array_join("fields", ",") == header)
-    positions = F.transform(wanted, lambda want: (F.array_position(names, want) - 1).cast("int"))
+def _headers(lines: DataFrame, file: list[str]) -> DataFrame:
+    """Each file's first line as ``header`` if it could be one, its lines and their bytes."""
+    line = F.col("line_text")
     # Picking one text out of many makes Spark sort them, so lines that cannot be a usable header
     # are first folded into one row per file.
-    possible_header = F.when(line.contains(CSV_HEADERS["stock_code"]), line).alias("header")
+    could_be = F.col("line_no").isNotNull() & line.contains(CSV_HEADERS["stock_code"])
+    size = F.sum("line_bytes").alias("line_bytes")
+    return (
+        lines.groupBy(*file, F.when(could_be, line).alias("header"))
+        .agg(F.min("line_no").alias("line_no"), size, key_rows())
+        .groupBy(*file)
+        .agg(F.min_by("header", "line_no").alias("header"), size, F.sum(KEY_ROWS).alias(KEY_ROWS))
+    )
+
+
+def _bound(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each line's values by its file's header, and a ``reason`` if that or its shape is wrong."""
+    names, wanted = F.col("names"), F.lit(list(CSV_HEADERS.values()))
+    each_once = F.forall(wanted, lambda want: F.size(F.filter(names, lambda n: n == want)) == 1)
+    is_usable = each_once & (F.array_join("fields", ",") == F.col("header"))
+    positions = F.transform(wanted, lambda want: (F.array_position(names, want) - 1).cast("int"))
+    layouts = (
+        headers.withColumn("fields", _split(F.col("header")))
+        .withColumn("names", F.transform("fields", _unquoted))
+        .withColumn("positions", F.when(is_usable, positions))
+        .select("file_name", "shown_name", "names", "positions", KEY_ROWS)
+    )
+
+    line, fields = F.col("line_text"), F.col("fields")
+    values = [
+        _unquoted(F.get(fields, F.col("positions")[i])).alias(header)
+        for i, header in enumerate(CSV_HEADERS.values())
+    ]
+    other_places = F.array_except(F.sequence(F.lit(0), F.size(names) - 1), "positions")
+    others = F.transform(other_places, lambda i: F.concat_ws("=", names[i], _unquoted(F.get(fields, i))))
+    is_misshapen = (F.array_join(fields, ",") != line) | (F.size(fields) != F.size(names))
+    reason = F.when(F.col("positions").isNull(), "bad_header").when(is_misshapen, "bad_shape")
     return (
-        lines.groupBy("file_name", possible_header)
-        .agg(F.min("line_no").alias("line_no"))
-        .groupBy("file_name")
-        .agg(F.min_by(header, "line_no").alias("header"))
-        .withColumn("fields", _split(header))
-        .select("file_name", F.size("fields"), F.when(is_usable, positions))
-        .toDF("file_name", "width", "positions")
+        lookup(lines, layouts, ["file_name"], spread_by=["line_text"])
+        .withColumn("fields", computed_once(_split(line)))
+        .select(
+            F.col("file_name").alias("source"),
+            F.col("shown_name").alias("file_name"),
+            *values,
+            others.alias("others"),
+            reason.alias("reason"),
+            F.struct("line_no", line).alias("line"),
+        )
     )
 
 
+def _judged(bound: DataFrame) -> DataFrame:
+    """Reject unreadable numbers too, and keep the whole text of rejected lines only."""
+    return (
+        bound.drop("others")
+        .withColumn("reason", computed_once(F.coalesce("reason", _number_fault())))
+        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    )
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """Without the empty lines, and without each source's first, which must be among ``lines``."""
+    lines = materialize(lines)
+    headers = lines.groupBy("source").agg(F.min("line_no").alias("header_no"), key_rows())
+    is_header = (F.col("line_no") == F.col("header_no")).eqNullSafe(True)
+    placed = lookup(lines, headers, ["source"], spread_by=["line_text"])
+    return placed.where(~is_header & (F.col("line_text") != ""))
+
+
 def _split(line: Column) -> Column:
     """A line's fields, still in their quotes, as far as its quoting is intact."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
@@ -157,8 +232,16 @@ def _unquoted(field: Column) -> Column:
     )
 
 
-def _is_unreadable(name: str, pattern: str) -> Column:
-    """Whether a number is present but malformed, or too large for its raw column."""
+def _typed(name: str) -> Column:
+    """A raw column from the text under its header; null for a malformed or too large number."""
     text = F.col(CSV_HEADERS[name])
-    number = F.when(text.rlike(pattern), text).try_cast(RAW_SCHEMA[name].dataType)
-    return text.isNotNull() & number.isNull()
+    readable = F.when(text.rlike(NUMBER_FORMS[name]), text) if name in NUMBER_FORMS else text
+    return readable.try_cast(RAW_SCHEMA[name].dataType).alias(name)
+
+
+def _number_fault() -> Column:
+    faults = [
+        F.when(F.col(CSV_HEADERS[name]).isNotNull() & _typed(name).isNull(), f"bad_{name}")
+        for name in NUMBER_FORMS
+    ]
+    return F.coalesce(*faults)

@@ -1,30 +1,53 @@
-"""The three layers as session views for SQL users: ``raw_*``, ``clean_*`` and ``mart_*``.
+"""The three layers as views for SQL users. Views store nothing and publishing them runs no job.
 
-Views store nothing and read the raw table whenever they are queried. After another application has
-changed its files, ``REFRESH TABLE raw_invoice_lines`` brings all of them up to date. The lines of
-a stored raw table are one version of it, so publish again after writing to that.
+The clean view is defined on the raw view and the marts on the clean one, each by name, so all of
+them show whatever the raw view is pointed at.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.operators.cleaning import clean_transactions
-from tillmart.operators.marts import ALL_MARTS, build_marts
-from tillmart.scale.staging import keep_lazy
+from tillmart.sources import view_definitions
 
-RAW_VIEW = "raw_invoice_lines"
-CLEAN_VIEW = "clean_transactions"
-MART_VIEWS = {name: f"mart_{name}" for name in ALL_MARTS}
+RAW_VIEW = "raw.invoice_lines"
+CLEAN_VIEW = "clean.transactions"
 
 
-def publish_clean_layer(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Publish the raw and clean views, replacing earlier ones, and return the clean one."""
-    clean = clean_transactions(raw, strict)
-    raw.createOrReplaceTempView(RAW_VIEW)
-    clean.createOrReplaceTempView(CLEAN_VIEW)
-    return clean
+def publish_catalog_views(
+    spark: SparkSession, raw_query: str, strict: bool = False, source: str = ""
+) -> None:
+    """Publish ``raw.invoice_lines``, ``clean.transactions`` and ``mart.*``, replacing earlier ones.
 
+    ``raw_query`` is SQL for the raw lines, and ``source`` says where they lie. Every session that
+    shares the catalog sees the views, and with a metastore they outlive the application. For a
+    stored raw table use :meth:`tillmart.sources.raw_table.RawTable.publish`.
+    """
+    for layer in ("raw", "clean", "mart"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    point_raw_view(spark, raw_query, source)
+    for name, query in view_definitions.layers(".", strict).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
-def publish_views(raw: DataFrame, strict: bool = False) -> None:
-    """Publish the raw and clean views and the ten marts, replacing earlier ones. Runs no job."""
-    for name, mart in build_marts(publish_clean_layer(raw, strict), stage=keep_lazy).items():
-        mart.createOrReplaceTempView(MART_VIEWS[name])
+
+def point_raw_view(spark: SparkSession, raw_query: str, source: str) -> None:
+    """Let the catalog's raw view, and with it all others, show the rows of another query."""
+    literal = source.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW {RAW_VIEW} COMMENT '{literal}' AS {raw_query}")
+
+
+def published_source(spark: SparkSession) -> str | None:
+    """The ``source`` of the catalog's raw view, if there is such a view."""
+    catalog = spark.catalog
+    return catalog.getTable(RAW_VIEW).description if catalog.tableExists(RAW_VIEW) else None
+
+
+def publish_views(raw: DataFrame, strict: bool = False, marts: bool = True) -> None:
+    """Session views over any DataFrame: ``raw_invoice_lines``, ``clean_transactions``, ``mart_*``."""
+    raw.createOrReplaceTempView(RAW_VIEW.replace(".", "_"))
+    for name, query in view_definitions.layers("_", strict).items():
+        if marts or not name.startswith("mart"):
+            raw.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+
+
+def parquet_table(path: str) -> str:
+    """How SQL names the Parquet file or folder at ``path``."""
+    return f"parquet.`{path.replace('`', '``')}`"

@@ -6,93 +6,60 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillmart.operators import baskets
 from tillmart.operators.cleaning import clean_transactions
-from tillmart.scale.joins import lookup, sharing_a_key
-from tillmart.scale.pairs import Baskets
+from tillmart.scale.pairs import added_pairs, count_pairs
 from tillmart.scale.staging import materialize
 from tillmart.sources.stored_table import StoredTable
 from tillmart.streaming.job import StreamingJob
 
-# Two million pairs. Items that join a basket of more than this many are paired only on demand.
-HUGE_BASKET = 2_000
-
 
 class PairCounts(StoredTable):
-    """Pair counts stored as appended increments, which reading and compaction add up."""
+    """Pair counts stored as appended increments, which reading and folding add up."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, "first bigint, second bigint, together bigint")
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return _added_up(super().read(version))
+    def read(self, version: int | None = None, where: Column | None = None) -> DataFrame:
+        return self.fold(super().read(version, where))
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("first", "second").agg(F.sum("together").alias("together"))
 
 
 class ProductPairs(StreamingJob):
     """Keeps the number of invoices that every two products share.
 
     A batch adds the pairs that its new basket items form with each other and with their invoice's
-    earlier items. A redelivered line brings no new item, so line ids need not be remembered. The
-    pairs of a huge basket are deferred, not lost: the ranking forms those that could affect it.
+    earlier items, whatever the size of the basket. A redelivered line brings no new item, so line
+    ids need not be remembered.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, huge_basket: int = HUGE_BASKET) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.huge_basket = huge_basket
-        self.items = StoredTable(spark, f"{folder}/items", "stock_code string, description string")
-        self.members = StoredTable(
-            spark, f"{folder}/members", "basket string, item bigint, is_deferred boolean"
-        )
+        product, member = "stock_code string, description string", "basket string, item bigint"
+        self.items = StoredTable(spark, f"{folder}/items", product, cluster_by=["stock_code"])
+        self.members = StoredTable(spark, f"{folder}/members", member, cluster_by=["basket"])
         self.counts = PairCounts(spark, f"{folder}/counts")
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         lines = baskets.basket_lines(clean_transactions(source))
         return {"counts": self.each_batch(lines, self._store)}
 
+    def pair_counts(self) -> DataFrame:
+        """The stored count of every pair, by product."""
+        items = materialize(baskets.described_items(self.items.read()))
+        return baskets.describe_pairs(self.counts.read(), items)
+
     def result(self, k: int = baskets.TOP_PAIRS) -> DataFrame:
         """The top ``k`` pairs, ties kept."""
-        items = materialize(baskets.described_items(self.items.read()))
-        counts, members = self.counts.read(), self.members.read()
-        deferred = members.where(F.col("is_deferred"))
-        if not deferred.isEmpty():
-            support = baskets.item_support(members).withColumnRenamed("support", "n_lines")
-            items = materialize(items.drop("n_lines").join(support, "item"))
-            contenders, _ = baskets.top_pair_contenders(members, items, k)
-            huge = sharing_a_key(contenders, deferred, ["basket"])
-            counts = _added_up(counts.unionByName(_pairs_with(huge, F.col("is_deferred"))))
-        return baskets.top_pairs(baskets.describe_pairs(counts, items), k)
+        return baskets.top_pairs(self.pair_counts(), k)
 
     def _store(self, lines: DataFrame, label: str) -> None:
-        items = lines.select(*self.items.schema.names).distinct()
-        self.items.append(items.subtract(self.items.read()), label)
-
-        arrived = materialize(baskets.described_members(lines))
-        earlier = sharing_a_key(self.members.read(), arrived, ["basket"], arrived.columns)
-        members = materialize(
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(earlier.withColumn("is_new", F.lit(False)))
-            .groupBy("basket", "item")
-            .agg(F.every("is_new").alias("is_new"))
-        )
-        huge = members.groupBy("basket").count().where(F.col("count") > self.huge_basket)
-        members = lookup(members, huge, ["basket"], "left").withColumn(
-            "is_deferred", F.col("count").isNotNull()
-        )
-        # The counts go first: after a stop in between, the same items must still look new.
-        is_new = F.col("is_new")
-        self.counts.append(_pairs_with(members.where(~F.col("is_deferred")), is_new), label)
-        self.members.append(members.where(is_new), label)
-
-
-def _pairs_with(members: DataFrame, is_chosen: Column) -> DataFrame:
-    """Counts of the pairs in which at least one member is chosen."""
-    marked = members.select("basket", F.struct("item", is_chosen.alias("chosen")).alias("item"))
-    return (
-        Baskets(marked)
-        .pairs()
-        .where(F.col("first.chosen") | F.col("second.chosen"))
-        .groupBy(F.col("first.item").alias("first"), F.col("second.item").alias("second"))
-        .agg(F.count("*").alias("together"))
-    )
+        items = lines.select(*self.items.schema.names)
+        self.items.append(items.distinct().subtract(self.items.rows_sharing(items)), label)
 
-
-def _added_up(increments: DataFrame) -> DataFrame:
-    return increments.groupBy("first", "second").agg(F.sum("together").alias("together"))
+        arrived = baskets.described_members(lines)
+        earlier = self.members.rows_sharing(arrived)
+        new = materialize(arrived.subtract(earlier))
+        # The counts go first: after a stop in between, the same items must still look new.
+        self.counts.append(count_pairs(added_pairs(new, earlier)), label)
+        self.members.append(new, label)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillmart.functions.numbers import money
 from tillmart.operators import cohorts, rfm
 from tillmart.operators.cleaning import clean_transactions, valid_sales
-from tillmart.scale.joins import sharing_a_key
 from tillmart.scale.staging import materialize
 from tillmart.sources.stored_table import StoredTable
 from tillmart.streaming.job import StreamingJob
@@ -48,7 +47,7 @@ class CustomerMetrics(StreamingJob):
             F.col("invoice_date").alias("last_purchase_date"),
             money("line_revenue").alias("monetary"),
         )
-        for commit in self.history.history():
+        for commit in self.history.commits():
             reader = self.spark.readStream.schema(self.history.schema)
             sales = sales.unionByName(reader.parquet(self.history.folder_of(commit)))
         measures = {"last_purchase_date": F.max, "monetary": lambda name: money(F.sum(name))}
@@ -71,7 +70,10 @@ class CohortRetention(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.months = StoredTable(
-            spark, f"{folder}/months", "customer_id string, purchase_month date"
+            spark,
+            f"{folder}/months",
+            "customer_id string, purchase_month date",
+            cluster_by=["customer_id"],
         )
         self.grid = StoredTable(
             spark,
@@ -98,7 +100,7 @@ class CohortRetention(StreamingJob):
         return self.grid.read()
 
     def _store(self, months: DataFrame, label: str) -> None:
-        known = sharing_a_key(self.months.read(), months, ["customer_id"])
+        known = self.months.rows_sharing(months)
         new = materialize(months.distinct().subtract(known))
         retained = F.col("retained_customers")
         taken_out = cohorts.retention_cells(known).withColumn("retained_customers", -retained)

@@ -29,7 +29,7 @@ def watch_uploads(
     spark: SparkSession, folder: str, encoding: str = uploads.UPLOAD_ENCODING, **options
 ) -> DataFrame:
     """The lines of the CSV files that arrive, whole, in ``folder``, as a stream."""
-    return uploads.decoded_lines(spark.readStream.options(**options).text(folder), encoding)
+    return uploads.file_lines(spark.readStream.options(**options), folder, encoding)
 
 
 class CsvIngest(StreamingJob):

@@ -1,6 +1,6 @@
 """Live returns: each product's recent return share, and each return matched to its sale."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +14,6 @@ from tillmart.operators.returns import (
     RETURN_WINDOW_HOURS,
     with_latest_sale,
 )
-from tillmart.scale.joins import sharing_a_key
 from tillmart.scale.partitions import dates_in
 from tillmart.scale.staging import materialize
 from tillmart.sources.stored_table import StoredTable
@@ -92,8 +91,10 @@ class ReturnMatching(StreamingJob):
             spark,
             f"{folder}/matches",
             f"return_line_id bigint, {owner}, return_time timestamp_ntz, "
-            "sale_line_id bigint, sale_invoice string, sale_time timestamp_ntz",
+            "sale_line_id bigint, sale_invoice string, sale_time timestamp_ntz, return_month date",
             key=["return_line_id"],
+            partition_by=["return_month"],
+            cluster_by=CUSTOMER_PRODUCT,
         )
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
@@ -106,22 +107,28 @@ class ReturnMatching(StreamingJob):
 
     def result(self) -> DataFrame:
         """One row per return, with nulls where no sale matches so far."""
-        return self.matches.read()
+        return self.matches.read().drop("return_month")
 
     def _store(self, lines: DataFrame, label: str) -> None:
         new_sales = lines.where(~F.col("is_return")).dropna(subset=MOMENT)
         self.sales.append(new_sales.distinct(), label)
-        stored_return = ["return_line_id", *CUSTOMER_PRODUCT, "return_time"]
-        reopened = sharing_a_key(self.matches.read(), new_sales, CUSTOMER_PRODUCT, stored_return)
+        time, window = F.col("invoice_datetime"), hours(RETURN_WINDOW_HOURS)
+        could_match = _months_between(new_sales, time, time + window, "return_month")
+        reopened = self.matches.rows_sharing(new_sales, could_match)
+        reopened = reopened.select("return_line_id", *CUSTOMER_PRODUCT, "return_time")
         new_returns = lines.where(F.col("is_return")).select("line_id", *MOMENT)
         returns = materialize(new_returns.union(reopened).distinct())
-        return_time, sale = F.col("invoice_datetime"), F.col("sale")
-        earliest = return_time - hours(RETURN_WINDOW_HOURS)
-        months = F.transform(F.sequence(earliest.cast("date"), return_time.cast("date")), month_of)
-        in_reach = dates_in(returns.withColumn("invoice_month", F.explode(months)), "invoice_month")
+        sales = self.sales.read(where=_months_between(returns, time - window, time, "invoice_month"))
+        sale = F.col("sale")
         matches = (
-            with_latest_sale(returns, self.sales.read().where(in_reach), ["line_id", "invoice"])
-            .withColumn("sale", F.when(sale.invoice_datetime >= earliest, sale))
-            .select(*returns.columns, sale.line_id, sale.invoice, sale.invoice_datetime)
+            with_latest_sale(returns, sales, ["line_id", "invoice"])
+            .withColumn("sale", F.when(sale.invoice_datetime >= time - window, sale))
+            .select(*returns.columns, sale.line_id, sale.invoice, sale.invoice_datetime, month_of(time))
         )
         self.matches.upsert(matches.toDF(*self.matches.schema.names), label)
+
+
+def _months_between(rows: DataFrame, start: Column, end: Column, name: str) -> Column:
+    """Whether month column ``name`` is a month that some row's ``start`` to ``end`` touches."""
+    months = F.sequence(month_of(start), month_of(end), F.make_ym_interval(months=F.lit(1)))
+    return dates_in(rows.select(F.explode(months).alias(name)), name)

@@ -1,8 +1,7 @@
 """Stateful steps: dropping repeats across batches, and totals with exact distinct counts."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +9,8 @@ Aggregate = Callable[[str], Column]
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str] = ("line_id",)) -> DataFrame:
-    """Keep one row per key, however much later its copies come.
-
-    Streaming ``dropDuplicates`` shuffles every row, so a till stuck resending one line would flood
-    one task. Each Arrow batch is therefore rid of its own copies first.
-    """
-    keys = list(keys)
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.arange(0, len(batch)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates(keys)
+    """Keep one row per key, however much later its copies come."""
+    return stream.dropDuplicates(list(keys))
 
 
 def running_totals(
