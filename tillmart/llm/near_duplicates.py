@@ -4,7 +4,7 @@ Exact copies are first reduced to one node. Nodes that share a key of :mod:`till
 form a bucket, and every pair within the signature distance meets in one. A bucket of near copies
 is never expanded into its pairs:
 
-1. Each member is compared with the bucket's most central one, which connects most groups.
+1. Each node is compared with one central node of its buckets, which connects most groups.
 2. Only members that this left in different components are then compared with each other, in
    tiles. A pair inside one component cannot change the groups, so no link that matters is lost.
 
@@ -123,19 +123,25 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _close_to_centres(members: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
-    """``(first, second)``: each bucket's centre and its members within the signature distance."""
-    centre = F.max(F.struct("centrality", "node"))["node"]
-    centres = tasks.stage(members.groupBy("key").agg(centre.alias("first"), key_rows()))
+    """``(first, second)``: for each node, the most central of the centres that are close to it."""
+    centre = F.max(F.struct("centrality", F.col("node").alias("first"))).alias("centre")
+    centres = tasks.stage(members.groupBy("key").agg(centre, key_rows()))
     others = members.select("key", F.col("node").alias("second"))
     pairs = tasks.stage(
         join_staged(others, centres, ["key"], spread_by=["second"])
+        .select("centre.*", "second")
         .where(F.col("first") != F.col("second"))
-        .select("first", "second")
         .distinct()
     )
     signatures = tasks.stage(_ends(pairs).join(nodes.select("node", "signature"), "node"))
     is_close = minhash.are_close(F.col("first_signature"), F.col("second_signature"), rule.chunks)
-    return _with_both(pairs, signatures, "signature").where(is_close).select("first", "second")
+    return (
+        _with_both(pairs, signatures, "signature")
+        .where(is_close)
+        .groupBy("second")
+        .agg(F.max(F.struct("centrality", "first"))["first"].alias("first"))
+        .select("first", "second")
+    )
 
 
 def _close_across_components(
@@ -191,6 +197,8 @@ def _confirmed(
 ) -> DataFrame:
     """The ids ``(first, second)`` of the pairs of nodes whose full shingle sets are alike."""
     pairs = tasks.stage(pairs)
+    if pairs.isEmpty():
+        return nodes.select("doc_id", "doc_id").toDF(*pairs.columns).limit(0)
     wanted = tasks.stage(_ends(pairs).join(nodes.select("node", "doc_id", "digest"), "node"))
     involved = tasks.stage(
         texts.join(_broadcast_if_few(wanted), ["doc_id", "digest"])
