@@ -41,13 +41,14 @@ def test_reading_as_text_loses_no_line(spark, tmp_path):
 
 def test_conforming_picks_columns_by_name_and_judges_the_numbers(spark):
     names = ["Till", *reversed(CSV_HEADERS.values())]
-    rows = [("4", "UK", "c1", price, "1/2/23 9:00", "1", "MUG", "A", "1") for price in ("2.5", "2,5")]
+    prices = "2.5", "2,5"
+    rows = [("4", "UK", "c1", price, "1/2/23 9:00", "1", "MUG", "A", "1") for price in prices]
     source = frame(spark, rows, ", ".join(f"`{name}` string" for name in names))
     assert_rows(uploads.conform_schema(source), [(*line(), None), (*line(price=None), "bad_price")])
 
 
 @pytest.mark.parametrize("ending", ["", "\r\n"])
-def test_files_and_their_archive_agree_on_a_byte_order_mark_and_a_lone_return(spark, tmp_path, ending):
+def test_files_and_archive_agree_on_a_byte_order_mark_and_a_lone_return(spark, tmp_path, ending):
     record = '1,A,"M\rUG",1,,2,c1,UK'
     texts = {"marked.csv": [f"\xef\xbb\xbf{HEADER}", record], "plain.csv": [HEADER, record]}
     for name, lines in texts.items():
@@ -61,7 +62,8 @@ def test_files_and_their_archive_agree_on_a_byte_order_mark_and_a_lone_return(sp
 
 
 def test_records_may_span_lines_on_request(spark, tmp_path):
-    records = [HEADER, '1,A,"TWO\r\n\n""LINES""",1,,2,c1,"UK"', '2,A,7" MUG,1,,2,c1,UK', "3,A,,1,,2,,"]
+    spanning = '1,A,"TWO\r\n\n""LINES""",1,,2,c1,"UK"'
+    records = [HEADER, spanning, '2,A,7" MUG,1,,2,c1,UK', "3,A,,1,,2,,"]
     (tmp_path / "a.csv").write_bytes("\r\n".join(records).encode("latin-1"))
     parsed = uploads.read_uploads(spark, str(tmp_path), multi_line=True)
     loaded = uploads.accepted_lines(parsed).select("invoice", "description")

@@ -265,7 +265,8 @@ def test_a_huge_return_a_codeless_slip_and_a_break_with_own_habit_are_flagged(cl
         line("C1", "MUG", quantity=-40_000_000, price="4", customer=None),
         line("codeless", None, quantity=4, price="400", customer="4"),
         # One mug is nothing special, but this customer always takes 256 of everything.
-        *[line("habit", code, quantity=n, price="4", customer="4") for code, n in (("MUG", 1), ("CUP", 256))],
+        line("habit", "MUG", quantity=1, price="4", customer="4"),
+        line("habit", "CUP", quantity=256, price="4", customer="4"),
     ]
     flagged = unusual_invoice_detection(clean_of([*usual, *slips])).where("is_unusual")
     expected = [("C1", "quantity", "MUG"), ("codeless", "price", None), ("habit", "quantity", "4")]
@@ -276,7 +277,8 @@ def test_a_huge_return_a_codeless_slip_and_a_break_with_own_habit_are_flagged(cl
 def test_the_sales_of_four_years_ago_still_teach_the_model(clean_of, model):
     def history(oldest_year_seed):
         """The oldest year has customers and products of its own, so only learning can carry it."""
-        for year, seed, group in ((20, oldest_year_seed, "old"), (21, 1, ""), (22, 2, ""), (23, 3, "")):
+        for year in range(20, 24):
+            seed, group = (oldest_year_seed, "old") if year == 20 else (year, "")
             rng = random.Random(seed)
             for n in range(300):
                 code, customer = (f"{group}{rng.randrange(size)}" for size in (20, 80))

@@ -39,7 +39,12 @@ def test_the_views_have_none_either(spark, small_tables):
 
 @pytest.mark.parametrize(
     ("name", "scans"),
-    [("product_sales", 1), ("product_return_share", 1), ("product_pairs", 1), ("validation_report", 2)],
+    [
+        ("product_sales", 1),
+        ("product_return_share", 1),
+        ("product_pairs", 1),
+        ("validation_report", 2),
+    ],
 )
 def test_the_lines_are_scanned_no_more_than_needed(spark, small_tables, written, name, scans):
     plans = [plan_of(rows) for rows in [jobs()[name](spark, small_tables), *written]]

@@ -55,7 +55,12 @@ def test_folded_upserts_still_replace_and_remove_older_rows(table, rows):
 
 def test_the_latest_of_many_versions_is_found_in_a_few_probes(table, monkeypatch):
     probes = []
-    monkeypatch.setattr(files, "is_file", lambda _, path: probes.append(path) or path[-6:] <= "500000")
+
+    def is_file(spark, path):
+        probes.append(path)
+        return int(path.rpartition("/")[2]) <= 500_000
+
+    monkeypatch.setattr(files, "is_file", is_file)
     assert table.version() == 500_000 and len(probes) < 40
 
 

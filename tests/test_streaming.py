@@ -116,8 +116,9 @@ def test_compacting_the_pair_counts_does_not_change_the_ranking(spark, clean_of,
 def test_every_pair_of_a_huge_invoice_is_stored_once(spark, clean_of, tmp_path, batches):
     job = ProductPairs(spark, f"{tmp_path}/state")
     lines = [line(f"{size}", str(code)) for size in (2001, 15) for code in range(size)]
+    feed = [(n, SENT, *row) for n, row in enumerate(lines)]
     for batch in range(batches):
-        deliver(spark, tmp_path, job, *[(n, SENT, *row) for n, row in enumerate(lines)][batch::batches])
+        deliver(spark, tmp_path, job, *feed[batch::batches])
 
     def summary(counts):
         return counts.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
@@ -128,7 +129,8 @@ def test_every_pair_of_a_huge_invoice_is_stored_once(spark, clean_of, tmp_path,
 
 def test_no_stream_sends_its_rows_through_python(spark, messy):
     feed = read_feed(spark, f"{messy}/invoice_feed.parquet")
-    for stream in (drop_repeats(feed), running_totals(feed, ["country"], {"price": F.sum}, "orders")):
+    totals = running_totals(feed, ["country"], {"price": F.sum}, "orders")
+    for stream in (drop_repeats(feed), totals):
         assert "Arrow" not in plan_of(stream) and "Python" not in plan_of(stream)
 
 

@@ -14,7 +14,8 @@ from tillmart.sources.stored_table import REPLACE, UPSERT, Commit, StoredTable
 LABEL_PREFIX = "raw-version-"
 ORDER_DAY = ("customer_id", "invoice", "invoice_date")
 LEDGER_SCHEMA = (
-    "customer_id string, invoice string, invoice_date date, line_revenue decimal(33,4), lines bigint"
+    "customer_id string, invoice string, invoice_date date, "
+    "line_revenue decimal(33,4), lines bigint"
 )
 
 

@@ -71,7 +71,8 @@ def _replays(traded: Collection[int]) -> list[int]:
     return [*REPLAY_DAYS] + [
         back
         for back in (year + day for year in years for day in REPLAY_DAYS)
-        if has_trade(back - HORIZON_DAYS, HORIZON_DAYS) and has_trade(back + SETTLED_DAYS, YEAR_DAYS)
+        if has_trade(back - HORIZON_DAYS, HORIZON_DAYS)
+        and has_trade(back + SETTLED_DAYS, YEAR_DAYS)
     ]
 
 

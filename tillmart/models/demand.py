@@ -78,7 +78,7 @@ def _units(months_before_start: Column | int) -> Column:
 
 
 def _season(levels: Mapping[int, float], months_back: Sequence[int]) -> Column:
-    """How much busier the whole catalogue got, in all earlier years, from a row's start to its month.
+    """How much busier the catalogue got, in all earlier years, from a row's start to its month.
 
     It is the mean log of a ratio, and 0 where the history does not reach back a year.
     """

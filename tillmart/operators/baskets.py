@@ -196,14 +196,15 @@ def frequent_bundles(
 
 
 def _candidates(frequent: DataFrame) -> DataFrame:
-    """``(codes, item)``, staged: each bundle with each later code that leaves every part frequent."""
+    """``(codes, item)``, staged: each bundle with each later code that keeps all parts frequent."""
     stem, last = F.slice("codes", 1, F.size("codes") - 1).alias("stem"), F.element_at("codes", -1)
     siblings = (
         frequent.select(stem, "codes", F.col("together").alias(KEY_ROWS))
         .join(frequent.select(stem, last.alias("item")), "stem")
         .where(last < F.col("item"))
     )
-    parts = F.transform("codes", lambda code: F.array_append(F.array_remove("codes", code), F.col("item")))
+    longer = F.array_append("codes", F.col("item"))
+    parts = F.transform("codes", lambda code: F.array_remove(longer, code))
     return materialize(
         siblings.withColumn("part", F.explode(parts))
         .join(frequent.select(F.col("codes").alias("part")), "part", "left_semi")

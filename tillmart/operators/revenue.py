@@ -161,8 +161,8 @@ def revenue_cube(clean: DataFrame) -> DataFrame:
     """
     orders = materialize(order_days(clean, "country"))
     customers = segment_customers(materialize(purchase_totals(orders)))
-    segments = customers.select("customer_id", "customer_segment", F.col("frequency").alias(KEY_ROWS))
-    segments = materialize(segments)
+    segments = customers.withColumnRenamed("frequency", KEY_ROWS)
+    segments = materialize(segments.select("customer_id", "customer_segment", KEY_ROWS))
     orders = orders.withColumn("invoice_month", F.trunc("invoice_date", "month"))
 
     def cube(rows: DataFrame, *measures: Column) -> DataFrame:

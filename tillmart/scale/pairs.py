@@ -48,7 +48,7 @@ class Baskets:
         return [row.basket for row in ranked.take(min(k, MAX_SET_ASIDE))]
 
     def pruned(self, min_count: int, support: DataFrame | None = None) -> "Baskets":
-        """Without the items of fewer than ``min_count`` baskets, by a staged ``support`` if given."""
+        """Without the items of fewer than ``min_count`` baskets. ``support`` may be known."""
         support = (self.support if support is None else support).select("item", "support")
         common = support.where(F.col("support") >= min_count).withColumnRenamed("support", KEY_ROWS)
         members = join_staged(self.members, common, ["item"], "left_semi", spread_by=["basket"])
@@ -160,13 +160,14 @@ def _expand(members: DataFrame, blocks: DataFrame, is_new: Column) -> DataFrame:
     new, every = F.coalesce("new", F.lit(1)), F.coalesce("all", F.lit(1))
     block = F.when(is_new, F.pmod(F.hash("item"), new))
     block = block.otherwise(new + F.pmod(F.hash("item"), every - new))
+    partner_blocks = F.when(is_new, every).otherwise(new)
     own, other = F.col("own"), F.col("other")
     tile = ["basket", "low", "high"]
     tiles = (
         join_staged(members, blocks, ["basket"], "left", spread_by=["item"])
         .where(new > 0)
         .withColumn("own", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_new, every).otherwise(new) - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partner_blocks - 1)))
         .select(
             "basket",
             "item",

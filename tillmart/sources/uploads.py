@@ -181,7 +181,9 @@ def _bound(lines: DataFrame, headers: DataFrame) -> DataFrame:
         for i, header in enumerate(CSV_HEADERS.values())
     ]
     other_places = F.array_except(F.sequence(F.lit(0), F.size(names) - 1), "positions")
-    others = F.transform(other_places, lambda i: F.concat_ws("=", names[i], _unquoted(F.get(fields, i))))
+    others = F.transform(
+        other_places, lambda i: F.concat_ws("=", names[i], _unquoted(F.get(fields, i)))
+    )
     is_misshapen = (F.array_join(fields, ",") != line) | (F.size(fields) != F.size(names))
     reason = F.when(F.col("positions").isNull(), "bad_header").when(is_misshapen, "bad_shape")
     return (

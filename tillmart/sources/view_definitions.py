@@ -79,7 +79,8 @@ def _ranked(source: str, order: str, value: str = "1") -> str:
 
 def _clean_lines(raw: str, strict: bool) -> str:
     text = "invoice_date_text"
-    iso = ", ".join(f"nullif(regexp_replace({text}, r'{a}', '{b}'), {text})" for a, b in ISO_REWRITES)
+    rewritten = (f"regexp_replace({text}, r'{old}', '{new}')" for old, new in ISO_REWRITES)
+    iso = ", ".join(f"nullif({one}, {text})" for one in rewritten)
     readable = f"""assert_true({text} IS NULL OR invoice_datetime IS NOT NULL,
         format_string('Unreadable invoice date: \\'%s\\'', {text})) IS NULL"""
     return f"""
@@ -100,7 +101,8 @@ def _clean_lines(raw: str, strict: bool) -> str:
 def _customers(lines: str) -> str:
     # The three orders are laid end to end, so that they share one distributed sort.
     merits = "posexplode(array(unix_date(last_purchase_date), frequency, monetary))"
-    placed = _ranked(f"totals LATERAL VIEW {merits} AS measure, merit", "measure, merit, customer_id")
+    stacked = f"totals LATERAL VIEW {merits} AS measure, merit"
+    placed = _ranked(stacked, "measure, merit, customer_id")
     full_tiles = " + ".join(
         f"int(place > n div {rfm.QUINTILES} * {filled} + least(n % {rfm.QUINTILES}, {filled}))"
         for filled in range(1, rfm.QUINTILES)
@@ -283,7 +285,7 @@ def _pairs(lines: str) -> str:
     items AS (SELECT item, count(*) AS support FROM members GROUP BY item),
     leaders AS (SELECT item FROM items ORDER BY support DESC, item LIMIT {6 * math.isqrt(k)}),
     known AS ({counts("(SELECT * FROM members SEMI JOIN leaders USING (item))")}),
-    common AS (SELECT item FROM items WHERE support >= coalesce(get({ladder("known")}, {k - 1}), 1)),
+    common AS (SELECT item FROM items WHERE support >= nvl(get({ladder("known")}, {k - 1}), 1)),
     pairs AS ({counts("(SELECT * FROM members SEMI JOIN common USING (item))")})
     SELECT * FROM (
         SELECT one.stock_code AS product_1_code, one.description AS product_1_description,

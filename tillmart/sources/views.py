@@ -41,7 +41,7 @@ def published_source(spark: SparkSession) -> str | None:
 
 
 def publish_views(raw: DataFrame, strict: bool = False, marts: bool = True) -> None:
-    """Session views over any DataFrame: ``raw_invoice_lines``, ``clean_transactions``, ``mart_*``."""
+    """Session views over a DataFrame: ``raw_invoice_lines``, ``clean_transactions``, ``mart_*``."""
     raw.createOrReplaceTempView(RAW_VIEW.replace(".", "_"))
     for name, query in view_definitions.layers("_", strict).items():
         if marts or not name.startswith("mart"):

@@ -118,12 +118,13 @@ class ReturnMatching(StreamingJob):
         reopened = reopened.select("return_line_id", *CUSTOMER_PRODUCT, "return_time")
         new_returns = lines.where(F.col("is_return")).select("line_id", *MOMENT)
         returns = materialize(new_returns.union(reopened).distinct())
-        sales = self.sales.read(where=_months_between(returns, time - window, time, "invoice_month"))
+        in_reach = _months_between(returns, time - window, time, "invoice_month")
         sale = F.col("sale")
         matches = (
-            with_latest_sale(returns, sales, ["line_id", "invoice"])
+            with_latest_sale(returns, self.sales.read(where=in_reach), ["line_id", "invoice"])
             .withColumn("sale", F.when(sale.invoice_datetime >= time - window, sale))
-            .select(*returns.columns, sale.line_id, sale.invoice, sale.invoice_datetime, month_of(time))
+            .select(*returns.columns, sale.line_id, sale.invoice, sale.invoice_datetime)
+            .withColumn("return_month", month_of(time))
         )
         self.matches.upsert(matches.toDF(*self.matches.schema.names), label)
 
