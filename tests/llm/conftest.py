@@ -21,7 +21,7 @@ def tables(tmp_path_factory) -> Callable[..., str]:
             "documents": (
                 {"doc_id": number, "text": text, "lang": text, "source": text, "n_chars": number}
                 | dict.fromkeys(CLASHING_COLUMNS, text),
-                [(*(*row, None)[:3], None, len(row[1]) if row[1] else None, *extras) for row in docs],
+                [(*(*row, None)[:3], None, len(row[1] or "") or None, *extras) for row in docs],
             ),
             "benchmark": ({"item_id": number, "text": text}, benchmark),
             "labels": ({"doc_id": number, "quality": pa.int32()}, labels),

@@ -15,14 +15,16 @@ SYLLABLES = {
 # Names that the operators use for their own working columns and results.
 CLASHING_COLUMNS = (
     "row", "doc", "key", "digest", "found", "score", "language", "overlap", "count", "size",
-    "position", "node", "block", "kept", "component_id", "n_tokens", "offset", "_key", "_salt", "a.b",
+    "position", "node", "block", "kept", "component_id", "n_tokens", "offset", "_key", "_salt",
+    "a.b",
 )
 
 
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """Words of one to three syllables."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 3))) for _ in range(words))
+    drawn = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def ascii_lower(text: str | None) -> str:

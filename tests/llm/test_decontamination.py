@@ -31,7 +31,8 @@ ROWS = ODD_ROWS + [
     (23, " ".join([*PASSAGE[:12], "gap", *PASSAGE[13:]])),
     (24, "été İstanbul"),
 ]
-TEXTS = st.lists(st.lists(st.sampled_from("aab"), max_size=14).map(" ".join), min_size=1, max_size=4)
+TEXT = st.lists(st.sampled_from("aab"), max_size=14).map(" ".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=4)
 
 
 def words_of(text):
@@ -86,7 +87,8 @@ def test_the_overlap_of_odd_rows(spark, tables):
         items = sorted({match[2] for match in matches} - {None})
         digest = hashlib.sha256(",".join(items).encode()).hexdigest()
         longest = max((match[1] for match in matches), default=0)
-        expected.append((doc_id, len(words_of(text)), len(hit), len(items), digest, bool(hit), longest))
+        counts = len(words_of(text)), len(hit), len(items)
+        expected.append((doc_id, *counts, digest, bool(hit), longest))
     assert_rows(queries.benchmark_overlap(spark, tables(ROWS, ITEMS)), expected)
 
 

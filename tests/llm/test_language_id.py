@@ -37,7 +37,8 @@ def test_viterbi_finds_the_best_of_all_paths(texts, penalty):
 
 
 def test_spans_of_mixed_text_are_labelled(spark, profiles):
-    parts = prose(1, 30), prose(2, 60, "de"), prose(3, 1, "ru"), f"{prose(4, 9)} schkeit {prose(5, 9)}"
+    with_a_loanword = f"{prose(4, 9)} schkeit {prose(5, 9)}"
+    parts = prose(1, 30), prose(2, 60, "de"), prose(3, 1, "ru"), with_a_loanword
     text = " ".join(parts)
     found = language_id.identify_language(documents(spark, [(1, text)]), profiles).first().language
     assert profiles.languages == ["de", "en", "ru"]

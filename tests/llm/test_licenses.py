@@ -23,7 +23,7 @@ def shingles(text):
 
 def test_every_template_is_found_at_every_alignment(index):
     for license, wording in TEMPLATES:
-        texts = [f"{prose(shift, shift)} {wording.upper()} {prose(0, shift % 3)}" for shift in range(70)]
+        texts = [f"{prose(n, n)} {wording.upper()} {prose(0, n % 3)}" for n in range(70)]
         for text, (notice,) in zip(texts, index.notices(texts), strict=True):
             assert (notice.license, notice.containment) == (license, 1)
             assert shingles(text[notice.start : notice.end]) == shingles(wording)

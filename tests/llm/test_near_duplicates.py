@@ -50,7 +50,9 @@ def test_groups_equal_those_of_all_pairs(spark, tables, as_on_a_cluster, monkeyp
         *[numbered_words(0, size, "under") for size in (78, 104)],
         # A family around the threshold, with no member that is close to all others.
         *variants(90, (2, 3, 4), "family"),
-        "Two Words", "two\twords ", "two words more", "ÉTÉ", "été", "", prose(90, 60), prose(10, 60),
+        *("Two Words", "two\twords ", "two words more", "ÉTÉ", "été", ""),
+        # Copies of texts under a repeated id and under a null one.
+        *(prose(90, 60), prose(10, 60)),
     ]
     ids = random.Random(0).sample(range(100, 1000), len(texts))
     rows = ODD_ROWS + list(zip(ids, texts))

@@ -17,7 +17,7 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     for doc, logit in enumerate(model.logits(features)[0]):
         own = features.take(np.array([doc]))
         terms = list(zip(own.ids, own.values.tolist()))
-        pairs = sum(table[1:, i] @ table[1:, j] * x * y for (i, x), (j, y) in combinations(terms, 2))
+        pairs = sum(a @ b for a, b in combinations([table[1:, i] * x for i, x in terms], 2))
         assert logit == pytest.approx(0.5 + sum(table[0, i] * x for i, x in terms) + pairs)
 
 

@@ -84,9 +84,9 @@ def test_a_tokenizer_that_looks_across_words_is_refused():
 def test_packing_the_histogram_equals_packing_piece_by_piece(capacity, draws):
     lengths = [draw % capacity + 1 for draw in draws]
     placed = [
-        (run.first_bin + nth // run.per_bin, run.filled + nth % run.per_bin * run.length, run.length)
+        (run.first_bin + n // run.per_bin, run.filled + n % run.per_bin * run.length, run.length)
         for run in packing.best_fit_decreasing(Counter(lengths), capacity)
-        for nth in range(run.pieces)
+        for n in range(run.pieces)
     ]
     assert fills(placed) == plain_best_fit(lengths, capacity)
 

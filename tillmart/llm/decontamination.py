@@ -107,7 +107,7 @@ def _search(spark: SparkSession, block: Broadcast, min_words: int) -> Column:
 
 
 def _matches_by_digest(rows: DataFrame, blocks: list[DataFrame], min_words: int) -> DataFrame:
-    """``(digest, more)``: the texts with matches in further blocks, one block in memory at a time."""
+    """``(digest, more)``: the texts with matches in further blocks, searched one by one."""
     passes = []
     for block in blocks:
         shared = _share(block)

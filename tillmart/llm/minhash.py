@@ -59,7 +59,7 @@ def sign(texts: list[str], shingle_words: int, chunks: int) -> tasks.Columns:
 
 
 def chunk_keys(place: Column, chunk: Column) -> Column:
-    """A chunk's keys. The gap of the omitted symbol holds the chunk's ``place`` in the signature."""
+    """A chunk's keys. The omitted symbol's gap holds the chunk's ``place`` in the signature."""
     keys = [
         chunk.bitwiseAND(~(SYMBOL_MASK << shift))
         + F.shiftleft(place.cast("bigint"), shift)

@@ -129,7 +129,7 @@ def _graph(tokens: Words, vocabulary: Strings) -> skip_chain.Graph:
     words = _closed((lowered.distinct.index_in(vocabulary) + 1)[lowered.codes], tokens)
     shapes, proper = _closed(shapes, tokens), _closed(is_proper, tokens)
     skips = _skip_edges(np.flatnonzero(proper), mentions[is_proper])
-    # A first mention differs from later ones, so a word's prior counts once, however often it comes.
+    # A first mention differs from later ones, so that a word's prior counts only once.
     standing = proper.astype(np.int64)
     standing[skips[1]] += 1
     around = (np.roll(shapes, 1) * len(SHAPES) + shapes) * len(SHAPES) + np.roll(shapes, -1)

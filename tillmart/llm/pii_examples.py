@@ -30,6 +30,7 @@ PHONE_CUES = (
 )
 OTHER_NUMBER_CUES = ("", "", "", "Order", "pages", "Invoice:", "No.", "Total:", "+1")
 NUMBER_FORMS = ("###-###-####", "(###) ###-####", "###-####", "#### ######", "## ## ## ## ##")
+CUED = re.compile(rf"\b(?i:{'|'.join(map(re.escape, PERSON_CUES + PHONE_CUES))}) [^a-z]")
 
 MIN_EXAMPLES = 300
 # Ordinary words to build sentences from, for a sample that has few of its own.
@@ -52,6 +53,8 @@ def sample_texts(
 def planted_examples(texts: Sequence[str], seed: int = 0) -> list[Example]:
     """Annotated texts: each of ``texts`` with made-up sentences, and more if they are few."""
     rng = random.Random(seed)
+    # A text that may itself name someone would teach the tagger to overlook that.
+    texts = [text for text in texts if not CUED.search(text)]
     wording = " ".join([*texts, FALLBACK_WORDS]).lower()
     words = re.findall(r"[^\W\d_]{2,}", wording)
     backgrounds = [*texts, *[""] * (MIN_EXAMPLES - len(texts))]

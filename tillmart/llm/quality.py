@@ -62,7 +62,8 @@ class FactorisationMachine:
 
     def logits(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
         """Each document's log odds, and its sum of feature vectors, one row per dimension."""
-        logits = self.bias + arrays.sums(self.weights[features.ids] * features.values, features.bounds)
+        linear = self.weights[features.ids] * features.values
+        logits = self.bias + arrays.sums(linear, features.bounds)
         totals = np.empty((len(self.factors), len(logits)))
         for total, factor in zip(totals, self.factors):
             terms = factor[features.ids] * features.values
@@ -95,7 +96,8 @@ def train(
         found = features_of(texts, described)
         return [arrays.as_bytes(part, found.bounds) for part in (found.ids, found.values)]
 
-    found = tasks.per_text(rows.sparkSession, extract, "ids binary, values binary", *rows.columns[1:])
+    fields = "ids binary, values binary"
+    found = tasks.per_text(rows.sparkSession, extract, fields, "text", "metadata")
     sample = (
         rows.join(F.broadcast(drawn.limit(max_examples)), "id")
         .select("id", "target", found.alias("found"))
@@ -177,7 +179,8 @@ def features_of(texts: list[str], metadata: list[str]) -> Features:
     statistic_docs, statistic_ids = np.divmod(np.arange(statistics.size), STATISTICS)
 
     owners = np.concatenate([statistic_docs, docs, metadata_docs])
-    values = [statistics.ravel(), np.sqrt(counts / words.counts()[docs]), np.ones(len(metadata_ids))]
+    word_values = np.sqrt(counts / words.counts()[docs])
+    values = [statistics.ravel(), word_values, np.ones(len(metadata_ids))]
     order = np.argsort(owners, kind="stable")
     return Features(
         np.concatenate([statistic_ids, ids, metadata_ids]).astype(np.int32)[order],

@@ -53,7 +53,7 @@ runs AS (
     SELECT doc_id, place, size, words[1:size] AS words
     FROM ahead, (SELECT DISTINCT size FROM windows)
 ),
-hits AS (SELECT doc_id, item_id, place, item_place, size FROM runs JOIN windows USING (size, words)),
+hits AS (SELECT * EXCLUDE (words) FROM runs JOIN windows USING (size, words)),
 covered AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS ids

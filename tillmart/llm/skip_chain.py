@@ -56,7 +56,7 @@ def fit(
     rate: float = 0.5,
     prior_variance: float = 10.0,
 ) -> Potentials:
-    """Climb the likelihood of ``labels`` with Adam. Its gradient is observed less expected counts."""
+    """Climb the likelihood of ``labels`` with Adam: its slope is observed less expected counts."""
     shapes = (n_labels, graph.n_features), (n_labels, n_labels), (n_labels, n_labels)
     weights, momenta, energies = zip(*[np.zeros((3, *shape), np.float32) for shape in shapes])
     truth = np.eye(n_labels, dtype=np.float32)[:, labels]

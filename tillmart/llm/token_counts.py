@@ -51,10 +51,11 @@ def count_tokens(
     is_subtotal = F.col("rare_pre_token").isNull()
     tokens = F.col("frequency") * F.when(is_subtotal, 1).otherwise(F.col("pieces"))
     totals = joined.groupBy("key").agg(
-        F.sum(tokens).alias("tokens"), F.count_if(is_subtotal).cast("int").alias("copies")
+        F.sum(tokens).alias("tokens"), F.count_if(is_subtotal).alias("copies")
     )
     counted = F.col("key.row").withField("n_tokens", F.expr("tokens div copies"))
-    return totals.select(F.inline(F.array_repeat(counted, "copies")))
+    parted = totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return parted.select(counted.alias("row")).select("row.*")
 
 
 def _pieces_per_pre_token(texts: DataFrame, definition: Broadcast) -> DataFrame:
