@@ -9,4 +9,4 @@
 ``plans``       runnable jobs that bind the steps above to folders of tables
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _execute(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     match args.command:
         case "refresh":
-            return full_refresh(spark, args.uploads, args.output, args.strict)
+            return full_refresh(spark, args.uploads, args.output, args.strict, args.multi_line)
         case "ingest":
             return ingest_uploads(spark, args.uploads, args.output)
         case "export-table":
@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("uploads", help=uploads_help)
     refresh.add_argument("output", help="folder for the raw table, quarantine, checks and exports")
     refresh.add_argument("--strict", action="store_true", help="stop at an unreadable date")
+    refresh.add_argument("--multi-line", action="store_true", help="quoted fields may span lines")
 
     ingest = commands.add_parser("ingest", help="append new CSV uploads to a raw table, each once")
     ingest.add_argument("uploads", help=uploads_help)

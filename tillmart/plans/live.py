@@ -71,7 +71,7 @@ def stream_segment_revenue(
 ) -> DataFrame:
     """The feed's daily revenue, orders and buyers per segment, as history assigns segments."""
     job = SegmentRevenue(spark, _folder(spark, state_folder))
-    if not job.segments.history():
+    if not job.segments.version():
         job.seed(rfm_customers(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 

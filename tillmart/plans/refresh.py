@@ -31,11 +31,15 @@ REVENUE_COLUMNS = ("monetary", "total_revenue", "sales_revenue")
 
 
 def full_refresh(
-    spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    strict: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load, publish, check and export; return the size and revenue of what was written."""
     with scratch_scope():
-        table = load_uploads(spark, input_folder, output_folder)
+        table = load_uploads(spark, input_folder, output_folder, multi_line)
         raw = table.lines()
         clean = clean_transactions(raw, strict)
         steps = {
@@ -47,11 +51,13 @@ def full_refresh(
     return describe_outputs({"raw": raw, **done["exports"]})
 
 
-def load_uploads(spark: SparkSession, input_folder: str, output_folder: str) -> RawTable:
+def load_uploads(
+    spark: SparkSession, input_folder: str, output_folder: str, multi_line: bool = False
+) -> RawTable:
     """Replace the raw table and the quarantine with the lines of a folder of CSV files."""
     table = RawTable(spark, f"{output_folder}/raw")
     with scratch_scope():
-        parsed = materialize(uploads.read_uploads(spark, input_folder))
+        parsed = materialize(uploads.read_uploads(spark, input_folder, multi_line=multi_line))
         set_aside = quarantine(spark, output_folder)
         writes = (
             lambda: set_aside.replace(uploads.rejected_lines(parsed)),
