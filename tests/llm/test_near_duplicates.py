@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,9 +63,9 @@ def test_groups_equal_those_of_all_pairs(spark, tables, as_on_a_cluster, monkeyp
 def test_one_row_of_a_large_group_stays_after_few_comparisons(spark, monkeypatch):
     compared, confirmed = [], near_duplicates._confirmed
 
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return confirmed(pairs, *others)
+    def counting(entries, *others):
+        compared.append(entries.count())
+        return confirmed(entries, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
     copies = [*variants(600, (1, 2), "w"), *[numbered_words(0, 120)] * 600]
@@ -91,14 +92,12 @@ def test_signatures_within_the_distance_always_share_a_key(spark):
     pairs = spark.createDataFrame(rows, "case int, first array<bigint>, second array<bigint>")
     signatures = F.col("first"), F.col("second")
     keys = [F.flatten(F.transform(s, lambda c, i: minhash.chunk_keys(i, c))) for s in signatures]
-    found = pairs.select(
-        "case",
-        minhash.are_close(*signatures, chunks),
-        F.transform(F.array_intersect(*keys), lambda key: minhash.place_of(key)),
-        minhash.first_shared_place(*signatures),
-    )
-    close = [(case, True, [case % chunks], case % chunks) for case in range(1, 200, 2)]
-    assert_rows(found, close + [(case, False, [], -1) for case in range(0, 200, 2)])
+    found = pairs.select("*", minhash.are_close(*signatures, chunks), F.array_intersect(*keys))
+    for case, first, second, is_close, shared in found.collect():
+        places = [case % chunks] if case % 2 else []
+        assert (is_close, [minhash.place_of(key) for key in shared]) == (case % 2, places)
+        in_a_tile = minhash.first_close_place(np.array(first), np.array([second]))
+        assert in_a_tile.tolist() == (places or [-1])
 
 
 def test_a_signature_too_weak_for_the_threshold_is_refused():

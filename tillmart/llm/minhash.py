@@ -21,6 +21,9 @@ SYMBOL_BITS = 12
 CHUNK_SYMBOLS = 5
 SYMBOL_MASK = 2**SYMBOL_BITS - 1
 SHIFTS = range(0, SYMBOL_BITS * CHUNK_SYMBOLS, SYMBOL_BITS)
+# Adding the low bits of all symbols carries any difference in one into its top bit.
+TOP_BITS = sum(1 << (shift + SYMBOL_BITS - 1) for shift in SHIFTS)
+LOW_BITS = 2**SHIFTS.stop - 1 - TOP_BITS
 
 # Shingles hashed at a time, so that their permuted values stay in the processor's cache.
 SHINGLE_BLOCK = 1024
@@ -69,27 +72,26 @@ def chunk_keys(place: Column, chunk: Column) -> Column:
     return F.array(*keys)
 
 
-def place_of(key: Column) -> Column:
+def place_of(key: int) -> int:
     """The place of the chunk that a key came from."""
-    shift = (F.shiftright(key, SHIFTS.stop) * SYMBOL_BITS).cast("int")
-    return F.call_function("shiftright", key, shift).bitwiseAND(SYMBOL_MASK)
+    return (key >> SHIFTS[key >> SHIFTS.stop]) & SYMBOL_MASK
 
 
 def are_close(first: Column, second: Column, chunks: int) -> Column:
     """Whether two signatures lie within :func:`max_distance`."""
-    distance = F.aggregate(F.zip_with(first, second, _errors), F.lit(0), lambda a, b: a + b)
-    return distance <= max_distance(chunks)
 
+    def errors(one: Column, other: Column) -> Column:
+        difference = one.bitwiseXOR(other)
+        carried = (difference.bitwiseAND(LOW_BITS) + LOW_BITS).bitwiseOR(difference)
+        return F.bit_count(carried.bitwiseAND(TOP_BITS))
 
-def first_shared_place(first: Column, second: Column) -> Column:
-    """The place of the first chunk at which two signatures share a key."""
-    return F.array_position(F.zip_with(first, second, lambda a, b: _errors(a, b) <= 1), True) - 1
+    distance = F.aggregate(F.zip_with(first, second, errors), F.lit(0), lambda a, b: a + b)
+    return distance <= max_distance(chunks)
 
 
-def _errors(first: Column, second: Column) -> Column:
-    """The unequal symbols of two chunks. Any difference is carried into its symbol's top bit."""
-    top_bits = sum(1 << (shift + SYMBOL_BITS - 1) for shift in SHIFTS)
-    low_bits = 2**SHIFTS.stop - 1 - top_bits
-    difference = first.bitwiseXOR(second)
-    carried = (difference.bitwiseAND(low_bits) + low_bits).bitwiseOR(difference)
-    return F.bit_count(carried.bitwiseAND(top_bits))
+def first_close_place(signature: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The first chunk at which each of ``others`` shares a key with it; -1 if not close."""
+    difference = others ^ signature
+    errors = np.bitwise_count((((difference & LOW_BITS) + LOW_BITS) | difference) & TOP_BITS)
+    is_close = errors.sum(axis=1) <= max_distance(len(signature))
+    return np.where(is_close, (errors <= 1).argmax(axis=1), -1)

@@ -5,25 +5,30 @@ form a bucket, and every pair within the signature distance meets in one. A buck
 is never expanded into its pairs:
 
 1. Each node is compared with one central node of its buckets, which connects most groups.
-2. Only members that this left in different components are then compared with each other, in
-   tiles. A pair inside one component cannot change the groups, so no link that matters is lost.
+2. Only members that this left in different components are then compared with each other. A pair
+   inside one component cannot change the groups, so no link that matters is lost.
 
-A pair is linked only after its full shingle sets have been compared.
+Those comparisons run in tiles of a bounded size, first on signatures and then on full shingle
+sets. A tile passes on nodes, or just enough links to connect them, but never its pairs.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.llm import minhash, tasks
+from tillmart.llm import arrays, minhash, tasks
 from tillmart.scale.graphs import connected_components
 from tillmart.scale.joins import KEY_ROWS, join_staged, key_rows
 from tillmart.scale.partitions import spread
 
-# A tile compares about this many members of a bucket with as many others.
+# A tile compares about this many nodes with as many others, and fewer if their texts are long.
 TILE_SIDE = 256
+SHINGLES_PER_NODE = 1024
 # Up to this many ids are broadcast to pick documents, which spares the texts a shuffle.
 BROADCAST_IDS = 500_000
 
@@ -64,7 +69,7 @@ def duplicate_groups(
 
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     nodes = tasks.stage(
-        linkable.groupBy("digest", "signature")
+        linkable.groupBy("digest", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"), key_rows())
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -93,11 +98,12 @@ def drop_near_duplicates(
         .where(~F.col("is_original") | (F.col("count") > 1))
     )
     rows = docs.select(F.struct("*"), doc_id, tasks.whole_text(text)).toDF("row", "doc_id", "text")
-    untouched = rows.join(_broadcast_if_few(affected.select("doc_id")), "doc_id", "left_anti")
+    affected_ids = _broadcast_if_few(affected.select("doc_id"), affected)
+    untouched = rows.join(affected_ids, "doc_id", "left_anti")
     repeated_ids = affected.where("is_original").select("doc_id")
     if repeated_ids.isEmpty():
         return untouched.select("row.*")
-    repeated = rows.join(_broadcast_if_few(repeated_ids), "doc_id", "left_semi")
+    repeated = rows.join(_broadcast_if_few(repeated_ids, affected), "doc_id", "left_semi")
     chosen = repeated.groupBy("doc_id").agg(F.max_by("row", "text").alias("row"))
     return untouched.select("row.*").union(chosen.select("row.*"))
 
@@ -105,9 +111,10 @@ def drop_near_duplicates(
 def _links(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """``(first, second)``: enough pairs of ids to connect all that near duplicates connect."""
     members = _bucket_members(nodes)
-    to_centres = _confirmed(_close_to_centres(members, nodes, rule), nodes, texts, rule)
+    alone = nodes.withColumn("component", F.col("doc_id"))
+    to_centres = _confirmed(_close_to_centres(members, nodes, rule), alone, texts, rule)
     grouped = tasks.stage(connected_components(nodes, to_centres, "doc_id", "component"))
-    across = _confirmed(_close_across_components(members, grouped, rule), nodes, texts, rule)
+    across = _confirmed(_close_across_components(members, grouped, rule), grouped, texts, rule)
     return across.union(grouped.select("doc_id", "component"))
 
 
@@ -123,7 +130,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _close_to_centres(members: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
-    """``(first, second)``: for each node, the most central of the centres that are close to it."""
+    """``(group, node, side)``: each centre, and the nodes whose most central close one it is."""
     centre = F.max(F.struct("centrality", F.col("node").alias("first"))).alias("centre")
     centres = tasks.stage(members.groupBy("key").agg(centre, key_rows()))
     others = members.select("key", F.col("node").alias("second"))
@@ -133,111 +140,129 @@ def _close_to_centres(members: DataFrame, nodes: DataFrame, rule: Resemblance) -
         .where(F.col("first") != F.col("second"))
         .distinct()
     )
-    signatures = tasks.stage(_ends(pairs).join(nodes.select("node", "signature"), "node"))
+    ends = pairs.select(F.explode(F.array("first", "second")).alias("node"))
+    uses = ends.groupBy("node").agg(key_rows())
+    signatures = tasks.stage(uses.join(nodes.select("node", "signature"), "node"))
+    for end, other in (("second", "first"), ("first", "second")):
+        named = signatures.withColumnsRenamed({"node": end, "signature": f"{end}_signature"})
+        pairs = join_staged(pairs, named, [end], spread_by=[other])
     is_close = minhash.are_close(F.col("first_signature"), F.col("second_signature"), rule.chunks)
     return (
-        _with_both(pairs, signatures, "signature")
-        .where(is_close)
+        pairs.where(is_close)
         .groupBy("second")
-        .agg(F.max(F.struct("centrality", "first"))["first"].alias("first"))
-        .select("first", "second")
+        .agg(F.max(F.struct("centrality", "first"))["first"].alias("group"))
+        .select("group", F.posexplode(F.array("group", "second")).alias("side", "node"))
+        .distinct()
     )
 
 
 def _close_across_components(
     members: DataFrame, grouped: DataFrame, rule: Resemblance
 ) -> DataFrame:
-    """``(first, second)``: all nodes within the signature distance that are not yet connected.
+    """``(group, node, side)``: both ends of every close pair that is not yet connected.
 
-    Of such a pair, at least one node lies outside the largest component of their bucket.
+    They are grouped under their bucket's centre, which the many buckets of one family share.
     """
-    placed = members.join(grouped.select("node", "component"), "node")
-    shares = placed.groupBy("key", "component").count()
-    buckets = tasks.stage(
-        shares.groupBy("key")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
-        .where(F.col("size") > F.col("largest.count"))
-        .withColumn(KEY_ROWS, F.col("size"))
-    )
-    mixed = join_staged(members.select("key", "node"), buckets, ["key"], spread_by=["node"])
-    entries = mixed.join(grouped.select("node", "component", "signature"), "node")
-    is_outside = F.col("component") != F.col("largest.component")
-    outside_blocks = F.ceil((F.col("size") - F.col("largest.count")) / TILE_SIDE)
-    all_blocks = F.ceil(F.col("size") / TILE_SIDE)
-    entry = F.struct("node", "component", "signature", is_outside.alias("is_outside"))
-
-    def own(blocks: Column) -> Column:
-        return F.pmod(F.xxhash64("node"), blocks)
-
-    def every(blocks: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), blocks - 1))
-
-    tile = ["key", "row", "column"]
-    outside = entries.where(is_outside).select("key", own(outside_blocks), every(all_blocks), entry)
-    everyone = entries.select("key", every(outside_blocks), own(all_blocks), entry)
-    signatures = F.col("a.signature"), F.col("b.signature")
-    # A close pair meets under many keys, and is passed on only under those of one chunk.
-    is_wanted = (
-        (~F.col("b.is_outside") | (F.col("a.component") < F.col("b.component")))
-        & (minhash.first_shared_place(*signatures) == minhash.place_of(F.col("key")))
-        & minhash.are_close(*signatures, rule.chunks)
-    )
-    return (
-        spread(outside.toDF(*tile, "a"), *tile)
-        .join(spread(everyone.toDF(*tile, "b"), *tile), tile)
-        .where(is_wanted)
-        .select(F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
-        .toDF("first", "second")
-        .distinct()
-    )
+
+    def close_nodes(tile: pa.Table) -> Iterator[tuple]:
+        signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+        components, is_close = _component_numbers(tile), np.zeros(len(tile), bool)
+        place = minhash.place_of(tile["group"][0].as_py())
+        for probe in np.flatnonzero(tile["is_outside"].to_numpy()):
+            # A close pair meets under many keys, and counts only under those of one chunk.
+            partners = minhash.first_close_place(signatures[probe], signatures) == place
+            partners &= components != components[probe]
+            is_close |= partners
+            is_close[probe] |= partners.any()
+        if is_close.any():
+            close = tile.select(["centre", "node", "component"]).filter(is_close)
+            yield from zip(*close.to_pydict().values())
+
+    sides = grouped.select("node", F.col("component").alias("side"))
+    entries = members.withColumnRenamed("key", "group").join(sides, "node")
+    fields = f"group bigint, {sides.schema.toDDL()}"
+    details = grouped.select("node", "component", "signature")
+    return _in_tiles(entries.withColumn("load", F.lit(1)), details, close_nodes, fields).distinct()
 
 
 def _confirmed(
-    pairs: DataFrame, nodes: DataFrame, texts: DataFrame, rule: Resemblance
+    entries: DataFrame, nodes: DataFrame, texts: DataFrame, rule: Resemblance
 ) -> DataFrame:
-    """The ids ``(first, second)`` of the pairs of nodes whose full shingle sets are alike."""
-    pairs = tasks.stage(pairs)
-    if pairs.isEmpty():
-        return nodes.select("doc_id", "doc_id").toDF(*pairs.columns).limit(0)
-    wanted = tasks.stage(_ends(pairs).join(nodes.select("node", "doc_id", "digest"), "node"))
-    involved = tasks.stage(
-        texts.join(_broadcast_if_few(wanted), ["doc_id", "digest"])
-        .select("node", KEY_ROWS, F.struct("doc_id", "text").alias("doc"))
-        .distinct()
-    )
-
-    def compare(firsts: list[str], seconds: list[str]) -> tasks.Columns:
-        shingles = lru_cache(maxsize=4)(partial(_shingles, size=rule.shingle_words))
-        alike = []
-        for first, second in zip(map(shingles, firsts), map(shingles, seconds)):
-            shared = len(first & second)
-            alike.append(100 * shared >= rule.min_percent * (len(first) + len(second) - shared))
-        return [alike]
-
-    both_texts = "first_doc.text", "second_doc.text"
-    verdict = tasks.per_text(pairs.sparkSession, compare, "alike boolean", *both_texts)
-    alike = _with_both(pairs, involved, "doc").where(verdict["alike"])
-    return tasks.stage(alike.select("first_doc.doc_id", "second_doc.doc_id").toDF(*pairs.columns))
-
+    """``(first, second)``: links between components whose full shingle sets meet in a group."""
+
+    def link(tile: pa.Table) -> Iterator[tuple]:
+        shingles, bounds = _shingle_sets(tile["text"].to_pylist(), rule.shingle_words)
+        names, components = tile["component"].to_pylist(), _component_numbers(tile)
+        sizes = np.diff(bounds)
+        for probe in np.flatnonzero(tile["is_outside"].to_numpy()):
+            is_own = np.zeros(len(shingles), bool)
+            is_own[shingles[bounds[probe] : bounds[probe + 1]]] = True
+            shared = arrays.sums(is_own[shingles], bounds)
+            is_alike = 100 * shared >= rule.min_percent * (sizes[probe] + sizes - shared)
+            for partner in np.flatnonzero(is_alike):
+                if components[partner] != components[probe]:
+                    components[components == components[partner]] = components[probe]
+                    yield names[probe], names[partner]
+
+    load = F.ceil(F.col("n_shingles") / SHINGLES_PER_NODE).alias("load")
+    described = nodes.select("node", "doc_id", "digest", "component", load)
+    entries = tasks.stage(entries.join(described, "node").withColumn("centrality", F.lit(0)))
+    links = entries.select("component", "component").toDF("first", "second")
+    if entries.isEmpty():
+        return links
+    wanted = entries.select("node", "doc_id", "digest", "component").distinct()
+    details = texts.join(_broadcast_if_few(wanted, entries), ["doc_id", "digest"])
+    details = details.select("node", "component", "text").dropDuplicates(["node"])
+    entries = entries.drop("doc_id", "digest", "component")
+    return tasks.stage(_in_tiles(entries, details, link, links.schema.toDDL()))
+
+
+def _in_tiles(
+    entries: DataFrame, details: DataFrame, compare: Callable[[pa.Table], Iterator], fields: str
+) -> DataFrame:
+    """Run ``compare`` on tiles in which every two nodes on different sides of a group meet.
 
-def _shingles(text: str, size: int) -> set[tuple[bytes, ...]]:
-    words = text.encode().lower().split()
-    return set(zip(*[words[start:] for start in range(min(size, len(words)))]))
+    ``entries`` are ``(group, node, side, load, centrality)``. Of such a pair, one ``is_outside``
+    the group's largest side. So a tile is one block of those nodes and one block of all nodes, each
+    with its ``details``, and the largest side is never laid against itself.
+    """
+    centre = F.max(F.struct("centrality", "node")).alias("centre")
+    sides = entries.groupBy("group", "side").agg(F.sum("load").alias("load"), centre)
+    groups = tasks.stage(
+        sides.groupBy("group")
+        .agg(F.sum("load"), F.max(F.struct("load", "side")), F.max("centre")["node"])
+        .toDF("group", "total", "largest", "centre")
+        .where(F.col("total") > F.col("largest.load"))
+        .withColumn(KEY_ROWS, F.col("total"))
+    )
+    is_outside, lot = F.col("side") != F.col("largest.side"), F.xxhash64("node")
+    rows = F.ceil((F.col("total") - F.col("largest.load")) / TILE_SIDE)
+    columns = F.ceil(F.col("total") / TILE_SIDE)
+    own_column = F.sequence(F.pmod(lot, columns), rows * columns - 1, columns)
+    own_row = F.sequence(F.pmod(lot, rows) * columns, (F.pmod(lot, rows) + 1) * columns - 1)
+    tiles = F.when(is_outside, F.array_union(own_row, own_column)).otherwise(own_column)
+    dealt = (
+        join_staged(entries, groups, ["group"], spread_by=["node"])
+        .select("group", "node", "centre", is_outside.alias("is_outside"), tiles.alias("tile"))
+        .join(details, "node")
+        .withColumn("tile", F.explode("tile"))
+    )
+    return tasks.per_group(dealt, ["group", "tile"], compare, fields)
 
 
-def _ends(pairs: DataFrame) -> DataFrame:
-    """Each node of the pairs, and in how many it is."""
-    ends = pairs.select(F.explode(F.array("first", "second")).alias("node"))
-    return ends.groupBy("node").agg(key_rows())
+def _component_numbers(tile: pa.Table) -> np.ndarray:
+    return tile["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
 
 
-def _with_both(pairs: DataFrame, ends: DataFrame, value: str) -> DataFrame:
-    """Add ``first_<value>`` and ``second_<value>`` from the staged :func:`_ends` of the pairs."""
-    for side, other in (("second", "first"), ("first", "second")):
-        named = ends.withColumnsRenamed({"node": side, value: f"{side}_{value}"})
-        pairs = join_staged(pairs, named, [side], spread_by=[other])
-    return pairs
+def _shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles as exact numbers, not hashes, and their bounds."""
+    numbers, sets = {}, []
+    for words in (text.encode().lower().split() for text in texts):
+        shingles = zip(*[words[start:] for start in range(min(size, len(words)))])
+        sets.append([*{numbers.setdefault(shingle, len(numbers)) for shingle in shingles}])
+    return np.concatenate(sets), arrays.bounds_of([len(one) for one in sets])
 
 
-def _broadcast_if_few(staged: DataFrame) -> DataFrame:
-    return F.broadcast(staged) if staged.count() <= BROADCAST_IDS else staged
+def _broadcast_if_few(ids: DataFrame, staged: DataFrame) -> DataFrame:
+    """``ids``, which come from ``staged`` and are no more than its rows."""
+    return F.broadcast(ids) if staged.count() <= BROADCAST_IDS else ids

@@ -5,7 +5,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import pairwise
+from itertools import chain, groupby, islice, pairwise
 from pathlib import Path
 from weakref import WeakSet
 
@@ -20,11 +20,13 @@ from pyspark.sql.types import StructType
 
 import tillmart
 from tillmart.functions.columns import column
+from tillmart.scale.partitions import spread
 from tillmart.scale.staging import materialize, shared_folder
 from tillmart.sources import files
 
 # A task's working memory is a few dozen times this, or times its longest text if that is longer.
 SLICE_BYTES = 4 * 2**20
+ROWS_PER_BATCH = 10_000
 
 STAGE_SETTINGS = {
     # Once a result is stored, nothing reads the shuffles behind it again.
@@ -85,6 +87,32 @@ def per_slice(
     return rows.mapInArrow(derive_rows, fields)
 
 
+def per_group(
+    rows: DataFrame, keys: Sequence[str], derive: Callable[[pa.Table], Iterable[tuple]], fields: str
+) -> DataFrame:
+    """Any number of rows of ``fields`` per group of ``rows``. The ``keys`` are whole numbers.
+
+    Unlike ``applyInArrow``, this sends many groups in one batch, which suits very small groups.
+    """
+    ship_library(rows.sparkSession)
+    schema = arrow_schema(fields)
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[list, pa.RecordBatch]]:
+        values = np.column_stack([batch[key].to_numpy() for key in keys])
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield values[start].tolist(), batch.slice(start, end - start)
+
+    def derive_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(chain.from_iterable(map(runs, batches)), key=lambda run: run[0])
+        tables = (pa.Table.from_batches([part for _, part in group]) for _, group in groups)
+        derived = chain.from_iterable(map(derive, tables))
+        while some := list(islice(derived, ROWS_PER_BATCH)):
+            yield record_batch(list(zip(*some)), schema)
+
+    return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(derive_rows, fields)
+
+
 def slices(
     batch: pa.RecordBatch, sized_by: Sequence[str], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
