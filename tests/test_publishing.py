@@ -112,7 +112,8 @@ def test_a_refresh_that_was_stopped_ends_with_the_right_outputs(
         amounts = [row[c] for c in refresh.REVENUE_COLUMNS if c in mart.columns for row in rows]
         expected.append((name, len(rows), len(mart.columns), sum(amounts) if amounts else None))
     assert_rows(summary, expected)
-    assert len(list((output / "checks").iterdir())) == 5
+    checks = [path.name for path in (output / "checks").iterdir()]
+    assert sorted(name.startswith("_superseded") for name in checks) == [False] * 5 + [True] * 5
     counted = spark.read.csv(f"{output}/checks/raw_row_count", header=True).first()[0]
     assert int(counted) == raw.count() > 1
 
