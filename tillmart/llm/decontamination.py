@@ -44,6 +44,8 @@ def find_benchmark_passages(
     cannot be extended either way, and has ``min_words`` words or more, or is the whole of a shorter
     item. ``n_hit`` counts the words inside any match. A null or wordless text, on either side,
     matches nothing. A repeated item counts once, and one with a null id matches under that null.
+
+    Long texts are read whole, each row gives one row, and only ``output`` is replaced.
     """
     spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("row"), tasks.whole_text(text).alias("text"))

@@ -126,6 +126,8 @@ def identify_language(
     ``score`` is that share of the letters times the model's confidence in those spans. Letters of
     a script that no language uses count for none. A null text, one without letters, and any text
     if no language was learned, is ``und`` with a score of 0 and no spans.
+
+    Long texts are read whole, each row gives one row, and only ``output`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 

@@ -67,6 +67,8 @@ def scan_licenses(
     ``templates`` are ``(license, wording)`` pairs. Case, punctuation and line breaks are ignored.
     Of overlapping notices only the best stays: that with the most shingles found less twice those
     missing, and on a tie the earlier template. A null or empty text has no notices.
+
+    Long texts are read whole, each row gives one row, and only ``output`` is replaced.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, search))
 

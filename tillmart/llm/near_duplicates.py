@@ -58,7 +58,8 @@ def duplicate_groups(
     Words end at ASCII white space and have A-Z lower-cased. A text with fewer words than a
     shingle is one shingle. A null or wordless text has none and is linked with nothing. Neither
     is a row with a null id, whose component is null. Rows that share an id share a component,
-    which the links of all their texts lead to. Other columns are ignored.
+    which the links of all their texts lead to. Long texts are compared whole, other columns are
+    ignored, and an empty table gives an empty one.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), tasks.whole_text(text).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))

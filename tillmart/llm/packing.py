@@ -34,7 +34,7 @@ def token_pieces(
 
     ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text is one piece with
     only ``end_id``. Every row gives its own pieces, also if it is repeated or its id is null.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)
 
@@ -63,6 +63,7 @@ def pack(
 
     Columns with those names are replaced. Pieces of equal length are placed in the order of
     ``ties``, nulls first. A length that is null or outside 1 to ``capacity`` is an error.
+    A repeated piece gets a place of its own, and no pieces give no rows.
     """
     staged = tasks.stage(
         pieces.select(

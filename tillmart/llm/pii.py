@@ -85,6 +85,8 @@ def find_personal_data(
     ``spans`` holds every pattern span, and each span of the tagger that overlaps none of them.
     ``masked_text`` has ``<KIND>`` in place of each, and is null if there are none, as in a null or
     empty text. Where pattern spans overlap, each leaves its mark and none of its characters.
+
+    Long texts are read whole, each row gives one row, and only ``output`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 

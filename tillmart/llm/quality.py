@@ -118,6 +118,8 @@ def score_quality(
 
     A null or empty text is scored by its statistics and metadata. Null metadata is a value of its
     own.
+
+    Long texts are read whole, each row gives one row, and only ``output`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

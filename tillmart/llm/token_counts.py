@@ -31,6 +31,8 @@ def count_tokens(
 
     A special token's string inside a text is that one token. A null or empty text has none. Every
     row gives one row, also if it is repeated or ``keep`` is null; a kept ``n_tokens`` is replaced.
+    Long texts are counted whole, and an empty table gives an empty one.
+
     ``broadcast_pre_tokens`` bounds what every executor holds and does not affect the result.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer)

@@ -36,6 +36,8 @@ def fingerprint_marks(
 
     A null or empty text has none. A text shorter than ``gram`` is hashed whole, and one with
     fewer than ``window`` hashes keeps the smallest.
+
+    Long texts are read whole, each row gives one row, and only ``output`` is replaced.
     """
 
     def describe(texts: list[str]) -> tasks.Columns:
@@ -60,6 +62,8 @@ def compare_fingerprints(
 
     ``likeness`` is the Jaccard similarity of a text's kept hashes to those of the first text. Two
     empty fingerprints, which null and empty texts have, are fully alike.
+
+    Long texts are read whole, each row gives one row, and only ``output`` is replaced.
     """
 
     def describe(*columns: list[str]) -> tasks.Columns:
