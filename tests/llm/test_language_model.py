@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, plain_words, prose
-from tillmart.llm import language_model, queries
+from tillmart.llm import language_model, queries, vocabulary
 from tillmart.llm.elias_fano import EliasFano
 
 # A token's probability passes through two quantised factors, each within half a step.
@@ -75,7 +75,8 @@ def test_scores_of_odd_rows(spark, tables):
         assert_scores(row, scores)
 
 
-def test_many_shards_share_a_hot_pair_and_score_alike(spark, as_on_a_cluster):
+def test_many_shards_share_a_hot_pair_and_score_alike(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(vocabulary, "BROADCAST_WORDS", 100)
     texts = [f"hot pair w{i} hot pair {prose(i, 2)}" for i in range(1500)]
     model = language_model.train(documents(spark, list(enumerate(texts))), shard_tokens=600)
     layout, ids = model.layout.value, dict(model.vocabulary.ids.collect())

@@ -40,6 +40,20 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative keys in order, and where each came from.
+
+    NumPy sorts values ten times faster than indices, so the index rides in spare bits if it can.
+    """
+    index_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    packed = (keys.astype(np.int64) << index_bits) | np.arange(len(keys))
+    packed.sort()
+    return packed >> index_bits, packed & ((1 << index_bits) - 1)
+
+
 def first_failing(
     low: np.ndarray, high: np.ndarray, holds: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
@@ -47,15 +61,14 @@ def first_failing(
 
     ``holds(searches, indices)`` must be true up to some index of each range and false from there.
     """
-    low, high = low.copy(), high.copy()
-    searches = np.flatnonzero(low < high)
-    while len(searches):
-        middle = (low[searches] + high[searches]) >> 1
+    found, searches = low.copy(), np.arange(len(low))
+    while len(unfinished := np.flatnonzero(low < high)):
+        searches, low, high = searches[unfinished], low[unfinished], high[unfinished]
+        middle = (low + high) >> 1
         passed = holds(searches, middle)
-        low[searches[passed]] = middle[passed] + 1
-        high[searches[~passed]] = middle[~passed]
-        searches = searches[low[searches] < high[searches]]
-    return low
+        found[searches] = low = np.where(passed, middle + 1, low)
+        high = np.where(passed, high, middle)
+    return found
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -85,4 +85,4 @@ class EliasFano:
 def _select(bits: np.ndarray, before: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Where the set bit of each rank is, given how many are set before each byte."""
     octets = before.searchsorted(ranks, "right") - 1
-    return 8 * octets + SET_BITS[bits[octets], ranks - before[octets]]
+    return 8 * octets + SET_BITS.take(np.int64(8) * bits[octets] + ranks - before[octets])

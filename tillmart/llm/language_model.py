@@ -54,14 +54,14 @@ class Layout:
     def uri(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard:08d}.arrow"
 
-    def count_if_frequent(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        keys = _pair_keys(first, second)
+    def count_if_frequent(self, keys: np.ndarray) -> np.ndarray:
         places = self.frequent_pairs.searchsorted(keys)
         return self.frequent_counts[places] * (self.frequent_pairs[places] == keys)
 
     def shard_of(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-        parts = self.count_if_frequent(first, second) // self.part_size + 1
-        return (_pair_keys(first, second) % self.shards + third % parts) % self.shards
+        keys = _pair_keys(first, second)
+        parts = self.count_if_frequent(keys) // self.part_size + 1
+        return ((keys >> 1) + third % parts) % self.shards
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ def train_and_score(
     text: str = "text",
     shard_tokens: int = SHARD_TOKENS,
 ) -> tuple[TrigramModel, DataFrame]:
-    """:func:`train` where ``is_training`` is true and :func:`score` all rows, encoding them once."""
+    """:func:`train` where ``is_training`` is true and :func:`score` all rows, encoded once."""
     rows = docs.select(F.struct(*keep), F.coalesce(is_training, F.lit(False)), text)
     rows = rows.toDF("kept", "is_training", "text")
     vocabulary = count_words(rows.where("is_training"))
@@ -178,18 +178,22 @@ def _write_shard(
 
     _, (pair_examples, pair_of), (examples, trigram_of) = numbered
     first, second = (words[pair_examples] for words in trigrams[:2])
-    pair_counts = np.maximum(np.bincount(pair_of, repeats), layout.count_if_frequent(first, second))
-    word_counts = layout.counts.of(first)
+    in_all_shards = layout.count_if_frequent(_pair_keys(first, second))
+    pair_counts = np.maximum(np.bincount(pair_of, repeats), in_all_shards)
     pair_mass = pair_counts + prior_weight(pair_counts)
-    probabilities = {
-        "bigram": pair_counts / (word_counts + prior_weight(word_counts)),
-        "backoff": prior_weight(pair_counts) / pair_mass,
-        "trigram": np.bincount(trigram_of, repeats) / pair_mass[pair_of[examples]],
-    }
-    codes = {name: quantise(values) for name, values in probabilities.items()}
+    bigram, backoff = _pair_codes(layout.counts.of(first), pair_counts)
+    trigram = quantise(np.bincount(trigram_of, repeats) / pair_mass[pair_of[examples]])
+    codes = {"bigram": bigram, "backoff": backoff, "trigram": trigram}
     return len(examples), ngram_trie.write_shard(layout.uri(shard), levels, codes)
 
 
+def _pair_codes(word_counts: np.ndarray, pair_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A pair's smoothed share of its first word, and the share it lends the shorter context."""
+    lent = prior_weight(pair_counts)
+    own = pair_counts / (word_counts + prior_weight(word_counts))
+    return quantise(own), quantise(lent / (pair_counts + lent))
+
+
 def _score(blocks: DataFrame, layout: Broadcast) -> DataFrame:
     turn = F.pmod(F.xxhash64("block"), SCORING_TURNS)
     turns = [row[0] for row in blocks.select(turn).distinct().collect()] or [0]
@@ -233,12 +237,15 @@ def _score_blocks(blocks: DataFrame, layout: Broadcast) -> DataFrame:
 
 def _look_up(shard: ngram_trie.Shard, parcels: pa.Array, layout: Layout) -> pa.Array:
     """For each trigram of each parcel, the codes of its first pair, its backoff and itself."""
-    _, pairs, trigrams = shard.find(_unpack(parcels, layout))
-    codes = [
-        shard.codes("bigram", pairs, IMPOSSIBLE),
-        shard.codes("backoff", pairs, CERTAIN),
-        shard.codes("trigram", trigrams, IMPOSSIBLE),
-    ]
+    first, second, third = _unpack(parcels, layout)
+    _, pairs, trigrams = shard.find([first, second, third])
+    bigram = shard.codes("bigram", pairs, IMPOSSIBLE)
+    backoff = shard.codes("backoff", pairs, CERTAIN)
+    # A frequent pair is absent from a shard to which none of its followers happened to be dealt.
+    counts = layout.count_if_frequent(_pair_keys(first, second))
+    absent = np.flatnonzero((pairs == ngram_trie.ABSENT) & (counts > 0))
+    bigram[absent], backoff[absent] = _pair_codes(layout.counts.of(first[absent]), counts[absent])
+    codes = bigram, backoff, shard.codes("trigram", trigrams, IMPOSSIBLE)
     _, bounds = arrays.from_bytes(parcels, layout.counts.id_type)
     return arrays.as_bytes(np.column_stack(codes), bounds // 3)
 
@@ -266,7 +273,7 @@ class _Parcels:
     def __init__(self, trigrams: Sequence[np.ndarray], layout: Layout) -> None:
         examples, numbers = number_prefixes(trigrams)[-1]
         shards = layout.shard_of(*[words[examples] for words in trigrams])
-        order = np.argsort(shards.astype(np.min_scalar_type(layout.shards)), kind="stable")
+        shards, order = arrays.sorted_with_order(shards)
         self.shards, sizes = np.unique(shards, return_counts=True)
         self.bounds = arrays.bounds_of(sizes)
         places = np.empty(len(order), np.int64)

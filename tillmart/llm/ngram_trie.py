@@ -42,10 +42,11 @@ def number_prefixes(columns: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.
     levels, prefixes = [], np.zeros(len(columns[0]), np.int64)
     for words in columns:
         keys = prefixes * (int(words.max(initial=0)) + 1) + words.astype(np.int64)
-        distinct, prefixes = np.unique(keys, return_inverse=True)
-        examples = np.empty(len(distinct), np.int64)
-        examples[prefixes] = np.arange(len(prefixes))
-        levels.append((examples, prefixes))
+        keys, order = arrays.sorted_with_order(keys)
+        is_first = np.diff(keys, prepend=-1) != 0
+        prefixes = np.empty_like(prefixes)
+        prefixes[order] = np.cumsum(is_first) - 1
+        levels.append((order[np.flatnonzero(is_first)], prefixes))
     return levels
 
 
@@ -93,25 +94,30 @@ class Shard:
 
         Each distinct prefix is looked up once and in order, so the levels are read front to back.
         """
-        found = [np.zeros(len(columns[0]), np.int64)]
+        found, nodes, contexts = [], np.zeros(1, np.int64), np.zeros(len(columns[0]), np.int64)
         for depth, (examples, prefixes) in enumerate(number_prefixes(columns)):
             ids = columns[depth][examples].astype(np.int64)
-            found.append(self._children(depth, found[-1][examples], ids)[prefixes])
-        return found[1:]
+            nodes, contexts = self._children(depth, nodes, contexts[examples], ids), prefixes
+            found.append(nodes[prefixes])
+        return found
 
     def codes(self, name: str, nodes: np.ndarray, default: int) -> np.ndarray:
         """The named code of each node, or ``default`` where it is ``ABSENT``."""
         stored = PackedInts(self._raw(name))[np.maximum(nodes, 0)]
         return np.where(nodes == ABSENT, default, stored).astype(np.uint16)
 
-    def _children(self, depth: int, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    def _children(
+        self, depth: int, parents: np.ndarray, contexts: np.ndarray, ids: np.ndarray
+    ) -> np.ndarray:
+        """The node of each word below ``parents[context]``."""
         pointers = EliasFano(self._raw(f"pointers_{depth}"))
         words = EliasFano(self._raw(f"words_{depth}"))
-        known = np.flatnonzero(contexts != ABSENT)
-        start, end = pointers[contexts[known]], pointers[contexts[known] + 1]
-        place, is_equal = words.successor(words[start] + ids[known] + 1)
-        nodes = np.full(len(contexts), ABSENT)
-        nodes[known] = np.where(is_equal & (place <= end), place - 1, ABSENT)
+        # An absent parent gets the empty range from 0 to 0.
+        start, end = pointers[np.maximum(parents, 0)], pointers[parents + 1]
+        asked = np.flatnonzero((start < end)[contexts])
+        place, is_equal = words.successor(words[start][contexts[asked]] + ids[asked] + 1)
+        nodes = np.full(len(ids), ABSENT)
+        nodes[asked] = np.where(is_equal & (place <= end[contexts[asked]]), place - 1, ABSENT)
         return nodes
 
     def _raw(self, name: str) -> np.ndarray:

@@ -44,7 +44,7 @@ class SuffixArray:
             ends = places[self._tokens[places + depth] != tests[suffix + depth]]
             firsts.append(np.stack([starts, starts - suffix]))
             lasts.append(np.stack([ends + depth, ends - suffix]))
-        # Matches with the same shift between the two texts do not overlap, so they pair up in order.
+        # Matches with the same shift between the texts do not overlap, so they pair up in order.
         (start, shift), (end, _) = (_sorted_columns(np.hstack(side)) for side in (firsts, lasts))
 
         matches = np.empty(len(start), MATCH)
@@ -84,9 +84,9 @@ def sort_suffixes(tokens: np.ndarray) -> np.ndarray:
     while len(tied):
         suffixes = order[tied]
         keys = rank[suffixes] * size + rank[np.minimum(suffixes + step, size - 1)]
-        by_key = np.argsort(keys)
+        keys, by_key = arrays.sorted_with_order(keys)
         order[tied] = suffixes = suffixes[by_key]
-        leads = np.diff(keys[by_key], prepend=-1) != 0
+        leads = np.diff(keys, prepend=-1) != 0
         rank[suffixes] = np.maximum.accumulate(tied * leads)
         tied, step = tied[~(leads & np.append(leads[1:], True))], 2 * step
     return order

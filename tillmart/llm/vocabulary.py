@@ -1,7 +1,7 @@
 """A corpus's words numbered by frequency, and its texts as blocks of those numbers.
 
-The vocabulary has no size bound, so it stays a table. Each block of texts asks it, by a join, for
-the ids of its own distinct words; a frequent word is asked for once per block, so none is hot.
+The vocabulary has no size bound, so it stays a table, and only its most frequent words go to every
+executor. Each block of texts asks the table, by a join, for the ids of its other distinct words.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tillmart.scale.ordering import with_position
 from tillmart.scale.staging import scratch_folder, scratch_scope
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
+BROADCAST_WORDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -78,48 +80,55 @@ def count_words(docs: DataFrame, text: str = "text") -> Vocabulary:
 def encode(
     docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], text: str = "text"
 ) -> DataFrame:
-    """``(block, rows, sizes, slots, ids)``, staged: a few megabytes of texts per row.
+    """One staged row, numbered by ``block``, for every few megabytes of texts.
 
     ``rows`` holds the texts' ``keep`` columns. :func:`token_stream` reads the rest.
     """
     texts = docs.select(F.struct(*keep).alias("row"), tasks.whole_text(text).alias("text"))
 
+    frequent = vocabulary.ids.where(F.col("id") < BROADCAST_WORDS).toArrow()
+    id_of = docs.sparkSession.sparkContext.broadcast(dict(zip(*frequent.to_pydict().values())))
+
     def gather(batch: pa.RecordBatch) -> tasks.Columns:
-        words = _words(batch)
-        by_frequency = np.argsort(-np.bincount(words.codes, minlength=len(words.distinct)))
-        distinct = pa.array(words.distinct.to_list(), pa.string()).take(by_frequency)
+        words, known = _words(batch), id_of.value
+        distinct = words.distinct.to_list()
+        ids = np.array([known.get(word, BROADCAST_WORDS) for word in distinct], np.int64)
+        ids, order = arrays.sorted_with_order(ids)
+        ids = ids[ids < BROADCAST_WORDS]
+        rare = pa.array([distinct[code] for code in order[len(ids) :].tolist()], pa.string())
         return (
             arrays.as_lists(batch["row"], [0, len(batch)]),
             [_compress(words.counts())],
-            [_compress(np.argsort(by_frequency)[words.codes])],
-            arrays.as_lists(distinct, [0, len(distinct)]),
+            [_compress(arrays.sorted_with_order(order)[1][words.codes])],
+            [_compress(np.diff(ids, prepend=0))],
+            arrays.as_lists(rare, [0, len(rare)]),
         )
 
     row_list = texts.select(F.array("row").alias("rows")).schema.toDDL()
-    fields = f"{row_list}, sizes binary, slots binary, words array<string>"
+    fields = f"{row_list}, sizes binary, slots binary, id_gaps binary, rare array<string>"
     folder = scratch_folder(docs.sparkSession, "blocks")
     with scratch_scope():
         gathered = tasks.per_slice(texts, gather, fields, "text")
         blocks = tasks.stage(gathered.withColumn("block", F.monotonically_increasing_id()))
         known_id = F.coalesce("id", F.lit(UNKNOWN))
-        ids = tasks.stage(
-            blocks.select("block", F.posexplode("words").alias("slot", "word"))
+        rare_ids = tasks.stage(
+            blocks.select("block", F.posexplode("rare").alias("slot", "word"))
             .join(vocabulary.ids, "word", "left")
             .groupBy("block")
             .agg(F.sort_array(F.collect_list(F.struct("slot", known_id.alias("id")))).alias("ids"))
-            .select("block", F.col("ids.id").alias("ids"))
+            .select("block", F.col("ids.id").alias("rare_ids"))
         )
-        return tasks.stage(blocks.drop("words").join(ids, "block", "left"), folder)
+        return tasks.stage(blocks.drop("rare").join(rare_ids, "block", "left"), folder)
 
 
 def token_stream(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ids of one block's texts, each as ``START START words END START``, and their bounds."""
-    sizes, slots = _expand(block["sizes"][0]), _expand(block["slots"][0])
+    sizes, slots, id_gaps = (_expand(block[name][0]) for name in ("sizes", "slots", "id_gaps"))
+    ids = np.append(np.cumsum(id_gaps), pc.list_flatten(block["rare_ids"]).to_numpy())
     bounds = arrays.bounds_of(sizes + 4)
     stream = np.full(bounds[-1], START)
     stream[bounds[1:] - 2] = END
-    if len(slots):
-        stream[arrays.ranges(bounds[:-1] + 2, sizes)] = block["ids"][0].values.to_numpy()[slots]
+    stream[arrays.ranges(bounds[:-1] + 2, sizes)] = ids[slots]
     return stream, bounds
 
 

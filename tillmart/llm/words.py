@@ -71,9 +71,10 @@ class Strings:
 
     def numbered(self) -> tuple["Strings", np.ndarray]:
         """The distinct strings, and where each of these strings is among them."""
-        encoded = self._raw().dictionary_encode()
-        distinct = Strings(*arrays.from_bytes(encoded.dictionary, "<u4"))
-        return distinct, encoded.indices.to_numpy().astype(np.int64)
+        narrow = self.points.astype(np.min_scalar_type(self.points.max(initial=0)))
+        encoded = arrays.as_bytes(narrow, self.bounds).dictionary_encode()
+        points, bounds = arrays.from_bytes(encoded.dictionary, narrow.dtype)
+        return Strings(points.astype("<u4"), bounds), encoded.indices.to_numpy().astype(np.int64)
 
     def index_in(self, others: "Strings") -> np.ndarray:
         """Where each string is among ``others``, or -1."""
