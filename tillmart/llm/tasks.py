@@ -55,17 +55,16 @@ def per_text(
     ship_library(spark)
     schema = arrow_schema(fields)
 
-    def describe_texts(*columns: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(columns), [str(number) for number in range(len(columns))])
-        described = [
-            record_batch(describe(*[strings.to_pylist() for strings in part.columns]), schema)
-            for part in slices(batch, batch.column_names, slice_bytes)
-        ]
-        return pa.Table.from_batches(described, schema).to_struct_array().combine_chunks()
+    def describe_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in map(pa.RecordBatch.from_struct_array, batches):
+            for part in slices(batch, batch.column_names, slice_bytes):
+                described = describe(*[strings.to_pylist() for strings in part.columns])
+                yield record_batch(described, schema).to_struct_array()
 
     # Spark would run a deterministic function once for a filter and again for the projection.
     function = F.arrow_udf(describe_texts, fields).asNondeterministic()
-    return function(*map(whole_text, texts))
+    named = [whole_text(text).alias(f"text_{number}") for number, text in enumerate(texts)]
+    return function(F.struct(*named))
 
 
 def per_slice(
