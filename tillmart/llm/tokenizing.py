@@ -7,7 +7,7 @@ alone and the results reused. Any other tokenizer is refused.
 
 import os
 import re
-import struct
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from pathlib import Path
@@ -21,10 +21,11 @@ from tillmart.llm import arrays
 from tillmart.llm.words import Strings, Words, character_classes
 
 # Results kept per Python worker, at about 150 bytes each.
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 1_000_000
 
 # Letters in every version of Unicode, whichever the tokenizer was built with.
 LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ſ]"
+NOTHING = "(?!)"
 PROBE = "It's 12 o'clock,  said\tDr. Öz!\n\n  The end. "
 
 
@@ -35,13 +36,16 @@ class WordTokenizer:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
+        self._merge = self._library.model.tokenize
         self._added = {token.content for token in self._library.get_added_tokens_decoder().values()}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
-        self._around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._around_added = re.compile(f"({'|'.join(longest_first) or NOTHING})")
+        self._is_plain, self._spelling = self._learn_plain_words()
         self._ids = _Memory(self._ids_of)
         self._pre_tokens = _Memory(self._pre_tokens_of)
         probe = " ".join([PROBE, *self._added, PROBE])
-        if self.encode([probe])[0].tobytes() != self._ids_of(probe):
+        whole = self._library.encode(probe, add_special_tokens=False).ids
+        if self.encode([probe])[0].tolist() != whole:
             raise ValueError("This tokenizer looks across words, so they cannot be encoded alone.")
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +53,7 @@ class WordTokenizer:
         words = _cut(texts)
         known = self._ids.of(words.distinct.to_list())
         places, bounds = _expand(words, np.fromiter(map(len, known), np.int64, len(known)) // 4)
-        return np.frombuffer(b"".join(known), "<u4")[places], bounds
+        return np.frombuffer(b"".join(known), np.uintc).astype("<u4")[places], bounds
 
     def pre_tokenize(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The distinct pre-tokens, which of them each text consists of, and the texts' bounds."""
@@ -61,14 +65,37 @@ class WordTokenizer:
 
     def pieces(self, pre_token: str) -> int:
         """Into how many tokens a pre-token falls."""
-        return 1 if pre_token in self._added else len(self._library.model.tokenize(pre_token))
+        return 1 if pre_token in self._added else len(self._merge(pre_token))
 
-    def _ids_of(self, text: str) -> bytes:
-        ids = self._library.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _ids_of(self, word: str) -> bytes:
+        if self._is_plain(word):
+            ids = [token.id for token in self._merge(word.translate(self._spelling))]
+        else:
+            ids = self._library.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def _pre_tokens_of(self, word: str) -> str:
         """Each pre-token followed by a space, which the model's own alphabet never contains."""
+        found = [word.translate(self._spelling)] if self._is_plain(word) else self._split(word)
+        return " ".join([*found, ""])
+
+    def _learn_plain_words(self) -> tuple[Callable[[str], object], dict[int, str]]:
+        """A test for Latin letters after at most one space, and how the model spells each.
+
+        Such a word is one pre-token, spelled letter by letter, which spares it the library's
+        costly alignment of characters. Where a tokenizer disagrees, no word counts as plain.
+        """
+        letters = re.findall(LATIN_LETTER, "".join(map(chr, range(0x180))))
+        spelling = {one: found[0] for one in letters if len(found := self._split(one)) == 1}
+        alphabet = "".join(spelling)
+        spelling[" "] = "".join(self._split(" a")).removesuffix(spelling.get("a", ""))
+        table = str.maketrans(spelling)
+        samples = alphabet, f" {alphabet[::-1]}"
+        agrees = all(self._split(sample) == [sample.translate(table)] for sample in samples)
+        plain = re.compile(f" ?[{alphabet}]+" if agrees else NOTHING).fullmatch
+        return re.compile(NOTHING).fullmatch if any(map(plain, self._added)) else plain, table
+
+    def _split(self, word: str) -> list[str]:
         normalizer, pre_tokenizer = self._library.normalizer, self._library.pre_tokenizer
         found = []
         for part in self._around_added.split(word):
@@ -77,7 +104,7 @@ class WordTokenizer:
             else:
                 normal = normalizer.normalize_str(part) if normalizer else part
                 found += [pre_token for pre_token, _ in pre_tokenizer.pre_tokenize_str(normal)]
-        return " ".join([*found, ""])
+        return found
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -109,7 +136,7 @@ class _Memory(dict):
     def of(self, words: list[str]) -> list:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return [self[word] for word in words]
+        return list(map(self.__getitem__, words))
 
 
 def _cut(texts: Sequence[str]) -> Words:
