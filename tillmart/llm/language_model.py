@@ -31,6 +31,7 @@ PRIOR_STRENGTH = 4.0
 HEAPS_EXPONENT = 0.75
 
 SHARD_TOKENS = 2**20
+LOOKUP_BYTES = 4 * 2**20
 # Bounds the table of the pairs that are dealt over several shards.
 MAX_FREQUENT_PAIRS = 2**20
 # Texts are scored in this many turns, each of which frees its shuffle files for the next.
@@ -218,9 +219,10 @@ def _score_blocks(blocks: DataFrame, layout: Broadcast) -> DataFrame:
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         shard = ngram_trie.Shard(layout.value.uri(key[0].as_py()))
-        for parcels in (part for batch in batches for part in tasks.slices(batch, ["trigrams"])):
-            codes = _look_up(shard, parcels["trigrams"], layout.value)
-            yield tasks.record_batch([parcels["block"], parcels["shard"], codes], reply_schema)
+        for batch in batches:
+            for parcels in tasks.slices(batch, ["trigrams"], LOOKUP_BYTES):
+                codes = _look_up(shard, parcels["trigrams"], layout.value)
+                yield tasks.record_batch([parcels["block"], parcels["shard"], codes], reply_schema)
 
     def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
         codes, _ = arrays.from_bytes(replies.sort_by("shard")["codes"], np.uint16)

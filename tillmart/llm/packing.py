@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm import arrays, tasks
-from tillmart.llm.tokenizing import load_tokenizer, share_tokenizer
+from tillmart.llm.tokenizing import share_tokenizer
 from tillmart.scale.ordering import with_position
 
 CAPACITY = 2048
@@ -36,10 +36,10 @@ def token_pieces(
     only ``end_id``. Every row gives its own pieces, also if it is repeated or its id is null.
     Other columns are ignored, and an empty table gives no pieces.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batch: pa.RecordBatch) -> tasks.Columns:
-        ids, bounds = load_tokenizer(definition.value).encode(batch["text"].to_pylist())
+        ids, bounds = shared.value.encode(batch["text"].to_pylist())
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         pieces = arrays.bounds_of(-(-sizes // capacity))
         doc = arrays.owners(pieces)

@@ -25,7 +25,7 @@ from tillmart.scale.staging import materialize, shared_folder
 from tillmart.sources import files
 
 # A task's working memory is a few dozen times this, or times its longest text if that is longer.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 3 * 2**19
 ROWS_PER_BATCH = 10_000
 
 STAGE_SETTINGS = {

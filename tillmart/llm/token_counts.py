@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm import arrays, tasks
-from tillmart.llm.tokenizing import load_tokenizer, share_tokenizer
+from tillmart.llm.tokenizing import share_tokenizer
+
+# Work is done per distinct word of a slice, so larger slices than usual pay off.
+SLICE_BYTES = 4 * 2**20
 
 
 def count_tokens(
@@ -35,17 +38,17 @@ def count_tokens(
 
     ``broadcast_pre_tokens`` bounds what every executor holds and does not affect the result.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer)
+    by_word = share_tokenizer(docs.sparkSession, tokenizer)
     # Rows with equal keys are copies within one partition. They are summed together, then parted.
     tag = F.xxhash64(tasks.whole_text(text), F.spark_partition_id())
     key = F.struct(F.struct(*keep).alias("row"), tag.alias("tag"))
     texts = docs.select(key.alias("key"), tasks.whole_text(text).alias("text"))
 
-    pieces = tasks.stage(_pieces_per_pre_token(texts, definition))
+    pieces = tasks.stage(_pieces_per_pre_token(texts, by_word))
     most_frequent = pieces.orderBy(F.desc("frequency"), "pre_token").limit(broadcast_pre_tokens)
     common = most_frequent.select("pre_token", "pieces").toArrow().to_pydict()
     shared = docs.sparkSession.sparkContext.broadcast(dict(zip(*common.values())))
-    frequencies = _frequencies(texts, definition, shared)
+    frequencies = _frequencies(texts, by_word, shared)
 
     # The rows without a pre-token would all meet in one task, so their tag stands in for it.
     wanted = F.coalesce("rare_pre_token", F.col("key.tag").cast("string"))
@@ -60,36 +63,35 @@ def count_tokens(
     return parted.select(counted.alias("row")).select("row.*")
 
 
-def _pieces_per_pre_token(texts: DataFrame, definition: Broadcast) -> DataFrame:
+def _pieces_per_pre_token(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """``(pre_token, frequency, pieces)`` for each distinct pre-token of the corpus."""
 
     def tally(batch: pa.RecordBatch) -> tasks.Columns:
-        tokenizer = load_tokenizer(definition.value)
-        distinct, codes, _ = tokenizer.pre_tokenize(batch["text"].to_pylist())
+        distinct, codes, _ = tokenizer.value.pre_tokenize(batch["text"].to_pylist())
         return distinct, np.bincount(codes, minlength=len(distinct))
 
     def merge(pre_tokens: list[str]) -> tasks.Columns:
-        return [list(map(load_tokenizer(definition.value).pieces, pre_tokens))]
+        return [list(map(tokenizer.value.pieces, pre_tokens))]
 
     fields = "pre_token string, frequency bigint"
     merged = tasks.per_text(texts.sparkSession, merge, "pieces bigint", "pre_token")
     return (
-        tasks.per_slice(texts.select("text"), tally, fields, "text")
+        tasks.per_slice(texts.select("text"), tally, fields, "text", SLICE_BYTES)
         .groupBy("pre_token")
         .agg(F.sum("frequency").alias("frequency"))
         .withColumn("pieces", merged["pieces"])
     )
 
 
-def _frequencies(texts: DataFrame, definition: Broadcast, common: Broadcast) -> DataFrame:
+def _frequencies(texts: DataFrame, tokenizer: Broadcast, common: Broadcast) -> DataFrame:
     """``(key, rare_pre_token, frequency)`` for each text's pre-tokens that are not ``common``.
 
     One more row per text has no pre-token, and holds the tokens of all its common ones.
     """
 
     def tally(batch: pa.RecordBatch) -> tasks.Columns:
-        tokenizer, pieces_of = load_tokenizer(definition.value), common.value
-        distinct, codes, bounds = tokenizer.pre_tokenize(batch["text"].to_pylist())
+        pieces_of = common.value
+        distinct, codes, bounds = tokenizer.value.pre_tokenize(batch["text"].to_pylist())
         width = len(distinct) + 1
         pairs, frequency = np.unique(arrays.owners(bounds) * width + codes, return_counts=True)
         doc, code = np.divmod(pairs, width)
@@ -105,4 +107,4 @@ def _frequencies(texts: DataFrame, definition: Broadcast, common: Broadcast) ->
         )
 
     fields = f"{texts.select('key').schema.toDDL()}, rare_pre_token string, frequency bigint"
-    return tasks.per_slice(texts, tally, fields, "text")
+    return tasks.per_slice(texts, tally, fields, "text", SLICE_BYTES)

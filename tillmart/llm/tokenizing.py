@@ -9,7 +9,6 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,7 @@ from tillmart.llm import arrays
 from tillmart.llm.words import Strings, Words, character_classes
 
 # Results kept per Python worker, at about 150 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 
 # Letters in every version of Unicode, whichever the tokenizer was built with.
 LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ſ]"
@@ -30,10 +29,15 @@ PROBE = "It's 12 o'clock,  said\tDr. Öz!\n\n  The end. "
 
 
 class WordTokenizer:
-    """A tokenizer that remembers its results for the words that it met last."""
+    """A tokenizer that remembers its results for the words that it met last.
+
+    As a broadcast value, it keeps them from task to task until its worker turns to another job.
+    """
 
     def __init__(self, definition: str) -> None:
-        self._library = Tokenizer.from_str(definition)
+        self._definition, self._library = definition, Tokenizer.from_str(definition)
+        if not self._library.pre_tokenizer:
+            raise ValueError("This tokenizer looks across words, as it does not split them.")
         self._library.no_truncation()
         self._library.no_padding()
         self._merge = self._library.model.tokenize
@@ -41,24 +45,27 @@ class WordTokenizer:
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._around_added = re.compile(f"({'|'.join(longest_first) or NOTHING})")
         self._is_plain, self._spelling = self._learn_plain_words()
-        self._ids = _Memory(self._ids_of)
-        self._pre_tokens = _Memory(self._pre_tokens_of)
+        self._ids: dict[str, bytes] = {}
+        self._pre_tokens: dict[str, str] = {}
         probe = " ".join([PROBE, *self._added, PROBE])
         whole = self._library.encode(probe, add_special_tokens=False).ids
         if self.encode([probe])[0].tolist() != whole:
             raise ValueError("This tokenizer looks across words, so they cannot be encoded alone.")
 
+    def __reduce__(self) -> tuple:
+        return WordTokenizer, (self._definition,)
+
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, without added special tokens, and their bounds."""
         words = _cut(texts)
-        known = self._ids.of(words.distinct.to_list())
+        known = _recall(self._ids, words.distinct.to_list(), self._ids_of)
         places, bounds = _expand(words, np.fromiter(map(len, known), np.int64, len(known)) // 4)
         return np.frombuffer(b"".join(known), np.uintc).astype("<u4")[places], bounds
 
     def pre_tokenize(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The distinct pre-tokens, which of them each text consists of, and the texts' bounds."""
         words = _cut(texts)
-        known = self._pre_tokens.of(words.distinct.to_list())
+        known = _recall(self._pre_tokens, words.distinct.to_list(), self._pre_tokens_of)
         places, bounds = _expand(words, np.array([joined.count(" ") for joined in known], np.int64))
         distinct, codes = Strings.of("".join(known).split(" ")[:-1]).numbered()
         return distinct.to_list(), codes[places], bounds
@@ -113,30 +120,14 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     A relative path starts at the folder that ``TOKENIZER_DIR`` names.
     """
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
-    load_tokenizer(definition)
-    return spark.sparkContext.broadcast(definition)
-
-
-@lru_cache(maxsize=1)
-def load_tokenizer(definition: str) -> WordTokenizer:
-    """The process's tokenizer for a definition, whose memory lasts from task to task."""
-    return WordTokenizer(definition)
-
-
-class _Memory(dict):
-    """Results of a function, forgotten all at once when there are too many."""
-
-    def __init__(self, compute: Callable[[str], bytes | str]) -> None:
-        self._compute = compute
+    return spark.sparkContext.broadcast(WordTokenizer(definition))
 
-    def __missing__(self, word: str) -> bytes | str:
-        self[word] = result = self._compute(word)
-        return result
 
-    def of(self, words: list[str]) -> list:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return list(map(self.__getitem__, words))
+def _recall(memory: dict, words: list[str], compute: Callable[[str], bytes | str]) -> list:
+    """The result for each word. A memory that has grown too large is forgotten all at once."""
+    if len(memory) > REMEMBERED_WORDS:
+        memory.clear()
+    return [memory.get(word) or memory.setdefault(word, compute(word)) for word in words]
 
 
 def _cut(texts: Sequence[str]) -> Words:

@@ -20,6 +20,7 @@ from tillmart.scale.staging import scratch_folder, scratch_scope
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
 BROADCAST_WORDS = 500_000
+BLOCK_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def count_words(docs: DataFrame, text: str = "text") -> Vocabulary:
         return [*words.distinct.to_list(), None], np.append(counts, len(batch))
 
     texts = docs.select(tasks.whole_text(text).alias("text"))
-    tallies = tasks.per_slice(texts, tally, "word string, count bigint", "text")
+    tallies = tasks.per_slice(texts, tally, "word string, count bigint", "text", BLOCK_BYTES)
     totals = tasks.stage(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     is_word = F.col("word").isNotNull()
     runs = totals.groupBy(is_word, "count").agg(F.count("*")).collect()
@@ -108,7 +109,7 @@ def encode(
     fields = f"{row_list}, sizes binary, slots binary, id_gaps binary, rare array<string>"
     folder = scratch_folder(docs.sparkSession, "blocks")
     with scratch_scope():
-        gathered = tasks.per_slice(texts, gather, fields, "text")
+        gathered = tasks.per_slice(texts, gather, fields, "text", BLOCK_BYTES)
         blocks = tasks.stage(gathered.withColumn("block", F.monotonically_increasing_id()))
         known_id = F.coalesce("id", F.lit(UNKNOWN))
         rare_ids = tasks.stage(
