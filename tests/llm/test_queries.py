@@ -19,7 +19,7 @@ JOBS = (
     queries.personal_data,
     queries.document_languages,
     queries.document_token_counts,
-    queries.fingerprint_likeness,
+    queries.document_fingerprints,
     queries.benchmark_overlap,
     corpus_pipeline.run,
 )

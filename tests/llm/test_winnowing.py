@@ -4,10 +4,11 @@ import hashlib
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose
-from tillmart.llm import queries, winnowing
+from tests.llm.corpus import ODD_ROWS, cluttered, documents, prose
+from tillmart.llm import winnowing
 
 TEXT = st.text("abé😀", max_size=60)
 
@@ -44,26 +45,17 @@ def test_marks_lead_to_the_shared_passage(spark):
     assert all(first.text[a : a + 16] == second.text[b : b + 16] for a, b in shared)
 
 
-def test_each_document_is_compared_with_its_edit_and_the_next(spark, tables, as_on_a_cluster):
-    def sha256(content):
-        return hashlib.sha256(content).hexdigest()
-
-    def order(row):
-        return row[0] is None, -(row[0] or 0), hashlib.md5(row[1].encode()).hexdigest()
-
-    rows = ODD_ROWS + [(100 + i, prose(i, 100)) for i in range(80)]
-    ordered, expected = sorted(((i, text or "") for i, text in rows), key=order), []
-    for (doc_id, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
-        edited = text[: len(text) - len(text) // 3] + following[: len(text) // 3]
-        marks = [winnowing.winnow(one, 16, 16) for one in (text, edited, following)]
-        own, *others = [set(one["hash"]) for one in marks]
-        likeness = [len(own & other) / len(own | other) if own | other else 1.0 for other in others]
-        digests = sha256(edited.encode()), sha256(marks[0].tobytes()), sha256(marks[1].tobytes())
-        expected.append((doc_id, len(text), *digests, *likeness, len(marks[0])))
-    assert_rows(queries.fingerprint_likeness(spark, tables(rows)), expected)
-    assert all(row[5] > 0.35 > 0.1 > row[6] for row in expected if row[0] in range(101, 180))
-
-
-def test_a_lone_document_follows_itself(spark, tables):
-    (row,) = queries.fingerprint_likeness(spark, tables([(1, "abcdef")])).collect()
-    assert (row.edited_sha256, row.near_next) == (hashlib.sha256(b"abcdab").hexdigest(), 1.0)
+def test_each_text_is_compared_with_the_first_of_its_row(spark):
+    docs = cluttered(documents(spark, ODD_ROWS)).withColumn("tail", F.substr("text", F.lit(41)))
+    compared = winnowing.compare_fingerprints(docs, ["text", "tail"], output="found")
+    assert compared.columns == docs.columns
+    expected = []
+    for doc_id, text in ODD_ROWS:
+        marks = [winnowing.winnow((text or "")[start:], 16, 16) for start in (0, 40)]
+        own, other = (set(one["hash"]) for one in marks)
+        likeness = len(own & other) / len(own | other) if own | other else 1.0
+        expected.append((doc_id, hashlib.sha256(marks[1].tobytes()).hexdigest(), 1.0, likeness))
+    digest = F.sha2("found.tail.fingerprint", 256)
+    found = compared.select("doc_id", digest, "found.text.likeness", "found.tail.likeness")
+    assert_rows(found, expected)
+    assert winnowing.compare_fingerprints(docs.limit(0), ["text", "tail"]).collect() == []

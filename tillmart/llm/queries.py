@@ -23,7 +23,6 @@ from tillmart.llm import (
     winnowing,
 )
 from tillmart.llm.tasks import whole_text
-from tillmart.scale.ordering import with_following
 from tillmart.sources.tables import table_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -133,33 +132,9 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
-def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well fingerprints tell an edited document from an unrelated one.
-
-    Each document is compared with the next by descending id, and with itself after its last third
-    has been replaced by the start of that one. Null ids come last, equal ids are ordered by the
-    MD5 of their texts, and the first document follows the last. Fingerprints are given as SHA-256.
-    """
-    docs = read_table(spark, data_dir).select("doc_id", whole_text("text").alias("text"))
-    descending = [F.isnull("doc_id"), F.bitwise_not("doc_id"), F.md5("text")]
-    third = F.expr("n_chars div 3")
-    edited = F.concat(F.left("text", F.col("n_chars") - third), F.left("next", third))
-    versions = (
-        with_following(docs, descending, "text", "next")
-        .withColumn("n_chars", F.length("text").cast("bigint"))
-        .withColumn("edited", edited)
-    )
-    compared = winnowing.compare_fingerprints(versions, ["text", "edited", "next"], output="of")
-    return compared.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.sha2("of.text.fingerprint", 256).alias("fingerprint"),
-        F.sha2("of.edited.fingerprint", 256).alias("edited_fingerprint"),
-        F.col("of.edited.likeness").alias("near_edited"),
-        F.col("of.next.likeness").alias("near_next"),
-        winnowing.mark_count(F.col("of.text.fingerprint")).alias("n_marks"),
-    )
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed hashes, with their positions."""
+    return winnowing.fingerprint_marks(read_table(spark, data_dir)).select("doc_id", "marks")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
