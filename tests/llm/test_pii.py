@@ -88,6 +88,18 @@ def test_skip_edges_carry_a_name_to_its_bare_mentions(tagger):
     assert not set(tagged(replace(tagger, potentials=without_skips), LETTER)) & set(bare)
 
 
+@pytest.mark.parametrize("before, after", [(0, 50), (50, 0), (1000, 1000)])
+@pytest.mark.parametrize(
+    "sentence", ["{} wrote back.\n", "It was ({}) again; ", "Later {} went to London.\n"]
+)
+def test_one_cue_reaches_any_number_of_bare_mentions(tagger, sentence, before, after):
+    name = "Quillfeather"
+    bare = sentence.format(name)
+    found = tagged(tagger, f"{bare * before}Dear Ada {name},\nthe engine works. {bare * after}")
+    assert found == [("name", one) for one in [name] * before + [f"Ada {name}"] + [name] * after]
+    assert tagged(tagger, bare * (before + after)) == []
+
+
 def test_a_name_is_not_carried_into_another_document(tagger):
     assert tagger.spans([LETTER, "Later that week Quillfeather wrote back."])[1] == []
 

@@ -131,9 +131,9 @@ def _graph(tokens: Words, vocabulary: Strings) -> skip_chain.Graph:
     words = _closed((lowered.distinct.index_in(vocabulary) + 1)[lowered.codes], tokens)
     shapes, proper = _closed(shapes, tokens), _closed(is_proper, tokens)
     skips = _skip_edges(np.flatnonzero(proper), mentions[is_proper])
-    # A first mention differs from later ones, so that a word's prior counts only once.
+    # A repeated word is judged by two mentions at a time, so each bears only a part of its prior.
     standing = proper.astype(np.int64)
-    standing[skips[1]] += 1
+    standing[np.concatenate(skips)] = 2
     around = (np.roll(shapes, 1) * len(SHAPES) + shapes) * len(SHAPES) + np.roll(shapes, -1)
     templates = [
         *[(np.roll(words, -offset), len(vocabulary) + 1) for offset in CONTEXT],
@@ -178,7 +178,7 @@ def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def _skip_edges(tokens: np.ndarray, mentions: np.ndarray) -> skip_chain.Edges:
-    """Join each token to the next mention of its word: a chain, however often the word repeats."""
+    """Each token with the next mention of its word, which lists all mentions in linear space."""
     order = np.argsort(mentions, kind="stable")
     is_repeat = np.diff(mentions[order]) == 0
     return tokens[order][:-1][is_repeat], tokens[order][1:][is_repeat]

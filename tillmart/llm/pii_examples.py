@@ -73,6 +73,10 @@ def _example(background: str, words: list[str], rng: random.Random) -> Example:
     for cue, subject, kind in _subjects(words, rng):
         opening = f"{filler().capitalize()} {cue} ".lstrip()
         ending = f" {filler()}".rstrip() + rng.choice(".....,,!?:")
+        # Quotes and brackets around a bare mention say nothing about its kind.
+        if not cue and rng.random() < 0.15:
+            left, right = rng.choice(('""', "''", "()"))
+            opening, ending = opening + left, right + ending
         lines.insert(rng.randint(0, len(lines)), (opening, subject, kind, ending))
 
     text, spans = "", []

@@ -4,6 +4,10 @@ Besides the chain of neighbouring tokens, edges join similar tokens anywhere in
 one mention's context shows counts for the others too. Those edges close loops, so marginals come
 from loopy belief propagation. All edges of a batch of documents pass their messages at once.
 
+The mentions of a word meet at one shared node, which in every sweep joins each of them to the other
+mention that is least likely to have label 0. A telling mention thus reaches all others in one step.
+Along a chain its evidence would fade, and in a product enough bare mentions would outvote it.
+
 Arrays have one row per label and one column per token or edge.
 """
 
@@ -12,12 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillmart.llm import arrays
+
+# Each sweep carries evidence to the neighbouring tokens, and to all mentions of the same word.
 SWEEPS = 8
 # Stiffer edges would keep the messages around a loop from settling.
 MAX_DISAGREEMENT = 5.0
 
 Edges = tuple[np.ndarray | slice, np.ndarray | slice]
-"""The earlier and the later token of each edge. No token is twice on the same side."""
+"""The earlier and the later token of each edge."""
 
 
 @dataclass(frozen=True)
@@ -29,9 +36,14 @@ class Graph:
     n_features: int
     closing: np.ndarray
     skips: Edges
+    """Each mention of a word with its next one, word by word and in the order of the text."""
 
-    def edges(self) -> tuple[Edges, Edges]:
-        return (slice(None, -1), slice(1, None)), self.skips
+    def mentions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of each repeated word, end to end, and their bounds."""
+        early, late = self.skips
+        firsts = np.flatnonzero(early != np.roll(late, 1))
+        tokens = np.insert(late, firsts, early[firsts])
+        return tokens, np.append(firsts + np.arange(len(firsts)), len(tokens))
 
 
 @dataclass(frozen=True)
@@ -61,11 +73,10 @@ def fit(
     weights, momenta, energies = zip(*[np.zeros((3, *shape), np.float32) for shape in shapes])
     truth = np.eye(n_labels, dtype=np.float32)[:, labels]
     for step in range(1, steps + 1):
-        beliefs, messages = _propagate(graph, Potentials(*weights), SWEEPS)
+        beliefs, edges = _propagate(graph, Potentials(*weights), SWEEPS)
         gradients = [_feature_sums(graph, truth - beliefs)]
-        for (early, late), weight, (forward, backward) in zip(graph.edges(), weights[1:], messages):
-            expected = _pair_sums(beliefs[:, early] / backward, beliefs[:, late] / forward, weight)
-            gradients.append(truth[:, early] @ truth[:, late].T - expected)
+        for ((early, late), ends), weight in zip(edges, weights[1:]):
+            gradients.append(truth[:, early] @ truth[:, late].T - _pair_sums(*ends, weight))
         for weight, gradient, momentum, energy in zip(weights, gradients, momenta, energies):
             gradient = gradient - weight / prior_variance
             momentum += 0.2 * (gradient - momentum)
@@ -81,27 +92,49 @@ def fit(
 
 def _propagate(
     graph: Graph, potentials: Potentials, sweeps: int
-) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """The beliefs, and each edge kind's last messages to the later and to the earlier token."""
+) -> tuple[np.ndarray, list[tuple[Edges, tuple[np.ndarray, np.ndarray]]]]:
+    """The beliefs, and the edges of either kind with what their ends believe without them."""
     scores = sum(potentials.unary.take(features, axis=1) for features in graph.features)
     scores[1:, graph.closing] = -np.inf
     evidence = np.exp(scores - scores.max(axis=0))
-    factors = np.exp(potentials.chain), np.exp(potentials.skip)
-    beliefs, messages = evidence, [(1.0, 1.0), (1.0, 1.0)]
+    chain, skip = np.exp(potentials.chain), np.exp(potentials.skip)
+    mentions, bounds = graph.mentions()
+    places = np.arange(len(mentions))
+    beliefs, forward, backward, shared = evidence, 1.0, 1.0, 1.0
     for _ in range(sweeps):
-        messages = [
-            (
-                _normalized(factor.T @ (beliefs[:, early] / backward)),
-                _normalized(factor @ (beliefs[:, late] / forward)),
-            )
-            for (early, late), factor, (forward, backward) in zip(graph.edges(), factors, messages)
-        ]
+        before, after = beliefs[:, :-1] / backward, beliefs[:, 1:] / forward
+        forward, backward = _normalized(chain.T @ before), _normalized(chain @ after)
+        alone = _normalized(beliefs[:, mentions] / shared)
+        partners = _least_of_the_others(alone[0], bounds)
+        told = alone[:, partners]
+        shared = _normalized(np.where(partners < places, skip.T @ told, skip @ told))
         beliefs = evidence.copy()
-        for (early, late), (forward, backward) in zip(graph.edges(), messages):
-            beliefs[:, late] *= forward
-            beliefs[:, early] *= backward
+        beliefs[:, 1:] *= forward
+        beliefs[:, :-1] *= backward
+        beliefs[:, mentions] *= shared
         beliefs = _normalized(beliefs)
-    return beliefs, messages
+    # Two mentions that are each other's partner have one edge between them.
+    is_edge = (partners < places) | (partners[partners] != places)
+    early, late = np.sort([places[is_edge], partners[is_edge]], axis=0)
+    return beliefs, [
+        ((slice(None, -1), slice(1, None)), (before, after)),
+        ((mentions[early], mentions[late]), (alone[:, early], alone[:, late])),
+    ]
+
+
+def _least_of_the_others(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each value, where the least other one of its list is. Every list has two or more."""
+    owners = arrays.owners(bounds)
+
+    def least(among: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(among == np.minimum.reduceat(among, bounds[:-1])[owners])
+        return places[places.searchsorted(bounds[:-1])]
+
+    firsts, others = least(values), values.copy()
+    others[firsts] = np.inf
+    found = firsts[owners]
+    found[firsts] = least(others)
+    return found
 
 
 def _normalized(weights: np.ndarray) -> np.ndarray:
