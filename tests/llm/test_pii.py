@@ -11,14 +11,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tillmart.llm import pii, pii_examples, queries, skip_chain
+from tillmart.llm import arrays, pii, pii_examples, queries, skip_chain
 from tillmart.llm.pii_patterns import pattern_spans
+from tillmart.llm.words import Words
 
 CARD = "4111 1111-1111 1111"
 LETTER = (
     "Dear Ada Quillfeather,\nthe engine works. Later that week Quillfeather wrote back. "
     "We went to London. QUILLFEATHER was glad.\nTel: 030 1234567"
 )
+ADDRESSES = "ada.quillfeather@example.org", "https://example.org/quillfeather", "quillfeather.test"
 PARTS = [*"a.@+- (1é", "0255", "256", "1.2.3", "x@y.z", "+49 30 12345", CARD, "4222222222222"]
 
 
@@ -100,6 +102,19 @@ def test_one_cue_reaches_any_number_of_bare_mentions(tagger, sentence, before, a
     assert tagged(tagger, bare * (before + after)) == []
 
 
+@pytest.mark.parametrize("lower", [*ADDRESSES, "the quillfeather"])
+def test_a_name_that_is_also_written_in_lower_case_is_carried(tagger, lower):
+    text = f"Dear Ada Quillfeather,\nsee {lower} now. Later that week Quillfeather wrote back."
+    assert tagged(tagger, text) == [("name", "Ada Quillfeather"), ("name", "Quillfeather")]
+
+
+@pytest.mark.parametrize("address", ADDRESSES)
+def test_addresses_are_told_from_prose(address):
+    tokens = Words.split(["Ask her.", "", address, "or not."], *pii.TOKEN_CLASSES)
+    found = arrays.sums(pii._is_in_address(tokens), tokens.bounds)
+    assert found.tolist() == [0, 0, tokens.counts()[2], 0]
+
+
 def test_a_name_is_not_carried_into_another_document(tagger):
     assert tagger.spans([LETTER, "Later that week Quillfeather wrote back."])[1] == []
 

@@ -123,10 +123,11 @@ def _graph(tokens: Words, vocabulary: Strings) -> skip_chain.Graph:
     shapes = _shapes(tokens.distinct)[tokens.codes]
     mentions = arrays.owners(tokens.bounds) * len(lowered.distinct) + lowered.codes
     shapes[_has_capitals_for_effect(tokens, shapes, mentions)] = STYLED
-    # A word that its document also writes in lower case is seldom a name, and gets no skip edges.
-    has_capital = shapes >= CAPITALIZED
-    is_proper = has_capital.copy()
-    is_proper[has_capital] = ~_is_among(mentions[has_capital], mentions[shapes == LOWER])
+    is_proper = shapes >= CAPITALIZED
+    # Addresses write names in lower case too, so only the prose shows a word to be a common one.
+    in_prose = mentions[(shapes == LOWER) & ~_is_in_address(tokens)]
+    is_common = is_proper.copy()
+    is_common[is_proper] = _is_among(mentions[is_proper], in_prose)
 
     words = _closed((lowered.distinct.index_in(vocabulary) + 1)[lowered.codes], tokens)
     shapes, proper = _closed(shapes, tokens), _closed(is_proper, tokens)
@@ -138,8 +139,9 @@ def _graph(tokens: Words, vocabulary: Strings) -> skip_chain.Graph:
     templates = [
         *[(np.roll(words, -offset), len(vocabulary) + 1) for offset in CONTEXT],
         *[(np.roll(shapes, -offset), len(SHAPES)) for offset in CONTEXT],
-        (around * 2 + proper, len(SHAPES) ** 3 * 2),
+        (around, len(SHAPES) ** 3),
         (standing, 3),
+        (standing * _closed(is_common, tokens), 3),
     ]
     firsts = arrays.bounds_of([size for _, size in templates])
     return skip_chain.Graph(
@@ -172,6 +174,17 @@ def _has_capitals_for_effect(tokens: Words, shapes: np.ndarray, mentions: np.nda
     return is_styled
 
 
+def _is_in_address(tokens: Words) -> np.ndarray:
+    """Whether a token is in an unspaced run with an @, or with a dot or slash inside it."""
+    is_joined = np.zeros(len(tokens.codes) + 1, bool)
+    is_joined[1:-1] = tokens.starts[1:] == tokens.ends()[:-1]
+    is_joined[tokens.bounds] = False
+    has_at, separates = (tokens.distinct.count(signs)[tokens.codes] > 0 for signs in ("@", "[./]"))
+    is_sign = has_at | (separates & is_joined[:-1] & is_joined[1:])
+    runs = np.flatnonzero(~is_joined)
+    return np.repeat(arrays.sums(is_sign, runs) > 0, np.diff(runs))
+
+
 def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     others = np.append(np.sort(others), -1)
     return others[others[:-1].searchsorted(values)] == values

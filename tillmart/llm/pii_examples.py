@@ -102,6 +102,9 @@ def _subjects(words: list[str], rng: random.Random) -> Iterator[tuple[str, str,
         yield rng.choice(PERSON_CUES) if kind else "", " ".join(noun), kind
         for form in rng.choices([" ".join(noun), *noun], k=rng.choice((0, 0, 1, 2, 4))):
             yield "", form.upper() if rng.random() < 0.15 else form, kind
+        # Some names are ordinary words too, as Rose and Baker are.
+        if rng.random() < 0.25:
+            yield "", rng.choice(noun).lower(), None
     yield rng.choice(PHONE_CUES), number(), "phone"
     yield rng.choice(OTHER_NUMBER_CUES), number(), None
     yield rng.choice(PERSON_CUES + PHONE_CUES), rng.choice(words), None
