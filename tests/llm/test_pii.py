@@ -127,6 +127,15 @@ def test_held_out_precision_and_recall(tagger):
     assert right / sum(len(truth) for _, truth in examples) > 0.85
 
 
+def test_the_sample_is_drawn_from_all_parts_of_long_texts(spark):
+    rows = [(i, prose(i, 1000)) for i in range(10)]
+    sample = pii_examples.sample_texts(documents(spark, [*rows, (10, ""), (11, None)]), 20)
+    assert len(sample) == 20 and all(0 < len(passage) <= 1000 for passage in sample)
+    starts = [max(text.find(passage) for _, text in rows) for passage in sample]
+    assert min(starts) >= 0 and max(starts) >= 4000
+    assert pii_examples.sample_texts(documents(spark, rows[::-1] * 2, 1), 20) == sample
+
+
 def test_masking_leaves_nothing_of_any_span(spark, tagger):
     rows = [(1, f"😀 Dear Ada Quillfeather, pay {CARD} via 10.0.0.1@example.org."), (2, "plain")]
     found = pii.find_personal_data(documents(spark, rows), tagger).collect()

@@ -41,12 +41,16 @@ FALLBACK_WORDS = """the of and to in is was that for it with as on at by from th
 def sample_texts(
     docs: DataFrame, max_texts: int = 300, max_chars: int = 1000, text: str = "text"
 ) -> list[str]:
-    """At most ``max_texts`` whole texts of at most ``max_chars``, always the same for a corpus."""
-    texts = docs.select(tasks.whole_text(text).alias("text"))
-    short = texts.where(F.length("text").between(1, max_chars))
-    drawn = short.select(F.xxhash64("text").alias("hash")).distinct().orderBy("hash")
-    chosen = F.broadcast(drawn.limit(max_texts))
-    sample = short.join(chosen, F.xxhash64("text") == F.col("hash"), "left_semi").distinct()
+    """At most ``max_texts`` passages of at most ``max_chars``, always the same for a corpus.
+
+    Texts of any length are cut into passages, and each passage is as likely to be drawn as another.
+    """
+    texts = docs.select(tasks.whole_text(text).alias("text")).withColumn("hash", F.xxhash64("text"))
+    sizes = texts.select("hash", F.length("text").alias("size")).where("size > 0").distinct()
+    start = F.explode(F.sequence(F.lit(1), "size", F.lit(max_chars))).alias("start")
+    drawn = sizes.select("hash", start).orderBy(F.xxhash64("hash", "start"), "hash", "start")
+    chosen = texts.join(F.broadcast(drawn.limit(max_texts)), "hash")
+    sample = chosen.select(F.substring("text", F.col("start"), max_chars).alias("text")).distinct()
     return sorted(row.text for row in sample.collect())
 
 
