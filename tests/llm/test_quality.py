@@ -30,6 +30,16 @@ def test_an_interaction_of_a_word_and_metadata_is_learned(spark):
     assert quality.score_quality(docs, model).where((F.col("score") > 0.5) != is_good).isEmpty()
 
 
+@pytest.mark.parametrize("size", [7, 10_000, 15_001])
+def test_every_example_is_learned_from(size):
+    """Each example has a feature of its own, whose weight moves only if the example is used."""
+    features = quality.features_of(["word"] * size, [""] * size)
+    own = quality.STATISTICS + np.arange(size)
+    features.ids[features.bounds[1:] - 1] = own
+    model = quality.fit(features, np.arange(size) % 2, [], rank=2)
+    assert np.count_nonzero(model.weights[own]) == size
+
+
 def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tables):
     rows = ODD_ROWS + [(i, prose(i, 50) if i % 2 else "BUY!! " * i) for i in range(20, 60)]
     labels = [(i, i % 2) for i in range(60)] + [(None, 1), (8, None), (9, 0), (9, 0)]

@@ -8,6 +8,7 @@ takes time linear in the features.
 The model is fitted on a bounded sample of labelled documents, and scores all without a shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -137,12 +138,15 @@ def fit(
     targets: np.ndarray,
     metadata: Sequence[str],
     rank: int,
-    steps: int = 300,
+    min_steps: int = 300,
     batch_size: int = 48,
     rate: float = 0.3,
     shrinkage: float = 0.002,
 ) -> FactorisationMachine:
-    """Minimize the logistic loss with AdaGrad, on random batches from a fixed seed."""
+    """Minimize the logistic loss with AdaGrad, in shuffled epochs from a fixed seed.
+
+    Every epoch takes each example once, and there are enough of them for ``min_steps`` batches.
+    """
     rng = np.random.default_rng(0)
     bias, table = np.zeros(1), np.zeros((1 + rank, STATISTICS + HASHED_FEATURES), np.float32)
     if not len(targets):
@@ -153,8 +157,9 @@ def fit(
     model = FactorisationMachine(metadata, centres, spreads, bias, table[0], table[1:])
     examples = model.standardized(examples)
     bias_energy, energy = 1.0, np.ones_like(table)
-    for _ in range(steps):
-        chosen = rng.integers(len(targets), size=batch_size)
+    epochs = math.ceil(min_steps * batch_size / len(targets))
+    order = np.concatenate([rng.permutation(len(targets)) for _ in range(epochs)])
+    for chosen in np.split(order, range(batch_size, len(order), batch_size)):
         batch = examples.take(chosen)
         logits, totals = model.logits(batch)
         errors = _logistic(logits) - targets[chosen]
@@ -166,7 +171,7 @@ def fit(
         pull = errors[docs] * batch.values
         partners = totals[:, docs] - model.factors[:, batch.ids] * batch.values
         gradient = np.stack([np.bincount(places, row) for row in (pull, *(partners * pull))])
-        gradient += (shrinkage * uses + batch_size / len(targets)) * table[:, touched]
+        gradient += (shrinkage * uses + len(chosen) / len(targets)) * table[:, touched]
         energy[:, touched] += gradient**2
         table[:, touched] -= rate * gradient / np.sqrt(energy[:, touched])
     return model
