@@ -20,7 +20,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and those without letters always go. If no document has a label, all others stay.
     """
     profiles = language_id.train(docs)
-    rows = language_id.identify_language(docs.select(F.struct("*").alias("doc"), "text"), profiles)
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    rows = language_id.identify_language(rows, profiles, allow_unknown=True)
     min_score = MIN_LANGUAGE_SCORE if profiles.languages else 0
     is_known = (F.col("language.n_letters") > 0) & (F.col("language.score") >= min_score)
     return rows.where(is_known).select("doc.*")

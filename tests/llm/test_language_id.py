@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
 from tillmart.llm import arrays, language_id, queries
 
@@ -53,6 +54,28 @@ def test_an_unknown_script_is_given_no_confidence(spark, profiles):
     assert (found.language.lang, found.language.score) == ("de", 0)
 
 
+def test_an_unlearned_language_in_a_learned_script_is_dropped(spark):
+    clean = [row for row in LABELLED if row[2] != "de"]
+    clean += [(size, prose(-size, size)) for size in (1, 2, 5, 50)]
+    # The gibberish is made up for the test.
+    others = [(60, prose(60, 80, "de")), (61, "qxv jjkp wzzt mbq xkcf"), (62, "z" * 20_000)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, clean + others), "")
+    assert {row.doc_id for row in kept.collect()} == {row[0] for row in clean}
+
+
+def test_spans_that_fit_no_language_are_undetermined_on_request(spark, profiles):
+    # The gibberish is made up for the test.
+    known, unknown = prose(1, 30), " ".join(["qxv jjkp mbq"] * 10)
+    text = f"{known} {unknown}"
+    docs = documents(spark, [(1, text), (2, unknown)])
+    found = language_id.identify_language(docs, profiles, allow_unknown=True)
+    mixed, foreign = (row.language for row in found.collect())
+    spans = [(text[span.start : span.end], span.lang) for span in mixed.spans]
+    assert spans == [(known, "en"), (unknown, "und")]
+    assert mixed.lang == "en" and 0.5 < mixed.score < 0.7
+    assert (foreign.lang, foreign.score) == ("und", 0)
+
+
 def test_only_texts_without_letters_are_undetermined(spark, tables):
     rows = ODD_ROWS + LABELLED + [(12, "ा 42")]
     found = queries.document_languages(spark, tables(rows)).collect()

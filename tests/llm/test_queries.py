@@ -64,14 +64,16 @@ def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
     passage = prose(50, 12)
+    # Strange texts are each labelled as a language of their own, so that they reach every stage.
+    strange = {doc_id: f"x{doc_id}" for doc_id in (4, 5, 6, -(2**63), 2**63 - 1)}
     rows = [
-        *ODD_ROWS,
+        *[(doc_id, text, strange.get(doc_id)) for doc_id, text in ODD_ROWS],
         *[(100 + i, prose(100 + i, 150), "en") for i in range(5)],
         (20, prose(20, 50, "ru")),
         (21, prose(100, 150).upper() + " and more"),
         (22, f"{prose(22, 40)} {passage}"),
         # The address is made up for the test.
-        (23, "write to someone@example.org"),
+        (23, "write to someone@example.org", "x23"),
     ]
     folder = tables(rows, benchmark=[(1, passage)])
     docs, removed = queries.read_table(spark, folder), []

@@ -3,6 +3,9 @@
 A word is a run of letters of one script, and only languages written in that script are candidates
 for it. A naive Bayes model over hashed character n-grams scores the word for each of them. Viterbi
 then finds the best language for every word at once, at a fixed price for each switch.
+
+That alone gives the nearest language, however far off it is. On request, one more state stands for
+all that was not learned: it scores each n-gram at a floor that follows from the training counts.
 """
 
 from collections.abc import Iterator
@@ -41,6 +44,10 @@ SWITCH_PENALTY = 15.0
 MAX_EVIDENCE = 8.0
 RULED_OUT = -1000.0
 
+# Where the floor lies between the mean log probability of arbitrary n-grams in a language, at 0, and
+# that of the n-grams it was trained on, at 1.
+MIN_FIT = 0.75
+
 # How many scores, words times languages, a task decodes at once.
 SCORES_AT_ONCE = 2**22
 
@@ -58,8 +65,17 @@ class LanguageProfiles:
     candidates: np.ndarray
     """Whether each script (rows) is used by each language (columns)."""
 
-    def word_scores(self, words: Strings) -> np.ndarray:
-        """How far each language (columns) lies behind the best for each word (rows)."""
+    def floors(self) -> np.ndarray:
+        """For each language, the mean n-gram log probability below which a text is not in it."""
+        arbitrary = self.log_probabilities.mean(axis=0, dtype=np.float64)
+        own = np.array([np.exp(logs) @ logs for logs in self.log_probabilities.T])
+        return arbitrary + MIN_FIT * (own - arbitrary)
+
+    def word_scores(self, words: Strings, floors: np.ndarray | None = None) -> np.ndarray:
+        """How far each language (columns) lies behind the best for each word (rows).
+
+        With ``floors``, a last column tells how far that best language falls short of its floor.
+        """
         grams = _gram_buckets(words)
         scores = sum(arrays.sums(self.log_probabilities[found], bounds) for found, bounds in grams)
         # N-grams of every length overlap, so each character has been counted several times.
@@ -67,6 +83,10 @@ class LanguageProfiles:
         candidates = self.candidates[_scripts(words)]
         best = scores.max(axis=1, where=candidates, initial=-np.inf, keepdims=True)
         behind = np.where(candidates, np.maximum(scores - best, -MAX_EVIDENCE), RULED_OUT)
+        if floors is not None:
+            nearest = behind.argmax(axis=1)
+            short = floors[nearest] * (words.lengths() + 1) - scores[np.arange(len(words)), nearest]
+            behind = np.column_stack([behind, np.maximum(short, -MAX_EVIDENCE, dtype=np.float32)])
         return behind * candidates.any(axis=1, keepdims=True)
 
 
@@ -119,6 +139,7 @@ def identify_language(
     switch_penalty: float = SWITCH_PENALTY,
     text: str = "text",
     output: str = "language",
+    allow_unknown: bool = False,
 ) -> DataFrame:
     """Add ``(lang, score, n_letters, spans)``, with a ``(start, end, lang)`` for each span.
 
@@ -127,12 +148,17 @@ def identify_language(
     a script that no language uses count for none. A null text, one without letters, and any text
     if no language was learned, is ``und`` with a score of 0 and no spans.
 
+    With ``allow_unknown``, a span that fits no learned language is ``und`` instead of the nearest
+    one, and its letters count for none. A text with no other letters is ``und`` with a score of 0.
+
     Long texts are read whole, each row gives one row, and only ``output`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    floors = profiles.floors() if allow_unknown else None
 
     def describe(texts: list[str]) -> tasks.Columns:
-        return _describe(Words.split(texts, *SCRIPT_CLASSES).lower(), shared.value, switch_penalty)
+        words = Words.split(texts, *SCRIPT_CLASSES).lower()
+        return _describe(words, shared.value, switch_penalty, floors)
 
     # A word and the gap after it take some four bytes or more.
     slice_bytes = min(tasks.SLICE_BYTES, 4 * SCORES_AT_ONCE // max(len(profiles.languages), 1))
@@ -172,24 +198,28 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) -> np
     return path[slots]
 
 
-def _describe(words: Words, profiles: LanguageProfiles, switch_penalty: float) -> tasks.Columns:
+def _describe(
+    words: Words, profiles: LanguageProfiles, switch_penalty: float, floors: np.ndarray | None
+) -> tasks.Columns:
     letters = words.distinct.count(LETTER)[words.codes]
     n_letters = arrays.sums(letters, words.bounds)
     n_texts, n_languages = len(n_letters), len(profiles.languages)
     if not n_languages:
         return [UNDETERMINED] * n_texts, np.zeros(n_texts), n_letters, [[]] * n_texts
-    scores = profiles.word_scores(words.distinct)[words.codes]
+    scores = profiles.word_scores(words.distinct, floors)[words.codes]
     labels = viterbi(scores, words.bounds, switch_penalty)
 
     texts = arrays.owners(words.bounds)
     is_known = profiles.candidates.any(axis=1)[_scripts(words.distinct)][words.codes]
-    held = np.bincount(texts * n_languages + labels, letters * is_known, n_texts * n_languages)
-    held = held.reshape(n_texts, n_languages)
+    n_states = scores.shape[1]
+    held = np.bincount(texts * n_states + labels, letters * is_known, n_texts * n_states)
+    held = held.reshape(n_texts, n_states)[:, :n_languages]
     winner = held.argmax(axis=1)
     evidence = arrays.sums(scores * (labels == winner[texts])[:, None], words.bounds)
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True), dtype=np.float64)
     confidence = odds[np.arange(n_texts), winner] / odds.sum(axis=1)
     score = confidence * held.max(axis=1) / np.maximum(n_letters, 1)
+    is_named = (n_letters if floors is None else held.max(axis=1)) > 0
 
     names = pa.array([*profiles.languages, UNDETERMINED])
     runs = words.runs(labels)
@@ -201,7 +231,7 @@ def _describe(words: Words, profiles: LanguageProfiles, switch_penalty: float) -
         "lang": names.take(labels[first]),
     }
     return (
-        names.take(np.where(n_letters > 0, winner, n_languages)),
+        names.take(np.where(is_named, winner, n_languages)),
         score,
         n_letters,
         arrays.as_lists(pa.record_batch(spans).to_struct_array(), first.searchsorted(words.bounds)),
