@@ -44,8 +44,8 @@ SWITCH_PENALTY = 15.0
 MAX_EVIDENCE = 8.0
 RULED_OUT = -1000.0
 
-# Where the floor lies between the mean log probability of arbitrary n-grams in a language, at 0, and
-# that of the n-grams it was trained on, at 1.
+# Where the floor lies between the mean log probability of arbitrary n-grams in a language, at 0,
+# and that of the n-grams it was trained on, at 1.
 MIN_FIT = 0.75
 
 # How many scores, words times languages, a task decodes at once.
