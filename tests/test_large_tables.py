@@ -50,3 +50,9 @@ def test_all_pairs_get_their_names_after_their_last_shuffle(
     result = JOBS["basket_pair_counts"](spark, messy)
     assert ("first",) not in shuffle_keys(result)
     assert assert_matches_sql(result, sql_of("basket_pair_counts"), messy) > 0
+
+
+def test_look_alikes_are_verified_without_a_row_per_product(spark, messy, as_on_a_cluster, written):
+    result = JOBS["similar_customers"](spark, messy)
+    assert ("larger", "stock_code") not in shuffle_keys(result, *written)
+    assert result.agg(F.min("similarity")).first()[0] >= 0.3
