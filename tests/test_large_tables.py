@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, assert_rows, plan_of
 from tests.lines import frame
 from tests.test_jobs_against_sql import JOBS, sql_of
-from tillmart.scale import pairs, partitions
+from tillmart.scale import graphs, pairs, partitions
 
 
 @pytest.fixture
@@ -56,3 +56,10 @@ def test_look_alikes_are_verified_without_a_row_per_product(spark, messy, as_on_
     result = JOBS["similar_customers"](spark, messy)
     assert ("larger", "stock_code") not in shuffle_keys(result, *written)
     assert result.agg(F.min("similarity")).first()[0] >= 0.3
+
+
+def test_pagerank_passes_do_not_shuffle_the_edges(spark, as_on_a_cluster, written):
+    links = frame(spark, [(1, 2, 1), (2, 3, 5)], "first int, second int, w int")
+    assert sum(row.rank for row in graphs.pagerank(links, "w").collect()) == pytest.approx(1)
+    passes = [plan_of(rows) for rows in written if "effect" in rows.columns]
+    assert passes and all("BroadcastHashJoin [source" in plan for plan in passes)

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.scale.joins import key_rows, lookup
-from tillmart.scale.pairs import both_ways
+from tillmart.scale.pairs import both_ways, numbered
+from tillmart.scale.partitions import ROWS_PER_TASK, tasks_for
 from tillmart.scale.staging import materialize
 
+EDGES_PER_TASK = 2_000_000
+# Up to this many nodes, their values (some 40 bytes each) are broadcast and the edges stay put.
+MAX_BROADCAST_NODES = 4_000_000
+
 
 def connected_components(nodes: DataFrame, links: DataFrame, node: str, label: str) -> DataFrame:
     """Add to ``nodes`` the smallest node of each one's component, as column ``label``.
@@ -45,12 +50,29 @@ def pagerank(
     ``(D - damping * W) x = (1 - damping) / n``. Conjugate gradients solve that in a fraction of
     the passes over the edges that power iteration needs. This is the form of Chronopoulos and
     Gear (1989), preconditioned by ``D``, which needs one pass and one sum per iteration.
+
+    The edges are numbered and sorted by their target once, so that a pass adds up each node's
+    inflow where its edges lie and shuffles about one row per node.
     """
-    edges = materialize(both_ways(links.select("first", "second", weight), "node", "neighbour"))
-    nodes = materialize(
-        edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum(weight).alias("strength"))
+    links = materialize(links.select("first", "second", weight))
+    degrees = (
+        both_ways(links, "item", "neighbour")
+        .groupBy("item")
+        .agg(F.count("*").alias("support"), F.sum(weight).alias("strength"))
+    )
+    nodes = numbered(materialize(degrees)).toDF("node", "neighbours", "strength", "number")
+    n_nodes, n_edges = nodes.agg(F.count("*"), F.zeroifnull(F.sum("neighbours"))).first()
+    strategy = "broadcast" if n_nodes <= MAX_BROADCAST_NODES else "shuffle_hash"
+    for end in ("first", "second"):
+        numbers = nodes.select(F.col("node").alias(end), "number").hint(strategy)
+        links = links.join(numbers, end).drop(end).withColumnRenamed("number", end)
+    part_of_hub = F.floor(F.col("source") / ROWS_PER_TASK)
+    edges = materialize(
+        both_ways(links, "source", "number")
+        .repartition(tasks_for(links, n_edges, EDGES_PER_TASK), "number", part_of_hub)
+        .sortWithinPartitions("number")
     )
-    teleport = (1 - damping) / max(nodes.count(), 1)
+    teleport = (1 - damping) / max(n_nodes, 1)
     zero = F.lit(0.0)
     state = nodes.withColumns(
         {"x": zero, "residual": F.lit(teleport), "direction": zero, "direction_effect": zero}
@@ -58,13 +80,14 @@ def pagerank(
     correction = F.col("residual") / F.col("strength")
     last_energy = last_step = float("inf")
     for _ in range(max_iterations):
+        corrections = state.select("number", correction).toDF("source", "correction")
         inflow = (
-            edges.join(state.select("node", correction.alias("correction")), "node")
-            .groupBy(F.col("neighbour").alias("node"))
+            edges.join(corrections.hint(strategy), "source")
+            .groupBy("number")
             .agg(F.sum(F.col(weight) * F.col("correction")).alias("inflow"))
         )
         state = materialize(
-            state.join(inflow, "node")
+            state.join(inflow, "number")
             .withColumn("effect", F.col("residual") - damping * F.col("inflow"))
             .drop("inflow")
         )
