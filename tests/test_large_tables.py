@@ -63,3 +63,8 @@ def test_pagerank_passes_do_not_shuffle_the_edges(spark, as_on_a_cluster, writte
     assert sum(row.rank for row in graphs.pagerank(links, "w").collect()) == pytest.approx(1)
     passes = [plan_of(rows) for rows in written if "effect" in rows.columns]
     assert passes and all("BroadcastHashJoin [source" in plan for plan in passes)
+
+
+def test_votes_are_added_up_where_their_customer_is(spark, messy, as_on_a_cluster):
+    keys = shuffle_keys(JOBS["product_recommendations"](spark, messy))
+    assert ("customer_id",) in keys and ("customer_id", "item") not in keys

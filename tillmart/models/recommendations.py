@@ -12,7 +12,7 @@ from tillmart.scale.concurrency import stage_all
 from tillmart.scale.joins import KEY_ROWS, join_staged, lookup
 from tillmart.scale.ordering import top_rows_per_group, with_position
 from tillmart.scale.pairs import Baskets, item_support
-from tillmart.scale.partitions import spread
+from tillmart.scale.partitions import spread, summarize_by, tasks_for
 from tillmart.scale.staging import materialize
 
 # The model: the evidence that makes a product another's companion, the baskets added to damp the
@@ -23,6 +23,8 @@ RATE_DAMPING = 10
 HALF_LIFE_DAYS = 365
 # A customer who has bought much of the catalogue gets its places in pieces of this size.
 PLACES_PER_ROW = 1000
+# The votes of this many purchases are added up in one task.
+PURCHASES_PER_TASK = 100_000
 
 
 def product_recommendations(clean: DataFrame, k: int = 10, holdout_days: int = 90) -> DataFrame:
@@ -33,19 +35,25 @@ def product_recommendations(clean: DataFrame, k: int = 10, holdout_days: int = 9
     the places that no vote reaches. No customer is ever scored against the whole catalogue.
     """
     sales = valid_sales(clean).select("customer_id", "invoice", "stock_code", "invoice_date")
+    sales = materialize(summarize_by(sales, "customer_id", lambda rows: rows.distinct()))
     known = (
-        with_age(materialize(sales.distinct()), holdout_days)
+        with_age(sales, holdout_days)
         .where((F.col("age") >= 0) & F.col("stock_code").isNotNull())
         .withColumnsRenamed({"invoice": "basket", "stock_code": "item"})
     )
     interest = F.sqrt(F.sum(F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))).alias("interest")
-    bought = known.groupBy("customer_id", "item").agg(interest)
-    bought, members = stage_all([bought, known.select("basket", "item").distinct()])
+    bought = summarize_by(
+        known, "customer_id", lambda rows: rows.groupBy("customer_id", "item").agg(interest)
+    )
+    members = summarize_by(known.select("basket", "item"), "basket", lambda rows: rows.distinct())
+    bought, members = stage_all([bought, members])
     buyers = materialize(item_support(bought))
     ballots = (
         _votes(bought, buyers, members)
         .unionByName(_best_sellers(bought, buyers, k), allowMissingColumns=True)
         .unionByName(bought, allowMissingColumns=True)
+        .repartition(tasks_for(bought, bought.count(), PURCHASES_PER_TASK), "customer_id")
+        .transform(_unpack_votes)
     )
     # Rounding keeps the order of adding from splitting ties. Mere best sellers score below 0.
     score = F.coalesce(F.round(F.sum("vote"), 9), 1 / (F.min("place") + 1) - 1)
@@ -60,13 +68,28 @@ def product_recommendations(clean: DataFrame, k: int = 10, holdout_days: int = 9
 
 
 def _votes(bought: DataFrame, buyers: DataFrame, members: DataFrame) -> DataFrame:
-    attach_rate = F.col("together") / (F.col("support") + RATE_DAMPING)
-    rules = attach_rules(Baskets(members), MIN_BASKETS, MIN_ATTACH_RATE)
-    rules = rules.join(buyers.toDF("item", KEY_ROWS), "item")
-    return lookup(bought, rules, ["item"], spread_by=["customer_id"]).select(
+    """One row per purchase with all its votes, so that they reach their customer together."""
+    rules = (
+        attach_rules(Baskets(members), MIN_BASKETS, MIN_ATTACH_RATE)
+        .groupBy("item", "support")
+        .agg(F.sort_array(F.collect_list(F.struct("companion", "together"))).alias("rules"))
+        .select("item", "support", "rules.companion", "rules.together")
+        .toDF("item", "support", "companions", "counts")
+        .join(buyers.toDF("item", KEY_ROWS), "item")
+    )
+    votes = lookup(bought, rules, ["item"], spread_by=["customer_id"])
+    return votes.drop("item").withColumnRenamed("interest", "weight")
+
+
+def _unpack_votes(ballots: DataFrame) -> DataFrame:
+    """One row per ``item`` and ``vote``. Ballots without companions stay as they are."""
+    attach_rate = F.col("counts")[F.col("index")] / (F.col("support") + RATE_DAMPING)
+    return ballots.select("*", F.posexplode_outer("companions").alias("index", "companion")).select(
         "customer_id",
-        F.col("companion").alias("item"),
-        (F.col("interest") * attach_rate).alias("vote"),
+        F.coalesce("companion", "item").alias("item"),
+        (F.col("weight") * attach_rate).alias("vote"),
+        "place",
+        "interest",
     )
 
 
