@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, assert_rows, plan_of
 from tests.lines import frame
 from tests.test_jobs_against_sql import JOBS, sql_of
-from tillmart.scale import graphs, pairs, partitions
+from tillmart.scale import graphs, joins, pairs, partitions
 
 
 @pytest.fixture
@@ -68,3 +68,21 @@ def test_pagerank_passes_do_not_shuffle_the_edges(spark, as_on_a_cluster, writte
 def test_votes_are_added_up_where_their_customer_is(spark, messy, as_on_a_cluster):
     keys = shuffle_keys(JOBS["product_recommendations"](spark, messy))
     assert ("customer_id",) in keys and ("customer_id", "item") not in keys
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi"])
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_sparse_join_is_exact_however_full_its_filter(
+    spark, as_on_a_cluster, monkeypatch, how, words
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = frame(spark, [(n, n % 200 or None) for n in range(400)], "id int, key int")
+    table = frame(spark, [(n * 9 or None, n) for n in range(30)], "key int, value int")
+    expected = rows.join(table, "key", how).collect()
+    assert_rows(joins.join_sparse(rows, table, ["key"], how), expected)
+
+
+def test_purchases_that_never_came_back_skip_the_join(spark, messy, as_on_a_cluster, written):
+    JOBS["return_propensity"](spark, messy)
+    (judged,) = [rows for rows in written if {"invoice", "returned"} <= set(rows.columns)]
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", plan_of(judged))

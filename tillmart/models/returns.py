@@ -9,10 +9,12 @@ from tillmart.operators.cleaning import dated_sales, return_lines
 from tillmart.operators.returns import CUSTOMER_PRODUCT, MOMENT, RETURN_WINDOW_HOURS
 from tillmart.scale.asof import asof_join
 from tillmart.scale.concurrency import stage_all
-from tillmart.scale.joins import join_staged, lookup, sharing_a_key
+from tillmart.scale.joins import join_sparse, join_staged, sharing_a_key
+from tillmart.scale.partitions import summarize_by
 from tillmart.scale.staging import materialize
 
 RETURN_WINDOW_DAYS = RETURN_WINDOW_HOURS // 24
+PURCHASE = ("invoice", *CUSTOMER_PRODUCT)
 FOLDS = 5
 # A customer's or product's return rate starts out as if this many returns had been seen at the
 # overall rate.
@@ -51,10 +53,9 @@ def return_propensity(clean: DataFrame, test_days: int = 90) -> DataFrame:
 def _purchases(clean: DataFrame, holdout_days: int) -> DataFrame:
     """One row per invoice, customer and code, with its age and whether it was ``returned``."""
     time = F.col("invoice_datetime")
-    purchases = (
-        dated_sales(clean)
-        .groupBy("invoice", *CUSTOMER_PRODUCT)
-        .agg(F.min(time).alias("invoice_datetime"), F.max("invoice_date").alias("invoice_date"))
+    when = F.min(time).alias("invoice_datetime"), F.max("invoice_date").alias("invoice_date")
+    purchases = summarize_by(
+        clean, "invoice", lambda rows: dated_sales(rows).groupBy(*PURCHASE).agg(*when)
     )
     purchases, returns = stage_all([purchases, return_lines(clean).select(*MOMENT)])
     at_stake = sharing_a_key(purchases, returns, CUSTOMER_PRODUCT, MOMENT).distinct()
@@ -66,7 +67,7 @@ def _purchases(clean: DataFrame, holdout_days: int) -> DataFrame:
     return (
         with_age(purchases, holdout_days, of=time)
         .where(F.col("stock_code").isNotNull())
-        .transform(lookup, came_back, MOMENT, "left")
+        .transform(join_sparse, materialize(came_back), MOMENT, "left")
         .fillna(0, "returned")
     )
 

@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.functions.numbers import bit
 from tillmart.scale.partitions import shuffle_partitions
 from tillmart.scale.staging import materialize
 from tillmart.sources import files
@@ -24,6 +25,8 @@ KEY_ROWS = "_key_rows"
 PART_OF_A_TASK = 0.25
 # Without counts, a key is hot from this share of the rows on, so there are at most 200 such keys.
 HOT_SHARE = 0.005
+# The filter of a sparse join has at most this many bigints, however many keys it holds.
+FILTER_WORDS = 2**20
 
 
 def key_rows() -> Column:
@@ -53,8 +56,28 @@ def sharing_a_key(
     rows: DataFrame, others: DataFrame, on: Sequence[str], columns: Sequence[str] = ()
 ) -> DataFrame:
     """The ``columns``, by default all, of the ``rows`` whose key occurs in ``others``, staged."""
-    keys = others.select(*on).dropna().distinct()
-    return materialize(lookup(rows, keys, on, "left_semi").select(*(columns or rows.columns)))
+    keys = materialize(others.select(*on).dropna().distinct())
+    return materialize(join_sparse(rows, keys, on, "left_semi").select(*(columns or rows.columns)))
+
+
+def join_sparse(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """:func:`join_staged` for rows that are cheap to read and of which few have a match.
+
+    A Bloom filter of the table's keys is broadcast, and only the rows that pass it are shuffled.
+    The others surely have no match. A fuller filter lets more pass but never changes the result.
+    """
+    hash_alike = rows.select(*on).dtypes == table.select(*on).dtypes
+    if _can_be_broadcast(table) or not hash_alike:
+        return join_staged(rows, table, on, how)
+    key = F.xxhash64(*on)
+    one, two, three = (bit(F.pmod(F.shiftright(key, shift), 64)) for shift in (40, 48, 56))
+    word, mask = F.pmod(key, FILTER_WORDS), one.bitwiseOR(two).bitwiseOR(three)
+    words = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    joined = join_staged(rows.join(words, passes, "left_semi"), table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(words, passes, "left_anti"), allowMissingColumns=True)
 
 
 def join_staged(
