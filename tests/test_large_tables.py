@@ -86,3 +86,9 @@ def test_purchases_that_never_came_back_skip_the_join(spark, messy, as_on_a_clus
     JOBS["return_propensity"](spark, messy)
     (judged,) = [rows for rows in written if {"invoice", "returned"} <= set(rows.columns)]
     assert re.search(r"BroadcastHashJoin .*LeftAnti", plan_of(judged))
+
+
+def test_repeated_lines_are_counted_in_bounded_tasks(spark, messy, tiny_tasks):
+    result = JOBS["duplicate_lines_report"](spark, messy)
+    assert is_dealt_by("invoice", result)
+    assert assert_matches_sql(result, sql_of("duplicate_lines_report"), messy) > 0

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField
 from tillmart.functions.lines import is_return, is_valid_sale
 from tillmart.functions.numbers import money, money_or_zero, pct, rounded_money
 from tillmart.operators.products import product_subtotals, product_totals
+from tillmart.scale.partitions import summarize_by
 from tillmart.schema import RAW_COLUMNS, RAW_SCHEMA
 
 # Each status of a line and the flag behind it. A line gets the first that applies.
@@ -70,9 +71,9 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
 def duplicate_lines_report(raw: DataFrame) -> DataFrame:
     """Exactly repeated lines and the valid revenue that their extra copies add to the marts."""
     surplus = (F.col("copies") - 1) * (F.col("quantity") * F.col("price"))
+    copies = F.count("*").alias("copies")
     return (
-        raw.groupBy(*RAW_COLUMNS)
-        .agg(F.count("*").alias("copies"))
+        summarize_by(raw, "invoice", lambda rows: rows.groupBy(*RAW_COLUMNS).agg(copies))
         .where(F.col("copies") > 1)
         .withColumn("surplus_revenue", money_or_zero(F.when(is_valid_sale(), surplus)))
     )
