@@ -92,3 +92,12 @@ def test_repeated_lines_are_counted_in_bounded_tasks(spark, messy, tiny_tasks):
     result = JOBS["duplicate_lines_report"](spark, messy)
     assert is_dealt_by("invoice", result)
     assert assert_matches_sql(result, sql_of("duplicate_lines_report"), messy) > 0
+
+
+@pytest.mark.parametrize(
+    "name", ["cross_sell_top5", "pair_association_rules", "product_affinity_groups"]
+)
+def test_pairs_are_formed_in_the_task_that_counts_them(spark, messy, tiny_tasks, written, name):
+    result = JOBS[name](spark, messy)
+    assert is_dealt_by("second", result, *written)
+    assert assert_matches_sql(result, sql_of(name), messy) > 0
