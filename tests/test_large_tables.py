@@ -101,3 +101,19 @@ def test_pairs_are_formed_in_the_task_that_counts_them(spark, messy, tiny_tasks,
     result = JOBS[name](spark, messy)
     assert is_dealt_by("second", result, *written)
     assert assert_matches_sql(result, sql_of(name), messy) > 0
+
+
+def test_norms_are_learned_and_joined_in_bounded_tasks(
+    spark, messy, as_on_a_cluster, written, monkeypatch
+):
+    def scores():
+        return JOBS["unusual_invoice_detection"](spark, messy).select("invoice", "sales_revenue")
+
+    expected = scores().collect()
+    written.clear()
+    for module in (joins, partitions):
+        monkeypatch.setattr(module, "ROWS_PER_TASK", 200)
+    assert_rows(scores(), expected)
+    norms = [rows for rows in written if "price_norm" in rows.columns]
+    assert is_dealt_by("product", norms[0]) and is_dealt_by("customer", norms[1])
+    assert is_dealt_by("customer", written[-1])

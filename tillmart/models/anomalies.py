@@ -7,6 +7,7 @@ from tillmart.functions.lines import is_return, is_valid_sale, units
 from tillmart.functions.numbers import money_or_zero
 from tillmart.scale.joins import key_rows, lookup
 from tillmart.scale.ordering import with_position
+from tillmart.scale.partitions import summarize_by
 from tillmart.scale.staging import materialize
 
 LINE_SIGNALS = ("quantity", "price")
@@ -92,7 +93,8 @@ def _deviations(rows: DataFrame, signals: tuple[str, ...], subject: str) -> Data
         F.percentile_approx(unexplained(name), QUARTILES, QUARTILE_ACCURACY).alias(f"{name}_norm")
         for name in signals
     ]
-    norms = rows.groupBy(subject).agg(F.count("*").alias("observations"), key_rows(), *quartiles)
+    measures = F.count("*").alias("observations"), key_rows(), *quartiles
+    norms = summarize_by(rows, subject, lambda some: some.groupBy(subject).agg(*measures))
     doubt = F.sqrt(1 + DOUBTFUL_OBSERVATIONS / F.col("observations"))
     findings, expected = [], {}
     for name in signals:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import bit
-from tillmart.scale.partitions import shuffle_partitions
+from tillmart.scale.partitions import ROWS_PER_TASK, shuffle_partitions, tasks_for
 from tillmart.scale.staging import materialize
 from tillmart.sources import files
 
@@ -91,7 +91,9 @@ def join_staged(
     if _can_be_broadcast(table):
         return rows.join(table.drop(KEY_ROWS), list(on), how)
     key = F.xxhash64(*on)
-    hot = _counted_hot_keys(table, key) if KEY_ROWS in table.columns else _seen_hot_keys(rows, key)
+    is_counted = KEY_ROWS in table.columns
+    hot = _counted_hot_keys(table, key) if is_counted else _seen_hot_keys(rows, key)
+    known_rows = table.agg(F.zeroifnull(F.sum(KEY_ROWS))).first()[0] if is_counted else 0
     rows, table = (
         side.join(F.broadcast(hot), key == F.col("_hot_key"), "left") for side in (rows, table)
     )
@@ -100,6 +102,8 @@ def join_staged(
     # run again.
     place = F.spark_partition_id() + (F.pmod(F.xxhash64(*spread_by), salts) if spread_by else 0)
     salted = rows.withColumn("_salt", place % salts).drop(*hot.columns)
+    if known_rows > ROWS_PER_TASK:
+        salted = salted.repartition(tasks_for(rows, known_rows, ROWS_PER_TASK), *on, "_salt")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.drop(KEY_ROWS, *hot.columns), [*on, "_salt"], how).drop("_salt")
 
