@@ -117,3 +117,9 @@ def test_norms_are_learned_and_joined_in_bounded_tasks(
     norms = [rows for rows in written if "price_norm" in rows.columns]
     assert is_dealt_by("product", norms[0]) and is_dealt_by("customer", norms[1])
     assert is_dealt_by("customer", written[-1])
+
+
+def test_lines_of_unrevised_invoices_skip_the_merge(spark, messy, as_on_a_cluster):
+    result = JOBS["merge_invoice_revisions"](spark, messy)
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", plan_of(result))
+    assert assert_matches_sql(result, sql_of("merge_invoice_revisions"), messy) > 0

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmart.scale.joins import join_staged, sharing_a_key
+from tillmart.scale.joins import join_sparse, sharing_a_key
 from tillmart.sources import files
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
@@ -220,7 +220,7 @@ class StoredTable:
         newest = restated.groupBy(key).agg(F.max("_version").alias("_newest"))
         keyed = rows.select("*", key)
         if self.key_can_be_hot:
-            rows = join_staged(keyed, newest, ["_key"], "left")
+            rows = join_sparse(keyed, newest, ["_key"], "left")
         else:
             rows = keyed.join(newest, "_key", "left")
         return rows.where(F.col("_version") >= F.zeroifnull("_newest"))
