@@ -123,3 +123,9 @@ def test_lines_of_unrevised_invoices_skip_the_merge(spark, messy, as_on_a_cluste
     result = JOBS["merge_invoice_revisions"](spark, messy)
     assert re.search(r"BroadcastHashJoin .*LeftAnti", plan_of(result))
     assert assert_matches_sql(result, sql_of("merge_invoice_revisions"), messy) > 0
+
+
+def test_invoices_are_summed_up_without_copying_their_lines(spark, messy, tiny_tasks):
+    result = JOBS["invoice_summary"](spark, messy)
+    assert is_dealt_by("invoice", result) and "Expand" not in plan_of(result)
+    assert assert_matches_sql(result, sql_of("invoice_summary"), messy) > 0

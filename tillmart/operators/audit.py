@@ -92,24 +92,7 @@ def excluded_revenue_breakdown(clean: DataFrame) -> DataFrame:
 
 def invoice_summary(clean: DataFrame) -> DataFrame:
     """One row per invoice, flagged if its lines disagree on customer, country or day."""
-    revenue = F.col("line_revenue")
-    spans_days = F.col("first_time").cast("date") < F.col("last_time").cast("date")
-    disagrees = (F.col("n_customers") > 1) | (F.col("n_countries") > 1) | spans_days
-    return (
-        clean.where(F.col("invoice").isNotNull())
-        .groupBy("invoice")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count_distinct("stock_code").alias("n_products"),
-            F.count_distinct("customer_id").alias("n_customers"),
-            F.count_distinct("country").alias("n_countries"),
-            F.min("invoice_datetime").alias("first_time"),
-            F.max("invoice_datetime").alias("last_time"),
-            money_or_zero(F.sum(F.when(is_valid_sale(), revenue))).alias("sales_revenue"),
-            money_or_zero(F.abs(F.sum(F.when(is_return(), revenue)))).alias("returned_value"),
-        )
-        .withColumn("is_inconsistent", F.coalesce(disagrees, F.lit(False)))
-    )
+    return summarize_by(clean, "invoice", _invoice_totals)
 
 
 def refresh_difference_report(old_clean: DataFrame, new_clean: DataFrame) -> DataFrame:
@@ -201,3 +184,28 @@ def _cell(position: int, field: StructField) -> Column:
         text.cast("string").alias("text"),
         number.cast("decimal(14,4)").alias("number"),
     )
+
+
+def _invoice_totals(clean: DataFrame) -> DataFrame:
+    """Sets count an invoice's few customers and countries.
+
+    With three distinct counts, Spark would copy every line four times and shuffle them again.
+    """
+    revenue = F.col("line_revenue")
+    spans_days = F.col("first_time").cast("date") < F.col("last_time").cast("date")
+    disagrees = (F.col("n_customers") > 1) | (F.col("n_countries") > 1) | spans_days
+    return (
+        clean.where(F.col("invoice").isNotNull())
+        .groupBy("invoice")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct("stock_code").alias("n_products"),
+            F.size(F.collect_set("customer_id")).cast("bigint").alias("n_customers"),
+            F.size(F.collect_set("country")).cast("bigint").alias("n_countries"),
+            F.min("invoice_datetime").alias("first_time"),
+            F.max("invoice_datetime").alias("last_time"),
+            money_or_zero(F.sum(F.when(is_valid_sale(), revenue))).alias("sales_revenue"),
+            money_or_zero(F.abs(F.sum(F.when(is_return(), revenue)))).alias("returned_value"),
+        )
+        .withColumn("is_inconsistent", F.coalesce(disagrees, F.lit(False)))
+    )
