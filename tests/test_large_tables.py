@@ -129,3 +129,9 @@ def test_invoices_are_summed_up_without_copying_their_lines(spark, messy, tiny_t
     result = JOBS["invoice_summary"](spark, messy)
     assert is_dealt_by("invoice", result) and "Expand" not in plan_of(result)
     assert assert_matches_sql(result, sql_of("invoice_summary"), messy) > 0
+
+
+def test_product_orders_are_counted_in_bounded_tasks(spark, messy, tiny_tasks, written):
+    result = JOBS["product_performance"](spark, messy)
+    assert is_dealt_by("stock_code", *written)
+    assert assert_matches_sql(result, sql_of("product_performance"), messy) > 0

@@ -16,7 +16,7 @@ from tillmart.functions.numbers import bit, money, money_or_zero, pct, reaches_s
 from tillmart.operators.cleaning import coded_sales, return_lines
 from tillmart.scale.joins import KEY_ROWS, join_staged, key_rows
 from tillmart.scale.ordering import kth_highest, top_rows, with_running_sums
-from tillmart.scale.partitions import spread
+from tillmart.scale.partitions import spread, summarize_by
 from tillmart.scale.staging import materialize
 
 # The product dashboard's list length, its concentration threshold and the layout of its labels.
@@ -100,8 +100,11 @@ def product_performance(clean: DataFrame) -> DataFrame:
     overcounts; :func:`product_return_share` is the additive one.
     """
     product = ("stock_code", "description")
-    groups = _movements(clean).groupBy(*product, "is_sale")
-    groups = materialize(groups.agg(*_units_value_and_orders()))
+
+    def totals(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*product, "is_sale").agg(*_units_value_and_orders())
+
+    groups = materialize(summarize_by(_movements(clean), "stock_code", totals))
     sales = groups.where(F.col("is_sale")).drop("is_sale").toDF(*product, *SALES_MEASURES)
     returns = groups.where(~F.col("is_sale")).drop("is_sale").toDF(*product, *RETURN_MEASURES)
     return (
