@@ -135,3 +135,9 @@ def test_product_orders_are_counted_in_bounded_tasks(spark, messy, tiny_tasks, w
     result = JOBS["product_performance"](spark, messy)
     assert is_dealt_by("stock_code", *written)
     assert assert_matches_sql(result, sql_of("product_performance"), messy) > 0
+
+
+def test_return_shares_are_added_up_in_bounded_tasks(spark, messy, tiny_tasks):
+    result = JOBS["product_return_share"](spark, messy)
+    assert is_dealt_by("stock_code", result)
+    assert assert_matches_sql(result, sql_of("product_return_share"), messy) > 0

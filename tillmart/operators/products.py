@@ -71,14 +71,18 @@ def product_totals(subtotals: DataFrame) -> DataFrame:
 
 
 def product_return_share(clean: DataFrame) -> DataFrame:
-    """One row of sales and returns per sold product, in one scan. Its columns can be summed."""
-    orders = _movements(clean).groupBy("stock_code", "is_sale", "invoice").agg(
-        F.sum(units()).alias("units"),
-        F.sum("line_revenue").alias("revenue"),
-        F.max("description").alias("description"),
-    )
-    description = F.max(_of_sales("description")).alias("product_description")
-    products = _per_product(orders, description, *_order_counts())
+    """One row of sales and returns per sold product. Its columns can be summed."""
+
+    def totals(lines: DataFrame) -> DataFrame:
+        orders = lines.groupBy("stock_code", "is_sale", "invoice").agg(
+            F.sum(units()).alias("units"),
+            F.sum("line_revenue").alias("revenue"),
+            F.max("description").alias("description"),
+        )
+        description = F.max(_of_sales("description")).alias("product_description")
+        return _per_product(orders, description, *_order_counts())
+
+    products = summarize_by(_movements(clean), "stock_code", totals)
     return products.select(*PRODUCT_COLUMNS, "return_share_pct")
 
 
