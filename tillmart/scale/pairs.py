@@ -11,20 +11,22 @@ Three exact devices contain them:
 
 Most pairs occur only once, so shuffling them to be counted would cost a row each. Instead, items
 are numbered from the commonest on, and each is sent the smaller numbers of its baskets as arrays.
-A pair thus travels as four bytes and is formed in the task that counts it.
+A pair thus travels as four bytes and is formed in the task that counts it. The tasks that send
+pairs grow in number with them, like those that count them, so that neither kind has to spill.
 """
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import bit
-from tillmart.scale.joins import KEY_ROWS, join_staged, key_rows, lookup
+from tillmart.scale.joins import KEY_ROWS, join_sparse, join_staged, key_rows, lookup, sharing_a_key
 from tillmart.scale.ordering import top_rows_per_group, with_position
-from tillmart.scale.partitions import shuffle_partitions, spread, tasks_for
+from tillmart.scale.partitions import ROWS_PER_TASK, shuffle_partitions, summarize_by, tasks_for
 from tillmart.scale.staging import materialize
 
 BLOCK_SIZE = 256
@@ -33,6 +35,8 @@ MAX_SET_ASIDE = 63
 # The commonest items have few different pairs among them, so those are combined before a shuffle.
 COMMONEST_ITEMS = 256
 PAIRS_PER_TASK = 2_000_000
+# Up to this many items, their numbers are broadcast, and no member or pair is shuffled for them.
+MAX_BROADCAST_ITEMS = 4_000_000
 
 
 class Baskets:
@@ -50,6 +54,11 @@ class Baskets:
         """``(item, support)``, staged: the number of baskets that hold each item."""
         return materialize(item_support(self.members))
 
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """Each ``basket`` with its number of items as :data:`KEY_ROWS`, staged."""
+        return materialize(self.members.groupBy("basket").agg(key_rows()))
+
     def largest(self, k: int) -> list:
         """The ids of up to ``k`` oversized baskets, largest first."""
         ranked = self._blocks.orderBy(F.desc(KEY_ROWS), "basket")
@@ -58,8 +67,12 @@ class Baskets:
     def by_number(self, items: DataFrame) -> "NumberedBaskets":
         """Only these :func:`numbered` items, each replaced by its number."""
         numbers = items.select("item", "number", F.col("support").alias(KEY_ROWS))
-        members = join_staged(self.members, numbers, ["item"], spread_by=["basket"])
-        members = materialize(members.select("basket", F.col("number").alias("item")))
+        columns = "basket", F.col("number").alias("item")
+        if _are_few(items):
+            members = self.members.join(F.broadcast(numbers), "item").select(*columns)
+        else:
+            members = join_staged(self.members, numbers, ["item"], spread_by=["basket"])
+            members = materialize(members.select(*columns))
         return NumberedBaskets(members, self._block_size)
 
     def pairs(self) -> DataFrame:
@@ -71,16 +84,35 @@ class Baskets:
 
         The items' ``support`` may be known already.
         """
+        pairs = self.supported_pairs(min_count, support=support)
+        return pairs.select("first", "second", "together")
+
+    def supported_pairs(
+        self, min_count: int, min_share: Fraction = Fraction(0), support: DataFrame | None = None
+    ) -> DataFrame:
+        """The :meth:`frequent_pairs` that are in ``min_share`` of their rarer item's baskets.
+
+        Each also has its ``first_support`` and ``second_support``.
+        """
         support = (self.support if support is None else support).select("item", "support")
         items = numbered(support.where(F.col("support") >= min_count))
-        common, names = self.by_number(items), items.select("number", "item")
+        common, names = self.by_number(items), items.select("number", "item", "support")
+        names = F.broadcast(names) if _are_few(items) else names
+        at_least, out_of = min_share.as_integer_ratio()
+        in_order, most, fewest = F.col("one") < F.col("other"), F.col("most"), F.col("fewest")
         return (
             common.pair_counts(set_aside=common.largest(min_count - 1))
             .where(F.col("together") >= min_count)
-            .join(names.toDF("second", "other"), "second")
-            .join(names.toDF("first", "one"), "first")
-            .select(F.least("one", "other"), F.greatest("one", "other"), "together")
-            .toDF("first", "second", "together")
+            .join(names.toDF("second", "other", "fewest"), "second")
+            .where(F.col("together") * out_of >= fewest * at_least if at_least else F.lit(True))
+            .join(names.toDF("first", "one", "most"), "first")
+            .select(
+                F.least("one", "other").alias("first"),
+                F.greatest("one", "other").alias("second"),
+                "together",
+                F.when(in_order, most).otherwise(fewest).alias("first_support"),
+                F.when(in_order, fewest).otherwise(most).alias("second_support"),
+            )
         )
 
     def top_companions(self, k: int) -> DataFrame:
@@ -94,16 +126,17 @@ class Baskets:
             order = [F.desc("together"), "companion"]
             return top_rows_per_group(companions, ["item"], order, k, "companion_rank")
 
+        def smallest_items(members: DataFrame) -> DataFrame:
+            placed = top_rows_per_group(members, ["basket"], ["item"], k + 1, "place")
+            return placed.groupBy("basket").agg(F.collect_list("item").alias("smallest"))
+
         leaders = materialize(first_k(both_ways(self.frequent_pairs(2), "item", "companion")))
         full = leaders.where(F.col("companion_rank") == k)
         short = self.support.join(full, "item", "left_anti").withColumnRenamed("support", KEY_ROWS)
-        seekers = materialize(lookup(self.members, short, ["item"], "left_semi", ["basket"]))
-        smallest = (
-            top_rows_per_group(self.members, ["basket"], ["item"], k + 1, "place")
-            .groupBy("basket")
-            .agg(F.collect_list("item").alias("smallest"))
-            .join(seekers.groupBy("basket").agg(key_rows()), "basket")
-        )
+        seekers = materialize(join_sparse(self.members, materialize(short), ["item"], "left_semi"))
+        visited = materialize(seekers.groupBy("basket").agg(key_rows()))
+        neighbours = sharing_a_key(self.members, visited, ["basket"])
+        smallest = summarize_by(neighbours, "basket", smallest_items).join(visited, "basket")
         met_once = (
             lookup(seekers, smallest, ["basket"], spread_by=["item"])
             .select("item", F.explode("smallest").alias("companion"), F.lit(1).alias("together"))
@@ -118,7 +151,8 @@ class Baskets:
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        return _block_counts(self.members, F.lit(True), self._block_size)
+        blocks = F.ceil(F.col(KEY_ROWS) / self._block_size).cast("int")
+        return materialize(self.sizes.where(blocks > 1).withColumns({"new": blocks, "all": blocks}))
 
 
 class NumberedBaskets(Baskets):
@@ -130,46 +164,37 @@ class NumberedBaskets(Baskets):
         Baskets in ``set_aside`` are counted, but a pair found nowhere else has no row.
         """
         if not set_aside:
-            return self._counts(self.members)
+            return self._counts(F.lit(True))
         is_aside = F.col("basket").isin(list(set_aside))
         position = F.array_position(F.lit(list(set_aside)), F.col("basket")) - 1
         memberships = materialize(
             self.members.where(is_aside).groupBy("item").agg(F.bit_or(bit(position)).alias("bits"))
         )
+        memberships = F.broadcast(memberships) if _are_few(memberships) else memberships
         shared = F.bit_count(F.col("first_bits").bitwiseAND(F.col("second_bits")))
         return (
-            self._counts(self.members.where(~is_aside))
+            self._counts(~is_aside)
             .join(memberships.toDF("first", "first_bits"), "first", "left")
             .join(memberships.toDF("second", "second_bits"), "second", "left")
             .select("first", "second", (F.col("together") + F.zeroifnull(shared)).alias("together"))
         )
 
-    def _counts(self, members: DataFrame) -> DataFrame:
-        is_one_block, second = F.col("low") == F.col("high"), F.col("second")
-        tiles = _tiles(members, self._blocks, F.lit(True)).drop("basket")
-        tiles = materialize(tiles.withColumn("lows", F.sort_array("lows")))
-        lows, highs = (F.size(side).cast("bigint") for side in ("lows", "highs"))
-        in_tile = lows * F.when(is_one_block, (lows - 1) / 2).otherwise(highs)
-        tasks = tasks_for(tiles, tiles.agg(F.sum(in_tile)).first()[0] or 0, PAIRS_PER_TASK)
-        within = (
-            tiles.where(is_one_block)
-            .select("lows", F.posexplode("lows").alias("index", "second"))
-            .where(F.col("index") > 0)
-            .select(second, F.slice("lows", 1, F.col("index")).alias("firsts"))
-        )
-        opposite = F.when(F.col("index") < lows, F.col("highs")).otherwise(F.col("lows"))
-        across = (
-            tiles.where(~is_one_block)
-            .select("*", F.posexplode(F.concat("lows", "highs")).alias("index", "second"))
-            .select(second, F.filter(opposite, lambda first: first < second).alias("firsts"))
-        )
+    def _counts(self, is_wanted_basket: Column) -> DataFrame:
+        members, size = self.members.where(is_wanted_basket), F.col(KEY_ROWS)
+        amounts = (F.zeroifnull(F.sum(amount)) for amount in (size, size * (size - 1) / 2))
+        n_members, n_pairs = self.sizes.where(is_wanted_basket).agg(*amounts).first()
+        tasks = tasks_for(members, n_pairs, PAIRS_PER_TASK)
+        senders = max(tasks, tasks_for(members, n_members, ROWS_PER_TASK))
+
+        def lists_of(some: DataFrame) -> DataFrame:
+            return _smaller_partners(_tiles(some, self._blocks, F.lit(True), senders))
 
         def counted(lists: DataFrame) -> DataFrame:
-            return count_pairs(lists.select(F.explode("firsts").alias("first"), second))
+            return count_pairs(lists.select(F.explode("firsts").alias("first"), "second"))
 
-        lists, is_common = within.union(across), second <= COMMONEST_ITEMS
-        rarer = lists.where(~is_common).repartition(tasks, second)
-        return counted(rarer).union(counted(lists.where(is_common)))
+        commonest = lists_of(members.where(F.col("item") <= COMMONEST_ITEMS))
+        rarer = lists_of(members).where(F.col("second") > COMMONEST_ITEMS)
+        return counted(rarer.repartition(tasks, "second")).union(counted(commonest))
 
 
 def numbered(support: DataFrame) -> DataFrame:
@@ -233,6 +258,11 @@ def both_ways(pairs: DataFrame, source: str, target: str) -> DataFrame:
     return pairs.select(F.inline(directions), *pairs.drop("first", "second").columns)
 
 
+def _are_few(items: DataFrame) -> bool:
+    """Whether a staged table with one row per item may be broadcast."""
+    return items.count() <= MAX_BROADCAST_ITEMS
+
+
 def _block_counts(members: DataFrame, is_new: Column, block_size: int) -> DataFrame:
     """For each basket that is not one block of new members: its new blocks, and all its blocks."""
     new, old = (F.ceil(F.count_if(which) / block_size).cast("int") for which in (is_new, ~is_new))
@@ -240,7 +270,7 @@ def _block_counts(members: DataFrame, is_new: Column, block_size: int) -> DataFr
     return materialize(counts.where((F.col("new") != 1) | (F.col("all") != 1)))
 
 
-def _tiles(members: DataFrame, blocks: DataFrame, is_new: Column) -> DataFrame:
+def _tiles(members: DataFrame, blocks: DataFrame, is_new: Column, tasks: int) -> DataFrame:
     """The items of every two blocks. New blocks are numbered first, and every tile has one."""
     new, every = F.coalesce("new", F.lit(1)), F.coalesce("all", F.lit(1))
     block = F.when(is_new, F.pmod(F.hash("item"), new))
@@ -260,7 +290,7 @@ def _tiles(members: DataFrame, blocks: DataFrame, is_new: Column) -> DataFrame:
             F.greatest(own, other).alias("high"),
             (own <= other).alias("is_low"),
         )
-        .transform(spread, *tile)
+        .repartition(tasks, *tile)
         .groupBy(*tile)
         .agg(
             F.collect_list(F.when(F.col("is_low"), F.col("item"))).alias("lows"),
@@ -269,9 +299,27 @@ def _tiles(members: DataFrame, blocks: DataFrame, is_new: Column) -> DataFrame:
     )
 
 
+def _smaller_partners(tiles: DataFrame) -> DataFrame:
+    """``(second, firsts)``: each item of each tile, with the smaller ones it pairs with there."""
+    is_one_block, index, second = F.col("low") == F.col("high"), F.col("index"), F.col("second")
+    # An item's place among all, less that in its own block, counts the other block's smaller items.
+    in_lows, in_highs = (F.array_position(side, second).cast("int") for side in ("lows", "highs"))
+    firsts = (
+        F.when(is_one_block, F.slice("lows", 1, index))
+        .when(in_lows > 0, F.slice("highs", 1, index + 1 - in_lows))
+        .otherwise(F.slice("lows", 1, index + 1 - in_highs))
+    )
+    return (
+        tiles.withColumns({side: F.sort_array(side) for side in ("lows", "highs")})
+        .select("*", F.posexplode(F.sort_array(F.concat("lows", "highs"))).alias("index", "second"))
+        .where(index > 0)
+        .select(second, firsts.alias("firsts"))
+    )
+
+
 def _expand(members: DataFrame, blocks: DataFrame, is_new: Column) -> DataFrame:
     """The pairs with a new member."""
-    tiles = _tiles(members, blocks, is_new)
+    tiles = _tiles(members, blocks, is_new, shuffle_partitions(members))
     rest_of_block = F.slice("lows", F.col("index") + 2, F.size("lows"))
     partners = F.when(F.col("low") == F.col("high"), rest_of_block).otherwise(F.col("highs"))
     return (
