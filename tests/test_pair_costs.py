@@ -29,3 +29,9 @@ def test_companions_get_their_codes_without_a_shuffle(spark, messy, as_on_a_clus
     result = JOBS["cross_sell_top5"](spark, messy)
     assert ("first",) not in shuffle_keys(result, *written)
     assert assert_matches_sql(result, sql_of("cross_sell_top5"), messy) > 0
+
+
+def test_rules_are_judged_where_their_pairs_are_counted(spark, messy, as_on_a_cluster):
+    result = JOBS["pair_association_rules"](spark, messy)
+    assert not {("first",), ("item",), ("companion",)} & set(shuffle_keys(result))
+    assert assert_matches_sql(result, sql_of("pair_association_rules"), messy) > 0

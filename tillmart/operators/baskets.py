@@ -100,12 +100,23 @@ def top_pairs(counts: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
 def attach_rules(baskets: Baskets, min_count: int, min_confidence: Fraction) -> DataFrame:
     """``(item, companion, together, support)`` where a companion is often in an item's baskets.
 
-    It must be in at least ``min_count`` of them and in ``min_confidence`` of all ``support``.
+    It must be in at least ``min_count`` of them and in ``min_confidence`` of all ``support``. The
+    companion's own support follows as ``companion_support``.
     """
+
+    def rule(item: str, companion: str) -> Column:
+        return F.struct(
+            F.col(item).alias("item"),
+            F.col(companion).alias("companion"),
+            "together",
+            F.col(f"{item}_support").alias("support"),
+            F.col(f"{companion}_support").alias("companion_support"),
+        )
+
     at_least, out_of = min_confidence.as_integer_ratio()
     return (
-        both_ways(baskets.frequent_pairs(min_count), "item", "companion")
-        .join(baskets.support, "item")
+        baskets.supported_pairs(min_count, min_confidence)
+        .select(F.inline(F.array(rule("first", "second"), rule("second", "first"))))
         .where(F.col("together") * out_of >= F.col("support") * at_least)
     )
 
@@ -117,17 +128,13 @@ def pair_association_rules(
     baskets = Baskets(materialize(basket_members(clean)))
     total = F.lit(_basket_count(baskets.members))
     confidence = ratio("together", "support")
-    return (
-        attach_rules(baskets, min_count, min_confidence)
-        .join(baskets.support.toDF("companion", "companion_support"), "companion")
-        .select(
-            F.col("item").alias("antecedent"),
-            F.col("companion").alias("consequent"),
-            F.col("together").alias("times_bought_together"),
-            ratio("together", total).alias("support"),
-            confidence.alias("confidence"),
-            ratio(confidence, ratio("companion_support", total)).alias("lift"),
-        )
+    return attach_rules(baskets, min_count, min_confidence).select(
+        F.col("item").alias("antecedent"),
+        F.col("companion").alias("consequent"),
+        F.col("together").alias("times_bought_together"),
+        ratio("together", total).alias("support"),
+        confidence.alias("confidence"),
+        ratio(confidence, ratio("companion_support", total)).alias("lift"),
     )
 
 
