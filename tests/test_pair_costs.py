@@ -35,3 +35,10 @@ def test_rules_are_judged_where_their_pairs_are_counted(spark, messy, as_on_a_cl
     result = JOBS["pair_association_rules"](spark, messy)
     assert not {("first",), ("item",), ("companion",)} & set(shuffle_keys(result))
     assert assert_matches_sql(result, sql_of("pair_association_rules"), messy) > 0
+
+
+def test_links_are_judged_where_their_pairs_are_counted(spark, messy, as_on_a_cluster, written):
+    result = JOBS["product_affinity_groups"](spark, messy)
+    (links,) = [rows for rows in written if rows.columns == ["first", "second"]]
+    assert ("first",) not in shuffle_keys(links)
+    assert assert_matches_sql(result, sql_of("product_affinity_groups"), messy) > 0

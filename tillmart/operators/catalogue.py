@@ -119,9 +119,7 @@ def product_affinity_groups(
     both = F.col("together")
     either = F.col("first_support") + F.col("second_support") - both
     links = materialize(
-        baskets.frequent_pairs(min_count)
-        .join(support.toDF("first", "first_support"), "first")
-        .join(support.toDF("second", "second_support"), "second")
+        baskets.supported_pairs(min_count, min_overlap)
         .where(both * min_overlap.denominator >= either * min_overlap.numerator)
         .select("first", "second")
     )
