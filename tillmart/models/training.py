@@ -42,12 +42,18 @@ def fit_kmeans(points: DataFrame, key: str, k: int, restarts: int = 3, **params)
     """k-means on the ``features`` column: the best of ``restarts`` tries, and always the same.
 
     MLlib draws its first centres by position, so the rows are arranged by ``key`` into a number of
-    partitions that depends on nothing but their count.
+    partitions that depends on nothing but their count. Every try reads them several times, so they
+    are held for the time of the fit and shuffled only once.
     """
     partitions = max(MIN_PARTITIONS, math.ceil(points.count() / POINTS_PER_PARTITION))
-    arranged = points.repartition(partitions, key).sortWithinPartitions(key)
+    arranged = points.repartition(partitions, key).sortWithinPartitions(key).persist()
     tries = [KMeans(k=k, seed=seed, initSteps=SEEDING_STEPS, **params) for seed in range(restarts)]
-    models = for_each(points.sparkSession, tries, lambda kmeans: kmeans.fit(arranged))
+    try:
+        arranged.count()
+        features = arranged.select("features")
+        models = for_each(points.sparkSession, tries, lambda kmeans: kmeans.fit(features))
+    finally:
+        arranged.unpersist()
     return min(models.values(), key=lambda model: model.summary.trainingCost)
 
 
