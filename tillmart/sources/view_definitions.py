@@ -4,14 +4,15 @@ The rules and thresholds are those of :mod:`tillmart.operators`, and the tests h
 the same rows. A view can stage nothing, so the operators are the faster way to a stored result.
 """
 
-import math
-
 from tillmart.functions.dates import ISO_REWRITES
 from tillmart.operators import baskets, products, rfm
 from tillmart.scale.pairs import BLOCK_SIZE
 from tillmart.schema import ROUNDED_MONEY
 
 RANGE_BITS = 14
+# The products whose pairs set a floor for the list of pairs; at most the bits of a bigint.
+BEST_SELLERS = 60
+FILTER_SLOTS = 2**20
 
 CANCELLED = "(invoice LIKE 'C%' OR invoice LIKE 'c%')"
 IS_SALE = f"(NOT {CANCELLED} AND quantity > 0 AND price > 0 AND trim(customer_id) != '')"
@@ -60,14 +61,16 @@ def _label(rank: str) -> str:
 
 def _ranked(source: str, order: str, value: str = "1") -> str:
     """Add ``position``, ``size``, ``running`` and ``total``, as :mod:`tillmart.scale.ordering`."""
-    steps = ", ".join(str(2**bit) for bit in reversed(range(RANGE_BITS)))
+    # The cuts are never a column, which would be copied with every row.
+    searched = "SELECT *, 0 AS _range FROM keyed"
+    for bit in reversed(range(RANGE_BITS)):
+        step = f"if(get((SELECT * FROM cuts), _range + {2**bit - 1}) <= _key, {2**bit}, 0)"
+        searched = f"SELECT * EXCEPT (_range), _range + {step} AS _range FROM ({searched})"
     return f"""(
     WITH keyed AS (SELECT *, struct({order}) AS _key FROM {source}),
     drawn AS (SELECT _key FROM keyed ORDER BY xxhash64(_key), _key LIMIT {2**RANGE_BITS - 1}),
-    ranged AS (
-        SELECT * EXCEPT (cuts), aggregate(array({steps}), 0,
-            (passed, step) -> passed + if(get(cuts, passed + step - 1) <= _key, step, 0)) AS _range
-        FROM (SELECT *, (SELECT sort_array(collect_list(_key)) FROM drawn) AS cuts FROM keyed)),
+    cuts AS (SELECT sort_array(collect_list(_key)) FROM drawn),
+    ranged AS ({searched}),
     offsets AS (
         SELECT _range, sum(n) OVER (ORDER BY _range) - n AS n_before, sum(n) OVER () AS size,
             sum(part) OVER (ORDER BY _range) - part AS before, sum(part) OVER () AS total
@@ -77,10 +80,30 @@ def _ranked(source: str, order: str, value: str = "1") -> str:
     FROM ranged JOIN offsets USING (_range) WINDOW so_far AS (PARTITION BY _range ORDER BY _key))"""
 
 
-def _clean_lines(raw: str, strict: bool) -> str:
-    text = "invoice_date_text"
+def _time(text: str) -> str:
+    """As :func:`tillmart.functions.dates.invoice_time`."""
     rewritten = (f"regexp_replace({text}, r'{old}', '{new}')" for old, new in ISO_REWRITES)
     iso = ", ".join(f"nullif({one}, {text})" for one in rewritten)
+    return f"try_cast(coalesce({iso}) AS timestamp_ntz)"
+
+
+def _dated(subtotals: str) -> str:
+    """Add day and month to ``subtotals`` by date text, as parsing costs more than adding up."""
+    return f"""(
+    SELECT *, date({_time("invoice_date_text")}) AS invoice_date,
+        trunc(invoice_date, 'month') AS invoice_month
+    FROM ({subtotals}))"""
+
+
+def _orders(lines: str) -> str:
+    """Valid revenue per customer, invoice and time."""
+    return _dated(f"""
+    SELECT customer_id, invoice, invoice_date_text, sum(line_revenue) AS revenue
+    FROM {lines} WHERE {IS_SALE} GROUP BY ALL""")
+
+
+def _clean_lines(raw: str, strict: bool) -> str:
+    text = "invoice_date_text"
     readable = f"""assert_true({text} IS NULL OR invoice_datetime IS NOT NULL,
         format_string('Unreadable invoice date: \\'%s\\'', {text})) IS NULL"""
     return f"""
@@ -92,7 +115,7 @@ def _clean_lines(raw: str, strict: bool) -> str:
         if(price <= 0, 1, 0) AS is_zero_or_negative_price,
         if(customer IS NULL, 1, 0) AS is_missing_customer, if({IS_SALE}, 1, 0) AS is_valid_sales_row
     FROM (
-        SELECT *, try_cast(coalesce({iso}) AS timestamp_ntz) AS invoice_datetime,
+        SELECT *, {_time(text)} AS invoice_datetime,
             date(invoice_datetime) AS day, nullif(trim(customer_id), '') AS customer
         FROM {raw})
     WHERE {readable if strict else "true"}"""
@@ -118,8 +141,8 @@ def _customers(lines: str) -> str:
     return f"""
     WITH totals AS (
         SELECT customer_id, max(invoice_date) AS last_purchase_date,
-            count(DISTINCT invoice) AS frequency, {_money("sum(line_revenue)")} AS monetary
-        FROM {lines} WHERE {IS_SALE} GROUP BY customer_id),
+            count(DISTINCT invoice) AS frequency, {_money("sum(revenue)")} AS monetary
+        FROM {_orders(lines)} GROUP BY customer_id),
     scored AS (
         SELECT customer_id, last_purchase_date, frequency, monetary, {scores}
         FROM (SELECT *, size div 3 AS n, position - measure * n AS place FROM {placed})
@@ -148,7 +171,7 @@ def _retention(lines: str) -> str:
     return f"""
     WITH activity AS (
         SELECT invoice_month, min(invoice_month) OVER (PARTITION BY customer_id) AS cohort_month
-        FROM {lines} WHERE {IS_SALE} GROUP BY customer_id, invoice_month),
+        FROM {_orders(lines)} GROUP BY customer_id, invoice_month),
     cells AS (
         SELECT cohort_month, invoice_month, count(*) AS retained_customers,
             max(count(*)) OVER (PARTITION BY cohort_month) AS cohort_customers
@@ -179,12 +202,19 @@ def _by_kind(lines: str, keys: str) -> str:
 
 
 def _months(lines: str) -> str:
+    invoices = _dated(f"""
+    SELECT invoice, invoice_date_text, {KIND} AS kind, sum(line_revenue) AS revenue
+    FROM {lines} GROUP BY ALL""")
     return f"""
     SELECT invoice_month, left(string(invoice_month), 7) AS invoice_month_label,
         {_money(_of("sale", "value"))} AS sales_revenue, {_of("sale", "orders")} AS sales_orders,
         {_money(_of("return", "value"))} AS returned_value,
         {_of("return", "orders")} AS return_orders
-    FROM {_by_kind(lines, "invoice_month")} GROUP BY invoice_month"""
+    FROM (
+        SELECT invoice_month, kind, {_money("abs(sum(revenue))")} AS value,
+            count(DISTINCT invoice) AS orders
+        FROM {invoices} GROUP BY ALL)
+    GROUP BY invoice_month"""
 
 
 def _with_return_share(rows: str) -> str:
@@ -260,37 +290,83 @@ def _kpis(lines: str) -> str:
     HAVING count(*) > 0"""
 
 
+def _ladder(pairs: str) -> str:
+    """The highest counts of ``pairs``, one for each place on the list, as an array."""
+    highest = f"SELECT together FROM {pairs} ORDER BY together DESC LIMIT {baskets.TOP_PAIRS}"
+    return f"(SELECT sort_array(collect_list(together), false) FROM ({highest}))"
+
+
+def _best_seller_counts(sold: str, items: str) -> str:
+    """How often each two best sellers share an invoice. Each is one bit of the invoice's bigint."""
+    return f"""
+    WITH leaders AS (
+        SELECT max(struct(support, item)) AS best FROM {items}
+        GROUP BY stock_code ORDER BY best DESC LIMIT {BEST_SELLERS}),
+    places AS (SELECT best.item, row_number() OVER (ORDER BY best DESC) - 1 AS place FROM leaders),
+    held AS (
+        SELECT /*+ BROADCAST(places) */ bit_or(shiftleft(1L, place)) AS bits
+        FROM {sold} JOIN places USING (item) GROUP BY invoice HAVING bit_count(bits) > 1)
+    SELECT count(*) AS together FROM held
+    LATERAL VIEW explode(sequence(0, {BEST_SELLERS - 1})) AS one
+    LATERAL VIEW explode(sequence(0, one)) AS other
+    WHERE bit_get(bits, one) = 1 AND bit_get(bits, other) = 1 AND other < one GROUP BY one, other"""
+
+
+def _pair_counts(members: str) -> str:
+    """How often each two items share an invoice. Many tasks expand a large one, as tiles."""
+
+    def block(number: str) -> str:
+        return f"slice(items, {number} * {BLOCK_SIZE} + 1, {BLOCK_SIZE})"
+
+    return f"""
+    WITH contents AS (
+        SELECT invoice, sort_array(collect_set(item)) AS items FROM {members} GROUP BY invoice),
+    tiles AS (
+        SELECT /*+ REPARTITION(tile) */ hash(invoice, low, high) AS tile, {block("low")} AS lows,
+            if(low < high, {block("high")}, NULL) AS highs
+        FROM contents
+        LATERAL VIEW explode(sequence(0, int((size(items) - 1) div {BLOCK_SIZE}))) AS high
+        LATERAL VIEW explode(sequence(0, high)) AS low
+        WHERE size(items) > 1)
+    SELECT one, other, count(*) AS together FROM tiles
+    LATERAL VIEW explode(lows) AS one
+    LATERAL VIEW explode(nvl(highs, lows)) AS other
+    WHERE one < other GROUP BY one, other"""
+
+
 def _pairs(lines: str) -> str:
-    """Pruned and tiled as in :func:`tillmart.operators.baskets.product_pairs`."""
-    k = baskets.TOP_PAIRS
-
-    def counts(members: str) -> str:
-        blocks = f"SELECT invoice, ceil(count(*) / {BLOCK_SIZE}) AS n FROM {members} GROUP BY ALL"
-        return f"""
-        WITH sized AS (SELECT * FROM {members} JOIN ({blocks}) USING (invoice))
-        SELECT one, other, count(*) AS together
-        FROM (SELECT invoice, item AS one, pmod(hash(item), n) AS block FROM sized)
-        JOIN (SELECT invoice, item AS other, explode(sequence(0, n - 1)) AS block FROM sized)
-            USING (invoice, block)
-        WHERE one.stock_code < other.stock_code GROUP BY ALL"""
-
-    def ladder(pairs: str) -> str:
-        highest = f"SELECT together FROM {pairs} ORDER BY together DESC LIMIT {k}"
-        return f"(SELECT sort_array(collect_list(together), false) FROM ({highest}))"
+    """Pruned, tiled and counted by id as in :func:`tillmart.operators.baskets.product_pairs`.
 
+    Lines are pruned where they are read, by a broadcast filter of bounded size. A rare product that
+    slips through it only adds pairs below the floor.
+    """
+    item = "xxhash64(stock_code, description) AS item"
+    floor = f"nvl(get({_ladder('known')}, {baskets.TOP_PAIRS - 1}), 1)"
     return f"""
-    WITH members AS (
-        SELECT DISTINCT invoice, struct(stock_code, description) AS item
+    WITH sold AS (
+        SELECT invoice, stock_code, description, {item}
         FROM {lines} WHERE {IS_SALE} AND stock_code IS NOT NULL),
-    items AS (SELECT item, count(*) AS support FROM members GROUP BY item),
-    leaders AS (SELECT item FROM items ORDER BY support DESC, item LIMIT {6 * math.isqrt(k)}),
-    known AS ({counts("(SELECT * FROM members SEMI JOIN leaders USING (item))")}),
-    common AS (SELECT item FROM items WHERE support >= nvl(get({ladder("known")}, {k - 1}), 1)),
-    pairs AS ({counts("(SELECT * FROM members SEMI JOIN common USING (item))")})
+    items AS (
+        SELECT stock_code, description, {item}, count(*) AS support
+        FROM sold GROUP BY stock_code, description),
+    known AS ({_best_seller_counts("sold", "items")}),
+    common AS (
+        SELECT item, struct(stock_code, description) AS product
+        FROM (SELECT *, count(*) OVER (PARTITION BY item) AS n FROM items)
+        WHERE if(n = 1, support, raise_error('Two products have the same 64-bit id.')) >= {floor}),
+    slots AS (SELECT DISTINCT pmod(item, {FILTER_SLOTS}) AS slot FROM common),
+    members AS (
+        SELECT /*+ BROADCAST(slots) */ invoice, item
+        FROM sold SEMI JOIN slots ON pmod(item, {FILTER_SLOTS}) = slot),
+    counts AS ({_pair_counts("members")}),
+    pairs AS (
+        SELECT least(a.product, b.product) AS one, greatest(a.product, b.product) AS other, together
+        FROM counts JOIN common a ON a.item = counts.one JOIN common b ON b.item = counts.other
+        WHERE together >= {floor} AND a.product.stock_code != b.product.stock_code)
     SELECT * FROM (
         SELECT one.stock_code AS product_1_code, one.description AS product_1_description,
             other.stock_code AS product_2_code, other.description AS product_2_description,
             together AS times_bought_together,
-            array_position({ladder("pairs")}, together) AS pair_rank
+            array_position({_ladder("pairs")}, together) AS pair_rank
         FROM pairs)
     WHERE pair_rank > 0"""
