@@ -6,12 +6,6 @@ import numpy as np
 
 from tillmart.llm import arrays
 
-# For each byte, the places of its set bits, lowest first.
-SET_BITS = np.argsort(
-    1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"),
-    kind="stable",
-)
-
 
 class PackedInts:
     """Integers of one width, up to 56 bits, end to end after a byte that holds the width."""
@@ -29,7 +23,11 @@ class PackedInts:
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
         bits = indices * self.width
-        return (self._from_each_byte[bits >> 3] >> (bits & 7)) & ((1 << self.width) - 1)
+        values = self._from_each_byte[bits >> 3]
+        bits &= 7
+        values >>= bits
+        values &= (1 << self.width) - 1
+        return values
 
 
 class EliasFano:
@@ -58,31 +56,28 @@ class EliasFano:
         return self._size
 
     def __getitem__(self, indices: np.ndarray) -> np.ndarray:
-        high = _select(self._high, self._ones_before, indices) - indices
+        high = self._ones[indices] - indices
         return (high << self._low.width) | self._low[indices]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value at or above each target, and whether it equals it."""
         high = np.minimum(targets >> self._low.width, self._highest + 1)
         low = targets & ((1 << self._low.width) - 1)
-        start = np.where(high > 0, self._values_through(np.maximum(high - 1, 0)), 0)
-        end = self._values_through(high)
+        start, end = self._values_below[high], self._values_below[high + 1]
         found = arrays.first_failing(start, end, lambda which, at: self._low[at] < low[which])
         return found, (found < end) & (self._low[found] == low)
 
-    def _values_through(self, high: np.ndarray) -> np.ndarray:
-        return _select(~self._high, self._zeros_before, high) - high
-
     @cached_property
-    def _ones_before(self) -> np.ndarray:
-        return arrays.bounds_of(np.bitwise_count(self._high))
+    def _ones(self) -> np.ndarray:
+        """Where each set bit is. One pass finds all, for less than a search for each would cost."""
+        return _set_bits(self._high)
 
     @cached_property
-    def _zeros_before(self) -> np.ndarray:
-        return 8 * np.arange(len(self._ones_before)) - self._ones_before
+    def _values_below(self) -> np.ndarray:
+        """For each ``h``, how many values have smaller high bits."""
+        zeros = _set_bits(~self._high)
+        return np.append(0, zeros - np.arange(len(zeros)))
 
 
-def _select(bits: np.ndarray, before: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Where the set bit of each rank is, given how many are set before each byte."""
-    octets = before.searchsorted(ranks, "right") - 1
-    return 8 * octets + SET_BITS.take(np.int64(8) * bits[octets] + ranks - before[octets])
+def _set_bits(octets: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(octets, bitorder="little").view(bool))

@@ -12,7 +12,7 @@ The scores do not depend on the number of shards or blocks.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from tillmart.llm import arrays, ngram_trie, tasks
 from tillmart.llm.ngram_trie import CERTAIN, IMPOSSIBLE, PROBABILITIES, number_prefixes, quantise
-from tillmart.llm.vocabulary import Counts, Vocabulary, count_words, encode, token_stream
+from tillmart.llm.vocabulary import (
+    Counts,
+    TokenStream,
+    Vocabulary,
+    count_words,
+    encode,
+    token_stream,
+)
 from tillmart.scale.partitions import shuffle_partitions, spread
 from tillmart.scale.staging import scratch_folder
 from tillmart.sources import files
@@ -61,8 +68,10 @@ class Layout:
 
     def shard_of(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
         keys = _pair_keys(first, second)
-        parts = self.count_if_frequent(keys) // self.part_size + 1
-        return ((keys >> 1) + third % parts) % self.shards
+        counts, places = self.count_if_frequent(keys), keys >> 1
+        dealt = np.flatnonzero(counts > 0)
+        places[dealt] += third[dealt] % (counts[dealt] // self.part_size + 1)
+        return places % self.shards
 
 
 @dataclass(frozen=True)
@@ -132,7 +141,7 @@ def _build(blocks: DataFrame, vocabulary: Vocabulary, shard_tokens: int) -> Trig
     )
 
     def send(block: pa.RecordBatch) -> tasks.Columns:
-        parcels = _Parcels(_training_trigrams(block), layout.value)
+        parcels = _Parcels(token_stream(block), layout.value, _is_training(block))
         repeats = np.bincount(parcels.places).astype(np.uint32)
         return parcels.shards, parcels.contents(), arrays.as_bytes(repeats, parcels.bounds)
 
@@ -156,7 +165,8 @@ def _frequent_pairs(
     """The keys and counts of the pairs seen over ``part_size`` times, as both their words are."""
 
     def tally(block: pa.RecordBatch) -> tasks.Columns:
-        first, second, _ = _training_trigrams(block)
+        stream = token_stream(block)
+        first, second = (stream.ids[slots] for slots in _ngrams(stream, 2, _is_training(block)))
         last_frequent = counts.run_bounds[1:][counts.run_counts > part_size].max(initial=0)
         may_be = np.maximum(first, second) < last_frequent
         return np.unique(_pair_keys(first[may_be], second[may_be]), return_counts=True)
@@ -212,7 +222,7 @@ def _score_blocks(blocks: DataFrame, layout: Broadcast) -> DataFrame:
     reply_schema, schema = tasks.arrow_schema(reply_fields), tasks.arrow_schema(fields)
 
     def ask(block: pa.RecordBatch) -> tasks.Columns:
-        parcels = _Parcels(_trigrams(*token_stream(block)), layout.value)
+        parcels = _Parcels(token_stream(block), layout.value)
         return [block["block"][0].as_py()] * len(parcels.shards), parcels.shards, parcels.contents()
 
     def answer(
@@ -226,7 +236,7 @@ def _score_blocks(blocks: DataFrame, layout: Broadcast) -> DataFrame:
 
     def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
         codes, _ = arrays.from_bytes(replies.sort_by("shard")["codes"], np.uint16)
-        totals = _totals(*token_stream(block), codes.reshape(-1, 3), layout.value)
+        totals = _totals(token_stream(block), codes.reshape(-1, 3), layout.value)
         return pa.table(tasks.record_batch([block["rows"][0].values, *totals], schema))
 
     # A model with few shards would leave tasks idle, so several may serve the same shard.
@@ -252,39 +262,48 @@ def _look_up(shard: ngram_trie.Shard, parcels: pa.Array, layout: Layout) -> pa.A
     return arrays.as_bytes(np.column_stack(codes), bounds // 3)
 
 
-def _totals(
-    stream: np.ndarray, bounds: np.ndarray, codes: np.ndarray, layout: Layout
-) -> list[np.ndarray]:
+def _totals(stream: TokenStream, codes: np.ndarray, layout: Layout) -> list[np.ndarray]:
     """The :data:`SCORES` of a block's texts, from the replies to its parcels."""
-    counts, sizes = layout.counts, np.diff(bounds) - 3
-    bigram, backoff, trigram = codes[_Parcels(_trigrams(stream, bounds), layout).places].T
+    counts, sizes = layout.counts, np.diff(stream.bounds) - 3
+    bigram, backoff, trigram = codes.take(_Parcels(stream, layout).places, axis=0).T
+    seen = counts.of(stream.ids)
+    unigram, lent = (seen + 1) / (counts.tokens + counts.distinct + 1), prior_weight(seen)
     # Each text has one trigram more than tokens: the last only serves to find the final pair.
     at = arrays.ranges(arrays.bounds_of(sizes + 1)[:-1], sizes)
-    tokens, seen = arrays.ranges(bounds[:-1] + 2, sizes), counts.of(stream)
-    unigram = (seen[tokens] + 1) / (counts.tokens + counts.distinct + 1)
-    lent = prior_weight(seen[tokens - 1])
-    after_one = PROBABILITIES[bigram[at + 1]] + unigram * lent / (seen[tokens - 1] + lent)
-    after_two = PROBABILITIES[trigram[at]] + PROBABILITIES[backoff[at]] * after_one
-    per_token = seen[tokens] > 0, np.log10(unigram), np.log10(np.minimum(after_two, 1))
+    places = arrays.ranges(stream.bounds[:-1] + 2, sizes)
+    token, before = stream.slots[places], stream.slots[places - 1]
+    borrowed = unigram[token] * lent[before] / (seen + lent)[before]
+    after_one = PROBABILITIES.take(bigram[at + 1]) + borrowed
+    after_two = PROBABILITIES.take(trigram[at]) + PROBABILITIES.take(backoff[at]) * after_one
+    per_token = (seen > 0)[token], np.log10(unigram)[token], np.log10(np.minimum(after_two, 1))
     return [sizes, *[arrays.sums(values, arrays.bounds_of(sizes)) for values in per_token]]
 
 
 class _Parcels:
-    """The distinct trigrams of a block, shard by shard, and the ``places`` of all among them."""
-
-    def __init__(self, trigrams: Sequence[np.ndarray], layout: Layout) -> None:
-        examples, numbers = number_prefixes(trigrams)[-1]
-        shards = layout.shard_of(*[words[examples] for words in trigrams])
-        shards, order = arrays.sorted_with_order(shards)
-        self.shards, sizes = np.unique(shards, return_counts=True)
-        self.bounds = arrays.bounds_of(sizes)
-        places = np.empty(len(order), np.int64)
-        places[order] = np.arange(len(order))
-        self.places = places[numbers]
-        self._trigrams, self._sent, self._id_type = trigrams, examples[order], layout.counts.id_type
+    """The distinct trigrams of a block's wanted texts, shard by shard."""
+
+    def __init__(
+        self, stream: TokenStream, layout: Layout, is_wanted: np.ndarray | bool = True
+    ) -> None:
+        trigrams = _ngrams(stream, 3, is_wanted)
+        examples, self._numbers = ngram_trie.number_ngrams(trigrams)
+        self._distinct = [stream.ids[slots[examples]] for slots in trigrams]
+        # NumPy sorts numbers of up to 16 bits by counting them.
+        shards = layout.shard_of(*self._distinct).astype(np.min_scalar_type(layout.shards))
+        self._order, self._id_type = np.argsort(shards, kind="stable"), layout.counts.id_type
+        shards = shards[self._order].astype(np.int64)
+        self.bounds = np.flatnonzero(np.diff(shards, prepend=-1, append=layout.shards) != 0)
+        self.shards = shards[self.bounds[:-1]]
+
+    @cached_property
+    def places(self) -> np.ndarray:
+        """Where each trigram of the texts is among the distinct ones."""
+        places = np.empty(len(self._order), np.int64)
+        places[self._order] = np.arange(len(places))
+        return places[self._numbers]
 
     def contents(self) -> pa.Array:
-        columns = [words.astype(self._id_type)[self._sent] for words in self._trigrams]
+        columns = [ids.astype(self._id_type)[self._order] for ids in self._distinct]
         return arrays.as_bytes(np.column_stack(columns), self.bounds)
 
 
@@ -292,16 +311,14 @@ def _unpack(parcels: pa.Array | pa.ChunkedArray, layout: Layout) -> list[np.ndar
     return list(arrays.from_bytes(parcels, layout.counts.id_type)[0].reshape(-1, 3).T)
 
 
-def _trigrams(
-    stream: np.ndarray, bounds: np.ndarray, is_wanted: np.ndarray | bool = True
-) -> list[np.ndarray]:
-    starts = arrays.ranges(bounds[:-1], (np.diff(bounds) - 2) * is_wanted)
-    return [stream[starts + offset] for offset in range(3)]
+def _ngrams(stream: TokenStream, length: int, is_wanted: np.ndarray | bool) -> list[np.ndarray]:
+    """The slots of the first ``length`` words of each trigram in the wanted texts."""
+    starts = arrays.ranges(stream.bounds[:-1], (np.diff(stream.bounds) - 2) * is_wanted)
+    return [stream.slots[offset:][starts] for offset in range(length)]
 
 
-def _training_trigrams(block: pa.RecordBatch) -> list[np.ndarray]:
-    is_training = block["rows"][0].values.field("is_training").to_numpy(zero_copy_only=False)
-    return _trigrams(*token_stream(block), is_training)
+def _is_training(block: pa.RecordBatch) -> np.ndarray:
+    return block["rows"][0].values.field("is_training").to_numpy(zero_copy_only=False)
 
 
 def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -42,14 +42,24 @@ def number_prefixes(columns: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.
     levels, prefixes = [], np.zeros(len(columns[0]), np.int64)
     for words in columns:
         keys = prefixes * (int(words.max(initial=0)) + 1) + words.astype(np.int64)
-        keys, order = arrays.sorted_with_order(keys)
-        is_first = np.diff(keys, prepend=-1) != 0
-        prefixes = np.empty_like(prefixes)
-        prefixes[order] = np.cumsum(is_first) - 1
-        levels.append((order[np.flatnonzero(is_first)], prefixes))
+        examples, prefixes = _number_keys(keys)
+        levels.append((examples, prefixes))
     return levels
 
 
+def number_ngrams(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The last level of :func:`number_prefixes`, with as many words in one sort as a key holds."""
+    keys = np.zeros(len(columns[0]), np.int64)
+    room = 2 ** (63 - len(keys).bit_length())
+    for words in columns:
+        choices = int(words.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * choices > room:
+            _, keys = _number_keys(keys)
+        keys *= choices
+        keys += words.astype(np.int64, copy=False)
+    return _number_keys(keys)
+
+
 def encode_level(contexts: np.ndarray, words: np.ndarray, n_contexts: int) -> tuple[bytes, bytes]:
     """The pointers and words of a level, from its nodes' sorted contexts and last words."""
     pointers = arrays.bounds_of(np.bincount(contexts, minlength=n_contexts))
@@ -124,5 +134,15 @@ class Shard:
         return arrays.from_bytes(self._parts[name], np.uint8)[0]
 
 
+def _number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first occurs, smallest first, and each key's place among those."""
+    keys, order = arrays.sorted_with_order(keys)
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    numbers = np.empty(len(keys), np.int64)
+    numbers[order] = np.cumsum(is_first) - 1
+    return order[np.flatnonzero(is_first)], numbers
+
+
 def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -56,6 +56,17 @@ class Vocabulary:
     counts: Counts
 
 
+@dataclass(frozen=True)
+class TokenStream:
+    """One block's texts, end to end, each as ``START START words END START``."""
+
+    ids: np.ndarray
+    """The id of each distinct token of the block."""
+    slots: np.ndarray
+    """Where each token is in ``ids``. Unlike ids, these stay small however large the corpus is."""
+    bounds: np.ndarray
+
+
 def count_words(docs: DataFrame, text: str = "text") -> Vocabulary:
     """The words of all rows. They end at ASCII white space, and have A-Z lower-cased."""
 
@@ -122,15 +133,16 @@ def encode(
         return tasks.stage(blocks.drop("rare").join(rare_ids, "block", "left"), folder)
 
 
-def token_stream(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of one block's texts, each as ``START START words END START``, and their bounds."""
+def token_stream(block: pa.RecordBatch | pa.Table) -> TokenStream:
+    """The tokens of a block that :func:`encode` made."""
     sizes, slots, id_gaps = (_expand(block[name][0]) for name in ("sizes", "slots", "id_gaps"))
-    ids = np.append(np.cumsum(id_gaps), pc.list_flatten(block["rare_ids"]).to_numpy())
+    rare_ids = pc.list_flatten(block["rare_ids"]).to_numpy()
+    ids = np.concatenate([np.arange(FIRST_WORD), np.cumsum(id_gaps), rare_ids])
     bounds = arrays.bounds_of(sizes + 4)
     stream = np.full(bounds[-1], START)
     stream[bounds[1:] - 2] = END
-    stream[arrays.ranges(bounds[:-1] + 2, sizes)] = ids[slots]
-    return stream, bounds
+    stream[arrays.ranges(bounds[:-1] + 2, sizes)] = slots + FIRST_WORD
+    return TokenStream(ids, stream, bounds)
 
 
 def _words(batch: pa.RecordBatch) -> Words:
