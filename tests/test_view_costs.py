@@ -7,12 +7,16 @@ from itertools import combinations
 
 import pytest
 
-from tests.comparison import assert_rows, plan_of
-from tests.lines import line, raw_frame
+from tests.comparison import assert_matches_sql, assert_rows, plan_of
+from tests.lines import line, raw_frame, write_parquet
+from tests.test_jobs_against_sql import sql_of
+from tillmart.schema import RAW_SCHEMA
 from tillmart.sources import view_definitions
 from tillmart.sources.tables import invoice_lines
 from tillmart.sources.views import publish_views
 
+TOP_LISTS = ["product_pareto_top20", "product_return_risk_top20"]
+
 
 def test_the_pairs_view_is_exact_without_joining_invoices_to_themselves(spark, monkeypatch):
     monkeypatch.setattr(view_definitions, "BLOCK_SIZE", 4)
@@ -45,3 +49,51 @@ def test_dates_are_parsed_per_invoice_and_not_per_line(spark, messy, name):
 def test_ranking_neither_copies_the_cuts_nor_interprets_its_search(spark, messy, name):
     publish_views(invoice_lines(spark, messy))
     assert not re.search("AS cuts#|lambdafunction", plan_of(spark.table(f"mart_{name}")))
+
+
+@pytest.fixture(scope="module")
+def close_race(tmp_path_factory):
+    """Made-up products with 15 to 44 orders and tied shares, among repeats and nulls."""
+    sales = [
+        line(f"{code}-{order}", f"P{code}", f"MUG {order % 3}", quantity=5, price="9")
+        for code in range(120)
+        for order in range(15 + code % 30)
+    ]
+    returns = [
+        line(f"C{code}", f"P{code}", quantity=-(15 + code % 30) * (1 + code % 7))
+        for code in range(120)
+    ]
+    odd = [
+        *[line(str(order), None, quantity=99, price="99") for order in range(40)],
+        line("C1", None, quantity=-9999),
+        line(None, "P6", quantity=-3),
+        line("C2", "P13", None, quantity=None, price=None),
+        line("3", "P20", "ZZZ", customer=None),
+    ]
+    folder = tmp_path_factory.mktemp("close_race")
+    write_parquet(folder / "invoice_lines.parquet", [*sales, *sales, *returns, *odd], RAW_SCHEMA)
+    return str(folder)
+
+
+@pytest.mark.parametrize("slots", [16, view_definitions.FILTER_SLOTS])
+@pytest.mark.parametrize("name", TOP_LISTS)
+def test_top_lists_count_orders_behind_a_filter_however_full(
+    spark, close_race, monkeypatch, name, slots
+):
+    monkeypatch.setattr(view_definitions, "FILTER_SLOTS", slots)
+    publish_views(invoice_lines(spark, close_race))
+    view = spark.table(f"mart_{name}")
+    by_order = r"Exchange hashpartitioning\(stock_code#[^)]*invoice#.*?FileScan"
+    shuffles = re.findall(by_order, plan_of(view), re.DOTALL)
+    assert shuffles and all("LeftSemi" in beneath for beneath in shuffles)
+    assert assert_matches_sql(view, sql_of(name), close_race) == 20
+
+
+def test_a_short_risk_list_keeps_a_product_with_just_enough_orders(spark):
+    sold = {"SURE": (200, 900), "JUST": (20, 1), "FEW": (19, 900)}
+    lines = [line("C1", code, quantity=-back) for code, (_, back) in sold.items()]
+    for code, (orders, _) in sold.items():
+        lines += [line(str(order), code, quantity=5, price="9") for order in range(orders)] * 2
+    publish_views(raw_frame(spark, lines))
+    view = spark.table("mart_product_return_risk_top20")
+    assert_rows(view.select("stock_code", "sales_orders"), [("SURE", 200), ("JUST", 20)])

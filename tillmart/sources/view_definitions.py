publish_views: count orders only for top-list contenders

Symptom: Querying the published views spilled to disk once an input split outgrew a task's memory.
Evidence: The top-20 views counted distinct invoices for every product; the return-risk view held and shuffled 6.9 of 7.0 million lines and caused 253 of 273 MB of spill (event log, about 50 MB a task).
Fix: Both lists choose their products from plain sums and count orders only for lines that pass a bounded broadcast filter. Its slots are a bit mask, shared with the pairs view, so Spark reuses the scan behind them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2321 -> 2038 s, shuffle 5.42 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 6.99 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 839 -> 168 MB; at 6 GB of input CPU 11519 -> 8380 s, shuffle 37.02 -> 21.98 GB, spill 6.61 -> 0.00 GB, read 44.93 -> 42.11 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 2582 -> 2170 s, shuffle 6.22 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 7.38 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 839 -> 268 MB.

@@ -53,6 +53,14 @@ def _of(kind: str, measure: str) -> str:
     return f"sum(if(kind = '{kind}', {measure}, 0))"
 
 
+def _slot(hashed: str) -> str:
+    """A hash's place in a broadcast filter.
+
+    Unlike ``pmod`` a mask is never null, so a join on it leaves a shared scan the same for all.
+    """
+    return f"({hashed} & {FILTER_SLOTS - 1})"
+
+
 def _label(rank: str) -> str:
     name = f"coalesce(product_description, '{products.UNKNOWN_PRODUCT}')"
     parts = f"{rank}, stock_code, left({name}, {products.LABEL_NAME_LENGTH})"
@@ -193,10 +201,15 @@ def _retention_curve(retention: str) -> str:
 
 
 def _by_kind(lines: str, keys: str) -> str:
-    """Units, value, orders and greatest description per ``keys`` and kind of line."""
+    """Units, value, orders and greatest description per ``keys`` and kind of line.
+
+    A query that uses ``orders`` or ``name`` holds nearly every line of a task. The other measures
+    take one row per group; ``orders_at_least`` is sure, as each invoice sets one of 64 bits.
+    """
     return f"""(
     SELECT {keys}, {KIND} AS kind, sum(abs(bigint(quantity))) AS units,
         {_money("abs(sum(line_revenue))")} AS value, count(DISTINCT invoice) AS orders,
+        bit_count(bit_or(shiftleft(1L, pmod(hash(invoice), 64)))) AS orders_at_least,
         max(description) AS name
     FROM {lines} GROUP BY ALL)"""
 
@@ -240,11 +253,23 @@ def _products(lines: str) -> str:
         {_of("sale", "units")} AS sales_quantity, {_money(_of("sale", "value"))} AS sales_revenue,
         {_of("sale", "orders")} AS sales_orders, {_of("return", "units")} AS returned_quantity,
         {_money(_of("return", "value"))} AS returned_value,
-        {_of("return", "orders")} AS return_orders
+        {_of("return", "orders")} AS return_orders,
+        {_of("sale", "orders_at_least")} AS orders_at_least
     FROM {_by_kind(lines, "stock_code")}
     WHERE stock_code IS NOT NULL GROUP BY stock_code HAVING sales_quantity > 0""")
 
 
+def _lines_of(chosen: str, lines: str) -> str:
+    """The lines of the ``chosen`` products, by a broadcast filter of bounded size.
+
+    Any other product that slips through it also keeps all its lines, so its totals are right.
+    """
+    slot = _slot("xxhash64(stock_code)")
+    return f"""(
+    SELECT /*+ BROADCAST(slots) */ * FROM {lines}
+    SEMI JOIN (SELECT DISTINCT {slot} AS slot FROM {chosen}) slots ON {slot} = slot)"""
+
+
 def _top(rows: str, order: str, rank: str) -> str:
     return f"""(
     SELECT bigint(row_number() OVER (ORDER BY {order})) AS {rank}, *
@@ -252,8 +277,11 @@ def _top(rows: str, order: str, rank: str) -> str:
 
 
 def _revenue_leaders(lines: str) -> str:
+    """Revenue alone chooses the products; only their own lines give their other measures."""
     return f"""
-    WITH products AS ({_products(lines)})
+    WITH products AS (SELECT stock_code, sales_revenue FROM ({_products(lines)})),
+    leaders AS {_top("products", "sales_revenue DESC, stock_code", "pareto_rank")},
+    details AS (SELECT * EXCEPT (sales_revenue) FROM ({_products(_lines_of("leaders", lines))}))
     SELECT pareto_rank, {_label("pareto_rank")}, stock_code, product_description, sales_revenue,
         sales_quantity, sales_orders, returned_quantity, return_orders, return_share_pct,
         {_pct("sales_revenue", "total")} AS revenue_share_pct,
@@ -261,18 +289,33 @@ def _revenue_leaders(lines: str) -> str:
     FROM (
         SELECT *, sum(sales_revenue) OVER (ORDER BY pareto_rank) AS running,
             (SELECT sum(sales_revenue) FROM products) AS total
-        FROM {_top("products", "sales_revenue DESC, stock_code", "pareto_rank")})
+        FROM leaders)
+    LEFT JOIN details USING (stock_code)
     ORDER BY pareto_rank"""
 
 
 def _return_risks(lines: str) -> str:
-    qualified = f"""({_products(lines)})
-    WHERE sales_orders >= {products.MIN_ORDERS} AND sales_quantity >= {products.MIN_QUANTITY}
+    """Orders are counted only for the products that can make the list.
+
+    Those are the first that surely have enough orders, and the doubtful ones that could beat them.
+    """
+    top, enough = products.TOP_PRODUCTS, products.MIN_ORDERS
+    sells_well = f"""sales_quantity >= {products.MIN_QUANTITY}
         AND sales_revenue > {products.MIN_REVENUE} AND returned_quantity > 0"""
     order = "return_share_pct DESC, returned_quantity DESC, sales_revenue DESC, stock_code"
     return f"""
+    WITH candidates AS (SELECT * FROM ({_products(lines)}) WHERE {sells_well}),
+    sure AS (
+        SELECT * FROM candidates WHERE orders_at_least >= {enough} ORDER BY {order} LIMIT {top}),
+    contenders AS (
+        SELECT stock_code FROM sure UNION ALL
+        SELECT stock_code FROM candidates WHERE orders_at_least < {enough} AND return_share_pct >=
+            (SELECT if(count(*) = {top}, min(return_share_pct), 0) FROM sure)),
+    qualified AS (
+        SELECT * EXCEPT (orders_at_least) FROM ({_products(_lines_of("contenders", lines))})
+        WHERE sales_orders >= {enough} AND {sells_well})
     SELECT return_risk_rank, {_label("return_risk_rank")}, * EXCEPT (return_risk_rank)
-    FROM {_top(qualified, order, "return_risk_rank")} ORDER BY return_risk_rank"""
+    FROM {_top("qualified", order, "return_risk_rank")} ORDER BY return_risk_rank"""
 
 
 def _kpis(lines: str) -> str:
@@ -354,10 +397,10 @@ def _pairs(lines: str) -> str:
         SELECT item, struct(stock_code, description) AS product
         FROM (SELECT *, count(*) OVER (PARTITION BY item) AS n FROM items)
         WHERE if(n = 1, support, raise_error('Two products have the same 64-bit id.')) >= {floor}),
-    slots AS (SELECT DISTINCT pmod(item, {FILTER_SLOTS}) AS slot FROM common),
+    slots AS (SELECT DISTINCT {_slot("item")} AS slot FROM common),
     members AS (
         SELECT /*+ BROADCAST(slots) */ invoice, item
-        FROM sold SEMI JOIN slots ON pmod(item, {FILTER_SLOTS}) = slot),
+        FROM sold SEMI JOIN slots ON {_slot("item")} = slot),
     counts AS ({_pair_counts("members")}),
     pairs AS (
         SELECT least(a.product, b.product) AS one, greatest(a.product, b.product) AS other, together
