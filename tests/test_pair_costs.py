@@ -6,10 +6,12 @@ from itertools import combinations
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_rows, plan_of
-from tests.lines import frame
+from tests.lines import frame, line
 from tests.test_jobs_against_sql import JOBS, sql_of
 from tests.test_large_tables import shuffle_keys
+from tillmart.operators.baskets import cross_sell_top5
 from tillmart.scale import pairs
+from tillmart.scale.staging import materialize
 
 
 @pytest.mark.parametrize("max_broadcast_items", [0, 100])
@@ -25,6 +27,35 @@ def test_more_pairs_are_sent_by_more_tasks(spark, monkeypatch, max_broadcast_ite
     assert_rows(counts, [(*pair, 2) for pair in combinations(range(12), 2)])
 
 
+def test_common_and_rare_pairs_share_one_scan_of_the_members(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "COMMONEST_ITEMS", 3)
+    members = [(basket, item) for basket in range(2) for item in range(12)]
+    staged = materialize(frame(spark, members, "basket int, item int"))
+    counts = pairs.Baskets(staged, block_size=5).frequent_pairs(1)
+    assert_rows(counts, [(*pair, 2) for pair in combinations(range(12), 2)])
+    executed = plan_of(counts).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[basket#\d+,item#", executed)) == 1
+
+
+def test_ordinary_baskets_size_the_tasks_without_a_staged_row_each(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 6)
+    sizes = [9, 7, *[3] * 21]
+    members = [(basket, item) for basket, size in enumerate(sizes) for item in range(1, size + 1)]
+    baskets = pairs.NumberedBaskets(frame(spark, members, "basket int, item int"), block_size=5)
+    assert_rows(baskets.sizes, [(0, 9, 1), (1, 7, 1), (None, 3, 21)])
+    plan = plan_of(baskets.pair_counts(set_aside=baskets.largest(1)))
+    assert re.findall(r"hashpartitioning\(second#\d+, (\d+)", plan) == ["14"]
+
+
+def test_companions_ignore_repeats_nulls_and_returns(clean_of):
+    sold = [line("1", "A"), line("1", "B"), line("2", "A"), line("3", "ALONE")]
+    odd = [line("1", None), line(None, "A"), line(None, "B"), line("2", "B", customer=None)]
+    returned = [line("C4", "A"), line("C4", "B")]
+    result = cross_sell_top5(clean_of([*sold, *sold, *odd, *returned]))
+    assert_rows(result, [("A", 1, "B", 1, 50), ("B", 1, "A", 1, 100)])
+    assert_rows(cross_sell_top5(clean_of([])), [])
+
+
 def test_companions_get_their_codes_without_a_shuffle(spark, messy, as_on_a_cluster, written):
     result = JOBS["cross_sell_top5"](spark, messy)
     assert ("first",) not in shuffle_keys(result, *written)

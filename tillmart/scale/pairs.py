@@ -56,19 +56,27 @@ class Baskets:
 
     @cached_property
     def sizes(self) -> DataFrame:
-        """Each ``basket`` with its number of items as :data:`KEY_ROWS`, staged."""
-        return materialize(self.members.groupBy("basket").agg(key_rows()))
+        """The ``count`` of baskets per number of items, which is :data:`KEY_ROWS`; staged.
+
+        An oversized ``basket`` has a row of its own. For all others that column is null.
+        """
+        each = self.members.groupBy("basket").agg(key_rows())
+        oversized = F.when(F.col(KEY_ROWS) > self._block_size, F.col("basket"))
+        return materialize(each.groupBy(oversized.alias("basket"), KEY_ROWS).count())
 
     def largest(self, k: int) -> list:
         """The ids of up to ``k`` oversized baskets, largest first."""
         ranked = self._blocks.orderBy(F.desc(KEY_ROWS), "basket")
         return [row.basket for row in ranked.take(min(k, MAX_SET_ASIDE))]
 
-    def by_number(self, items: DataFrame) -> "NumberedBaskets":
-        """Only these :func:`numbered` items, each replaced by its number."""
+    def by_number(self, items: DataFrame, known_few: bool = False) -> "NumberedBaskets":
+        """Only these :func:`numbered` items, each replaced by its number.
+
+        With ``known_few`` they are broadcast without being counted again.
+        """
         numbers = items.select("item", "number", F.col("support").alias(KEY_ROWS))
         columns = "basket", F.col("number").alias("item")
-        if _are_few(items):
+        if known_few or _are_few(items):
             members = self.members.join(F.broadcast(numbers), "item").select(*columns)
         else:
             members = join_staged(self.members, numbers, ["item"], spread_by=["basket"])
@@ -96,8 +104,9 @@ class Baskets:
         """
         support = (self.support if support is None else support).select("item", "support")
         items = numbered(support.where(F.col("support") >= min_count))
-        common, names = self.by_number(items), items.select("number", "item", "support")
-        names = F.broadcast(names) if _are_few(items) else names
+        are_few = _are_few(items)
+        common, names = self.by_number(items, are_few), items.select("number", "item", "support")
+        names = F.broadcast(names) if are_few else names
         at_least, out_of = min_share.as_integer_ratio()
         in_order, most, fewest = F.col("one") < F.col("other"), F.col("most"), F.col("fewest")
         return (
@@ -152,7 +161,8 @@ class Baskets:
     @cached_property
     def _blocks(self) -> DataFrame:
         blocks = F.ceil(F.col(KEY_ROWS) / self._block_size).cast("int")
-        return materialize(self.sizes.where(blocks > 1).withColumns({"new": blocks, "all": blocks}))
+        oversized = self.sizes.where(blocks > 1).drop("count")
+        return oversized.withColumns({"new": blocks, "all": blocks})
 
 
 class NumberedBaskets(Baskets):
@@ -181,19 +191,19 @@ class NumberedBaskets(Baskets):
 
     def _counts(self, is_wanted_basket: Column) -> DataFrame:
         members, size = self.members.where(is_wanted_basket), F.col(KEY_ROWS)
-        amounts = (F.zeroifnull(F.sum(amount)) for amount in (size, size * (size - 1) / 2))
-        n_members, n_pairs = self.sizes.where(is_wanted_basket).agg(*amounts).first()
+        amounts = (F.zeroifnull(F.sum(n * F.col("count"))) for n in (size, size * (size - 1) / 2))
+        wanted = self.sizes.where(F.col("basket").isNull() | is_wanted_basket)
+        n_members, n_pairs = wanted.agg(*amounts).first()
         tasks = tasks_for(members, n_pairs, PAIRS_PER_TASK)
         senders = max(tasks, tasks_for(members, n_members, ROWS_PER_TASK))
 
-        def lists_of(some: DataFrame) -> DataFrame:
-            return _smaller_partners(_tiles(some, self._blocks, F.lit(True), senders))
-
         def counted(lists: DataFrame) -> DataFrame:
             return count_pairs(lists.select(F.explode("firsts").alias("first"), "second"))
 
-        commonest = lists_of(members.where(F.col("item") <= COMMONEST_ITEMS))
-        rarer = lists_of(members).where(F.col("second") > COMMONEST_ITEMS)
+        # Both kinds of list come from the same tiles, so the members are read and shuffled once.
+        lists = _smaller_partners(_tiles(members, self._blocks, F.lit(True), senders))
+        commonest = lists.where(F.col("second") <= COMMONEST_ITEMS)
+        rarer = lists.where(F.col("second") > COMMONEST_ITEMS)
         return counted(rarer.repartition(tasks, "second")).union(counted(commonest))
 
 
