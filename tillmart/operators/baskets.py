@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmart.functions.lines import units
 from tillmart.functions.numbers import pct, ratio
 from tillmart.operators.cleaning import coded_sales
 from tillmart.scale.joins import KEY_ROWS, lookup
@@ -30,9 +31,9 @@ def basket_members(clean: DataFrame) -> DataFrame:
     return summarize_by(lines, "basket", lambda rows: rows.distinct())
 
 
-def basket_lines(clean: DataFrame) -> DataFrame:
-    """The invoice, code and description of each valid sale with a code."""
-    return coded_sales(clean).select("invoice", "stock_code", "description")
+def basket_lines(clean: DataFrame, *more: Column) -> DataFrame:
+    """The invoice, code, description and any ``more`` columns of each valid sale with a code."""
+    return coded_sales(clean).select("invoice", "stock_code", "description", *more)
 
 
 def described_members(lines: DataFrame) -> DataFrame:
@@ -40,15 +41,15 @@ def described_members(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("invoice").alias("basket"), _item_id()).distinct()
 
 
-def described_items(lines: DataFrame) -> DataFrame:
+def described_items(lines: DataFrame, *more: Column) -> DataFrame:
     """``(item, stock_code, description, support)``, the last being its number of ``lines``.
 
-    Fails, not merges, if two share an id.
+    Any ``more`` aggregates follow. Fails, not merges, if two share an id.
     """
     is_unique = F.count("*").over(Window.partitionBy("item")) == 1
     return (
         lines.groupBy("stock_code", "description")
-        .agg(F.count("*").alias("support"))
+        .agg(F.count("*").alias("support"), *more)
         .select(_item_id(), "*")
         .withColumn("is_unique", is_unique)
         .where(F.assert_true("is_unique", "Two products have the same 64-bit id.").isNull())
@@ -56,6 +57,14 @@ def described_items(lines: DataFrame) -> DataFrame:
     )
 
 
+def baskets_with_sales(clean: DataFrame, orders: DataFrame) -> tuple[Baskets, DataFrame]:
+    """Baskets of item ids, and their :func:`described_items` with ``units`` and ``revenue`` sold.
+
+    ``orders`` are subtotals of the valid sales, each with its ``invoice`` and ``count`` of lines.
+    """
+    return _described_baskets(clean, orders, units=units(), revenue=F.col("line_revenue"))
+
+
 def describe_pairs(counts: DataFrame, items: DataFrame) -> DataFrame:
     """Turn counts by item id into counts by product, smaller code first."""
     products = items.select("item", F.struct("stock_code", "description"))
@@ -73,14 +82,18 @@ def basket_pair_counts(clean: DataFrame) -> DataFrame:
     return _in_code_order(pairs.toDF("one", "other", "together"))
 
 
-def product_pairs(clean: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
+def product_pairs(
+    clean: DataFrame, k: int = TOP_PAIRS, described: tuple[Baskets, DataFrame] | None = None
+) -> DataFrame:
     """The ``k`` pairs most often bought together, with all that tie for the last place.
 
     Pairs among the best sellers alone show how often a pair must occur to make the list, and no
     pair is in more baskets than its rarer product. As that floor grows with the data, the number
     of products above it does not.
+
+    The :func:`baskets_with_sales` of these lines may be given as ``described``, if already staged.
     """
-    baskets, items = _described_baskets(clean)
+    baskets, items = described or _described_baskets(clean)
     counts = baskets.frequent_pairs(_pair_floor(baskets.members, items, k), support=items)
     return top_pairs(materialize(describe_pairs(counts, items)), k)
 
@@ -231,11 +244,24 @@ def _extended(held: DataFrame, candidates: DataFrame, members: DataFrame) -> Dat
     )
 
 
-def _described_baskets(clean: DataFrame) -> tuple[Baskets, DataFrame]:
-    """Baskets of item ids, and their :func:`described_items`; descriptions are read once."""
-    lines = materialize(summarize_by(basket_lines(clean), "invoice", lambda rows: rows.distinct()))
+def _described_baskets(
+    clean: DataFrame, orders: DataFrame | None = None, **amounts: Column
+) -> tuple[Baskets, DataFrame]:
+    """Baskets of item ids, and their :func:`described_items`; descriptions are read once.
+
+    Each item also gets the sums of its lines' ``amounts``.
+    """
+    sales = basket_lines(clean, *[amount.alias(name) for name, amount in amounts.items()])
+    sums = [F.sum(name).alias(name) for name in amounts]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        if not sums:
+            return rows.distinct()
+        return rows.groupBy("invoice", "stock_code", "description").agg(*sums)
+
+    lines = materialize(summarize_by(sales, "invoice", merged, counted=orders))
     members = lines.select(F.col("invoice").alias("basket"), _item_id())
-    return Baskets(members), materialize(described_items(lines))
+    return Baskets(members), materialize(described_items(lines, *sums))
 
 
 def _in_code_order(pairs: DataFrame) -> DataFrame:

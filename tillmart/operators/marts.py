@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.operators import baskets, cohorts, products, revenue, rfm
 from tillmart.scale.concurrency import for_each
+from tillmart.scale.pairs import Baskets
 from tillmart.scale.staging import materialize
 
 MAIN_MARTS = (
@@ -35,19 +36,39 @@ def build_marts(clean: DataFrame, names: Sequence[str] = ALL_MARTS) -> dict[str,
         "product_performance": _performance_mart,
         "product_pairs": _pairs_mart,
     }
+    if set(MAIN_MARTS) <= set(names):
+        families |= dict.fromkeys(MAIN_MARTS, _main_marts)
     needed = dict.fromkeys(families[name] for name in names)
     built = for_each(clean.sparkSession, needed, lambda family: family(clean))
     return {name: built[families[name]][name] for name in names}
 
 
-def _order_marts(clean: DataFrame) -> dict[str, DataFrame]:
-    """The marts that ignore products. They start from one subtotal per order and day."""
-    orders = materialize(
+def _main_marts(clean: DataFrame) -> dict[str, DataFrame]:
+    """All seven. Sales are added up once for both product marts, in tasks sized by the orders."""
+    orders = _orders(clean)
+    contents, sold = baskets.baskets_with_sales(clean, orders.where(F.col("kind") == "sale"))
+    families = (
+        lambda: _order_marts(clean, orders),
+        lambda: _performance_mart(clean, sold),
+        lambda: _pairs_mart(clean, (contents, sold)),
+    )
+    built = for_each(clean.sparkSession, families, lambda family: family())
+    return {name: mart for family in built.values() for name, mart in family.items()}
+
+
+def _orders(clean: DataFrame) -> DataFrame:
+    """Revenue and the ``count`` of lines per order, day and kind of line; staged."""
+    return materialize(
         revenue.classified_lines(clean)
         .groupBy("customer_id", "invoice", "invoice_date", "kind")
-        .agg(F.sum("line_revenue").alias("line_revenue"))
+        .agg(F.sum("line_revenue").alias("line_revenue"), F.count("*").alias("count"))
         .withColumn("invoice_month", F.trunc("invoice_date", "month"))
     )
+
+
+def _order_marts(clean: DataFrame, orders: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The marts that ignore products. They start from one subtotal per order and day."""
+    orders = _orders(clean) if orders is None else orders
     sales = orders.where(F.col("kind") == "sale")
     metrics = rfm.with_recency(materialize(rfm.purchase_totals(sales)))
     customers = materialize(rfm.segment_customers(metrics))
@@ -66,9 +87,11 @@ def _ranked_marts(clean: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(RANKED_MARTS, products.product_dashboard(clean)))
 
 
-def _performance_mart(clean: DataFrame) -> dict[str, DataFrame]:
-    return {"product_performance": products.product_performance(clean)}
+def _performance_mart(clean: DataFrame, sold: DataFrame | None = None) -> dict[str, DataFrame]:
+    return {"product_performance": products.product_performance(clean, sold)}
 
 
-def _pairs_mart(clean: DataFrame) -> dict[str, DataFrame]:
-    return {"product_pairs": baskets.product_pairs(clean)}
+def _pairs_mart(
+    clean: DataFrame, described: tuple[Baskets, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    return {"product_pairs": baskets.product_pairs(clean, described=described)}

@@ -97,19 +97,27 @@ def product_returns(clean: DataFrame) -> DataFrame:
     return returns.toDF("stock_code", *RETURN_MEASURES)
 
 
-def product_performance(clean: DataFrame) -> DataFrame:
+def product_performance(clean: DataFrame, sold: DataFrame | None = None) -> DataFrame:
     """Sales per code and description, beside each description that the code was returned under.
 
     A code sold under two names and returned under three has six rows, so summing this mart
     overcounts; :func:`product_return_share` is the additive one.
+
+    ``sold`` may give the items of :func:`tillmart.operators.baskets.baskets_with_sales` for these
+    lines. Only returns and sales without a code are then left to add up.
     """
     product = ("stock_code", "description")
 
     def totals(lines: DataFrame) -> DataFrame:
         return lines.groupBy(*product, "is_sale").agg(*_units_value_and_orders())
 
-    groups = materialize(summarize_by(_movements(clean), "stock_code", totals))
+    lines = _movements(clean).select(*product, "is_sale", "invoice", "quantity", "line_revenue")
+    if sold is not None:
+        lines = materialize(lines.where(~F.col("is_sale") | F.col("stock_code").isNull()))
+    groups = materialize(summarize_by(lines, "stock_code", totals))
     sales = groups.where(F.col("is_sale")).drop("is_sale").toDF(*product, *SALES_MEASURES)
+    if sold is not None:
+        sales = sales.union(sold.select(*product, "units", money("revenue"), "support"))
     returns = groups.where(~F.col("is_sale")).drop("is_sale").toDF(*product, *RETURN_MEASURES)
     return (
         spread(sales, *product)

@@ -29,16 +29,23 @@ def tasks_for(rows: DataFrame, amount: int, per_task: int = ROWS_PER_TASK) -> in
 
 
 def summarize_by(
-    rows: DataFrame, key: str, summarize: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    key: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``summarize(rows)`` in tasks of bounded size. It must never mix rows of different ``key``.
 
     Spark first aggregates each input split by itself. With nearly as many groups as rows, that
     holds or spills the whole split and saves nothing, so here the rows are shuffled first. Only a
     key too large for one task is still combined before its shuffle. The keys are counted at once.
+
+    That scan of ``rows`` is spared if subtotals with the ``key`` and a ``count`` of rows are given
+    as ``counted``. They only size the tasks and never change the result.
     """
     hashed, size = F.xxhash64(key), F.col("count")
-    sizes = rows.groupBy(hashed.alias("key")).count()
+    source, amount = (rows, F.count("*")) if counted is None else (counted, F.sum(size))
+    sizes = source.groupBy(hashed.alias("key")).agg(amount.alias("count"))
     too_large = F.collect_list(F.when(size > ROWS_PER_TASK, F.col("key")))
     total, hot = sizes.agg(F.zeroifnull(F.sum(size)), too_large).first()
     if total <= ROWS_PER_TASK:
